@@ -1,7 +1,7 @@
-"""Cut a JSON document of unknown depth into rows.
+"""Cut a JSON document of unknown depth into flat rows.
 
 This is the one step of normalization that Spark expressions cannot do: they do not recurse, and a variant
-forgets how a number was written. Typing, linking and everything after it are in ``operators.documents``.
+forgets how a number was written. Profiling, typing, linking and loading the rows are Spark's work.
 """
 
 import json
@@ -11,25 +11,36 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quayside.functions.names import SEPARATOR, normal_name
-
-_ROWS_TYPE = """array<struct<table_name: string, parent_table: string, index_path: array<int>,
-                             cells: map<string, struct<kind: string, text: string>>>>"""
-
-
-class _Number(str):
-    """A JSON number, exactly as it was written."""
+from quayside.functions.times import is_instant
+
+# A cell's label is its column name and one of these. An integer beyond 64 bits is text, but no string.
+NULL, BOOL, BIGINT, DOUBLE, TIMESTAMP, TEXT, DIGITS = ":", ":bool", ":bigint", ":double", ":timestamp", ":text", ":text:"
+
+_ROWS_TYPE = pa.list_(
+    pa.struct(
+        {
+            "table_name": pa.string(),
+            "parent_table": pa.string(),
+            "index_path": pa.list_(pa.int32()),
+            "shape": pa.string(),
+            "cells": pa.string(),
+        }
+    )
+)
 
 
-_KINDS = {str: "string", _Number: "number", bool: "bool", type(None): None}
+class _Fraction(str):
+    """A number with a fraction or an exponent, exactly as it was written."""
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _rows(document: dict, root: str, name_of: Callable[[str], str]) -> Iterator[tuple]:
+def _rows(document: dict, root: str, name_of: Callable[[str], str], timestamps: bool) -> Iterator[tuple]:
     """Yield table, parent table, index path and cells for the document and for every list element in it."""
     rows = [(root, None, (), document)]
     for table, parent, path, element in rows:
@@ -38,66 +49,60 @@ def _rows(document: dict, root: str, name_of: Callable[[str], str]) -> Iterator[
         cells, lists, objects = {}, {}, [("", element)]
         for prefix, fields in objects:
             for key, value in fields.items():
-                if type(value) is dict:
-                    objects.append((prefix + name_of(key) + SEPARATOR, value))
-                elif type(value) is list:
-                    lists.setdefault(table + SEPARATOR + prefix + name_of(key), []).extend(value)
+                name, kind = prefix + name_of(key), type(value)
+                if kind is str:
+                    cells[name + (TIMESTAMP if timestamps and value[13:14] == ":" and is_instant(value) else TEXT)] = value
+                elif kind is int:
+                    cells[name + (BIGINT if -(2**63) <= value < 2**63 else DIGITS)] = value
+                elif kind is dict:
+                    objects.append((name + SEPARATOR, value))
+                elif kind is list:
+                    lists.setdefault(table + SEPARATOR + name, []).extend(value)
                 else:
-                    cells[prefix + name_of(key)] = value
+                    cells[name + (NULL if value is None else BOOL if kind is bool else DOUBLE)] = value
         for child, items in lists.items():
             rows.extend([(child, table, (*path, index), item) for index, item in enumerate(items)])
         yield table, parent, path, cells
 
 
-def _cell_array(values: list) -> pa.StructArray:
-    kinds = pa.array([_KINDS[type(value)] for value in values], pa.string())
-    texts = ["true" if value is True else "false" if value is False else value for value in values]
-    try:
-        encoded = pa.array(texts, pa.string())
-    except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark reads it as "?" too.
-        encoded = pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
-    return pa.StructArray.from_arrays([kinds, encoded], ["kind", "text"])
-
-
 def json_rows(
-    text: Column, table: str, skip: Collection[str] = (), skip_prefixes: tuple[str, ...] = (), strict: bool = False
+    text: Column,
+    table: str,
+    *,
+    values: bool = True,
+    detect_timestamps: bool = True,
+    skip: Collection[str] = (),
+    skip_prefixes: tuple[str, ...] = (),
+    strict: bool = False,
 ) -> Column:
     """The rows of a JSON object: one in ``table`` and one per list element, at any depth.
 
-    Nested objects flatten into their row; of two scalars with one name, the later stays. Top-level fields are
-    left out if their normal name is in ``skip`` or starts with one of ``skip_prefixes``. Text that is not a
-    JSON object has no rows, or fails the job if ``strict``.
+    Nested objects flatten into their row. Its ``cells`` are a flat JSON object keyed by labels such as
+    ``seller__id:text``, and its ``shape`` is those labels joined by commas. Questions about the schema need only
+    the shape, and can do without the ``values``.
+
+    Top-level fields are left out if their normal name is in ``skip`` or starts with one of ``skip_prefixes``.
+    Text that is not a JSON object has no rows, or fails the job if ``strict``.
     """
 
     def split(texts: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse).decode
+        decode = json.JSONDecoder(parse_float=_Fraction, parse_constant=_refuse).decode
+        encode = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
         name_of = cache(normal_name)
         wanted = cache(lambda key: name_of(key) not in skip and not name_of(key).startswith(skip_prefixes))
-        tables, parents, paths, names, values, cell_ends, row_ends = [], [], [], [], [], [0], [0]
-        for payload in texts.to_pylist():
-            try:
-                document = decode(payload or "")
-            except (ValueError, RecursionError):
-                document = None
-            if type(document) is dict:
-                document = {key: value for key, value in document.items() if wanted(key)}
-                for name, parent, path, cells in _rows(document, table, name_of):
-                    tables.append(name)
-                    parents.append(parent)
-                    paths.append(path)
-                    names.extend(cells)
-                    values.extend(cells.values())
-                    cell_ends.append(len(names))
-            elif strict:
-                raise ValueError(f"a record for table {table} is not a JSON object")
-            row_ends.append(len(tables))
-        fields = {
-            "table_name": pa.array(tables, pa.string()),
-            "parent_table": pa.array(parents, pa.string()),
-            "index_path": pa.array(paths, pa.list_(pa.int32())),
-            "cells": pa.MapArray.from_arrays(cell_ends, pa.array(names, pa.string()), _cell_array(values)),
-        }
-        return pa.ListArray.from_arrays(row_ends, pa.StructArray.from_arrays(fields.values(), list(fields)))
 
-    return F.arrow_udf(split, _ROWS_TYPE)(text)
+        def rows_of(payload: str | None) -> list[tuple]:
+            try:
+                document = {key: value for key, value in decode(payload or "").items() if wanted(key)}
+            except (ValueError, AttributeError, RecursionError) as error:
+                if strict:
+                    raise ValueError(f"a record for table {table} is not a JSON object") from error
+                return []
+            return [
+                (name, parent, path, ",".join(cells), encode(cells) if values else None)
+                for name, parent, path, cells in _rows(document, table, name_of, detect_timestamps)
+            ]
+
+        return pa.array([rows_of(payload) for payload in texts.to_pylist()], _ROWS_TYPE)
+
+    return F.arrow_udf(split, from_arrow_type(_ROWS_TYPE))(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +12,18 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MAX_LOOKBACK_DAYS = 36_500
 
-_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ](?!24)\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"(?:Z|[+-]\d\d:[0-5]\d)"
+_INSTANT = re.compile(rf"{_DATE_TIME}{_OFFSET}?", re.ASCII)
+_MAX_OFFSET = timedelta(hours=18)
+
+
+def is_instant(text: str) -> bool:
+    """Whether ``to_instant`` reads a time from a string."""
+    try:
+        return bool(_INSTANT.fullmatch(text)) and abs(datetime.fromisoformat(text).utcoffset() or _MAX_OFFSET) <= _MAX_OFFSET
+    except ValueError:
+        return False
 
 
 def to_instant(text: Column) -> Column:

@@ -5,57 +5,53 @@ Tables are values of a ``table_name`` column here, so one pass handles every tab
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
-from quayside.functions.json_rows import json_rows
+from quayside.functions.json_rows import DIGITS, json_rows
+from quayside.functions.names import quoted
 from quayside.functions.times import to_instant
 from quayside.operators.schema import SPARK_TYPES, fits
 
-_SHORTEST_INSTANT, _LONGEST_INSTANT = len("2026-01-01T00:00:00"), len("2026-01-01T00:00:00.000000+00:00")
-
 
 def document_rows(records: DataFrame, document: str, table: str, **options: object) -> DataFrame:
     """One row per record and list element, with the record's other columns.
 
-    Adds ``table_name``, ``parent_table``, ``index_path`` (list indexes, outermost first) and ``cells`` (column
-    name → kind and text). ``document`` names the column of JSON text; ``options`` are those of ``json_rows``.
+    Adds ``table_name``, ``parent_table``, ``index_path`` (list indexes, outermost first), ``shape`` and ``cells``.
+    ``document`` names the column of JSON text; ``options`` are those of ``json_rows``.
     """
     return records.select("*", F.inline(json_rows(F.col(document), table, **options))).drop(document)
 
 
-def value_type(cell: Column, detect_timestamps: bool = True) -> Column:
-    """A cell's type: 4 is ``bigint``, 4.0 ``double``, an ISO date-time ``timestamp``, "4" ``text``; null for null."""
-    kind, text = cell["kind"], cell["text"]
-    number = (
-        F.when(text.contains(".") | text.contains("e") | text.contains("E"), "double")
-        .when(text.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("text")
+def read_labels(cells: DataFrame) -> DataFrame:
+    """Add the ``column_name`` and ``value_type`` (null for a null) that each ``label`` stands for."""
+    return cells.selectExpr(
+        "*", "substring_index(label, ':', 1) AS column_name", "nullif(split_part(label, ':', 2), '') AS value_type"
     )
-    instant = F.octet_length(text).between(_SHORTEST_INSTANT, _LONGEST_INSTANT) & to_instant(text).isNotNull()
-    string = F.when(F.lit(detect_timestamps) & instant, "timestamp").otherwise("text")
-    return F.when(kind == "string", string).when(kind == "number", number).otherwise(kind)
 
 
-def parse_cell(text: Column, data_type: str) -> Column:
-    """The text of a cell as a value of ``data_type``, which it must fit."""
-    return to_instant(text) if data_type == "timestamp" else text.cast(SPARK_TYPES[data_type])
+def explode_shapes(rows: DataFrame) -> DataFrame:
+    """One row per cell of ``document_rows`` with just its ``label``. A row without cells gives a null label."""
+    return rows.selectExpr("* EXCEPT (shape)", "explode_outer(split(nullif(shape, ''), ',')) AS label")
 
 
-def explode_cells(rows: DataFrame, detect_timestamps: bool = True, keep_empty_rows: bool = False) -> DataFrame:
-    """One row per cell of ``document_rows``, with ``column_name``, ``kind``, ``text`` and ``value_type``."""
-    explode = F.explode_outer if keep_empty_rows else F.explode
-    return (
-        rows.select("*", explode("cells").alias("column_name", "_cell"))
-        .select("*", "_cell.*", value_type(F.col("_cell"), detect_timestamps).alias("value_type"))
-        .drop("cells", "_cell")
-    )
+def explode_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell of ``document_rows``, with its ``label``, ``column_name``, ``value_type`` and ``text``."""
+    cells = F.explode(F.from_json("cells", "map<string,string>")).alias("label", "text")
+    return read_labels(rows.select("*", cells).drop("shape", "cells"))
 
 
-def document_cells(records: DataFrame, document: str, table: str) -> DataFrame:
-    """Every cell of every record, null cells included."""
-    return explode_cells(document_rows(records, document, table))
+def pick_cells(cells: str, labels: Iterable[str]) -> Column:
+    """A struct with the text of each of ``labels`` in the column ``cells``, read in one pass."""
+    return F.from_json(cells, ", ".join(f"{quoted(label)} string" for label in labels))
+
+
+def parse_cell(text: Column, data_type: str) -> Column:
+    """The text of a cell as a value of ``data_type``, which it must fit."""
+    return to_instant(text) if data_type == "timestamp" else text.cast(SPARK_TYPES[data_type])
 
 
 def with_typed_values(cells: DataFrame) -> DataFrame:
@@ -65,19 +61,23 @@ def with_typed_values(cells: DataFrame) -> DataFrame:
     )
 
 
-def variant_columns(column: str, data_type: str) -> dict[str, Column]:
-    """Fit one column of ``document_rows`` to a stored type, without rounding or parsing anything.
+def with_stored_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Add the named columns of ``document_rows`` in the given types, without rounding or parsing anything.
 
-    The column holds the values that fit. Every other value goes to ``<column>__v_<its type>``.
+    A column holds the values that fit it. Every other value goes to ``<column>__v_<its type>``.
     """
-    cell = F.col("cells")[column]
-    kind = value_type(cell)
-    variants = {
-        f"{column}__v_{name}": parse_cell(F.when(kind == name, cell["text"]), name)
-        for name in SPARK_TYPES
-        if not fits(name, data_type)
+    endings = {**{f":{kind}": kind for kind in SPARK_TYPES}, DIGITS: "text"}
+    sources: dict[tuple[str, str], list[str]] = {}
+    for column, data_type in types.items():
+        for ending, kind in endings.items():
+            target = (column, data_type) if fits(kind, data_type) else (f"{column}__v_{kind}", kind)
+            sources.setdefault(target, []).append(column + ending)
+    fitted = {
+        name: parse_cell(F.coalesce(*(f"cells.{quoted(label)}" for label in labels)), data_type)
+        for (name, data_type), labels in sources.items()
     }
-    return {column: parse_cell(F.when(fits(kind, F.lit(data_type)), cell["text"]), data_type), **variants}
+    picked = pick_cells("cells", (label for labels in sources.values() for label in labels))
+    return rows.withColumn("cells", picked).withColumns(fitted).drop("cells")
 
 
 def index_path_text(index_path: Column) -> Column:
@@ -90,19 +90,14 @@ def with_lineage(rows: DataFrame) -> DataFrame:
 
     Ids are hashes of the root's id and the row's place below it, so they need no join and never vary between runs.
     """
-    root, path = F.col(ROW_ID), F.col("index_path")
-    is_child = F.size(path) > 0
-
-    def id_at(table: Column, indexes: Column) -> Column:
-        return F.when(F.size(indexes) == 0, root).otherwise(
-            F.md5(F.concat_ws("|", root, table, index_path_text(indexes)))
-        )
-
+    depth = "size(index_path)"
+    id_at = f"md5(concat_ws('|', {ROW_ID}, {{}}, CAST({{}} AS array<string>)))".format
+    own, above = id_at("table_name", "index_path"), id_at("parent_table", f"slice(index_path, 1, {depth} - 1)")
     return rows.withColumns(
         {
-            ROW_ID: id_at(F.col("table_name"), path),
-            PARENT_ID: F.when(is_child, id_at(F.col("parent_table"), F.slice(path, 1, F.size(path) - 1))),
-            ROOT_ID: F.when(is_child, root),
-            LIST_IDX: F.try_element_at(path, F.lit(-1)).cast("bigint"),
+            ROW_ID: F.expr(f"CASE {depth} WHEN 0 THEN {ROW_ID} ELSE {own} END"),
+            PARENT_ID: F.expr(f"CASE {depth} WHEN 0 THEN NULL WHEN 1 THEN {ROW_ID} ELSE {above} END"),
+            ROOT_ID: F.expr(f"CASE {depth} WHEN 0 THEN NULL ELSE {ROW_ID} END"),
+            LIST_IDX: F.expr("bigint(try_element_at(index_path, -1))"),
         }
     )

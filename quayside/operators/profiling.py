@@ -1,11 +1,15 @@
-"""What the cells of schemaless records say about their columns. Every record counts; nothing is sampled."""
+"""What schemaless records say about their columns. Every record counts; nothing is sampled."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_rows import DOUBLE, TEXT, TIMESTAMP
 from quayside.functions.times import to_instant
+from quayside.operators.documents import explode_cells, explode_shapes, read_labels
 from quayside.operators.schema import Sighting, collect_schema_rows
 
 COLUMN = ("table_name", "column_name")
@@ -15,34 +19,37 @@ VALUE_TYPES = ("bool", "bigint", "double", "timestamp", "text")
 SKETCH_BITS = 14
 
 
-def type_profile(cells: DataFrame, order: Column) -> DataFrame:
-    """Per table, column and value type: ``n_cells``, and the ``first`` cell's ``order`` and ``index_path``.
+def count_cells(rows: DataFrame, by: Sequence[Column | str] = (), **measures: Column) -> DataFrame:
+    """``n_cells`` and ``measures`` of ``document_rows`` per value of ``by``, table, column and value type."""
+    labels = explode_shapes(rows).groupBy(*by, "table_name", "parent_table", "label")
+    named = (value.alias(name) for name, value in measures.items())
+    return read_labels(labels.agg(F.count("*").alias("n_cells"), *named))
 
-    Grouping by index path first leaves only numbers to aggregate over all cells, which Spark does in a hash
-    table. The minimum of a struct would make it sort them.
-    """
-    typed_column = [*COLUMN, "parent_table", "value_type"]
+
+def type_profile(rows: DataFrame, order: Column) -> DataFrame:
+    """Per table, column and value type: ``n_cells``, and the ``first`` cell's ``order`` and ``index_path``."""
     return (
-        cells.groupBy(*typed_column, "index_path")
-        .agg(F.count("*").alias("n_cells"), F.min(order).alias("order"))
-        .groupBy(*typed_column)
+        count_cells(rows, ["index_path"], order=F.min(order))
+        .where("column_name IS NOT NULL")
+        .groupBy(*COLUMN, "parent_table", "value_type")
         .agg(F.sum("n_cells").alias("n_cells"), F.min(F.struct("order", "index_path")).alias("first"))
     )
 
 
-def sightings_in_order(cells: DataFrame, order: Column) -> list[Sighting]:
-    """The profile as ``Schema.evolve`` takes it. ``order`` is a number and becomes ``first_seen``."""
-    entries = sorted(collect_schema_rows(type_profile(cells, order)), key=lambda row: (row.first, row.column_name))
+def sightings_in_order(rows: DataFrame, order: Column) -> list[Sighting]:
+    """The types of all values as ``Schema.evolve`` takes them, the earliest first. ``order`` becomes ``first_seen``."""
+    entries = collect_schema_rows(type_profile(rows, order).where("value_type IS NOT NULL"))
+    entries.sort(key=lambda row: (row.first, row.column_name, row.value_type))
     return [Sighting(row.table_name, row.parent_table, row.column_name, row.value_type, row.first[0]) for row in entries]
 
 
-def column_types(cells: DataFrame, order: Column) -> DataFrame:
+def column_types(rows: DataFrame, order: Column) -> DataFrame:
     """Per column: the ``data_type`` and ``first_seen`` order of its first value, and its cells by value type."""
     kind = F.col("value_type")
     first = F.min(F.when(kind.isNotNull(), F.struct("first", "value_type")))
     counts = {"null": kind.isNull(), **{name: kind == name for name in VALUE_TYPES}}
     return (
-        type_profile(cells, order)
+        type_profile(rows, order)
         .groupBy(*COLUMN)
         .agg(
             first["value_type"].alias("data_type"),
@@ -52,11 +59,12 @@ def column_types(cells: DataFrame, order: Column) -> DataFrame:
     )
 
 
-def timestamp_columns(cells: DataFrame, order: Column) -> DataFrame:
+def timestamp_columns(rows: DataFrame, order: Column) -> DataFrame:
     """Per column with strings: how many are instants, their range, and whether the first one is (``detected``)."""
     is_instant = F.col("value_type") == "timestamp"
     return (
-        cells.where("kind = 'string'")
+        explode_cells(rows)
+        .where(F.col("label").endswith(TEXT) | F.col("label").endswith(TIMESTAMP))
         .withColumn("time", F.when(is_instant, to_instant(F.col("text"))))
         .groupBy(*COLUMN, "value_type", "index_path")
         .agg(
@@ -76,20 +84,17 @@ def timestamp_columns(cells: DataFrame, order: Column) -> DataFrame:
     )
 
 
-def column_cardinality(cells: DataFrame) -> DataFrame:
+def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column: its exact number of values and, from a fixed-size sketch, about how many are distinct.
 
     Numbers compare by value and strings as written; 4, 4.0 and "4" are three values.
     """
-    kind, text = F.col("value_type"), F.col("text")
-    identity = (
-        F.when(kind == "bigint", F.xxhash64(kind, text.cast("bigint")))
-        .when(kind == "double", F.xxhash64(kind, text.cast("double")))
-        .otherwise(F.xxhash64(kind, text))
-    )
+    label, text = F.col("label"), F.col("text")
+    identity = F.when(label.endswith(DOUBLE), F.xxhash64(label, text.cast("double"))).otherwise(F.xxhash64(label, text))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("identity", SKETCH_BITS))
     return (
-        cells.where(F.col("kind").isNotNull())
+        explode_cells(rows)
+        .where(text.isNotNull())
         .withColumn("identity", identity)
         .groupBy(*COLUMN)
         .agg(F.count("*").alias("n_values"), F.least(estimate, F.count("*")).alias("approx_distinct"))

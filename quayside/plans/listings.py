@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.columns import DOCUMENT, LOAD_ID
 from quayside.operators.contracts import Contract, find_drift
+from quayside.operators.documents import explode_shapes, read_labels
 from quayside.operators.schema import Schema
 from quayside.plans import ledger
 from quayside.plans.loading import LoadResult, load
@@ -57,7 +58,7 @@ def screen_listings(payloads: DataFrame, schema: Schema, dataset: Dataset) -> Da
     values do not fit ``schema``. Returns the quarantine.
     """
     misfits = (
-        find_drift(listings.cells(payloads), schema)
+        find_drift(read_labels(explode_shapes(listings.shapes(payloads))), schema)
         .where("rule = 'data_type'")
         .groupBy("record_id")
         .agg(F.array_join(F.sort_array(F.collect_set(F.concat_ws(".", "table_name", "column_name"))), ",").alias("detail"))

@@ -17,7 +17,7 @@ from quayside.operators.keyed import attach, latest_by_key, union_all
 from quayside.operators.ordered import numbered
 from quayside.operators.schema import Schema
 from quayside.plans import ledger
-from quayside.plans.shaping import unpack
+from quayside.plans.shaping import cells_per_load, unpack
 from quayside.plans.spec import TableSpec
 from quayside.runtime import materialize, temporary_steps
 from quayside.sinks.dataset import Change, Dataset
@@ -89,13 +89,12 @@ def load(
             set_aside = attach(quarantine.withColumn(LOAD_ID, identify), completed, [LOAD_ID], "left_anti")
             reports.append(Change(ledger.quarantine_table(spec.name), set_aside))
 
-        unpacked = unpack(_rows_to_write(records, spec, dataset), spec)
-        sightings = unpacked.sightings(known)
-        schema = known.evolve(sightings, spec.coerce_to_text)
+        unpacked = unpack(_rows_to_write(records, spec, dataset), spec, known)
+        schema = unpacked.evolved_schema()
         if schema.tables != saved.tables:
             schema = replace(schema, version=saved.version + 1)
             reports.append(ledger.record_schema(dataset, spec.name, schema))
-        tables = unpacked.tables(schema, sightings)
+        tables = unpacked.tables(schema)
         history = ledger.record_loads(spec.name, schema, attempts, tables[spec.name])
         dataset.commit([*_data_changes(tables, schema, spec, dataset, attempts), *reports, history, *along_with])
         logger.info("%s: %s of %d tables, schema version %d", spec.name, spec.mode, len(tables), schema.version)
@@ -131,9 +130,8 @@ def _of_accepted_loads(records: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def _find_violations(records: DataFrame, spec: TableSpec, schema: Schema) -> DataFrame:
     """Judge every record against the schema, also those that a merge would go on to drop."""
-    identified = records.withColumn(ROW_ID, F.monotonically_increasing_id().cast("string"))
-    counts = unpack(identified, spec, store=False).count_cells(per_load=True, known=schema)
-    return materialize(find_drift(counts, schema).where(spec.contract.forbids(F.col("rule"))))
+    drift = find_drift(cells_per_load(records, spec, schema), schema)
+    return materialize(drift.where(spec.contract.forbids(F.col("rule"))))
 
 
 def _with_violations(attempts: DataFrame, violations: DataFrame) -> DataFrame:

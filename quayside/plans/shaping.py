@@ -5,166 +5,180 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from quayside.columns import DOCUMENT, LIST_IDX, LOAD_ID, PARENT_ID, ROOT_ID, ROUTE_ID, ROW_ID, SYSTEM_PREFIX
 from quayside.functions.names import SEPARATOR, normal_name, quoted
 from quayside.functions.text import EXACT_JSON
-from quayside.functions.times import instant_text
-from quayside.operators.documents import document_rows, explode_cells, parse_cell, value_type, with_lineage
+from quayside.functions.times import instant_text, to_instant
+from quayside.operators.documents import document_rows, pick_cells, with_lineage
 from quayside.operators.keyed import union_all
 from quayside.operators.nested import split_tables
+from quayside.operators.profiling import column_types, count_cells
 from quayside.operators.schema import SPARK_TYPES, Schema, Sighting, collect_schema_rows, type_name
 from quayside.plans.spec import TableSpec
-from quayside.runtime import materialize
+from quayside.runtime import materialize, spread
 
 _CELLS = "_ing_cells"
-_ENTRY = Sighting._fields[:4]
+_ENTRY = ("table_name", "parent_table", "column_name", "value_type", "label")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Unpacked:
-    """Records cut into rows, before their columns are settled.
+    """Records cut into rows, before their columns are settled against the ``known`` schema.
 
     ``typed`` has the flat tables made from the records' own columns. ``documents`` has the rows of all tables made
     from their JSON documents, if they have any; the root table in ``typed`` then carries its document cells too.
     """
 
     spec: TableSpec
+    known: Schema
     typed: Mapping[str, DataFrame]
     documents: DataFrame | None
 
-    def count_cells(self, per_load: bool = False, known: Schema = Schema()) -> DataFrame:
-        """``n_cells`` per table, column and value type. Typed columns that ``known`` has already are not read."""
-        by = [LOAD_ID] if per_load else []
-        parts = [self._count_typed(table, by, known) for table in self.typed]
+    def cell_counts(self, by: Sequence[str] = ()) -> DataFrame:
+        """``n_cells`` per table, column and value type. Typed columns that are known already are not read."""
+        parts = [self._count_typed(table, by) for table in self.typed]
         if self.documents is not None:
-            cells = explode_cells(self.documents, self.spec.detect_timestamps, keep_empty_rows=True)
-            parts.append(cells.groupBy(*by, *_ENTRY).agg(F.count("*").alias("n_cells")))
+            parts.append(count_cells(self.documents, by))
         return union_all(parts)
 
-    def sightings(self, known: Schema) -> list[Sighting]:
-        """What the records hold, ordered so that each new column meets the type it should take first."""
-        found = [Sighting(*row) for row in collect_schema_rows(self.count_cells(known=known).select(*_ENTRY))]
-        found.sort(key=lambda seen: (seen.table_name, seen.column_name or "", seen.value_type or ""))
-        mixed = {
-            (table, column): kinds
-            for (table, column), kinds in _types_by_column(found).items()
-            if len(kinds) > 1 and known.tables.get(table, {}).get(column) is None
-        }
-        parents = {seen.table_name: seen.parent_table for seen in found}
-        decided = self._first_types(mixed) if mixed else {}
-        return [Sighting(table, parents[table], column, kind) for (table, column), kind in decided.items()] + found
-
-    def tables(self, schema: Schema, sightings: Sequence[Sighting]) -> dict[str, DataFrame]:
+    def evolved_schema(self) -> Schema:
+        """The known schema with room for these records."""
+        kinds = defaultdict(set)
+        for table, parent, column, kind, _ in self._entries:
+            if kind and self.known.tables.get(table, {}).get(column) is None:
+                kinds[table, parent, column].add(kind)
+        mixed = {column: found for column, found in kinds.items() if len(found) > 1}
+        decided = [Sighting(*column, kind) for column, kind in self._first_types(mixed).items()]
+        return self.known.evolve(decided + [Sighting(*entry[:4]) for entry in self._entries], self.spec.coerce_to_text)
+
+    def tables(self, schema: Schema) -> dict[str, DataFrame]:
         """The family under ``schema``: values in their own or in variant columns, and no untyped column."""
-        kinds = _types_by_column(sightings)
-        names = dict.fromkeys([self.spec.name, *(seen.table_name for seen in sightings)])
-        return {name: self._fitted(name, schema, kinds) for name in names}
-
-    def _count_typed(self, table: str, by: Sequence[str], known: Schema) -> DataFrame:
-        rows, stored = self.typed[table], known.tables.get(table, {})
-        parent = max((name for name in self.typed if table.startswith(name + SEPARATOR)), key=len, default=None)
-        entry = "named_struct('column_name', {}, 'value_type', {}, 'n_cells', {})".format
-        entries = [entry("string(NULL)", "string(NULL)", "count(*)")] + [
-            entry(f"'{name}'", f"if(count({quoted(name)}) > 0, '{kind}', NULL)", f"count({quoted(name)})")
+        names = dict.fromkeys([self.spec.name, *(entry.table_name for entry in self._entries)])
+        return {name: self._fitted(name, schema) for name in names}
+
+    @cached_property
+    def _entries(self) -> list[Row]:
+        return sorted(collect_schema_rows(self.cell_counts().select(*_ENTRY)), key=str)
+
+    def _count_typed(self, table: str, by: Sequence[str]) -> DataFrame:
+        rows, stored = self.typed[table], self.known.tables.get(table, {})
+        parent = max((name for name in self.typed if table.startswith(name + SEPARATOR)), key=len, default="")
+        entries = ["struct(string(NULL), string(NULL), count(*))"] + [
+            f"struct('{name}', if(count({quoted(name)}) > 0, '{kind}', NULL), count({quoted(name)}))"
             for name, kind in _typed_columns(rows).items()
             if name not in stored or stored[name] != kind
         ]
         return (
             rows.groupBy(*by)
-            .agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(entries)})").alias("entries"))
-            .where("n_rows > 0")
-            .select(
+            .agg(F.expr(f"CASE WHEN count(*) > 0 THEN array({', '.join(entries)}) END AS entries"))
+            .selectExpr(
                 *by,
-                F.lit(table).alias("table_name"),
-                F.lit(parent).cast("string").alias("parent_table"),
-                F.inline("entries"),
+                f"'{table}' AS table_name",
+                f"nullif('{parent}', '') AS parent_table",
+                "inline(entries) AS (column_name, value_type, n_cells)",
+                "string(NULL) AS label",
             )
         )
 
-    def _first_types(self, mixed: Mapping[tuple[str, str], set[str]]) -> dict[tuple[str, str], str]:
+    def _first_types(self, mixed: Mapping[tuple, set[str]]) -> dict[tuple, str]:
         """Type new columns that hold several types: by their first value or, without an order, by the widest."""
-        if not self.spec.order_by or self.documents is None:
+        if not mixed or not self.spec.order_by:
             return {column: "double" if kinds == {"bigint", "double"} else "text" for column, kinds in mixed.items()}
-        first = (
-            explode_cells(self.documents, self.spec.detect_timestamps)
-            .where(F.col("table_name").isin({table for table, _ in mixed}) & F.col("kind").isNotNull())
-            .where(F.col("column_name").isin({column for _, column in mixed}))
-            .groupBy("table_name", "column_name")
-            .agg(F.min(F.struct("order", "index_path", "value_type"))["value_type"])
-        )
-        return {(table, column): kind for table, column, kind in collect_schema_rows(first) if (table, column) in mixed}
+        rows = _of_tables(self.documents, *{table for table, _, _ in mixed})
+        types = column_types(rows, F.col("order")).select("table_name", "column_name", "data_type")
+        first = {(table, column): kind for table, column, kind in collect_schema_rows(types)}
+        return {(table, parent, column): first[table, column] for table, parent, column in mixed}
 
     def _rows(self, table: str) -> DataFrame:
         if table in self.typed:
             return self.typed[table]
-        links = [name for name in (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, ROUTE_ID) if name in self.documents.columns]
-        return _of_table(self.documents, table).select(*links, F.col("cells").alias(_CELLS))
+        links = [ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, *([ROUTE_ID] if self.spec.route_by else [])]
+        return with_lineage(_of_tables(self.documents, table)).selectExpr(*links, f"cells AS {_CELLS}")
 
-    def _fitted(self, table: str, schema: Schema, kinds: Mapping[tuple[str, str], set[str]]) -> DataFrame:
+    def _fitted(self, table: str, schema: Schema) -> DataFrame:
         rows, types = self._rows(table), schema.tables.get(table, {})
         typed = _typed_columns(rows)
-        sources: dict[str, list[Column]] = defaultdict(list)
-        for column, kind in typed.items():
-            target = kind and schema.column_for(table, column, kind, self.spec.coerce_to_text)
-            if types.get(target):
-                sources[target].append(_converted(column, kind, types[target]))
-        for (owner, column), seen in kinds.items():
-            if owner == table and column not in typed:
-                targets = {kind: schema.column_for(table, column, kind, self.spec.coerce_to_text) for kind in seen}
-                for target in set(targets.values()):
-                    routed = [kind for kind in seen if targets[kind] == target]
-                    text = self._cell_text(column, routed if len(routed) < len(seen) else None)
-                    sources[target].append(parse_cell(text, types[target]))
-        columns = [F.coalesce(*sources[name]).alias(name) for name in types if name in sources]
-        return rows.select(*columns, *(name for name in rows.columns if name not in typed and name != _CELLS))
-
-    def _cell_text(self, column: str, only_types: Sequence[str] | None) -> Column:
-        if only_types is None:
-            return F.expr(f"{_CELLS}['{column}'].text")
-        cell = F.col(_CELLS)[column]
-        return F.when(value_type(cell, self.spec.detect_timestamps).isin(only_types), cell["text"])
-
-
-def unpack(records: DataFrame, spec: TableSpec, store: bool = True) -> Unpacked:
+        system = [name for name in rows.columns if name not in typed and name != _CELLS]
+        cells = [entry for entry in self._entries if entry.table_name == table and entry.label and entry.value_type]
+        if cells:
+            rows = rows.withColumn(_CELLS, pick_cells(_CELLS, sorted({entry.label for entry in cells})))
+        values = [(column, kind, quoted(column)) for column, kind in typed.items() if kind]
+        values += [(entry.column_name, entry.value_type, f"{_CELLS}.{quoted(entry.label)}") for entry in cells]
+
+        sources, converted = defaultdict(list), {}
+        for column, kind, value in values:
+            target = schema.column_for(table, column, kind, self.spec.coerce_to_text)
+            # A plain cast between text and time would depend on the session's zone.
+            if kind == "timestamp" and value.startswith(_CELLS) == (types.get(target) == "timestamp"):
+                convert = to_instant if value.startswith(_CELLS) else instant_text
+                converted[name := f"{_CELLS}_{len(converted)}"] = convert(F.expr(value))
+                value = name
+            sources[target].append(value)
+        columns = [
+            f"CAST(coalesce({', '.join(sources[name])}) AS {SPARK_TYPES.get(kind, kind)}) AS {quoted(name)}"
+            for name, kind in types.items()
+            if kind and name in sources
+        ]
+        return (rows.withColumns(converted) if converted else rows).selectExpr(*columns, *system)
+
+
+def unpack(records: DataFrame, spec: TableSpec, known: Schema) -> Unpacked:
     """Cut records that have row and load ids into the rows of their tables.
 
-    With ``store`` the records are computed once, here, and each table later reads only its own part of them.
-    Without it nothing is computed and the result only serves to count cells per load.
+    The records are computed once, here, and each table later reads only its own part of them.
     """
-    records = _with_free_form_as_document(records)
-    has_document = DOCUMENT in records.columns
-    inherit = [LOAD_ID] if not store else [ROUTE_ID] if spec.route_by else []
-    typed = split_tables(records, spec.name, inherit)
-    if store and (not has_document or len(typed) > 1):
-        typed = split_tables(materialize(records), spec.name, inherit)
-    if not has_document:
-        return Unpacked(spec, typed, None)
-
-    root = typed[spec.name]
-    carried = root.select(
-        *(name for name in (ROW_ID, LOAD_ID, ROUTE_ID) if name in root.columns),
-        F.struct(*(map(normal_name, spec.order_by or [ROW_ID]))).alias("order"),
-        F.struct(*(name for name in root.columns if name != DOCUMENT)).alias("record"),
-        F.coalesce(DOCUMENT, F.lit("{}")).alias(DOCUMENT),
+    records, inherit = _with_free_form_as_document(records), [ROUTE_ID] if spec.route_by else []
+    if DOCUMENT not in records.columns:
+        return Unpacked(spec, known, split_tables(materialize(records), spec.name, inherit), None)
+    has_lists = any("array<" in kind for _, kind in records.dtypes)
+    typed = split_tables(materialize(records) if has_lists else records, spec.name, inherit)
+    carried = spread(typed[spec.name]).select(
+        ROW_ID,
+        *inherit,
+        F.struct(*map(normal_name, spec.order_by or [ROW_ID])).alias("order"),
+        F.expr(f"struct(* EXCEPT ({DOCUMENT})) AS record"),
+        DOCUMENT,
     )
-    overwritten = frozenset(map(normal_name, records.columns))
-    prefixes = (SYSTEM_PREFIX, *spec.drop_prefixes)
-    rows = document_rows(carried, DOCUMENT, spec.name, skip=overwritten, skip_prefixes=prefixes, strict=True)
-    documents = with_lineage(rows).withColumns(
+    rows = _document_rows(carried, spec, records.columns).withColumns(
         {"record": F.when(F.col("parent_table").isNull(), F.col("record")), "table_hash": F.xxhash64("table_name")}
     )
-    documents = materialize(documents, ["table_hash"]) if store else documents
-    root = _of_table(documents, spec.name).select("record.*", F.col("cells").alias(_CELLS)) if store else root
-    return Unpacked(spec, {**typed, spec.name: root}, documents)
+    documents = materialize(rows, ["table_hash"])
+    root = _of_tables(documents, spec.name).selectExpr("record.*", f"cells AS {_CELLS}")
+    return Unpacked(spec, known, {**typed, spec.name: root}, documents)
+
+
+def cells_per_load(records: DataFrame, spec: TableSpec, known: Schema) -> DataFrame:
+    """``n_cells`` per load, table, column and value type, without storing or decoding any value."""
+    records = _with_free_form_as_document(records).withColumn(ROW_ID, F.lit(""))
+    typed, documents = split_tables(records, spec.name, [LOAD_ID]), None
+    if DOCUMENT in records.columns:
+        documents = _document_rows(records.select(LOAD_ID, DOCUMENT), spec, records.columns, values=False)
+    return Unpacked(spec, known, typed, documents).cell_counts([LOAD_ID])
+
+
+def _document_rows(rows: DataFrame, spec: TableSpec, own_columns: Sequence[str], values: bool = True) -> DataFrame:
+    """The record's own columns overwrite document fields of the same name, and old system fields are dropped."""
+    return document_rows(
+        rows.fillna("{}", DOCUMENT),
+        DOCUMENT,
+        spec.name,
+        values=values,
+        detect_timestamps=spec.detect_timestamps,
+        skip=frozenset(map(normal_name, own_columns)),
+        skip_prefixes=(SYSTEM_PREFIX, *spec.drop_prefixes),
+        strict=True,
+    )
 
 
-def _of_table(documents: DataFrame, table: str) -> DataFrame:
-    return documents.where((F.col("table_hash") == F.xxhash64(F.lit(table))) & (F.col("table_name") == table))
+def _of_tables(documents: DataFrame, *tables: str) -> DataFrame:
+    hashes = ", ".join(f"xxhash64('{table}')" for table in tables)
+    return documents.where(F.expr(f"table_hash IN ({hashes})") & F.col("table_name").isin(*tables))
 
 
 def _is_free_form(data_type: DataType) -> bool:
@@ -188,17 +202,3 @@ def _with_free_form_as_document(records: DataFrame) -> DataFrame:
 
 def _typed_columns(rows: DataFrame) -> dict[str, str | None]:
     return {field.name: type_name(field.dataType) for field in rows.schema if not field.name.startswith(SYSTEM_PREFIX)}
-
-
-def _types_by_column(sightings: Sequence[Sighting]) -> dict[tuple[str, str], set[str]]:
-    kinds = defaultdict(set)
-    for seen in sightings:
-        if seen.value_type:
-            kinds[seen.table_name, seen.column_name].add(seen.value_type)
-    return kinds
-
-
-def _converted(column: str, kind: str, data_type: str) -> Column:
-    if (kind, data_type) == ("timestamp", "text"):
-        return instant_text(F.col(column))
-    return F.expr(f"CAST({quoted(column)} AS {SPARK_TYPES.get(data_type, data_type)})")

@@ -1,7 +1,7 @@
 """The queries restated in DuckDB SQL, so that the tests can compare two independent answers.
 
-``sql/<name>.sql`` states what the query ``name`` returns. It may use the views in ``sql/views`` and ``instant(x)``,
-``json_text(x, path)``, ``json_integer(x, path)``, ``json_number(x, path)`` and ``json_list(x, path)``.
+``sql/<name>.sql`` states what the query ``name`` returns. It may use the views in ``sql/views`` and the
+shorthands below.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ _SHORTHANDS = {
         r" THEN try_cast({0} || if(regexp_matches({0}, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ) END"
     ),
     "utc_day": "timezone('UTC', {0})::DATE",
+    "option_number": r"CASE WHEN regexp_full_match({0}, ' *-?\d{{1,9}} *') THEN try_cast({0} AS BIGINT) END",
+    "json_object_in": "CASE WHEN json_type(try_cast({0} AS JSON)) = 'OBJECT' THEN try_cast({0} AS JSON) END",
     "json_text": "CASE WHEN json_type({0}, {1}) = 'VARCHAR' THEN json_extract_string({0}, {1}) END",
     "json_integer": (
         "CASE WHEN json_type({0}, {1}) IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract({0}, {1}) AS BIGINT) END"

@@ -13,13 +13,18 @@ from quayside.operators.keyed import union_all
 from quayside.operators.schema import SPARK_TYPES
 from quayside.queries.workspace import Inputs
 from quayside.reports import schemas
-from quayside.runtime import materialize
+from quayside.runtime import materialize, spread
 from quayside.sources import issues, listings
 from quayside.sources.paging import successful
 
 
 def _current_payloads(inputs: Inputs) -> DataFrame:
-    return listings.current(listings.identified(inputs.payloads())).select("listing_id", "load_id", "payload")
+    return spread(listings.current(listings.identified(inputs.payloads())).select("listing_id", "load_id", "payload"))
+
+
+def flatten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery as a flat root row: nested objects as columns with normal names, and no lists."""
+    return nested.flatten_objects(Inputs(spark, data_dir).deliveries().drop("labels", "assignees"))
 
 
 def child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def scalar_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null cell of each listing's current record, at whatever depth, with its value in its own type."""
-    cells = listings.cells(_current_payloads(Inputs(spark, data_dir))).where("kind IS NOT NULL")
+    cells = documents.explode_cells(listings.rows(_current_payloads(Inputs(spark, data_dir)))).where("text IS NOT NULL")
     return documents.with_typed_values(cells).select(
         "listing_id",
         "table_name",
@@ -73,7 +78,7 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of each listing's current record, with its own id, its parent's and its root's."""
     current = _current_payloads(Inputs(spark, data_dir))
     identified = current.withColumn(ROW_ID, hash_id(F.lit(listings.TABLE), F.col("listing_id")))
-    return documents.with_lineage(documents.document_rows(identified, "payload", listings.TABLE)).select(
+    return documents.with_lineage(listings.rows(identified)).select(
         "listing_id",
         "table_name",
         documents.index_path_text(F.col("index_path")).alias("index_path"),

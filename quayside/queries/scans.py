@@ -15,13 +15,14 @@ from quayside.functions.json_values import (
     json_string,
     list_length,
 )
+from quayside.functions.text import unescape_path
 from quayside.operators.keyed import latest_by_key
 from quayside.plans.indicators import restore_files, validate_landed_files
 from quayside.plans.issues import JOB_RUN_ID
 from quayside.queries.workspace import Inputs, new_files
 from quayside.runtime import scratch_path
 from quayside.sinks import archive
-from quayside.sources import indicators, issues, trends
+from quayside.sources import indicators, issues, landed, trends
 
 
 def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +76,21 @@ def timeline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jsonl_gz_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the landed gzipped JSON Lines files, at any depth, with its place and its key or its problem."""
+    root = scratch_path(spark, "landed")
+    restore_files(Inputs(spark, data_dir).table("landed_lines"), root)
+    file_path = unescape_path(F.col("file_path")).alias("file_path")
+    lines = landed.check_lines(landed.read_lines(spark, root))
+    return lines.select("folder", file_path, "line_no", indicators.KEY, "problem")
+
+
 def landed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed gzipped JSON Lines file: its bad lines, its keys and the first line that would fail a load."""
     root = scratch_path(spark, "landed")
     restore_files(Inputs(spark, data_dir).table("landed_lines"), root)
-    return validate_landed_files(root, new_files(spark, "validation"))
+    files = validate_landed_files(root, new_files(spark, "validation"))
+    return files.withColumn("file_path", unescape_path(F.col("file_path")))
 
 
 def raw_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quayside.columns import LOAD_ID
 from quayside.operators import documents, profiling
 from quayside.operators.contracts import Contract
-from quayside.operators.schema import Schema
 from quayside.plans import ledger
 from quayside.plans.listings import append_listings, screen_listings
 from quayside.queries.workspace import Inputs, new_files, two_loads, written_table
@@ -28,37 +27,40 @@ SOURCE_CONTRACT = Contract(tables="freeze", columns="evolve", data_type="freeze"
 TABLE_CONTRACT = Contract(tables="evolve")
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.cells(Inputs(spark, data_dir).payloads())
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.rows(Inputs(spark, data_dir).payloads())
+
+
+def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.shapes(Inputs(spark, data_dir).payloads())
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table and column in the listings, with the type of its first value and its cells by type."""
-    types = profiling.column_types(_cells(spark, data_dir), F.col("record_id"))
+    types = profiling.column_types(_shapes(spark, data_dir), F.col("record_id"))
     return types.withColumnRenamed("first_seen", "first_record_id")
 
 
 def detect_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column with strings: how many of them are date-times, their range, and whether it is typed as one."""
-    return profiling.timestamp_columns(_cells(spark, data_dir), F.col("record_id"))
+    return profiling.timestamp_columns(_rows(spark, data_dir), F.col("record_id"))
 
 
 def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six root columns of every record under their stored types, with the values that don't fit in variants."""
-    rows = documents.document_rows(Inputs(spark, data_dir).payloads(), "payload", listings.TABLE)
-    fitted = {name: value for stored in STORED_TYPES.items() for name, value in documents.variant_columns(*stored).items()}
-    return (
-        rows.where("parent_table IS NULL")
-        .withColumns(fitted)
-        .select(
-            "record_id",
-            *("price", "price__v_double", "price__v_text"),
-            *("mileage", "mileage__v_text"),
-            *("seller__rating_average", "seller__rating_average__v_double"),
-            "fuel_consumption_combined",
-            *("hot", "hot__v_bigint"),
-            "location_post_code",
-        )
+    return documents.with_stored_types(_rows(spark, data_dir).where("parent_table IS NULL"), STORED_TYPES).select(
+        "record_id",
+        "price",
+        "price__v_double",
+        "price__v_text",
+        "mileage",
+        "mileage__v_text",
+        "seller__rating_average",
+        "seller__rating_average__v_double",
+        "fuel_consumption_combined",
+        "hot",
+        "hot__v_bigint",
+        "location_post_code",
     )
 
 
@@ -69,14 +71,14 @@ def null_only_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         append_listings(payloads, dataset, load_id)
     stored = [(table, column, True) for table in dataset.tables() for column in dataset.scan(table).columns]
     written = small_table(spark, stored, "table_name string, column_name string, written boolean")
-    untyped = schemas.late_typed_columns(*map(listings.cells, loads.values()))
+    untyped = schemas.late_typed_columns(*map(listings.shapes, loads.values()))
     return untyped.join(written, list(profiling.COLUMN), "left").fillna(False, "written")
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the stored schema for all records and save it as a new version. One row per column of that version."""
     stored, dataset = Inputs(spark, data_dir).stored_schema(), new_files(spark, "listings")
-    sightings = profiling.sightings_in_order(_cells(spark, data_dir).where("kind IS NOT NULL"), F.col("record_id"))
+    sightings = profiling.sightings_in_order(_shapes(spark, data_dir), F.col("record_id"))
     dataset.commit([ledger.record_schema(dataset, listings.TABLE, stored.evolve(sightings))])
     saved = ledger.stored_schema(dataset, listings.TABLE)
     return saved.to_columns(spark).withColumnRenamed("first_seen", "first_record_id")
@@ -84,7 +86,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which each load breaks a contract that freezes the stored tables, columns and types."""
-    return schemas.violations_by_load(_cells(spark, data_dir), Inputs(spark, data_dir).stored_schema())
+    return schemas.violations_by_load(_shapes(spark, data_dir), Inputs(spark, data_dir).stored_schema())
 
 
 def contract_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def contract_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_record = F.expr("reason IS DISTINCT FROM 'unreadable'")
     received = listings.check_payloads(payloads).groupBy("load_id").agg(F.count_if(is_record).alias("n_records"))
-    verdicts = schemas.contract_verdicts(listings.cells(payloads), stored, source_accepts=SOURCE_CONTRACT, accepted=contract)
+    verdicts = schemas.contract_verdicts(listings.shapes(payloads), stored, source_accepts=SOURCE_CONTRACT, accepted=contract)
     written = (
         dataset.read(listings.TABLE, f"{LOAD_ID} string")
         .groupBy(F.col(LOAD_ID).cast("bigint").alias("load_id"))
@@ -114,15 +116,15 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a schema version for each load that brings a new column or type. One row per version."""
-    versions = schemas.schema_versions(_cells(spark, data_dir), Inputs(spark, data_dir).table("listing_records"))
+    versions = schemas.schema_versions(_shapes(spark, data_dir), Inputs(spark, data_dir).table("listing_records"))
     return written_table(versions, "schema_history").drop("entries")
 
 
 def fill_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly fill rate of every root column, marking those that appear, vanish or drop by half."""
-    return schemas.fill_rates(documents.document_rows(Inputs(spark, data_dir).payloads(), "payload", listings.TABLE))
+    return schemas.fill_rates(_shapes(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each listing column has, to spot key candidates and constants."""
-    return profiling.column_cardinality(_cells(spark, data_dir))
+    return profiling.column_cardinality(_rows(spark, data_dir))

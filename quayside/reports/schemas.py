@@ -1,4 +1,7 @@
-"""How the shape of schemaless records changes, and how that meets a stored schema."""
+"""How the shape of schemaless records changes, and how that meets a stored schema.
+
+The ``rows`` here are those of ``document_rows``, with the ``record_id``, ``load_id`` and ``fetched_at`` of their records.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 from quayside.functions.names import MAX_NAME_LENGTH, normal_name_of, short_name_of
 from quayside.functions.times import month_of
 from quayside.operators.contracts import Contract, find_drift
+from quayside.operators.documents import explode_shapes, read_labels
 from quayside.operators.keyed import attach, union_all
-from quayside.operators.profiling import COLUMN, column_types
+from quayside.operators.profiling import COLUMN, column_types, count_cells
 from quayside.operators.schema import MAX_SCHEMA_ENTRIES, Schema
 from quayside.runtime import materialize
 
@@ -39,30 +43,32 @@ def key_spellings(documents: Mapping[str, DataFrame]) -> DataFrame:
     return attach(keys, keys.groupBy(*name).agg(F.count("*").alias("n_spellings")), name)
 
 
-def database_names(cells: DataFrame) -> DataFrame:
+def database_names(rows: DataFrame) -> DataFrame:
     """Every column with its number of cells and the name that it gets in a database."""
     name = F.col("column_name")
     return (
-        cells.groupBy(*COLUMN)
-        .agg(F.count("*").alias("n_cells"))
+        count_cells(rows)
+        .where(name.isNotNull())
+        .groupBy(*COLUMN)
+        .agg(F.sum("n_cells").alias("n_cells"))
         .withColumns({"shortened": F.length(name) > MAX_NAME_LENGTH, "short_name": short_name_of(name)})
     )
 
 
-def late_typed_columns(first_cells: DataFrame, second_cells: DataFrame) -> DataFrame:
+def late_typed_columns(first_rows: DataFrame, second_rows: DataFrame) -> DataFrame:
     """The columns that held only nulls in a first load, and what a second load put in them."""
     order = F.col("record_id")
-    untyped = column_types(first_cells, order).where("data_type IS NULL").selectExpr(*COLUMN, "n_null AS n_null_first")
-    later = column_types(second_cells, order).selectExpr(
+    untyped = column_types(first_rows, order).where("data_type IS NULL").selectExpr(*COLUMN, "n_null AS n_null_first")
+    later = column_types(second_rows, order).selectExpr(
         *COLUMN, "n_bool + n_bigint + n_double + n_timestamp + n_text AS n_values_second", "data_type"
     )
     return untyped.join(later, list(COLUMN), "left").fillna(0, "n_values_second")
 
 
-def violations_by_load(cells: DataFrame, schema: Schema) -> DataFrame:
+def violations_by_load(rows: DataFrame, schema: Schema) -> DataFrame:
     """Every way in which each load would break a contract that freezes everything."""
     return (
-        find_drift(cells, schema)
+        find_drift(read_labels(explode_shapes(rows)), schema)
         .groupBy("load_id", *COLUMN, "value_type", "rule")
         .agg(
             F.count("*").alias("n_cells"),
@@ -72,12 +78,13 @@ def violations_by_load(cells: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def contract_verdicts(cells: DataFrame, schema: Schema, **contracts: Contract) -> DataFrame:
+def contract_verdicts(rows: DataFrame, schema: Schema, **contracts: Contract) -> DataFrame:
     """Per load with drift: its new tables, new columns and type changes, and whether each contract accepts it."""
     rule = F.col("rule")
-    changes = find_drift(cells, schema).select("load_id", "rule", "table_name", F.when(rule != "tables", F.col("column_name")))
     return (
-        changes.distinct()
+        find_drift(count_cells(rows, ["load_id"]), schema)
+        .select("load_id", "rule", "table_name", F.when(rule != "tables", F.col("column_name")))
+        .distinct()
         .groupBy("load_id")
         .agg(
             F.count_if(rule == "tables").alias("n_new_tables"),
@@ -88,13 +95,14 @@ def contract_verdicts(cells: DataFrame, schema: Schema, **contracts: Contract) -
     )
 
 
-def schema_versions(cells: DataFrame, records: DataFrame) -> DataFrame:
+def schema_versions(rows: DataFrame, records: DataFrame) -> DataFrame:
     """A numbered, hashed version, with its full ``entries``, for each load that brings a new column or type.
 
     There are no more versions than entries, whose number is checked before they are put in one window.
     """
     entries = materialize(
-        cells.where("kind IS NOT NULL")
+        count_cells(rows, load_id=F.min("load_id"))
+        .where("value_type IS NOT NULL")
         .groupBy(*COLUMN, "value_type")
         .agg(F.min("load_id").alias("load_id"))
         .select("load_id", F.format_string("%s.%s:%s", *COLUMN, "value_type").alias("entry"))
@@ -124,15 +132,17 @@ def schema_versions(cells: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def fill_rates(rows: DataFrame) -> DataFrame:
-    """Per month and root column of ``document_rows``: the share of records that fill it, and any sharp change.
+    """Per month and root column: the share of records that fill it, and any sharp change.
 
-    A column is kept as one row with a map over the months, and so needs no join to get its empty months.
+    A null column name counts the records themselves. A column is kept as one row with a map over the months,
+    and so needs no join to get its empty months.
     """
-    filled = F.map_keys(F.map_filter("cells", lambda _, cell: cell["kind"].isNotNull()))
+    filled = F.array_distinct(F.regexp_extract_all("shape", F.lit(r"(?:^|,)(\w*):\w")))
     counts = materialize(
         rows.where("parent_table IS NULL")
-        .select(month_of(F.col("fetched_at")).alias("month"), F.explode(F.concat(filled, F.array(F.lit(None)))))
-        .groupBy("month", F.col("col").alias("column_name"))
+        .withColumn("month", month_of(F.col("fetched_at")))
+        .withColumn("column_name", F.explode(F.concat(filled, F.array(F.lit(None)))))
+        .groupBy("month", "column_name")
         .count()
     )
     per_month = F.collect_list(F.struct("month", "count"))

@@ -19,7 +19,11 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
+
+_PARSED_BYTES_PER_TASK = 64 * 1024
+_WRITTEN_BYTES_PER_TASK = 4 * 1024**2
+_SMALL_BYTES_PER_CORE = 16 * 1024**2
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -66,17 +70,33 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Let every core parse a scan of very few files. A scan of many files is returned as it is, unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+def tasks_for_small_input(rows: DataFrame, bytes_per_task: int = _PARSED_BYTES_PER_TASK) -> int | None:
+    """A number of tasks for ``rows`` if all that they read is too little to occupy every core; otherwise None."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(scans.apply(place).stats().sizeInBytes() for place in range(scans.size()))
+    return min(cores, 1 + size // bytes_per_task) if size < cores * _SMALL_BYTES_PER_CORE else None
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores before it is parsed. A large one is returned as it is, unshuffled.
+
+    Spark sizes tasks by compressed bytes, and so would give many megabytes of repetitive JSON to a single one.
+    """
+    tasks = tasks_for_small_input(rows)
+    return rows.repartition(tasks) if tasks and tasks > 1 else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Keep a small input from being written as many tiny files. A large one is returned as it is."""
+    tasks = tasks_for_small_input(rows, _WRITTEN_BYTES_PER_TASK)
+    return rows.coalesce(tasks) if tasks else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs many small plans, and every load the same ones. These two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

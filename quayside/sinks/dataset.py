@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import quoted
+from quayside.functions.times import to_instant
 from quayside.operators.schema import type_name
 
 
@@ -57,8 +59,9 @@ class Dataset(ABC):
     def read(self, table: str, columns: str | StructType) -> DataFrame:
         """Read a table in a fixed shape, however its inferred schema turned out.
 
-        Each column takes its values from whichever stored column holds that type, variants included, and a double
-        takes integers too. What was never written reads as null, and a table never written as empty.
+        Each column takes its values from whichever stored column holds that type, variants included. A double
+        also takes integers, and a timestamp the instants in a text column. What was never written reads as null,
+        and a table that was never written as empty.
         """
         shape = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         rows = self.scan(table) if self.has_table(table) else self.spark.range(0).drop("id").limit(0)
@@ -69,9 +72,11 @@ class Dataset(ABC):
             accepted = [wanted, "bigint"] if wanted == "double" else [wanted]
             names = map(self.stored_name, [field.name, *(f"{field.name}__v_{kind}" for kind in accepted)])
             holders = [quoted(name) for name in names if stored.get(name) in accepted] or ["NULL"]
-            value = f"CAST(coalesce({', '.join(holders)}) AS {field.dataType.simpleString()})"
-            selection.append(f"{value} AS {quoted(field.name)}")
-        return rows.selectExpr(*selection)
+            value = F.expr(f"CAST(coalesce({', '.join(holders)}) AS {field.dataType.simpleString()})")
+            if wanted == "timestamp" and stored.get(name := self.stored_name(field.name)) == "text":
+                value = F.coalesce(value, to_instant(F.col(name)))
+            selection.append(value.alias(field.name))
+        return rows.select(*selection)
 
 
 class Destination(Protocol):

@@ -21,13 +21,16 @@ from pyspark.sql.types import StructType
 from quayside.functions.names import short_name
 from quayside.functions.text import EXACT_JSON
 from quayside.operators.keyed import union_all
-from quayside.runtime import concurrently
+from quayside.runtime import concurrently, gather, tasks_for_small_input
 from quayside.sinks.dataset import Change, Dataset
 from quayside.storage import Storage
 
 _WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip", **EXACT_JSON}}
 _WRITE_ID = "_ing_write"
 
+# Up to this size a table is rewritten whole, which costs less than searching it and keeps it from fragmenting.
+SMALL_TABLE_BYTES = 32 * 1024**2
+
 
 @dataclass(frozen=True)
 class FileStore:
@@ -44,21 +47,26 @@ class FileStore:
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the listing. ``paths`` are files, folders or globs inside its folder."""
+    """A table's entry in the listing. ``paths`` are files, folders or globs inside its folder.
+
+    ``bytes_written`` counts from when the table was last empty, so it bounds its size. It is None if not measured.
+    """
 
     name: str
     schema: dict
     partition_by: Sequence[str]
     paths: Sequence[str]
+    bytes_written: int | None = 0
 
 
 class FileDataset(Dataset):
     """The tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", small_table_bytes: int = SMALL_TABLE_BYTES):
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}, not {file_format!r}")
         self.spark, self.root, self.file_format = spark, root, file_format
+        self.small_table_bytes = small_table_bytes
         self._storage = Storage(spark)
 
     def folder(self, table: str) -> str:
@@ -113,6 +121,8 @@ class FileDataset(Dataset):
 
     def _files_holding(self, table: _Table, ids: DataFrame) -> tuple[list[str], list[str]]:
         """Split a table's files into those with one of ``ids``, which must be rewritten, and the rest."""
+        if table.bytes_written is not None and table.bytes_written < self.small_table_bytes:
+            return list(table.paths), []
         inside_folder = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
         files = (
             self._scan(table)
@@ -131,12 +141,16 @@ class FileDataset(Dataset):
         options = {"format": self.file_format, **_WRITE_OPTIONS[self.file_format]}
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-            routed = rows.hint("rebalance", *table.partition_by).withColumn(_WRITE_ID, F.lit(write_id))
-            routed.write.partitionBy(*table.partition_by, _WRITE_ID).mode("append").save(folder, **options)
+            tasks = tasks_for_small_input(rows)
+            routed = rows.repartition(tasks, *table.partition_by) if tasks else rows.hint("rebalance", *table.partition_by)
+            writer = routed.withColumn(_WRITE_ID, F.lit(write_id)).write.partitionBy(*table.partition_by, _WRITE_ID)
+            writer.mode("append").save(folder, **options)
+            size = None
         else:
-            rows.write.save(f"{folder}/{subfolder}", **options)
+            gather(rows).write.save(f"{folder}/{subfolder}", **options)
+            size = self._storage.size(f"{folder}/{subfolder}") + (table.bytes_written if table.paths else 0)
         written = "/".join([*(f"{name}=*" for name in table.partition_by), subfolder])
         paths = [*table.paths, written] if self._storage.exists(f"{folder}/{written}") else table.paths
         known = StructType.fromJson(table.schema)
         widened = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        return replace(table, schema=widened.jsonValue(), paths=paths)
+        return replace(table, schema=widened.jsonValue(), paths=paths, bytes_written=size)

@@ -95,7 +95,7 @@ def fetch_indicators(runs: DataFrame, api: Api, landing: str) -> DataFrame:
         reached *= _WAVE_GROWTH
 
 
-def fetch_timelines(runs: DataFrame, api: Api, landing: str, **fixed_parameters: str) -> DataFrame:
+def fetch_timelines(runs: DataFrame, api: Api, landing: str) -> DataFrame:
     """Ask for each run's keyword set and country over its lookback window, in one request."""
     requests = _requests(
         trends.with_window(trends.requestable(runs)),
@@ -104,6 +104,5 @@ def fetch_timelines(runs: DataFrame, api: Api, landing: str, **fixed_parameters:
         date=F.col("date_range"),
         geo=F.col("country_code"),
         tz=numeric_option(F.col("tz_offset")),
-        **fixed_parameters,
     )
     return fetch(requests, api, landing)

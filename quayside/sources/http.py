@@ -6,7 +6,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import count
@@ -56,6 +56,7 @@ class Api:
 
     Attributes:
         base_url: What request paths are appended to.
+        parameters: Query parameters that every request carries.
         retry_waits: Seconds to wait before the second attempt, the third and so on.
         timeout: Seconds to wait for the server.
         workers: Tasks that fetch at the same time.
@@ -66,6 +67,7 @@ class Api:
     """
 
     base_url: str
+    parameters: Mapping[str, str] = field(default_factory=dict)
     retry_waits: tuple[float, ...] = (60,)
     timeout: float = 30
     workers: int = 8
@@ -80,7 +82,7 @@ class _Worker:
 
     def __init__(self, api: Api):
         self._api, self._next_turn = api, 0.0
-        self._headers, self._parameters = {}, {}
+        self._headers, self._parameters = {}, dict(api.parameters)
         if api.secret_variable:
             secret = os.environ.get(api.secret_variable)
             if not secret:

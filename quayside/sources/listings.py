@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import decode_once, is_object, json_string, parse_json
-from quayside.operators.documents import document_cells
+from quayside.operators.documents import document_rows
 from quayside.operators.keyed import latest_by_key
 
 TABLE = "listings"
@@ -38,6 +38,11 @@ def current(versions: DataFrame) -> DataFrame:
     return latest_by_key(versions, ["listing_id"], ["record_id"])
 
 
-def cells(payloads: DataFrame) -> DataFrame:
-    """Every cell in the normal form of every record."""
-    return document_cells(payloads, "payload", TABLE)
+def rows(payloads: DataFrame) -> DataFrame:
+    """Every row in the normal form of every record."""
+    return document_rows(payloads, "payload", TABLE)
+
+
+def shapes(payloads: DataFrame) -> DataFrame:
+    """The same rows without their values, which is all that questions about the schema need."""
+    return document_rows(payloads, "payload", TABLE, values=False)

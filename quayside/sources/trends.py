@@ -94,7 +94,8 @@ def point_records(bodies: DataFrame) -> DataFrame:
 def has_nested_measure() -> Column:
     """Whether a point record has an object or a list where ``extracted_value`` should be a number."""
     values = json_list(F.parse_json(DOCUMENT), "$.values")
-    return F.exists(values, lambda value: F.schema_of_variant(json_field(value, "$.extracted_value")).contains("<"))
+    nested = F.exists(values, lambda value: F.schema_of_variant(json_field(value, "$.extracted_value")).contains("<"))
+    return F.col(DOCUMENT).rlike(r'"extracted_value":[\[{]') & nested
 
 
 def readings(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ class Storage:
     """Hadoop file system access with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -28,10 +28,10 @@ class Storage:
         system, location = self._locate(pattern)
         return bool(system.globStatus(location))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match ``pattern``, sorted."""
-        system, location = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(location) or []]
+    def size(self, path: str) -> int:
+        """The bytes in a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches ``pattern``."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.contracts import find_drift
-from quayside.operators.documents import document_cells
+from quayside.operators.documents import document_rows, explode_shapes, read_labels
 from quayside.operators.keyed import union_all
 from quayside.operators.schema import Schema
 from quayside.plans.loading import load
@@ -30,8 +30,9 @@ def watch_schema_drift(
 
     Payloads are streamed as text and their shapes are data, so no new shape needs a restart.
     """
+    rows = document_rows(payloads.select("fetched_at", "payload"), "payload", table, values=False)
     totals = (
-        document_cells(payloads.select("fetched_at", "payload"), "payload", table)
+        read_labels(explode_shapes(rows))
         .groupBy(*DRIFT.primary_key)
         .agg(
             F.min("fetched_at").alias("first_seen_at"),

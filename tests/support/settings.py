@@ -1,0 +1,18 @@
+"""Session settings that hold for a block only."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def session_settings(spark, settings):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
