@@ -37,7 +37,7 @@ class JobConfig:
     Attributes:
         job: ``issues``, ``indicators``, ``trends`` or ``landed_files``.
         dataset: The database schema or subfolder to write to.
-        destination: Either ``folder`` and ``format``, or ``url``, ``user``, ``password_variable`` and ``Database`` options.
+        destination: ``folder`` and ``format``, or ``user``, ``password_variable`` and the fields of ``Database``.
         raw_folder: Where responses and archives are kept or, for ``landed_files``, where the files are.
         parameter_sets: One table of options per run.
         api: The fields of ``Api``.
@@ -108,7 +108,9 @@ def _run_trends(config: JobConfig, dataset: Dataset, started_at: datetime) -> Da
 def _run_landed_files(config: JobConfig, dataset: Dataset, started_at: datetime) -> DataFrame:
     folders = [normal_name(f"{codes['country_code']}_{codes['indicator_code']}") for codes in config.parameter_sets]
     options = {"suffix": landed.ANY_JSON_SUFFIX, **config.options}
-    return indicators.load_landed_folders(config.raw_folder, dataset, started_at.isoformat(), folders or None, **options)
+    return indicators.load_landed_folders(
+        config.raw_folder, dataset, started_at.isoformat(), folders or None, **options
+    )
 
 
 _JOBS: dict[str, tuple[str, Callable[[JobConfig, Dataset, datetime], DataFrame]]] = {
@@ -133,7 +135,9 @@ def run_job(spark: SparkSession, config: JobConfig, started_at: datetime | None
             logger.error("%s failed: %s", name, failure)
     if config.schema_folder:
         logger.info("schema exported to %s", ledger.export_schema(dataset, table, config.schema_folder))
-    logger.info("%d runs wrote %d rows and %d failed; all are in the table %s", n_runs, n_rows or 0, n_failed, ledger.LOADS)
+    logger.info(
+        "%d runs wrote %d rows and %d failed; all are in the table %s", n_runs, n_rows or 0, n_failed, ledger.LOADS
+    )
     return n_failed
 
 

@@ -17,7 +17,8 @@ from quayside.functions.names import SEPARATOR, normal_name
 from quayside.functions.times import is_instant
 
 # A cell's label is its column name and one of these. An integer beyond 64 bits is text, but no string.
-NULL, BOOL, BIGINT, DOUBLE, TIMESTAMP, TEXT, DIGITS = ":", ":bool", ":bigint", ":double", ":timestamp", ":text", ":text:"
+NULL, BOOL, BIGINT, DOUBLE, TIMESTAMP, TEXT = ":", ":bool", ":bigint", ":double", ":timestamp", ":text"
+DIGITS = ":text:digits"
 
 _ROWS_TYPE = pa.list_(
     pa.struct(
@@ -51,7 +52,8 @@ def _rows(document: dict, root: str, name_of: Callable[[str], str], timestamps:
             for key, value in fields.items():
                 name, kind = prefix + name_of(key), type(value)
                 if kind is str:
-                    cells[name + (TIMESTAMP if timestamps and value[13:14] == ":" and is_instant(value) else TEXT)] = value
+                    is_time = timestamps and value[13:14] == ":" and is_instant(value)
+                    cells[name + (TIMESTAMP if is_time else TEXT)] = value
                 elif kind is int:
                     cells[name + (BIGINT if -(2**63) <= value < 2**63 else DIGITS)] = value
                 elif kind is dict:

@@ -20,8 +20,10 @@ _MAX_OFFSET = timedelta(hours=18)
 
 def is_instant(text: str) -> bool:
     """Whether ``to_instant`` reads a time from a string."""
+    if not _INSTANT.fullmatch(text):
+        return False
     try:
-        return bool(_INSTANT.fullmatch(text)) and abs(datetime.fromisoformat(text).utcoffset() or _MAX_OFFSET) <= _MAX_OFFSET
+        return abs(datetime.fromisoformat(text).utcoffset() or timedelta()) <= _MAX_OFFSET
     except ValueError:
         return False
 

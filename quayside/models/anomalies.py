@@ -73,7 +73,10 @@ def flag_anomalies(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     sizes = {"volume": F.log1p("n_rows"), "duration": F.log1p(F.abs("duration_seconds"))}
     usual = metrics.groupBy("source_name").agg(
         *(F.percentile_approx(size, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name, size in sizes.items()),
-        *(F.try_divide(F.sum(F.col(name) * F.col("n_rows")), F.sum("n_rows")).alias(f"usual_{name}") for name in _NULL_RATES),
+        *(
+            F.try_divide(F.sum(F.col(name) * F.col("n_rows")), F.sum("n_rows")).alias(f"usual_{name}")
+            for name in _NULL_RATES
+        ),
     )
     scores = {name: _excess(F.col(name), F.col(f"usual_{name}"), F.col("n_rows")) for name in _NULL_RATES}
     for name, size in sizes.items():

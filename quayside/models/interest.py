@@ -34,7 +34,9 @@ def backtest(readings: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "n_history": F.count(history).over(term),
-                "pattern": F.coalesce(F.try_divide(F.avg(history).over(weekday), F.avg(history).over(term)), F.lit(1.0)),
+                "pattern": F.coalesce(
+                    F.try_divide(F.avg(history).over(weekday), F.avg(history).over(term)), F.lit(1.0)
+                ),
                 "weight": F.when(history.isNotNull(), F.pow(0.5, (age - newest) / LEVEL_HALF_LIFE_DAYS)),
             }
         )

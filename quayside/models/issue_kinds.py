@@ -44,7 +44,9 @@ class KindClassifier:
         kinds = sorted(texts.agg(F.collect_set("kind")).first()[0]) or [KINDS[0]]
         if len(kinds) == 1:
             return cls(kinds, None)
-        examples = texts.where("kind IS NOT NULL").withColumn("label", F.array_position(F.lit(kinds), F.col("kind")) - 1)
+        examples = texts.where("kind IS NOT NULL").withColumn(
+            "label", F.array_position(F.lit(kinds), F.col("kind")) - 1
+        )
         return cls(kinds, NaiveBayes(smoothing=0.1).fit(_with_features(examples)))
 
     def predict(self, texts: DataFrame) -> DataFrame:

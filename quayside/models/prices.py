@@ -80,7 +80,9 @@ class PriceModel:
         groups = materialize(priced.rollup(*_LEVELS[0]).agg(means.alias("means"), n_keys.alias("n_keys")))
         if groups.isEmpty():
             return cls(groups, None)
-        examples = _relative_to_group(priced, groups).select("features", (F.log("price") - F.col("level")).alias("label"))
+        examples = _relative_to_group(priced, groups).select(
+            "features", (F.log("price") - F.col("level")).alias("label")
+        )
         return cls(groups, LinearRegression(solver="normal", regParam=1e-4).fit(materialize(examples)))
 
     def predict(self, features: DataFrame) -> DataFrame:

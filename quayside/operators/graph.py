@@ -20,7 +20,7 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     while True:
         hops = union_all([climbing, *settled]).selectExpr("node AS top", "struct(top, depth, settled) AS hop")
         step = materialize(
-            climbing.join(hops, "top", "left").selectExpr(
+            attach(climbing, hops, ["top"], "left").selectExpr(
                 "node",
                 "coalesce(hop.top, top) AS top",
                 "depth + coalesce(hop.depth, 0) AS depth",

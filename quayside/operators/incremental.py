@@ -85,7 +85,10 @@ def run_bookmarks(rows: DataFrame, bookmarks: DataFrame, cursor: Cursor, run_ord
     """``bookmark_before`` and ``bookmark_after`` of every run in ``rows``, resuming from ``bookmarks``."""
     before = F.greatest("bookmark", "earlier_mark")
     return with_bookmark(run_marks(rows, cursor, run_order), bookmarks, cursor).select(
-        cursor.scope, *run_order, before.alias("bookmark_before"), F.greatest(before, "run_mark").alias("bookmark_after")
+        cursor.scope,
+        *run_order,
+        before.alias("bookmark_before"),
+        F.greatest(before, "run_mark").alias("bookmark_after"),
     )
 
 

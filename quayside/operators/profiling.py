@@ -40,7 +40,9 @@ def sightings_in_order(rows: DataFrame, order: Column) -> list[Sighting]:
     """The types of all values as ``Schema.evolve`` takes them, the earliest first. ``order`` becomes ``first_seen``."""
     entries = collect_schema_rows(type_profile(rows, order).where("value_type IS NOT NULL"))
     entries.sort(key=lambda row: (row.first, row.column_name, row.value_type))
-    return [Sighting(row.table_name, row.parent_table, row.column_name, row.value_type, row.first[0]) for row in entries]
+    return [
+        Sighting(row.table_name, row.parent_table, row.column_name, row.value_type, row.first[0]) for row in entries
+    ]
 
 
 def column_types(rows: DataFrame, order: Column) -> DataFrame:

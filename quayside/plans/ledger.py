@@ -103,7 +103,7 @@ def record_schema(dataset: Dataset, name: str, schema: Schema) -> Change:
 
 
 def export_schema(dataset: Dataset, name: str, folder: str) -> str:
-    """Write the latest schema to ``<folder>/<name>.v<version>.schema.json``, unless it is there, and return that path."""
+    """Write the latest schema to ``<folder>/<name>.v<version>.schema.json`` if it is not there, and return the path."""
     schema, storage = stored_schema(dataset, name), Storage(dataset.spark)
     path = f"{folder}/{name}.v{schema.version}.schema.json"
     if not storage.exists(path):
@@ -114,7 +114,9 @@ def export_schema(dataset: Dataset, name: str, folder: str) -> str:
 def saved_bookmarks(dataset: Dataset, name: str, cursor: Cursor) -> DataFrame:
     """The current ``bookmark`` of each scope of the table ``name``."""
     states = dataset.read(BOOKMARKS, "state_id bigint, schema_name string, scope string, cursor_value string")
-    return current_bookmarks(states.where(F.col("schema_name") == name).withColumnRenamed("scope", cursor.scope), cursor)
+    return current_bookmarks(
+        states.where(F.col("schema_name") == name).withColumnRenamed("scope", cursor.scope), cursor
+    )
 
 
 def record_bookmarks(dataset: Dataset, name: str, cursor: Cursor, bookmarks: DataFrame) -> Change:

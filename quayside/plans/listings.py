@@ -61,7 +61,11 @@ def screen_listings(payloads: DataFrame, schema: Schema, dataset: Dataset) -> Da
         find_drift(read_labels(explode_shapes(listings.shapes(payloads))), schema)
         .where("rule = 'data_type'")
         .groupBy("record_id")
-        .agg(F.array_join(F.sort_array(F.collect_set(F.concat_ws(".", "table_name", "column_name"))), ",").alias("detail"))
+        .agg(
+            F.array_join(
+                F.sort_array(F.collect_set(F.concat_ws(".", "table_name", "column_name"))), ","
+            ).alias("detail")
+        )
     )
     readable = F.col("reason").isNull()
     verdict = {

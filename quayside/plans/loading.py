@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from quayside.operators.schema import Schema
 from quayside.plans import ledger
 from quayside.plans.shaping import cells_per_load, unpack
 from quayside.plans.spec import TableSpec
-from quayside.runtime import materialize, temporary_steps
+from quayside.runtime import concurrently, materialize, temporary_steps
 from quayside.sinks.dataset import Change, Dataset
 
 logger = logging.getLogger(__name__)
@@ -65,9 +67,15 @@ def load(
         LoadRejected: A single named load broke the contract.
     """
     single = isinstance(load_id, str)
-    saved = ledger.stored_schema(dataset, spec.name)
     completed = ledger.completed_loads(dataset, spec.name)
-    if single and not completed.where(F.col(LOAD_ID) == load_id).isEmpty():
+    saved, repeated = concurrently(
+        dataset.spark,
+        [
+            lambda: ledger.stored_schema(dataset, spec.name),
+            lambda: single and not completed.where(F.col(LOAD_ID) == load_id).isEmpty(),
+        ],
+    )
+    if repeated:
         logger.info("load %s of %s has completed before and is skipped", load_id, spec.name)
         return LoadResult(saved, repeated=True)
 
@@ -86,10 +94,12 @@ def load(
             records = _of_accepted_loads(records, attempts)
             reports.append(ledger.record_violations(spec.name, violations))
         if quarantine is not None:
-            set_aside = attach(quarantine.withColumn(LOAD_ID, identify), completed, [LOAD_ID], "left_anti")
+            set_aside = quarantine.withColumn(LOAD_ID, identify)
+            set_aside = set_aside if single else attach(set_aside, completed, [LOAD_ID], "left_anti")
             reports.append(Change(ledger.quarantine_table(spec.name), set_aside))
 
-        unpacked = unpack(_rows_to_write(records, spec, dataset), spec, known)
+        rows = _winners_with_ids(records, spec, dataset) if spec.mode == "merge" else _all_with_ids(records, spec)
+        unpacked = unpack(rows, spec, known)
         schema = unpacked.evolved_schema()
         if schema.tables != saved.tables:
             schema = replace(schema, version=saved.version + 1)
@@ -137,7 +147,11 @@ def _find_violations(records: DataFrame, spec: TableSpec, schema: Schema) -> Dat
 def _with_violations(attempts: DataFrame, violations: DataFrame) -> DataFrame:
     what = F.format_string("%s is frozen: %s in %s.%s", "rule", "value_type", "table_name", "column_name")
     first = violations.groupBy(LOAD_ID).agg(F.min(what).alias("violation"))
-    return attempts.join(first, LOAD_ID, "left").withColumn("failure", F.coalesce("failure", "violation")).drop("violation")
+    return (
+        attempts.join(first, LOAD_ID, "left")
+        .withColumn("failure", F.coalesce("failure", "violation"))
+        .drop("violation")
+    )
 
 
 def _key_values(records: DataFrame, spec: TableSpec) -> list[Column]:
@@ -150,23 +164,27 @@ def _key_values(records: DataFrame, spec: TableSpec) -> list[Column]:
     ]
 
 
-def _rows_to_write(records: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
-    """Give every record its row id and, for a merge, keep only the record that wins each key."""
-    key = _key_values(records, spec)
-    key_id = hash_id(F.lit(spec.name), *key)
-    content = hash_id(*(F.col(quoted(name)) for name in records.columns))
-    if spec.mode != "merge":
-        records = records.withColumn(KEY_ID, key_id) if key else records
-        if spec.order_by:
-            return records.withColumn(ROW_ID, hash_id(F.lit(spec.name), *map(F.col, [LOAD_ID, *spec.order_by])))
-        copies = records.withColumns({ROW_ID: content, "_task": F.spark_partition_id()})
-        copies = numbered(copies, [ROW_ID], ["_task"], F.col("_task"), "_copy")
-        return copies.withColumn(ROW_ID, hash_id(F.lit(spec.name), F.col(ROW_ID), F.col("_copy"))).drop("_task", "_copy")
+def _all_with_ids(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Identify each record by its load and its place in it or, lacking an order, by its content and copy number."""
+    table = F.lit(spec.name)
+    if spec.primary_key:
+        records = records.withColumn(KEY_ID, hash_id(table, *_key_values(records, spec)))
+    if spec.order_by:
+        return records.withColumn(ROW_ID, hash_id(table, *map(F.col, [LOAD_ID, *spec.order_by])))
+    hashed = records.withColumns({ROW_ID: hash_id(F.struct("*")), "_task": F.spark_partition_id()})
+    copies = numbered(hashed, [ROW_ID], ["_task"], F.col("_task"), "_copy")
+    return copies.withColumn(ROW_ID, hash_id(table, F.col(ROW_ID), F.col("_copy"))).drop("_task", "_copy")
+
 
+def _winners_with_ids(records: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
+    """Identify each record by its key, and keep the one that wins that key."""
+    key = _key_values(records, spec)
     null_key = F.raise_error(f"a record for table {spec.name} has a null in its primary key")
-    keyed = records.withColumn(ROW_ID, F.when(F.array_contains(F.array(*map(F.isnull, key)), True), null_key).otherwise(key_id))
+    row_id = F.when(reduce(or_, map(F.isnull, key)), null_key).otherwise(hash_id(F.lit(spec.name), *key))
+    keyed = records.withColumn(ROW_ID, row_id)
     if not spec.order_by:
-        return latest_by_key(keyed.withColumn("_content", content), [ROW_ID], ["_content"]).drop("_content")
+        hashed = keyed.withColumn("_content", hash_id(F.struct("*")))
+        return latest_by_key(hashed, [ROW_ID], ["_content"]).drop("_content")
     winners = latest_by_key(keyed, [ROW_ID], spec.order_by)
     return _newer_than_stored(winners, spec, dataset) if spec.keep_newer and dataset.has_table(spec.name) else winners
 

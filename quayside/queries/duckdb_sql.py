@@ -13,7 +13,8 @@ _FOLDER = Path(__file__).parent / "sql"
 
 _SHORTHANDS = {
     "instant": (
-        r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?')"
+        r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d"
+        r"(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?')"
         r" THEN try_cast({0} || if(regexp_matches({0}, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ) END"
     ),
     "utc_day": "timezone('UTC', {0})::DATE",

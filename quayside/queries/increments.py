@@ -53,11 +53,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def issues_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forget a loaded table's bookmarks and backfill it. One row per issue, with what the reload did to it."""
     deliveries, dataset = Inputs(spark, data_dir).deliveries(), new_files(spark, "issues")
-    issue_jobs.load_increment(deliveries.where(before("fetched_at", SECOND_LOAD_FROM)), dataset, "start", everything=True)
+    issue_jobs.load_increment(
+        deliveries.where(before("fetched_at", SECOND_LOAD_FROM)), dataset, "start", everything=True
+    )
     earlier = dataset.read("issues", "id bigint, arrival_id bigint").toDF("id", "earlier")
     issue_jobs.reload_from_start(deliveries, dataset, "reload")
     stored = dataset.read(
-        "issues", f"id bigint, arrival_id bigint, repository string, state string, updated_at timestamp, {LOAD_ID} string"
+        "issues",
+        f"id bigint, arrival_id bigint, repository string, state string, updated_at timestamp, {LOAD_ID} string",
     )
     action = (
         F.when(F.col(LOAD_ID) == "start", "kept")
@@ -83,7 +86,9 @@ def lookback_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = materialize(trends.readings(*Inputs(spark, data_dir).recorded("trends")).where(trends.in_window()))
     dataset = new_files(spark, "trends")
     trend_jobs.restate_days(readings, dataset, "restatement")
-    days = dataset.read(trend_jobs.TABLE, f"{ROW_ID} string, keywords string, country_code string, day date, run_id bigint")
+    days = dataset.read(
+        trend_jobs.TABLE, f"{ROW_ID} string, keywords string, country_code string, day date, run_id bigint"
+    )
     values = dataset.read(trend_jobs.VALUES_TABLE, f"{PARENT_ID} string, query string, extracted_value bigint")
     surviving = link(values, days, *trends.TIMELINE, "day", "run_id").drop(PARENT_ID)
     return surviving.join(delivery_counts(readings), list(READING))

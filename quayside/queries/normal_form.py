@@ -105,7 +105,7 @@ def snake_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shorten_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing column with the name of at most 63 characters that a database gives it."""
-    return schemas.database_names(listings.cells(Inputs(spark, data_dir).payloads()))
+    return schemas.database_names(listings.shapes(Inputs(spark, data_dir).payloads()))
 
 
 def renest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

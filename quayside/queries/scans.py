@@ -49,7 +49,12 @@ def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     last_pages = latest_by_key(capped.pages.where("n_records > 0"), ["run_id"], ["page"])
     last_ids = issues.elements(last_pages, responses).where("position = n_records - 1").select("run_id", "id")
     return capped.runs.join(last_ids, "run_id", "left").select(
-        "run_id", issues.record_cap().alias("max_records"), "n_pages", "n_records", F.col("id").alias("last_id"), "stop_reason"
+        "run_id",
+        issues.record_cap().alias("max_records"),
+        "n_pages",
+        "n_records",
+        F.col("id").alias("last_id"),
+        "stop_reason",
     )
 
 
@@ -81,7 +86,7 @@ def jsonl_gz_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "landed")
     restore_files(Inputs(spark, data_dir).table("landed_lines"), root)
     file_path = unescape_path(F.col("file_path")).alias("file_path")
-    lines = landed.check_lines(landed.read_lines(spark, root))
+    lines = landed.locate_lines(landed.check_lines(landed.scan_files(spark, root)), root)
     return lines.select("folder", file_path, "line_no", indicators.KEY, "problem")
 
 

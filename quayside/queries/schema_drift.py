@@ -92,13 +92,16 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append or stop each load under a source's contract as its table overrides it. One row per load."""
     inputs, dataset = Inputs(spark, data_dir), new_files(spark, "listings")
-    payloads, stored, contract = inputs.payloads(), inputs.stored_schema(), SOURCE_CONTRACT.overridden_by(TABLE_CONTRACT)
+    payloads, stored = inputs.payloads(), inputs.stored_schema()
+    contract = SOURCE_CONTRACT.overridden_by(TABLE_CONTRACT)
     dataset.commit([ledger.record_schema(dataset, listings.TABLE, stored)])
     append_listings(payloads, dataset, F.col("load_id"), contract)
 
     is_record = F.expr("reason IS DISTINCT FROM 'unreadable'")
     received = listings.check_payloads(payloads).groupBy("load_id").agg(F.count_if(is_record).alias("n_records"))
-    verdicts = schemas.contract_verdicts(listings.shapes(payloads), stored, source_accepts=SOURCE_CONTRACT, accepted=contract)
+    verdicts = schemas.contract_verdicts(
+        listings.shapes(payloads), stored, source_accepts=SOURCE_CONTRACT, accepted=contract
+    )
     written = (
         dataset.read(listings.TABLE, f"{LOAD_ID} string")
         .groupBy(F.col(LOAD_ID).cast("bigint").alias("load_id"))

@@ -28,7 +28,8 @@ def stream_issue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     replay([Inputs(spark, data_dir).deliveries()], partial(loads.merge_issue_stream, dataset=dataset))
     labelled = summarize_children(
         dataset.read(
-            "issues", f"{ROW_ID} string, id bigint, arrival_id bigint, repository string, state string, updated_at timestamp"
+            "issues",
+            f"{ROW_ID} string, id bigint, arrival_id bigint, repository string, state string, updated_at timestamp",
         ),
         dataset.read("issues__labels", f"{PARENT_ID} string, {LIST_IDX} bigint, name string"),
         label_names=F.array_join(in_list_order(F.col("name")), "|"),
@@ -66,7 +67,9 @@ def stream_trend_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = new_files(spark, "trends")
     replay([responses], partial(loads.restate_timeline_stream, runs=runs, dataset=dataset))
     summed = summarize_children(
-        dataset.read(trends.TABLE, f"{ROW_ID} string, keywords string, country_code string, date string, response_id bigint"),
+        dataset.read(
+            trends.TABLE, f"{ROW_ID} string, keywords string, country_code string, date string, response_id bigint"
+        ),
         dataset.read(trends.VALUES_TABLE, f"{PARENT_ID} string, extracted_value bigint"),
         n_values=F.count("*"),
         value_sum=F.sum("extracted_value"),
@@ -96,7 +99,9 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_completed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish streamed deliveries once the ledger stream says that their load has completed. One row for each."""
     inputs, dataset = Inputs(spark, data_dir), new_files(spark, "publishing")
-    replay([inputs.deliveries(), inputs.table("load_log")], partial(publishing.publish_completed_loads, dataset=dataset))
+    replay(
+        [inputs.deliveries(), inputs.table("load_log")], partial(publishing.publish_completed_loads, dataset=dataset)
+    )
     return dataset.read(publishing.PUBLISHED, "arrival_id bigint, load_id bigint, repository string, id bigint")
 
 

@@ -103,7 +103,8 @@ def new_database(spark: SparkSession, name: str, staging_layout: str = "%s_stagi
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     scheme, _, path = Storage(spark).qualify(scratch_path(spark, "database")).partition(":")
-    url, closing = (f"jdbc:derby:{path}", "shutdown") if scheme == "file" else (f"jdbc:derby:memory:{uuid.uuid4()}", "drop")
+    url = f"jdbc:derby:{path}" if scheme == "file" else f"jdbc:derby:memory:{uuid.uuid4()}"
+    closing = "shutdown" if scheme == "file" else "drop"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url, staging_layout=staging_layout, max_connections=2).dataset(name)

@@ -46,7 +46,9 @@ def yearly_growth(lines: DataFrame) -> DataFrame:
     value = numeric_value(F.col("value"))
     # Each value is sent to its own period and to the one a year later, which replaces a self-join.
     return (
-        dated.select("folder", "line_id", value.alias("value"), F.posexplode(F.array("date", next_year)).alias("later", "date"))
+        dated.select(
+            "folder", "line_id", value.alias("value"), F.posexplode(F.array("date", next_year)).alias("later", "date")
+        )
         .groupBy("folder", "date")
         .agg(
             F.max_by("value", F.when(F.col("later") == 0, F.col("line_id"))).alias("value"),
@@ -80,7 +82,11 @@ def per_head(lines: DataFrame, headcount_indicator: str) -> DataFrame:
     )
     is_headcount = F.col("indicator_id") == headcount_indicator
     census = F.struct(F.col("year").alias("headcount_year"), F.col("value").alias("headcount"))
-    headcounts = values.where(is_headcount & (F.col("value") > 0)).groupBy("country_id").agg(F.collect_list(census).alias("all"))
+    headcounts = (
+        values.where(is_headcount & (F.col("value") > 0))
+        .groupBy("country_id")
+        .agg(F.collect_list(census).alias("all"))
+    )
     divided = (
         attach(values.where(~is_headcount), headcounts, ["country_id"], "left")
         .withColumn("census", F.array_max(F.filter("all", lambda entry: entry["headcount_year"] <= F.col("year"))))

@@ -126,7 +126,10 @@ def weekly_backlog(deliveries: DataFrame, first_date: date, n_weeks: int) -> Dat
         return F.greatest(F.floor(F.datediff(day_of(time), F.lit(first_date)) / 7) + 1, F.lit(0)).cast("int")
 
     views = F.create_map(
-        F.lit(False), first_week_after(F.col("updated_at")), F.lit(True), first_week_after(F.greatest("updated_at", "fetched_at"))
+        F.lit(False),
+        first_week_after(F.col("updated_at")),
+        F.lit(True),
+        first_week_after(F.greatest("updated_at", "fetched_at")),
     )
     state = F.struct(*issues.RECENCY, "repository", (F.col("state") == "open").alias("open"))
     by_week = Window.partitionBy("id", "known").orderBy("week")

@@ -51,7 +51,10 @@ def overlap_sizing(deliveries: DataFrame, overlap_days: Sequence[int]) -> DataFr
     versions = (
         _with_earlier_mark(deliveries)
         .groupBy(*_VERSION)
-        .agg(F.min(lag).alias("lag"), *(F.count_if(lag.between(1, reach[days])).alias(f"copies_{days}") for days in reach))
+        .agg(
+            F.min(lag).alias("lag"),
+            *(F.count_if(lag.between(1, reach[days])).alias(f"copies_{days}") for days in reach),
+        )
     )
     first_lag = F.col("lag")
     candidates = [

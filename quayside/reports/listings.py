@@ -45,7 +45,9 @@ def price_changes(payloads: DataFrame) -> DataFrame:
 def market_summary(payloads: DataFrame) -> DataFrame:
     """The active listings of each make and model: sellers, median price, rating, images and commonest feature."""
     listing = F.col("listing")
-    features = F.transform(json_list(listing, "$.catalog_features"), lambda feature: json_string(feature, "$.const_key"))
+    features = F.transform(
+        json_list(listing, "$.catalog_features"), lambda feature: json_string(feature, "$.const_key")
+    )
     versions = listings.identified(payloads).select(
         "listing_id",
         "record_id",
@@ -65,7 +67,12 @@ def market_summary(payloads: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.sum("n_images").alias("n_images"),
     )
-    feature_counts = active.select(*_MODEL, F.explode("features").alias("top_feature")).dropna().groupBy(*_MODEL, "top_feature").count()
+    feature_counts = (
+        active.select(*_MODEL, F.explode("features").alias("top_feature"))
+        .dropna()
+        .groupBy(*_MODEL, "top_feature")
+        .count()
+    )
     return (
         totals.join(medians(active, _MODEL, "price", "median_price"), list(_MODEL), "left")
         .join(first_by_key(feature_counts, _MODEL, [F.desc("count"), "top_feature"]), list(_MODEL), "left")
@@ -79,7 +86,9 @@ def vehicle_groups(payloads: DataFrame) -> DataFrame:
     number = F.nullif(F.regexp_extract(json_string(listing, "$.vin"), r"\A *([A-Za-z0-9]{17}) *\z", 1), F.lit(""))
     images = F.transform(json_list(listing, "$.images"), lambda image: json_integer(image, "$.id").cast("string"))
     tokens = F.array_append(F.coalesce(images, F.array()), F.concat(F.lit("vin:"), F.upper(number)))
-    evidence = materialize(listings.identified(payloads).select(F.col("listing_id").alias("node"), tokens.alias("tokens")))
+    evidence = materialize(
+        listings.identified(payloads).select(F.col("listing_id").alias("node"), tokens.alias("tokens"))
+    )
     followers = connected_groups(evidence.select("node", F.explode("tokens").alias("token")).dropna())
     sizes = followers.groupBy(F.col("root").alias("group_id")).count()
     members = (
@@ -88,4 +97,6 @@ def vehicle_groups(payloads: DataFrame) -> DataFrame:
         .join(followers, "node", "left")
         .selectExpr("node AS listing_id", "coalesce(root, node) AS group_id")
     )
-    return attach(members, sizes, ["group_id"], "left").selectExpr(*members.columns, "zeroifnull(count) + 1 AS group_size")
+    return attach(members, sizes, ["group_id"], "left").selectExpr(
+        *members.columns, "zeroifnull(count) + 1 AS group_size"
+    )

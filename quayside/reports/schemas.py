@@ -1,6 +1,6 @@
 """How the shape of schemaless records changes, and how that meets a stored schema.
 
-The ``rows`` here are those of ``document_rows``, with the ``record_id``, ``load_id`` and ``fetched_at`` of their records.
+``rows`` are those of ``document_rows``, with the ``record_id``, ``load_id`` and ``fetched_at`` of their records.
 """
 
 from __future__ import annotations

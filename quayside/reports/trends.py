@@ -60,7 +60,11 @@ def weekly_term_shares(readings: DataFrame) -> DataFrame:
     return (
         latest_by_key(readings, [*TIMELINE, "day"], RUN_ORDER, ties=True)
         .groupBy(*TIMELINE, F.trunc("day", "week").alias("week_start"), "query")
-        .agg(F.count("*").alias("n_days"), F.avg("extracted_value").alias("mean_value"), F.sum("extracted_value").alias("sum"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("extracted_value").alias("mean_value"),
+            F.sum("extracted_value").alias("sum"),
+        )
         .withColumns(
             {
                 "share": F.try_divide("sum", F.sum("sum").over(week)),

@@ -88,8 +88,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def gather(rows: DataFrame) -> DataFrame:
-    """Keep a small input from being written as many tiny files. A large one is returned as it is."""
-    tasks = tasks_for_small_input(rows, _WRITTEN_BYTES_PER_TASK)
+    """Keep a small input from being written as many tiny files, if the session merges small partitions at all."""
+    wanted = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    tasks = wanted and tasks_for_small_input(rows, _WRITTEN_BYTES_PER_TASK)
     return rows.coalesce(tasks) if tasks else rows
 
 

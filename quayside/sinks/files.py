@@ -28,8 +28,9 @@ from quayside.storage import Storage
 _WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip", **EXACT_JSON}}
 _WRITE_ID = "_ing_write"
 
-# Up to this size a table is rewritten whole, which costs less than searching it and keeps it from fragmenting.
+# A small table is rewritten whole instead of being searched, and also when appends have fragmented it.
 SMALL_TABLE_BYTES = 32 * 1024**2
+MAX_PATHS_OF_SMALL_TABLE = 16
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,15 @@ class _Table:
 class FileDataset(Dataset):
     """The tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", small_table_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", small_table_bytes: int = SMALL_TABLE_BYTES
+    ):
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}, not {file_format!r}")
         self.spark, self.root, self.file_format = spark, root, file_format
         self.small_table_bytes = small_table_bytes
         self._storage = Storage(spark)
+        self._last_seen: tuple[int, dict[str, _Table]] = 0, {}
 
     def folder(self, table: str) -> str:
         """The folder that holds a table's files."""
@@ -84,20 +88,24 @@ class FileDataset(Dataset):
         write_id = f"{number + 1}-{uuid.uuid4().hex[:12]}"
         effective = [change for change in changes if change.rows is not None or change.table in tables]
         writes = [partial(self._apply, change, tables.get(change.table), write_id) for change in effective]
-        tables.update({table.name: table for table in concurrently(self.spark, writes)})
+        tables = tables | {table.name: table for table in concurrently(self.spark, writes)}
         listing = {"number": number + 1, "tables": [asdict(table) for table in tables.values()]}
-        self._storage.publish_text(f"{self.root}/_commits/{number + 1:012d}.json", json.dumps(listing))
+        self._storage.publish_text(self._listing_path(number + 1), json.dumps(listing))
+        self._last_seen = number + 1, tables
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small commits have fragmented into evenly sized files."""
         self.commit([Change(table, self.scan(table).hint("rebalance"), truncate=True)])
 
     def _listing(self) -> tuple[int, dict[str, _Table]]:
-        latest = self._storage.last_match(f"{self.root}/_commits/*.json")
-        if latest is None:
-            return 0, {}
-        listing = json.loads(self._storage.read_text(latest))
-        return listing["number"], {entry["name"]: _Table(**entry) for entry in listing["tables"]}
+        """The number and tables of the last commit. It is read again only when a newer one has appeared."""
+        if self._storage.exists(self._listing_path(self._last_seen[0] + 1)):
+            listing = json.loads(self._storage.read_text(self._storage.last_match(f"{self.root}/_commits/*.json")))
+            self._last_seen = listing["number"], {entry["name"]: _Table(**entry) for entry in listing["tables"]}
+        return self._last_seen
+
+    def _listing_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
 
     def _scan(self, table: _Table) -> DataFrame:
         schema, folder = StructType.fromJson(table.schema), self.folder(table.name)
@@ -117,11 +125,17 @@ class FileDataset(Dataset):
                 rewritten = self._scan(replace(table, paths=touched))
                 parts.append(rewritten.join(change.evict, change.evict.columns, "left_anti"))
                 table = replace(table, paths=untouched)
+        elif len(table.paths) >= MAX_PATHS_OF_SMALL_TABLE and self._is_small(table):
+            parts.append(self._scan(table))
+            table = replace(table, paths=[])
         return self._write(table, union_all(parts), write_id) if parts else table
 
+    def _is_small(self, table: _Table) -> bool:
+        return table.bytes_written is not None and table.bytes_written < self.small_table_bytes
+
     def _files_holding(self, table: _Table, ids: DataFrame) -> tuple[list[str], list[str]]:
         """Split a table's files into those with one of ``ids``, which must be rewritten, and the rest."""
-        if table.bytes_written is not None and table.bytes_written < self.small_table_bytes:
+        if self._is_small(table):
             return list(table.paths), []
         inside_folder = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
         files = (
@@ -142,7 +156,9 @@ class FileDataset(Dataset):
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over several tasks.
             tasks = tasks_for_small_input(rows)
-            routed = rows.repartition(tasks, *table.partition_by) if tasks else rows.hint("rebalance", *table.partition_by)
+            routed = rows.repartition(tasks, *table.partition_by) if tasks else rows.hint(
+                "rebalance", *table.partition_by
+            )
             writer = routed.withColumn(_WRITE_ID, F.lit(write_id)).write.partitionBy(*table.partition_by, _WRITE_ID)
             writer.mode("append").save(folder, **options)
             size = None

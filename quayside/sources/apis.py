@@ -27,7 +27,9 @@ _WAVE_GROWTH = 16
 
 def _requests(runs: DataFrame, path: Column, *extra: Column, **parameters: Column | str) -> DataFrame:
     entries = [part for name, value in parameters.items() for part in (F.lit(name), F.lit(value).cast("string"))]
-    return runs.select("run_id", F.lit(1).alias("page"), path.alias("path"), F.create_map(*entries).alias("parameters"), *extra)
+    return runs.select(
+        "run_id", F.lit(1).alias("page"), path.alias("path"), F.create_map(*entries).alias("parameters"), *extra
+    )
 
 
 def _in_path(name: str) -> Column:

@@ -104,7 +104,14 @@ class _Worker:
             status, content = self._api.transport(url, headers, self._api.timeout)
             body = None if content is None else content.decode(errors="replace")
             rows.append(
-                dict(run_id=run_id, page=page, attempt=attempt, fetched_at=datetime.now(UTC), http_status=status, body=body)
+                dict(
+                    run_id=run_id,
+                    page=page,
+                    attempt=attempt,
+                    fetched_at=datetime.now(UTC),
+                    http_status=status,
+                    body=body,
+                )
             )
             if status is not None and status < 500 and status not in THROTTLED:
                 break

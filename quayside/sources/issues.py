@@ -92,7 +92,9 @@ def elements(pages: DataFrame, responses: DataFrame) -> DataFrame:
     object), and its ``id`` and ``updated_at``.
     """
     body, issue = F.col("body"), F.col("issue")
-    both_forms = F.arrays_zip(json_list(F.parse_json(body)).alias("issue"), F.from_json(body, "array<string>").alias("text"))
+    both_forms = F.arrays_zip(
+        json_list(F.parse_json(body)).alias("issue"), F.from_json(body, "array<string>").alias("text")
+    )
     return (
         responses.select("response_id", "body")
         .join(pages, "response_id")

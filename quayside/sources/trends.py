@@ -78,15 +78,10 @@ def point_records(bodies: DataFrame) -> DataFrame:
         F.from_json(body, _POINTS_AS_TEXT)["interest_over_time"]["timeline_data"].alias("text"),
     )
     values = F.when(json_list(point, "$.values").isNotNull(), F.get_json_object("element.text", "$.values"))
+    elements = bodies.select("*", F.posexplode(both_forms).alias("position", "element"))
     return (
-        bodies.select("*", F.posexplode(both_forms).alias("position", "element"))
-        .withColumns(
-            {
-                "date": json_string(point, "$.date"),
-                "timestamp": json_string(point, "$.timestamp"),
-                DOCUMENT: F.concat(F.lit('{"values":'), values, F.lit("}")),
-            }
-        )
+        decode_once(elements, date=json_string(point, "$.date"), timestamp=json_string(point, "$.timestamp"))
+        .withColumn(DOCUMENT, F.concat(F.lit('{"values":'), values, F.lit("}")))
         .drop("body", "element")
     )
 

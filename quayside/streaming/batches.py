@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.runtime import materialize, temporary_steps
+from quayside.runtime import temporary_steps
 
 
 def resumable(stream: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
@@ -23,7 +23,7 @@ def load_batches(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``load_batch`` with each micro-batch, computed once, and a load id.
+    """Call ``load_batch`` with each micro-batch and a load id.
 
     The id is made of the stream's id and the batch's number. Both survive a restart, so a batch that Spark
     replays has the id of a completed load and is skipped.
@@ -33,6 +33,7 @@ def load_batches(
         spark = batch.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_steps(spark):
-            load_batch(materialize(batch), f"{stream_id}/{number}")
+            # Spark saves the state of an aggregation only if all of its batch is computed, also on a replay.
+            load_batch(batch if output_mode == "append" else materialize(batch), f"{stream_id}/{number}")
 
     return resumable(stream, checkpoint, every).outputMode(output_mode).foreachBatch(run).start()

@@ -6,7 +6,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.columns import DOCUMENT
@@ -19,17 +18,20 @@ from quayside.plans.loading import load
 from quayside.plans.spec import TableSpec
 from quayside.sinks.dataset import Dataset
 from quayside.sources import issues, landed, trends
-from quayside.sources.indicators import KEY
 from quayside.sources.paging import successful
 from quayside.streaming.batches import load_batches, resumable
 
-LANDED_LINES = TableSpec(indicator_jobs.TABLE, detect_timestamps=False, coerce_to_text=False)
+LANDED_LINES = TableSpec(
+    indicator_jobs.TABLE, order_by=(*landed.FILE, "line_no"), detect_timestamps=False, coerce_to_text=False
+)
 RESTATED_POINTS = replace(
     trend_jobs.POINTS, primary_key=(*trends.TIMELINE, "date"), order_by=("response_id", "position"), keep_newer=True
 )
 
 
-def merge_issue_stream(deliveries: DataFrame, dataset: Dataset, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def merge_issue_stream(
+    deliveries: DataFrame, dataset: Dataset, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Merge deliveries into the issue tables. Only a later version replaces a stored one, so order does not matter."""
     merge = partial(issue_jobs.merge_deliveries, keep_newer=True)
     return load_batches(deliveries, lambda batch, load_id: merge(batch, dataset, load_id), checkpoint, every)
@@ -47,13 +49,13 @@ def log_issue_versions(deliveries: DataFrame, path: str, checkpoint: str, every:
 def append_landed_stream(root: str, dataset: Dataset, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append the lines of each file that lands under ``root``, with its name. Bad lines go to the quarantine."""
 
-    def append(checked: DataFrame, load_id: str) -> None:
-        sound = checked.where("problem IS NULL").select(*landed.FILE, KEY, F.col("line_text").alias(DOCUMENT))
+    def append(batch: DataFrame, load_id: str) -> None:
+        checked = landed.locate_lines(landed.check_lines(batch), root)
+        sound = checked.where("problem IS NULL").drop("problem").withColumnRenamed("line_text", DOCUMENT)
         records = tag(sound, job_id=indicator_jobs.FILE_JOB_ID)
         load(records, LANDED_LINES, dataset, load_id, quarantine=indicator_jobs.bad_lines(checked))
 
-    lines = landed.check_lines(landed.stream_lines(dataset.spark, root)).drop("record")
-    return load_batches(lines, append, checkpoint, every)
+    return load_batches(landed.stream_files(dataset.spark, root), append, checkpoint, every)
 
 
 def restate_timeline_stream(
@@ -63,8 +65,7 @@ def restate_timeline_stream(
     parameters = trends.requestable(runs).select("run_id", *trends.TIMELINE)
 
     def restate(batch: DataFrame, load_id: str) -> None:
-        points = attach(batch.where("date IS NOT NULL"), parameters, ["run_id"])
-        load(points, RESTATED_POINTS, dataset, load_id)
+        points = trends.point_records(attach(batch, parameters, ["run_id"]))
+        load(points.where("date IS NOT NULL"), RESTATED_POINTS, dataset, load_id)
 
-    arriving = trends.point_records(successful(responses).select("response_id", "run_id", "body"))
-    return load_batches(arriving, restate, checkpoint, every)
+    return load_batches(successful(responses).select("response_id", "run_id", "body"), restate, checkpoint, every)

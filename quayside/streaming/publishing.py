@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.keyed import attach, union_all
 from quayside.plans.ledger import COMPLETED
-from quayside.runtime import small_table
+from quayside.runtime import materialize, small_table
 from quayside.sinks.dataset import Change
 from quayside.sinks.files import FileDataset
 from quayside.streaming.batches import load_batches
@@ -33,6 +33,7 @@ def publish_completed_loads(
         applied = small_table(dataset.spark, [(batch_id,)], "batch_id string")
         if not stored(_APPLIED_BATCHES, applied).where(F.col("batch_id") == batch_id).isEmpty():
             return
+        batch = materialize(batch)
         arrived = batch.where("completed_id IS NULL").select("row.*")
         completed_now = batch.selectExpr("completed_id AS load_id").dropna().distinct()
         completed = stored(_COMPLETED_LOADS, completed_now).union(completed_now)

@@ -36,7 +36,8 @@ def issues_api_to_database(data_dir):
     for key, (run, issue) in stored.items():
         body = field(issue, "body", str)
         sizes = None if body is None else len(body), _length(issue, "labels"), _length(issue, "assignees")
-        yield key, run.run_id, run.repository, *(field(issue, *path) for path in named.items()), _cursor(issue), *sizes, 3
+        values = (field(issue, *path) for path in named.items())
+        yield key, run.run_id, run.repository, *values, _cursor(issue), *sizes, 3
 
 
 def _observations(data_dir):
@@ -47,7 +48,8 @@ def _observations(data_dir):
 
 
 def indicators_api_to_files(data_dir):
-    names = "indicator_id indicator_text_text country_id country_text_text countryiso3code date value obs_status decimal"
+    names = """indicator_id indicator_text_text country_id country_text_text countryiso3code
+               date value obs_status decimal"""
     for name, run_id, key, record in _observations(data_dir):
         yield name, run_id, key, *map(record.get, names.split()), 1
 
@@ -300,7 +302,8 @@ def detect_timestamps(data_dir):
     for column, cells in _columns(data_dir):
         if readings := [instant(cell.value) for cell in cells if isinstance(cell.value, str)]:
             times = [time for time in readings if time]
-            yield *column, len(readings), len(times), min(times, default=None), max(times, default=None), bool(readings[0])
+            span = min(times, default=None), max(times, default=None)
+            yield *column, len(readings), len(times), *span, bool(readings[0])
 
 
 def null_only_columns(data_dir):
@@ -322,7 +325,9 @@ def evolve_schema(data_dir):
             change = "typed" if column in stored else "new_column" if known_table else "new_table"
             result[column] = cell.type, change, cell.record.record_id
         elif cell.type and not plain.fits(cell.type, column_type):
-            result.setdefault((cell.table, f"{cell.column}__v_{cell.type}"), (cell.type, "variant", cell.record.record_id))
+            result.setdefault(
+                (cell.table, f"{cell.column}__v_{cell.type}"), (cell.type, "variant", cell.record.record_id)
+            )
     added = sorted(result.keys() - stored, key=lambda column: (result[column][2], column))
     for columns in grouped([*stored, *added], lambda column: column[0]).values():
         yield from ((*column, *result[column], position) for position, column in enumerate(columns))
@@ -350,7 +355,9 @@ def contract_gated_load(data_dir):
 
 
 def quarantine_bad_records(data_dir):
-    misfits = grouped((cell for cell, rule in plain.drift(data_dir) if rule == "data_type"), lambda c: c.record.record_id)
+    misfits = grouped(
+        (cell for cell, rule in plain.drift(data_dir) if rule == "data_type"), lambda c: c.record.record_id
+    )
     for row in plain.payloads(data_dir):
         if row.id is None:
             yield row.record_id, row.load_id, "unreadable" if row.listing is None else "no_key", None

@@ -27,11 +27,16 @@ def serve(url, headers, timeout):
     if "missing" in path:
         return 404, b"no such thing"
     if path[0] == "repos":
-        issues = [{"id": day, "updated_at": f"2026-01-0{day}T00:00:00Z", "labels": [day]} for day in range(1, N_ISSUES + 1)]
+        issues = [
+            {"id": day, "updated_at": f"2026-01-0{day}T00:00:00Z", "labels": [day]} for day in range(1, N_ISSUES + 1)
+        ]
         page, size = int(asked["page"]), int(asked["per_page"])
-        body = json.dumps([issue for issue in issues if issue["updated_at"] >= asked["since"]][(page - 1) * size : page * size])
+        body = json.dumps(
+            [issue for issue in issues if issue["updated_at"] >= asked["since"]][(page - 1) * size : page * size]
+        )
     elif path[0] == "country":
-        record = f'<wb:indicator id="{path[3]}"/><wb:country id="{path[1]}"/><wb:date>{2000 + int(asked["page"])}</wb:date>'
+        year = 2000 + int(asked["page"])
+        record = f'<wb:indicator id="{path[3]}"/><wb:country id="{path[1]}"/><wb:date>{year}</wb:date>'
         records = f"<wb:data>{record}</wb:data>" if int(asked["page"]) <= 20 else ""
         body = f'<wb:data pages="{20 if path[1] != "ENDLESS" else 10**9}">{records}</wb:data>'
     else:

@@ -19,7 +19,9 @@ def write(rows_by_table, folder, like):
     folder.mkdir()
     for name, rows in rows_by_table.items():
         shuffled = random.Random(7).sample(rows, len(rows))
-        pq.write_table(pa.Table.from_pylist(shuffled, pq.read_schema(like / f"{name}.parquet")), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(shuffled, pq.read_schema(like / f"{name}.parquet")), folder / f"{name}.parquet"
+        )
 
 
 class _Recorder:
@@ -69,7 +71,12 @@ def _record_issue_runs(record):
     run(at(4, 4), "[] trailing")
     run(at(4, 5), {"message": "not a list"})
     run(at(4, 6), (1, None, None), (1, 429, "slow down"))
-    run(at(5, 2), [_issue(5, early, assignees=[None]), _issue(12, later, labels="none")], repository="A/one", per_page="0")
+    run(
+        at(5, 2),
+        [_issue(5, early, assignees=[None]), _issue(12, later, labels="none")],
+        repository="A/one",
+        per_page="0",
+    )
     run(at(5, 3), [_issue(13, later)], repository=None)
     run(at(5, 4), repository="b/quiet")
     record("Issues", at(6, 30), [])
@@ -105,7 +112,10 @@ def _record_indicator_runs(record):
 
 
 def _point(day, *values, **fields):
-    entries = [{"query": query, "value": str(value), "extracted_value": value} for query, value in zip("ab", values, strict=False)]
+    entries = [
+        {"query": query, "value": str(value), "extracted_value": value}
+        for query, value in zip("ab", values, strict=False)
+    ]
     return {"date": f"{day:%b %d, %Y}", "timestamp": str(int(day.timestamp())), "values": entries, **fields}
 
 
@@ -122,13 +132,20 @@ def _record_trend_runs(record):
         return [_point(day, int(scale * (20 + 5 * day.weekday())), int(scale * 30)) for day in days]
 
     run(at(1, 10, 1), _timeline(*window(at(1, 1), 10, 2)), days_overlap="7 ", tz_offset="-120")
-    run(at(1, 15), (1, 502, None), (1, 200, _timeline(*window(at(1, 6), 10, 1), _point(at(1, 7), 9))), days_overlap="-3")
+    run(
+        at(1, 15), (1, 502, None), (1, 200, _timeline(*window(at(1, 6), 10, 1), _point(at(1, 7), 9))), days_overlap="-3"
+    )
     run(at(1, 15), _timeline(*window(at(1, 12), 4, 1.5)), (1, 200, _timeline(_point(at(1, 12), 1))), days_overlap="0")
     run(at(3, 8, 2), _timeline(*window(at(2, 1), 36, 2)), days_overlap="40000", tz_offset="east")
     run(at(2, 1), _timeline(_point(at(1, 9), 0, 0), _point(at(1, 30), None, values=None)), country_code="XB")
     run(at(4, 1), {"error": "no results"}, country_code="XB")
     odd_values = [None, 5, {"query": 7, "value": 7, "extracted_value": 7, "extra": [1.0]}, {"query": "a"}]
-    run(at(2, 3), _timeline(_point(at(2, 1), values=odd_values), _point(at(2, 2), values={})), keywords="a,,a", days_overlap="2")
+    run(
+        at(2, 3),
+        _timeline(_point(at(2, 1), values=odd_values), _point(at(2, 2), values={})),
+        keywords="a,,a",
+        days_overlap="2",
+    )
     run(at(2, 4), _timeline(_point(at(2, 3), 3, timestamp=17), _point(at(2, 4), 4, 4)), keywords="a,,a")
     for wrong in ("n/a", 4.0, {"nested": 1}, [], True, 2**70):
         run(at(4, 2), _timeline(_point(at(4, 1), 5, wrong)), keywords="typed")
@@ -151,7 +168,9 @@ def _deliveries():
 
     ann, bob = {"login": "ann", "id": 1, "site_admin": True}, {"login": None, "id": 2}
     app = {"id": 1, "permissions": {"pull_requests_comment_only_reviews": "🧩é"}}
-    deliver(1, "2026-01-05T00:00:00Z", at(1, 6, 1, 999_999), ["bug", None, "bug", "?", "Bug"], assignees=[ann, None, ann])
+    deliver(
+        1, "2026-01-05T00:00:00Z", at(1, 6, 1, 999_999), ["bug", None, "bug", "?", "Bug"], assignees=[ann, None, ann]
+    )
     deliver(1, "2026-01-05T02:00:00+02:00", at(1, 6, 23), ["docs"], title=None, author=ann)
     deliver(1, "2026-01-12 00:00:00", at(1, 12), ["docs", "bug"], title=None, comments=2)
     deliver(1, "2026-01-12 08:00:00", at(2, 1), ["bug"], assignee=ann)
@@ -169,7 +188,9 @@ def _deliveries():
         deliver(6, bad, at(3, 2), ["bug"], repository="d/unusable")
     deliver(None, "2026-06-29T00:00:00Z", at(2, 2), ["bug"])
     deliver(None, None, at(2, 2))
-    parents = {10: 11, 11: 12, 12: 10, 13: 12, 14: 14, 15: 999, 16: 4, **{key: key + 1 for key in range(20, 30)}, 30: None}
+    parents = {
+        10: 11, 11: 12, 12: 10, 13: 12, 14: 14, 15: 999, 16: 4, **{key: key + 1 for key in range(20, 30)}, 30: None
+    }
     for key, parent in parents.items():
         deliver(key, "2026-04-10T00:00:00Z", at(4, 11), parent=parent, repository="e/tree")
     deliver(31, "2026-04-10T00:00:00Z", at(4, 12), url=None, repository="e/tree")
@@ -187,9 +208,13 @@ def _landed_lines():
 
     def seen(date, value, indicator="EC.OUT", country="NA", **fields):
         named = {"indicator_id": indicator, "country_id": country, "date": date, "value": value}
-        return {**named, "indicator_country_date": f"{indicator}_{country}_{date}", "job_id": 1, "_ing_id": "old", **fields}
+        return {
+            **named, "indicator_country_date": f"{indicator}_{country}_{date}", "job_id": 1, "_ing_id": "old", **fields
+        }
 
-    periods = [seen("2023Q4", "0"), seen("2024Q4", "5"), seen("2024M02", "1e999"), seen("2024M13", "1"), seen("1899", "1")]
+    periods = [
+        seen("2023Q4", "0"), seen("2024Q4", "5"), seen("2024M02", "1e999"), seen("2024M13", "1"), seen("1899", "1")
+    ]
     land("na_ec_out", "1.jsonl.gz", 1, seen("2023", "10"), seen("2024", None), seen("2024", None), *periods)
     land("na_ec_out", "2026/04/é 100%+.jsonl.gz", 4, seen("2023", "1.5E+01"), seen("2024", "-30"), seen("2022", 5))
     land("na_ec_out", "_old/.a:b=c.jsonl.gz", 2, seen("2023", None), seen("2023", "n/a"), seen("2023", "10"))
@@ -213,13 +238,17 @@ def _listing_records():
 
     def fetch(month, payload):
         text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
-        arrival = {"record_id": len(rows) + 1, "load_id": 100 - len(rows) // 3, "fetched_at": at(month, 1, micros=len(rows))}
+        arrival = {
+            "record_id": len(rows) + 1, "load_id": 100 - len(rows) // 3, "fetched_at": at(month, 1, micros=len(rows))
+        }
         rows.append({**arrival, "payload": text})
 
     def car(key, price, day=1, images=(), **fields):
         kind = {"status": "active", "make": {"const_key": "M"}, "model": {"const_key": "X"}, "sold_at": None}
         pictures = [image if not isinstance(image, int) else {"id": image, "path": f"{image}.jpg"} for image in images]
-        return {"id": key, "price": price, "updated_at": f"2026-01-{day:02}T00:00:00Z", "images": pictures, **kind, **fields}
+        return {
+            "id": key, "price": price, "updated_at": f"2026-01-{day:02}T00:00:00Z", "images": pictures, **kind, **fields
+        }
 
     deep = {"id": 2, "renditions": [{"formats": ["jpg", None]}, None, {"formats": []}]}
     features = [{"const_key": "B"}, {"const_key": "B"}, {"const_key": "A"}, None]
@@ -234,7 +263,9 @@ def _listing_records():
     fetch(4, car("a", 100.0, 4, warranty=["engine", 12, [], {"months": 1}], registration_date="2023-02-29"))
     fetch(2, car("a", 70, 4, [9], warranty=24, extras={"towBar": "yes"}, created_at={"date": "2025-02-30T10:00:00Z"}))
     fetch(4, car("c", 300, 1, [4], warranty={"months": 12}, later="2026-01-01 10:00:00.25", vin="ABCDEFGH123456789"))
-    scores = {"uniform_price_percentiles": [1, 1, None, 2.0, 2.5, "3", True, [4], 2**70], "bands": [[1, None], [], [[2.5]]]}
+    scores = {
+        "uniform_price_percentiles": [1, 1, None, 2.0, 2.5, "3", True, [4], 2**70], "bands": [[1, None], [], [[2.5]]]
+    }
     fetch(4, car("d", 50, 1, [4, 5], price_score=scores, later=5, created_at={"date": "2026-01-01T00:00:00+05:30"}))
     fetch(4, car(None, 1, **{LONG_KEY.format("on"): 1, LONG_KEY.format("up"): None, "k" * 63: 'a "quoted": \\'}))
     fetch(4, car(7, 1e3, hot="yes"))
@@ -261,9 +292,15 @@ def tables():
     recorder = _Recorder()
     for record_runs in (_record_issue_runs, _record_indicator_runs, _record_trend_runs):
         record_runs(recorder.run)
-    states = [("a/one", "2026-05-01T00:00:00Z"), ("a/one", "2026-01-05T01:00:00+01:00"), ("e/tree", "2026-06-01T00:00:00Z")]
-    states += [("e/tree", None), ("A/one", "2026-12-01T00:00:00Z"), ("retired", "2025-01-01T00:00:00Z"), ("c/ahead", "x")]
-    log = [(1, "issues", 0, 2), (1, "issues", 0, 2), (1, None, 0, 1), (2, "issues", 1, 3), (2, "a", 0, 4), (3, None, 1, 5)]
+    states = [
+        ("a/one", "2026-05-01T00:00:00Z"), ("a/one", "2026-01-05T01:00:00+01:00"), ("e/tree", "2026-06-01T00:00:00Z")
+    ]
+    states += [
+        ("e/tree", None), ("A/one", "2026-12-01T00:00:00Z"), ("retired", "2025-01-01T00:00:00Z"), ("c/ahead", "x")
+    ]
+    log = [
+        (1, "issues", 0, 2), (1, "issues", 0, 2), (1, None, 0, 1), (2, "issues", 1, 3), (2, "a", 0, 4), (3, None, 1, 5)
+    ]
     log += [(4, "issues", 0, 6), (100, "listings", 0, 7), (77, "issues", 0, 8)]
     return {
         "source_runs": recorder.runs,

@@ -39,7 +39,9 @@ def test_only_passing_faults_are_retried(spark, tmp_path):
 @pytest.mark.parametrize("parameter", [None, "key"])
 def test_the_secret_comes_from_the_executors_environment(spark, tmp_path, parameter):
     # Any variable that the executors have will do as the made-up credential.
-    api = Api("https://api.example/", secret_variable="TEST_DATA_DIR", secret_parameter=parameter, transport=fake_apis.echo)
+    api = Api(
+        "https://api.example/", secret_variable="TEST_DATA_DIR", secret_parameter=parameter, transport=fake_apis.echo
+    )
     sent = json.loads(fetch(requests(spark, "ok"), api, str(tmp_path)).first().body)
     assert sent["url"].startswith("https://api.example/ok?q=a+b") and sent["timeout"] == 30
     assert ("&key=" in sent["url"]) == bool(parameter)
@@ -67,7 +69,9 @@ def test_issue_paging_stops_at_a_short_page_or_the_cap(spark, tmp_path):
 
 
 def test_announced_pages_are_fetched_once_each_and_not_without_end(spark, tmp_path):
-    runs = start_runs(spark, [{"country_code": code, "indicator_code": "I"} for code in ("XA", "ENDLESS")], indicators.OPTIONS)
+    runs = start_runs(
+        spark, [{"country_code": code, "indicator_code": "I"} for code in ("XA", "ENDLESS")], indicators.OPTIONS
+    )
     landed = apis.fetch_indicators(runs, Api("https://api.example", transport=fake_apis.serve, **FAST), str(tmp_path))
     assert [page for _, page in rows(landed, "run_id", "page")] == [*range(1, 21), *range(1, 257)]
 

@@ -54,7 +54,8 @@ def test_days_and_stamps_ignore_the_session_zone(spark):
     ],
 )
 def test_days_are_shifted_before_months(spark, start, shift, end):
-    assert apply(spark, lambda value: times.shift_date(times.to_plain_date(value), **shift).cast("string"), [start]) == [end]
+    shifted = apply(spark, lambda value: times.shift_date(times.to_plain_date(value), **shift).cast("string"), [start])
+    assert shifted == [end]
 
 
 def test_awkward_keys_get_plain_names():
@@ -68,7 +69,8 @@ def test_awkward_keys_get_plain_names():
 @given(st.lists(st.text("aZ9_+-. é🧩\n", max_size=90), min_size=20, max_size=30))
 def test_both_forms_of_each_naming_rule_agree(spark, keys):
     keys = [*keys, "n" * 63, "n" * 64]
-    assert apply(spark, names.normal_name_of, keys) == list(map(names.normal_name, keys)) == list(map(plain.normal, keys))
+    assert apply(spark, names.normal_name_of, keys) == list(map(names.normal_name, keys))
+    assert list(map(names.normal_name, keys)) == list(map(plain.normal, keys))
     assert apply(spark, names.short_name_of, keys) == list(map(names.short_name, keys))
 
 
@@ -79,11 +81,15 @@ def test_long_names_that_begin_and_end_alike_stay_apart():
 
 def test_numbers_in_text_are_read_strictly(spark):
     assert apply(spark, text.numeric_option, [" 5 ", "-1", "+1", "1234567890", "5\t", "", None]) == [5, -1, *[None] * 5]
-    assert apply(spark, text.numeric_value, ["007", "-1.5E+02", "1e999", "NaN", ".5", " 1", "1d"]) == [7, -150, *[None] * 5]
+    assert apply(spark, text.numeric_value, ["007", "-1.5E+02", "1e999", "NaN", ".5", " 1", "1d"]) == [
+        7, -150, *[None] * 5
+    ]
 
 
 def test_keys_keep_the_places_of_null_parts(spark):
-    assert apply(spark, lambda part: text.composite_key(F.lit("a"), part, F.lit(3)), ["b", None]) == ["a_b_3", "a_None_3"]
+    assert apply(spark, lambda part: text.composite_key(F.lit("a"), part, F.lit(3)), ["b", None]) == [
+        "a_b_3", "a_None_3"
+    ]
     pairs = small_table(spark, [("a", None), (None, "a"), ("a", ""), ("a ", ""), ("", "a")], "x string, y string")
     assert pairs.select(text.hash_id(F.col("x"), F.col("y"))).distinct().count() == 5
 
@@ -116,13 +122,15 @@ def test_a_field_of_another_kind_reads_as_null(spark):
 
 def test_setting_a_field_loses_no_other(spark):
     documents = [{}, {"a": None, "b": [2, {"job": 1}, None], "c": 'é"\n'}, {"job": None, "n": None, "z": [0.5, 1]}]
-    tagged = apply(spark, lambda value: js.set_json_field(value, js.parse_json(value), "job", F.lit(3)), map(json.dumps, documents))
+    tagged = apply(
+        spark, lambda value: js.set_json_field(value, js.parse_json(value), "job", F.lit(3)), map(json.dumps, documents)
+    )
     assert [json.loads(value) for value in tagged] == [{**document, "job": 3} for document in documents]
 
 
 def test_xml_records_flatten_one_level_and_stay_text(spark):
     record = '<p:r><p:a id="1"> x &amp; y </p:a><p:b>007</p:b><p:c/><p:d k="v"/><e><![CDATA[<1]]></e></p:r>'
-    bodies = [f'﻿<p:all pages="2">{record}<p:other/></p:all>', f"<p:error>{record}</p:error>", "<p:all>", None]
+    bodies = [f'\ufeff<p:all pages="2">{record}<p:other/></p:all>', f"<p:error>{record}</p:error>", "<p:all>", None]
     assert apply(spark, lambda body: xml_page(body, "p:all", "p:r", "p:"), bodies) == [
         {
             "attributes": {"pages": "2"},

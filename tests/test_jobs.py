@@ -30,7 +30,9 @@ def example(name, tmp_path, **changes):
     api = {"base_url": "https://api.example", "transport": fake_apis.serve, "requests_per_second": 10_000, "workers": 2}
     places = {"raw_folder": str(tmp_path / "raw"), "schema_folder": str(tmp_path / "schemas")}
     config = cli.JobConfig.read(EXAMPLES / f"{name}.toml")
-    return replace(config, **{"api": api, "destination": {"folder": str(tmp_path), "format": "json"}, **places, **changes})
+    return replace(
+        config, **{"api": api, "destination": {"folder": str(tmp_path), "format": "json"}, **places, **changes}
+    )
 
 
 def test_the_issue_job_resumes_from_its_bookmark_until_it_is_reset(spark, tmp_path):
@@ -64,9 +66,13 @@ def test_indicators_go_through_files_into_a_database(spark, tmp_path, database):
         ("xa_ec_out_cd", 2, 40),
         ("xa_pp_head_totl", 2, 40),
     ]
-    merging = replace(cli.JobConfig.read(job_file), options={"mode": "merge"}, parameter_sets=[fetching.parameter_sets[0], unknown])
+    merging = replace(
+        cli.JobConfig.read(job_file), options={"mode": "merge"}, parameter_sets=[fetching.parameter_sets[0], unknown]
+    )
     assert cli.run_job(spark, merging) == 1
-    assert rows(database.scan("indicators").groupBy("table_name").count()) == [("xa_ec_out_cd", 20), ("xa_pp_head_totl", 40)]
+    assert rows(database.scan("indicators").groupBy("table_name").count()) == [
+        ("xa_ec_out_cd", 20), ("xa_pp_head_totl", 40)
+    ]
 
 
 def test_the_trend_job_asks_for_its_window_and_restates_the_overlap(spark, tmp_path):
@@ -110,7 +116,8 @@ def test_repeating_indicator_runs_appends_and_archives_nothing(handmade, files):
 def test_catching_up_in_two_calls_equals_one_call(handmade, files):
     early = before("fetched_at", "2026-02-01")
     reports = [
-        rows(issues.catch_up(handmade.deliveries().where(part), files, name)) for name, part in (("1", early), ("2", ~early))
+        rows(issues.catch_up(handmade.deliveries().where(part), files, name))
+        for name, part in (("1", early), ("2", ~early))
     ]
     assert_same_rows(reports[0] + reports[1], brute_force.incremental_load(handmade.folder))
 
@@ -126,12 +133,19 @@ def test_a_folder_that_has_gone_missing_keeps_its_rows(handmade, files, tmp_path
 def test_a_generator_runs_once_per_parameter_set_and_fails_alone(spark, tmp_path):
     def countdown(start, label="none"):
         for number in range(start, 0, -1):
-            yield {"number": 12 // (number - 5), "label": label, "at": datetime(2026, 1, 1, tzinfo=UTC), "on": date(2026, 1, 1)}
+            yield {
+                "number": 12 // (number - 5),
+                "label": label,
+                "at": datetime(2026, 1, 1, tzinfo=UTC),
+                "on": date(2026, 1, 1),
+            }
 
     store = FileStore(spark, str(tmp_path))
     parameter_sets = [{"start": 1, "label": "x"}, {"start": 2}, {"start": 0}, {"start": 7}]
     report = run_source(generator_source(countdown, TableSpec("Count Down")), parameter_sets, store, "d")
-    assert [(n_rows, bool(failure)) for _, n_rows, failure in rows(report)] == [(1, False), (2, False), (0, False), (0, True)]
+    assert [(n_rows, bool(failure)) for _, n_rows, failure in rows(report)] == [
+        (1, False), (2, False), (0, False), (0, True)
+    ]
     stored = store.dataset("d").scan("count_down")
     assert rows(stored, "label", "number") == [("none", -4), ("none", -3), ("x", -3)]
     assert rows(stored.select("at", "on").distinct()) == [(at(1, 1), "2026-01-01")]

@@ -29,7 +29,9 @@ def outcomes(dataset):
 
 def test_documents_become_typed_linked_tables(spark, dataset):
     long_key = "a_very_long_name_" * 5
-    first = {"createdAt": "2026-01-01T01:00:00.000001+01:00", "seller": {"rating": 4}, "tags": ["x", None], "sold": None}
+    first = {
+        "createdAt": "2026-01-01T01:00:00.000001+01:00", "seller": {"rating": 4}, "tags": ["x", None], "sold": None
+    }
     second = {"seller": {"rating": 4.5}, "day": "2026-01-01", "hot": True, long_key: "🧩" * 40_000, "n": "overwritten"}
     schema = load(records(spark, first, second), APPEND, dataset, "1").schema
     root = dataset.scan("t")
@@ -83,9 +85,13 @@ def test_only_the_routes_of_accepted_loads_are_replaced(spark, dataset):
     stored = spark.sql("SELECT explode(array('changed', 'emptied', 'failed', 'absent')) AS route, array(1, 2) AS items")
     load(stored, spec, dataset, "first")
     batch = spark.sql("SELECT explode(array('changed', 'failed')) AS route, array(9) AS items")
-    attempts = small_table(spark, [("changed", None), ("emptied", None), ("failed", "no")], "route string, failure string")
+    attempts = small_table(
+        spark, [("changed", None), ("emptied", None), ("failed", "no")], "route string, failure string"
+    )
     load(batch, spec, dataset, F.col("route"), attempts=attempts)
-    items = dataset.scan("t__items").join(dataset.scan("t").selectExpr(f"{ROW_ID} AS {PARENT_ID}", "route"), PARENT_ID, "full")
+    items = dataset.scan("t__items").join(
+        dataset.scan("t").selectExpr(f"{ROW_ID} AS {PARENT_ID}", "route"), PARENT_ID, "full"
+    )
     assert rows(items, "route", "value") == [("absent", 1), ("absent", 2), ("changed", 9), ("failed", 1), ("failed", 2)]
     assert outcomes(dataset) == [("changed", 0, 1), ("emptied", 0, 0), ("failed", 1, 0), ("first", 0, 4)]
 
@@ -106,7 +112,8 @@ def test_keep_newer_ignores_older_records(spark, dataset):
 
 
 def test_typed_columns_drift_like_documents(spark, dataset):
-    first = "SELECT 1 AS n, 4 AS a, 'x' AS b, date'2026-01-02' AS day, 1.50 AS cost, string(NULL) AS idle, map('k', 1) AS m"
+    first = """SELECT 1 AS n, 4 AS a, 'x' AS b, date'2026-01-02' AS day, 1.50 AS cost,
+                      string(NULL) AS idle, map('k', 1) AS m"""
     load(spark.sql(first), APPEND, dataset, "1")
     load(spark.sql("SELECT 2 AS n, 'four' AS a, timestamp'2026-01-01 00:00:00Z' AS b"), APPEND, dataset, "2")
     assert "idle" not in dataset.scan("t").columns
@@ -144,7 +151,9 @@ def test_a_frozen_rule_stops_the_load_before_any_row_is_written(spark, files, ru
     assert outcomes(files) == [("1", 0, 1), ("2", 1, 0)]
 
 
-@pytest.mark.parametrize(("document", "message"), [({"id": None}, "null in its primary key"), ([1], "not a JSON object")])
+@pytest.mark.parametrize(
+    ("document", "message"), [({"id": None}, "null in its primary key"), ([1], "not a JSON object")]
+)
 def test_a_bad_record_fails_the_load_and_changes_nothing(spark, files, document, message):
     load(records(spark, {"id": 1}), MERGE, files, "1")
     with pytest.raises(Exception, match=message):

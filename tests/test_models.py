@@ -22,7 +22,9 @@ def test_prices_follow_model_age_and_mileage(spark):
     columns = "n int, price double, make string, model string, registered double, mileage double, power double"
     table = small_table(spark, cars + strangers, columns)
     model = PriceModel.fit(table.where("n < 300"))
-    predicted = dict(rows(model.predict(table.where("n >= 300").withColumn("price", F.lit(1.0))), "n", "predicted_price"))
+    predicted = dict(
+        rows(model.predict(table.where("n >= 300").withColumn("price", F.lit(1.0))), "n", "predicted_price")
+    )
     assert median(abs(predicted[number] / price - 1) for number, price, *_ in cars[300:]) < 0.01
     assert 0 < predicted[400] < predicted[401] < 100_000
 
@@ -33,7 +35,9 @@ def test_kinds_follow_their_words(spark):
         kind = draw.choice(KINDS[1:])
         texts.append((number, kind, [f"{kind}{draw.randrange(5)}", *(f"noise{draw.randrange(30)}" for _ in range(6))]))
     table = small_table(spark, [*texts, (200, None, [])], "n int, kind string, words array<string>")
-    predicted = rows(KindClassifier.fit(table.where("n < 150")).predict(table.where("n >= 150")), "kind", "predicted_kind")
+    predicted = rows(
+        KindClassifier.fit(table.where("n < 150")).predict(table.where("n >= 150")), "kind", "predicted_kind"
+    )
     assert mean(kind == guess for kind, guess in predicted) > 0.9 and {guess for _, guess in predicted} <= set(KINDS)
 
 
@@ -44,7 +48,12 @@ def test_planted_anomalies_are_flagged_within_their_own_source(spark):
         for source, size in (("small", 100), ("large", 10_000))
         for number in range(50)
     ]
-    planted = [("small", 50, 10_000, 0.01, 0.0, 60.0), ("small", 51, 100, 0.4, 0.0, None), ("large", 52, 10_000, 0.01, 0.0, 3600.0)]
-    columns = "source_name string, load_id bigint, n_rows bigint, null_key_rate double, null_cursor_rate double, duration_seconds double"
+    planted = [
+        ("small", 50, 10_000, 0.01, 0.0, 60.0),
+        ("small", 51, 100, 0.4, 0.0, None),
+        ("large", 52, 10_000, 0.01, 0.0, 3600.0),
+    ]
+    columns = """source_name string, load_id bigint, n_rows bigint,
+                 null_key_rate double, null_cursor_rate double, duration_seconds double"""
     flagged = flag_anomalies(small_table(spark, usual + planted, columns)).where("is_anomaly")
     assert rows(flagged, "load_id", "reasons") == [(50, "volume"), (51, "null_key_rate"), (52, "duration")]

@@ -27,7 +27,10 @@ def hot_key_limit(request, spark):
 
 def skewed_rows():
     draw = random.Random(1)
-    return [(draw.choice(["hot"] * 8 + ["a", "b", None]), time, draw.choice([-2.5, 0.0, 1.0, 1.001, 3.0])) for time in range(90)]
+    return [
+        (draw.choice(["hot"] * 8 + ["a", "b", None]), time, draw.choice([-2.5, 0.0, 1.0, 1.001, 3.0]))
+        for time in range(90)
+    ]
 
 
 def test_measures_along_a_key_equal_a_loop(spark, hot_key_limit):
@@ -48,7 +51,9 @@ def test_measures_along_a_key_equal_a_loop(spark, hot_key_limit):
         values = [row[2] for row in group]
         for place, row in enumerate(group):
             neighbours = [None, *values][place], [*values, None][place + 1]
-            expected.append((*row, place + 1, *neighbours, values[0] if place else None, max(values[:place], default=None)))
+            expected.append(
+                (*row, place + 1, *neighbours, values[0] if place else None, max(values[:place], default=None))
+            )
     assert_same_rows(rows(result), expected)
 
 
@@ -58,7 +63,9 @@ def test_ranks_and_medians_are_exact(spark, hot_key_limit):
     values = {key: [row[2] for row in data if row[0] == key and row[2] is not None] for key, _, _ in data}
     ranks = [(*row, None if row[2] is None else 1 + sum(other > row[2] for other in values[row[0]])) for row in data]
     assert_same_rows(rows(ordered.ranked(table, ["key"], "value", "rank")), ranks)
-    assert_same_rows(rows(ordered.medians(table, ["key"], "value", "m")), [(key, median(found)) for key, found in values.items()])
+    assert_same_rows(
+        rows(ordered.medians(table, ["key"], "value", "m")), [(key, median(found)) for key, found in values.items()]
+    )
 
 
 def test_long_chains_resolve_and_circles_do_not(spark):
@@ -109,7 +116,9 @@ def test_system_columns_are_dropped_and_tags_overwrite(spark):
 
 
 KEYS = st.sampled_from(["a", "bC", "+1", "é", "x y"])
-SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=4)
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats(
+    allow_nan=False, allow_infinity=False
+) | st.text(max_size=4)
 VALUES = st.recursive(
     SCALARS | st.just("2026-01-01T00:00:00Z"),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner, max_size=3),
@@ -123,7 +132,14 @@ def test_no_value_of_any_document_is_lost(spark, some_documents):
     table = small_table(spark, enumerate(map(json.dumps, some_documents)), "number int, document string")
     cells = documents.explode_cells(documents.document_rows(table, "document", "listings"))
     expected = [
-        (number, name, list(path), column, plain.value_type(value), value if value is None or isinstance(value, str) else json.dumps(value))
+        (
+            number,
+            name,
+            list(path),
+            column,
+            plain.value_type(value),
+            value if value is None or isinstance(value, str) else json.dumps(value),
+        )
         for number, document in enumerate(some_documents)
         for name, _, path, values in plain.table_rows(document)
         for column, value in values.items()

@@ -47,7 +47,9 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    skewed = runtime.materialize(spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS v"))
+    skewed = runtime.materialize(
+        spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS v")
+    )
     with session_settings(spark, tiny_cluster):
         joined = attach(skewed, skewed.groupBy("key").count(), ["key"]).agg(F.max("v"), F.sum("count"))
         assert joined.collect()[0][1] == 30_000**2 + 30_000

@@ -43,7 +43,9 @@ def test_every_row_has_a_unique_id_and_points_to_its_parent_and_root(spark, data
 def test_short_names_fit_and_stay_apart(spark, data_dir):
     result = rows(normal_form.shorten_names(spark, data_dir))
     columns = plain.by_column(plain.cells(plain.records(data_dir)))
-    assert_same_rows([row[:4] for row in result], [(*key, len(cells), len(key[1]) > 63) for key, cells in columns.items()])
+    assert_same_rows(
+        [row[:4] for row in result], [(*key, len(cells), len(key[1]) > 63) for key, cells in columns.items()]
+    )
     assert all(is_short_form(row[4], row[1]) for row in result)
     assert len({(row[0], row[4]) for row in result}) == len(result)
 
@@ -117,7 +119,9 @@ def test_column_cardinalities_are_close(spark, data_dir):
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    copies = grouped((row for row in plain.deliveries(data_dir) if row.time), lambda row: (row.repository, row.id, row.time))
+    copies = grouped(
+        (row for row in plain.deliveries(data_dir) if row.time), lambda row: (row.repository, row.id, row.time)
+    )
     versions = grouped(copies.values(), lambda same: same[0].repository)
     result = rows(audits.approx_ingest_lag_quantiles(spark, data_dir))
     assert [row[0] for row in result] == sorted(versions)

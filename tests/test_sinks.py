@@ -65,7 +65,9 @@ def test_a_database_table_is_read_in_parallel_and_whole(spark, database):
 def test_only_the_files_that_hold_evicted_rows_are_rewritten(spark, tmp_path, partition_by):
     dataset = FileDataset(spark, str(tmp_path / "with space"), small_table_bytes=0)
     for start, route in ((0, "a b/{c}%"), (10, "007")):
-        dataset.commit([Change("t", numbers(spark, start, start + 3).withColumn("route", F.lit(route)), partition_by=partition_by)])
+        dataset.commit(
+            [Change("t", numbers(spark, start, start + 3).withColumn("route", F.lit(route)), partition_by=partition_by)]
+        )
     earlier = dataset.scan("t")
     dataset.commit([Change("t", evict=numbers(spark, 10, 12).select(ROW_ID))])
     assert len(set(earlier.inputFiles()) & set(dataset.scan("t").inputFiles())) == 1
@@ -83,7 +85,9 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, files):
 def test_json_tables_are_gzipped_lines_in_a_folder_per_route(spark, tmp_path):
     dataset, time = FileDataset(spark, str(tmp_path), "json"), datetime(2026, 1, 1, microsecond=7, tzinfo=UTC)
     for _ in range(2):
-        dataset.commit([Change("t", small_table(spark, [("x", time)], "route string, at timestamp"), partition_by=("route",))])
+        dataset.commit(
+            [Change("t", small_table(spark, [("x", time)], "route string, at timestamp"), partition_by=("route",))]
+        )
     written = [json.loads(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("t/route=x/*/*.json.gz")]
     assert written == [{"at": "2026-01-01T00:00:00.000007Z"}] * 2
     assert rows(dataset.scan("t"), "route", "at") == [("x", time)] * 2

@@ -45,9 +45,13 @@ def test_a_replayed_batch_is_merged_and_recorded_once(spark, built_inputs, files
 def test_a_replayed_batch_is_not_counted_twice(spark, files, tmp_path):
     known = Schema({"t": {"a": "bigint"}})
     for day in (1, 2):
-        payloads = small_table(spark, [(at(1, day), '{"a": "x"}'), (at(1, 9), '{"a": 1}')], "fetched_at timestamp, payload string")
+        payloads = small_table(
+            spark, [(at(1, day), '{"a": "x"}'), (at(1, 9), '{"a": 1}')], "fetched_at timestamp, payload string"
+        )
         stream = stream_of(payloads, tmp_path / "in")
-        crash_and_resume(lambda dataset: monitors.watch_schema_drift(stream, "t", known, dataset, str(tmp_path / "progress")), files)
+        crash_and_resume(
+            lambda dataset: monitors.watch_schema_drift(stream, "t", known, dataset, str(tmp_path / "progress")), files
+        )
     assert rows(files.scan("schema_drift"), "drift", "first_seen_at", "last_seen_at", "n_cells") == [
         ("new_type", at(1, 1), at(1, 2), 2)
     ]
@@ -58,8 +62,12 @@ def test_rows_wait_for_their_load_and_are_published_once(spark, files, tmp_path)
         data_stream = stream_of(small_table(spark, data, "load_id bigint, name string"), tmp_path / "data")
         log_stream = stream_of(small_table(spark, log, "load_id bigint, status bigint"), tmp_path / "log")
         progress = str(tmp_path / "progress")
-        crash_and_resume(lambda dataset: publishing.publish_completed_loads(data_stream, log_stream, dataset, progress), files)
-        return [[name for (name,) in rows(files.scan(table), "name")] for table in (publishing.PUBLISHED, publishing.HELD)]
+        crash_and_resume(
+            lambda dataset: publishing.publish_completed_loads(data_stream, log_stream, dataset, progress), files
+        )
+        return [
+            [name for (name,) in rows(files.scan(table), "name")] for table in (publishing.PUBLISHED, publishing.HELD)
+        ]
 
     assert arrive([(1, "a"), (3, "never")], [(1, 1), (2, 0)]) == [[], ["a", "never"]]
     assert arrive([(2, "b")], [(1, 0), (1, 0)]) == [["a", "b"], ["never"]]
