@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from quayside.columns import DOCUMENT, KEY_ID, LOAD_ID, ROOT_ID, ROUTE_ID, ROW_ID
 from quayside.functions.names import normal_name, quoted
 from quayside.functions.text import hash_id
-from quayside.operators.contracts import find_drift
-from quayside.operators.keyed import attach, latest_by_key, union_all
+from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.ordered import numbered
 from quayside.operators.schema import Schema
 from quayside.plans import ledger
-from quayside.plans.shaping import cells_per_load, unpack
+from quayside.plans.gating import admit, with_load_id
+from quayside.plans.shaping import unpack
 from quayside.plans.spec import TableSpec
-from quayside.runtime import concurrently, materialize, temporary_steps
+from quayside.runtime import concurrently, materialize, tasks_for_small_input, temporary_steps
 from quayside.sinks.dataset import Change, Dataset
 
 logger = logging.getLogger(__name__)
@@ -58,8 +58,9 @@ def load(
         records: Typed, possibly nested columns, and optionally JSON text in the column ``columns.DOCUMENT``.
         load_id: The name of one load, or an expression that sorts the records into many loads. Those are written
             together but judged and recorded one by one, and one that fails does not stop the others.
-        attempts: Rows to which ``load_id`` applies, with the route columns and optionally a ``failure``. They let
-            failed loads be recorded, and empty loads empty their routes. By default they come from the records.
+        attempts: A row for every load, to which ``load_id`` applies, with the route columns and optionally a
+            ``failure``. They let failed loads be recorded and empty loads empty their routes. By default they are
+            taken from the records.
         quarantine: Flat rows to which ``load_id`` applies, for the table's quarantine.
         along_with: Further changes for the same commit, such as bookmarks.
 
@@ -79,81 +80,32 @@ def load(
         logger.info("load %s of %s has completed before and is skipped", load_id, spec.name)
         return LoadResult(saved, repeated=True)
 
-    with temporary_steps(records.sparkSession):
-        identify = F.lit(load_id) if single else load_id.cast("string")
-        records = _with_load_and_route(records, spec, identify)
-        attempts = _attempted_loads(records, attempts, spec, identify, single)
-        if not single:
-            attempts = materialize(attempts.join(completed, LOAD_ID, "left_anti"))
-            records = _of_accepted_loads(records, attempts)
-
-        known, reports, violations = saved.with_declared(spec.columns), [], None
-        if spec.contract.frozen_rules:
-            violations = _find_violations(records, spec, known)
-            attempts = materialize(_with_violations(attempts, violations))
-            records = _of_accepted_loads(records, attempts)
-            reports.append(ledger.record_violations(spec.name, violations))
-        if quarantine is not None:
-            set_aside = quarantine.withColumn(LOAD_ID, identify)
-            set_aside = set_aside if single else attach(set_aside, completed, [LOAD_ID], "left_anti")
-            reports.append(Change(ledger.quarantine_table(spec.name), set_aside))
-
-        rows = _winners_with_ids(records, spec, dataset) if spec.mode == "merge" else _all_with_ids(records, spec)
+    with temporary_steps(dataset.spark):
+        known = saved.with_declared(spec.columns)
+        gate = admit(records, attempts, load_id, completed, spec, known)
+        merging = spec.mode == "merge"
+        rows = _winners_with_ids(gate.records, spec, dataset) if merging else _all_with_ids(gate.records, spec)
         unpacked = unpack(rows, spec, known)
-        schema = unpacked.evolved_schema()
+        schema, reports = unpacked.evolved_schema(), []
         if schema.tables != saved.tables:
             schema = replace(schema, version=saved.version + 1)
             reports.append(ledger.record_schema(dataset, spec.name, schema))
+        if gate.violations is not None:
+            reports.append(ledger.record_violations(spec.name, gate.violations))
+        if quarantine is not None:
+            set_aside = with_load_id(quarantine, load_id)
+            set_aside = set_aside if single else attach(set_aside, completed, [LOAD_ID], "left_anti")
+            reports.append(Change(ledger.quarantine_table(spec.name), set_aside))
+
         tables = unpacked.tables(schema)
-        history = ledger.record_loads(spec.name, schema, attempts, tables[spec.name])
-        dataset.commit([*_data_changes(tables, schema, spec, dataset, attempts), *reports, history, *along_with])
+        history = ledger.record_loads(spec.name, schema, gate.attempts, tables[spec.name])
+        dataset.commit([*_data_changes(tables, schema, spec, dataset, gate.attempts), *reports, history, *along_with])
         logger.info("%s: %s of %d tables, schema version %d", spec.name, spec.mode, len(tables), schema.version)
-        if single and violations is not None and not violations.isEmpty():
+        if single and gate.violations is not None and not gate.violations.isEmpty():
             raise LoadRejected(f"load {load_id} breaks the contract of {spec.name}; see the table {ledger.VIOLATIONS}")
     return LoadResult(schema)
 
 
-def _with_load_and_route(rows: DataFrame, spec: TableSpec, identify: Column) -> DataFrame:
-    route = {ROUTE_ID: hash_id(*map(F.col, spec.route_by))} if spec.route_by else {}
-    return rows.withColumns({LOAD_ID: identify, **route})
-
-
-def _attempted_loads(
-    records: DataFrame, attempts: DataFrame | None, spec: TableSpec, identify: Column, single: bool
-) -> DataFrame:
-    """One row per load, route and ``failure``."""
-    if single and attempts is not None and "failure" in attempts.columns:
-        raise ValueError("attempts can only fail one by one if load_id is an expression")
-    no_failure = F.lit(None).cast("string").alias("failure")
-    parts = [records.sparkSession.range(1, numPartitions=1).select(identify.alias(LOAD_ID))] if single else []
-    if not single or spec.route_by:
-        source = records if attempts is None else _with_load_and_route(attempts, spec, identify)
-        described = [LOAD_ID, ROUTE_ID] if attempts is None else [LOAD_ID, ROUTE_ID, "failure"]
-        parts.append(source.select(*(name for name in described if name in source.columns)).distinct())
-    loads = union_all(parts)
-    return loads if "failure" in loads.columns else loads.select("*", no_failure)
-
-
-def _of_accepted_loads(records: DataFrame, attempts: DataFrame) -> DataFrame:
-    return attach(records, attempts.where("failure IS NULL").select(LOAD_ID), [LOAD_ID], "left_semi")
-
-
-def _find_violations(records: DataFrame, spec: TableSpec, schema: Schema) -> DataFrame:
-    """Judge every record against the schema, also those that a merge would go on to drop."""
-    drift = find_drift(cells_per_load(records, spec, schema), schema)
-    return materialize(drift.where(spec.contract.forbids(F.col("rule"))))
-
-
-def _with_violations(attempts: DataFrame, violations: DataFrame) -> DataFrame:
-    what = F.format_string("%s is frozen: %s in %s.%s", "rule", "value_type", "table_name", "column_name")
-    first = violations.groupBy(LOAD_ID).agg(F.min(what).alias("violation"))
-    return (
-        attempts.join(first, LOAD_ID, "left")
-        .withColumn("failure", F.coalesce("failure", "violation"))
-        .drop("violation")
-    )
-
-
 def _key_values(records: DataFrame, spec: TableSpec) -> list[Column]:
     """The primary key's columns. Those that the records lack are read from the top level of their documents."""
     return [
@@ -193,6 +145,10 @@ def _newer_than_stored(winners: DataFrame, spec: TableSpec, dataset: Dataset) ->
     names = [normal_name(name) for name in spec.order_by]
     order = [F.col(quoted(name)).alias(stored) for name, stored in zip(spec.order_by, names, strict=True)]
     stored = dataset.read(spec.name, winners.select(ROW_ID, *order).schema)
+    if tasks_for_small_input(stored) is None:
+        # A small batch then filters the stored keys where they are read, and they need not all be shuffled.
+        winners = materialize(winners)
+        stored = stored.join(winners.select(ROW_ID), ROW_ID, "left_semi")
     return (
         winners.join(stored.select(ROW_ID, F.struct(*names).alias("_stored")), ROW_ID, "left")
         .where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))

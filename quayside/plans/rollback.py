@@ -19,5 +19,6 @@ def roll_back_unfinished(rows: DataFrame, load_log: DataFrame, dataset: Dataset,
     """Rewrite ``table`` with those ``rows`` whose ``load_id`` has completed, and set the rest aside by load."""
     completed = load_log.where(F.col("status") == COMPLETED).select("load_id")
     kept = attach(rows, completed, ["load_id"], "left_semi")
-    removed = attach(rows, completed, ["load_id"], "left_anti").sortWithinPartitions("load_id")
-    dataset.commit([Change(table, kept, truncate=True), Change(removed_table(table), removed)])
+    removed = attach(rows, completed, ["load_id"], "left_anti")
+    set_aside = Change(removed_table(table), removed, partition_by=("load_id",))
+    dataset.commit([Change(table, kept, truncate=True), set_aside])

@@ -134,6 +134,10 @@ def unpack(records: DataFrame, spec: TableSpec, known: Schema) -> Unpacked:
     The records are computed once, here, and each table later reads only its own part of them.
     """
     records, inherit = _with_free_form_as_document(records), [ROUTE_ID] if spec.route_by else []
+    if spec.partition_by:
+        # A table needs its partition columns from the start, even if its first load is empty.
+        partitions = {name: type_name(records.schema[name].dataType) for name in spec.partition_by}
+        known = known.with_declared({spec.name: partitions})
     if DOCUMENT not in records.columns:
         return Unpacked(spec, known, split_tables(materialize(records), spec.name, inherit), None)
     has_lists = any("array<" in kind for _, kind in records.dtypes)

@@ -31,7 +31,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, the requests that succeeded at once, were saved by a retry or failed."""
     inputs = Inputs(spark, data_dir)
-    return fetching.retry_report({source: inputs.table(table) for source, table in RESPONSE_TABLES.items()})
+    return fetching.retry_report({source: inputs.responses(source) for source in RESPONSE_TABLES})
 
 
 def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each complete XML run read, against the total that the server announced."""
-    inputs = Inputs(spark, data_dir)
-    return fetching.completeness(indicators.read_pages(*inputs.recorded("indicators")), inputs.table("indicator_pages"))
+    runs, responses = Inputs(spark, data_dir).recorded("indicators")
+    return fetching.completeness(indicators.read_pages(runs, responses), responses)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

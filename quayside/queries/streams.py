@@ -13,7 +13,7 @@ from quayside.operators.keyed import union_all
 from quayside.operators.nested import count_children, in_list_order, summarize_children
 from quayside.plans import indicators, ledger, trends
 from quayside.queries.workspace import RESPONSE_TABLES, Inputs, new_files
-from quayside.runtime import scratch_path
+from quayside.runtime import scratch_path, spread
 from quayside.sources import landed, listings
 from quayside.sources.indicators import KEY
 from quayside.streaming import loads, monitors, publishing
@@ -65,7 +65,7 @@ def stream_trend_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate timeline points as responses arrive. One row per timeline and date."""
     runs, responses = Inputs(spark, data_dir).recorded("trends")
     dataset = new_files(spark, "trends")
-    replay([responses], partial(loads.restate_timeline_stream, runs=runs, dataset=dataset))
+    replay([spread(responses)], partial(loads.restate_timeline_stream, runs=runs, dataset=dataset))
     summed = summarize_children(
         dataset.read(
             trends.TABLE, f"{ROW_ID} string, keywords string, country_code string, date string, response_id bigint"
@@ -112,7 +112,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     def watch(*streams: DataFrame, checkpoint: str) -> StreamingQuery:
         return monitors.watch_fetch_health(dict(zip(RESPONSE_TABLES, streams, strict=True)), dataset, checkpoint)
 
-    replay([inputs.table(table) for table in RESPONSE_TABLES.values()], watch)
+    replay([inputs.responses(source) for source in RESPONSE_TABLES], watch)
     return dataset.read(
         monitors.FETCH_HEALTH.name,
         """source_name string, window_start timestamp, n_responses bigint, n_failed bigint,

@@ -47,8 +47,8 @@ class Inputs:
         return runs_of(self.table("source_runs"), source)
 
     def responses(self, source: str) -> DataFrame:
-        """A source's recorded responses, ready to be parsed."""
-        return spread(self.table(RESPONSE_TABLES[source]))
+        """A source's recorded responses."""
+        return self.table(RESPONSE_TABLES[source])
 
     def recorded(self, source: str) -> tuple[DataFrame, DataFrame]:
         """A source's runs and their responses."""

@@ -10,7 +10,7 @@ from quayside.functions.names import normal_name_of
 from quayside.functions.text import composite_key
 from quayside.functions.xml_pages import xml_page
 from quayside.operators.nested import tag
-from quayside.runtime import materialize
+from quayside.runtime import materialize, spread
 from quayside.sources.paging import Paging, follow_pages, successful
 from quayside.sources.runs import Extract, arrival_columns
 
@@ -25,7 +25,7 @@ KEY_FIELDS = ("indicator_id", "country_id", "date")
 
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Per successful attempt: its ``records``, ``n_records`` (null if malformed) and what its root announces."""
-    parsed = successful(responses).select(
+    parsed = spread(successful(responses)).select(
         "response_id", "run_id", "page", xml_page(F.col("body"), XML_TAG, XML_TAG, XML_PREFIX).alias("xml")
     )
     pages, total = (F.col("xml.attributes")[name] for name in ("pages", "total"))

@@ -23,7 +23,7 @@ from quayside.functions.times import to_instant
 from quayside.operators.incremental import Cursor
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.ordered import along, sum_before
-from quayside.runtime import materialize
+from quayside.runtime import materialize, spread
 from quayside.sources.paging import Paging, follow_pages, successful
 from quayside.sources.runs import Extract, arrival_columns
 
@@ -49,7 +49,7 @@ def record_cap() -> Column:
 
 def parsed_pages(responses: DataFrame) -> DataFrame:
     """Add ``n_records``, the length of each ``body``; null unless it is a JSON array."""
-    return decode_once(responses, n_records=F.array_size(json_list(parse_json(F.col("body")))))
+    return decode_once(spread(responses), n_records=F.array_size(json_list(parse_json(F.col("body")))))
 
 
 def read_pages(runs: DataFrame, responses: DataFrame) -> Paging:
@@ -96,7 +96,7 @@ def elements(pages: DataFrame, responses: DataFrame) -> DataFrame:
         json_list(F.parse_json(body)).alias("issue"), F.from_json(body, "array<string>").alias("text")
     )
     return (
-        responses.select("response_id", "body")
+        spread(responses.select("response_id", "body"))
         .join(pages, "response_id")
         .select(*pages.columns, F.posexplode(both_forms).alias("position", "element"))
         .withColumn("issue", F.col("element.issue"))

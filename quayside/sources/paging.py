@@ -33,9 +33,8 @@ def successful(responses: DataFrame) -> DataFrame:
 
 
 def answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
-    """The first successful attempt of each request. It is picked by id, so that no body is sorted."""
-    first = successful(responses).groupBy(*request).agg(F.min("response_id").alias("response_id"))
-    return successful(responses).join(first.select("response_id"), "response_id", "left_semi")
+    """The first successful attempt of each request."""
+    return first_by_key(successful(responses), request, ["response_id"])
 
 
 def follow_pages(runs: DataFrame, summaries: DataFrame, is_last: Column, failure: Column) -> Paging:

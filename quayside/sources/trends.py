@@ -22,6 +22,7 @@ from quayside.functions.json_values import (
 from quayside.functions.text import numeric_option
 from quayside.functions.times import date_range_text, day_of, epoch_day, lookback_start
 from quayside.operators.nested import tag
+from quayside.runtime import spread
 from quayside.sources.paging import answers
 from quayside.sources.runs import Extract, arrival_columns
 
@@ -52,7 +53,7 @@ def requestable(runs: DataFrame) -> DataFrame:
 
 def answered(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The runs that name a timeline and have an answer, with its ``attempt`` and ``body``."""
-    return answers(responses, ["run_id"]).select("run_id", "attempt", "body").join(requestable(runs), "run_id")
+    return spread(answers(responses, ["run_id"]).select("run_id", "attempt", "body").join(requestable(runs), "run_id"))
 
 
 def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +15,7 @@ from quayside.plans import issues as issue_jobs
 from quayside.plans import trends as trend_jobs
 from quayside.plans.loading import load
 from quayside.plans.spec import TableSpec
+from quayside.session import session_settings
 from quayside.sinks.dataset import Dataset
 from quayside.sources import issues, landed, trends
 from quayside.sources.paging import successful
@@ -28,22 +28,33 @@ RESTATED_POINTS = replace(
     trend_jobs.POINTS, primary_key=(*trends.TIMELINE, "date"), order_by=("response_id", "position"), keep_newer=True
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def merge_issue_stream(
     deliveries: DataFrame, dataset: Dataset, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge deliveries into the issue tables. Only a later version replaces a stored one, so order does not matter."""
-    merge = partial(issue_jobs.merge_deliveries, keep_newer=True)
-    return load_batches(deliveries, lambda batch, load_id: merge(batch, dataset, load_id), checkpoint, every)
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        issue_jobs.merge_deliveries(batch, dataset, load_id, keep_newer=True)
+
+    return load_batches(deliveries, merge, checkpoint, every)
 
 
 def log_issue_versions(deliveries: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each version of an issue to a Parquet log once, however often and however late it is delivered.
 
-    The state is one key per version and never expires, so large streams need the RocksDB state store.
+    The state is one key per version and never expires, so it is kept in RocksDB and not on the heap.
     """
     first_copies = issues.usable(deliveries).dropDuplicates(["id", "updated_at"])
-    return resumable(first_copies, checkpoint, every).format("parquet").start(path)
+    with session_settings(deliveries.sparkSession, _STATE_ON_DISK):
+        return resumable(first_copies, checkpoint, every).format("parquet").start(path)
 
 
 def append_landed_stream(root: str, dataset: Dataset, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -55,7 +66,8 @@ def append_landed_stream(root: str, dataset: Dataset, checkpoint: str, every: st
         records = tag(sound, job_id=indicator_jobs.FILE_JOB_ID)
         load(records, LANDED_LINES, dataset, load_id, quarantine=indicator_jobs.bad_lines(checked))
 
-    return load_batches(landed.stream_files(dataset.spark, root), append, checkpoint, every)
+    with landed.listing_in_bulk(dataset.spark):
+        return load_batches(landed.stream_files(dataset.spark, root), append, checkpoint, every)
 
 
 def restate_timeline_stream(

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.runtime import concurrently, scratch_path
+from quayside.runtime import concurrently, scratch_path, tasks_for_small_input
+from quayside.session import session_settings
 from quayside.storage import Storage
 
+_BYTES_PER_STATE_PARTITION = 1024**2
+
 
 def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], waves: int = 3) -> None:
     """Deliver every row of ``tables`` to a stream in ``waves``, which bound the size of its batches.
@@ -32,8 +35,13 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], wa
         spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/{number}", recursiveFileLookup=True)
         for number, table in enumerate(tables)
     ]
+    # Spark never merges the partitions of a stream's state, so small tables are given few from the start.
+    tasks = [tasks_for_small_input(table, _BYTES_PER_STATE_PARTITION) for table in tables]
+    sizing = {"spark.sql.shuffle.partitions": max(tasks)} if all(tasks) else {}
     for wave in range(waves):
         for number in range(len(tables)):
             if storage.exists(waiting := f"{folder}/waiting/{number}/_wave={wave}"):
                 storage.rename(waiting, f"{folder}/inbox/{number}/{wave}")
-        start(*streams, checkpoint=f"{folder}/checkpoint").awaitTermination()
+        with session_settings(spark, sizing):
+            running = start(*streams, checkpoint=f"{folder}/checkpoint")
+        running.awaitTermination()

@@ -7,10 +7,9 @@ import pytest
 
 from quayside.operators.ordered import HOT_KEY_SETTING
 from quayside.queries.workspace import new_database
-from quayside.session import build_session
+from quayside.session import build_session, session_settings
 from quayside.sinks.files import FileDataset
 from tests.support import odd_inputs
-from tests.support.settings import session_settings
 
 
 def pytest_addoption(parser):

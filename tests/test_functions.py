@@ -13,8 +13,8 @@ from quayside.functions import json_values as js
 from quayside.functions import names, text, times
 from quayside.functions.xml_pages import xml_page
 from quayside.runtime import small_table
+from quayside.session import session_settings
 from tests.support import plain
-from tests.support.settings import session_settings
 
 
 def apply(spark, function, values, kind="string"):

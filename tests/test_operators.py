@@ -14,9 +14,9 @@ from quayside.operators import documents, graph, nested, ordered, schema
 from quayside.operators.contracts import Contract
 from quayside.operators.schema import Schema, Sighting
 from quayside.runtime import small_table
+from quayside.session import session_settings
 from tests.support import plain
 from tests.support.comparing import assert_same_rows, rows
-from tests.support.settings import session_settings
 
 
 @pytest.fixture(params=[1_000, 20], ids=["no hot key", "one hot key"])

@@ -13,7 +13,7 @@ from quayside.columns import ROW_ID
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.nested import split_tables
 from quayside.queries import increments
-from tests.support.settings import session_settings
+from quayside.session import session_settings
 
 
 def plan_of(frame):
