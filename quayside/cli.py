@@ -21,6 +21,7 @@ from quayside.plans.runner import pending_runs, start_runs
 from quayside.runtime import temporary_steps
 from quayside.session import build_session
 from quayside.sinks import Database, Dataset, FileStore
+from quayside.sinks.database import DatabaseDataset
 from quayside.sources import apis, landed
 from quayside.sources.http import Api
 from quayside.sources.issues import CURSOR
@@ -108,9 +109,11 @@ def _run_trends(config: JobConfig, dataset: Dataset, started_at: datetime) -> Da
 def _run_landed_files(config: JobConfig, dataset: Dataset, started_at: datetime) -> DataFrame:
     folders = [normal_name(f"{codes['country_code']}_{codes['indicator_code']}") for codes in config.parameter_sets]
     options = {"suffix": landed.ANY_JSON_SUFFIX, **config.options}
-    return indicators.load_landed_folders(
-        config.raw_folder, dataset, started_at.isoformat(), folders or None, **options
-    )
+    run_name = started_at.isoformat()
+    report = indicators.load_landed_folders(config.raw_folder, dataset, run_name, folders or None, **options)
+    if isinstance(dataset, DatabaseDataset):
+        dataset.expose_routes(indicators.TABLE, folders)
+    return report
 
 
 _JOBS: dict[str, tuple[str, Callable[[JobConfig, Dataset, datetime], DataFrame]]] = {

@@ -63,12 +63,16 @@ def collect_schema_rows(entries: DataFrame) -> list[Row]:
 
 @dataclass(frozen=True)
 class Schema:
-    """Tables and their ordered columns. A column whose type is None has only held nulls and is not written."""
+    """Tables and their ordered columns. A column whose type is None has only held nulls and is not written.
+
+    ``hints`` tell readers of the export how the family was loaded, such as its key and write mode.
+    """
 
     tables: Mapping[str, Mapping[str, str | None]] = field(default_factory=dict)
     parents: Mapping[str, str | None] = field(default_factory=dict)
     version: int = 0
     changes: tuple[SchemaChange, ...] = ()
+    hints: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def from_columns(cls, columns: DataFrame, version: int = 1) -> Schema:
@@ -83,11 +87,11 @@ class Schema:
         """Read what ``to_json`` wrote."""
         saved = json.loads(text)
         changes = tuple(SchemaChange(**change) for change in saved["changes"])
-        return cls(saved["tables"], saved["parents"], saved["version"], changes)
+        return cls(saved["tables"], saved["parents"], saved["version"], changes, saved["hints"])
 
     def to_json(self) -> str:
-        """The export format: version, hash, tables, parent links and what this version changed."""
-        header = {"version": self.version, "version_hash": self.version_hash}
+        """The export format: version, hash, hints, tables, parent links and what this version changed."""
+        header = {"version": self.version, "version_hash": self.version_hash, "hints": self.hints}
         changes = [change._asdict() for change in self.changes]
         return json.dumps({**header, "tables": self.tables, "parents": self.parents, "changes": changes}, indent=2)
 

@@ -18,11 +18,17 @@ from quayside.runtime import materialize
 
 
 class Gate(NamedTuple):
-    """The records to write, a row per new load and route with its ``failure``, and any contract's violations."""
+    """The verdict on a set of loads.
+
+    ``attempts`` has a row per new load and route with its ``failure``, and ``accepted`` those of the loads that go
+    ahead, whose ``records`` these are. ``drift`` is what each load holds that the schema has no room for, and
+    whether that is ``forbidden``; it is None if the contract freezes nothing.
+    """
 
     records: DataFrame
     attempts: DataFrame
-    violations: DataFrame | None
+    accepted: DataFrame
+    drift: DataFrame | None
 
 
 def with_load_id(rows: DataFrame, load_id: str | Column) -> DataFrame:
@@ -47,18 +53,18 @@ def admit(
     records = _with_route(with_load_id(records, load_id), spec)
     attempts = _attempted_loads(records, attempts, load_id, spec)
     if nothing_to_judge:
-        return Gate(records, attempts, None)
+        return Gate(records, attempts, attempts, None)
 
-    violations = None
+    drift = None
     if spec.contract.frozen_rules:
-        drift = find_drift(cells_per_load(records, spec, schema), schema)
-        forbidden = drift.where(spec.contract.forbids(F.col("rule")))
-        violations = materialize(forbidden.join(completed, LOAD_ID, "left_anti"))
-        attempts = _with_violations(attempts, violations)
+        found = find_drift(cells_per_load(records, spec, schema), schema).join(completed, LOAD_ID, "left_anti")
+        drift = materialize(found.withColumn("forbidden", spec.contract.forbids(F.col("rule"))))
+        attempts = _with_violations(attempts, drift.where("forbidden"))
     judged = materialize(attempts.join(completed.withColumn("repeated", F.lit(True)), LOAD_ID, "left"))
     # The loads held back are usually few. Stored apart, Spark can see that, and then leaves the records unshuffled.
     held_back = materialize(judged.where("repeated OR failure IS NOT NULL").select(LOAD_ID))
-    return Gate(attach(records, held_back, [LOAD_ID], "left_anti"), judged.where("repeated IS NULL"), violations)
+    records, accepted = (attach(rows, held_back, [LOAD_ID], "left_anti") for rows in (records, judged))
+    return Gate(records, judged.where("repeated IS NULL"), accepted, drift)
 
 
 def _with_route(rows: DataFrame, spec: TableSpec) -> DataFrame:

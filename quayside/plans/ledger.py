@@ -1,4 +1,4 @@
-"""The tables in which a dataset keeps its own history: loads, schema versions and bookmarks.
+"""The tables in which a dataset keeps its own history: loads, schema versions, drift and bookmarks.
 
 They are written by the same commit as the data, and last in it, so they never claim what is not stored.
 """
@@ -22,7 +22,7 @@ from quayside.storage import Storage
 LOADS = "ing_loads"
 SCHEMA_VERSIONS = "ing_schema_versions"
 BOOKMARKS = "ing_bookmarks"
-VIOLATIONS = "ing_violations"
+DRIFT = "ing_drift"
 
 # The ``status`` of a load.
 COMPLETED, FAILED = 0, 1
@@ -75,11 +75,11 @@ def record_loads(name: str, schema: Schema, attempts: DataFrame, written: DataFr
     return Change(LOADS, rows)
 
 
-def record_violations(name: str, violations: DataFrame) -> Change:
-    """Log how the loads that were stopped broke the contract."""
-    described = ["rule", "table_name", "column_name", "value_type", "n_cells"]
-    rows = violations.select(F.col(LOAD_ID).alias("load_id"), F.lit(name).alias("schema_name"), *described)
-    return Change(VIOLATIONS, rows.withColumn("inserted_at", _now()))
+def record_drift(name: str, drift: DataFrame) -> Change:
+    """Log the drift that a contract has judged. The ``forbidden`` rows are why their loads were stopped."""
+    described = ["rule", "forbidden", "table_name", "column_name", "value_type", "n_cells"]
+    rows = drift.select(F.col(LOAD_ID).alias("load_id"), F.lit(name).alias("schema_name"), *described)
+    return Change(DRIFT, rows.withColumn("inserted_at", _now()))
 
 
 def stored_schema(dataset: Dataset, name: str) -> Schema:

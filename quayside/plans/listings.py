@@ -57,15 +57,12 @@ def screen_listings(payloads: DataFrame, schema: Schema, dataset: Dataset) -> Da
     The ``reason`` is ``unreadable``, ``no_key`` or ``data_type``; for the last, ``detail`` lists the columns whose
     values do not fit ``schema``. Returns the quarantine.
     """
+    columns = F.collect_set(F.concat_ws(".", "table_name", "column_name"))
     misfits = (
         find_drift(read_labels(explode_shapes(listings.shapes(payloads))), schema)
         .where("rule = 'data_type'")
         .groupBy("record_id")
-        .agg(
-            F.array_join(
-                F.sort_array(F.collect_set(F.concat_ws(".", "table_name", "column_name"))), ","
-            ).alias("detail")
-        )
+        .agg(F.array_join(F.sort_array(columns), ",").alias("detail"))
     )
     readable = F.col("reason").isNull()
     verdict = {

@@ -88,10 +88,10 @@ def load(
         unpacked = unpack(rows, spec, known)
         schema, reports = unpacked.evolved_schema(), []
         if schema.tables != saved.tables:
-            schema = replace(schema, version=saved.version + 1)
+            schema = replace(schema, version=saved.version + 1, hints=spec.hints)
             reports.append(ledger.record_schema(dataset, spec.name, schema))
-        if gate.violations is not None:
-            reports.append(ledger.record_violations(spec.name, gate.violations))
+        if gate.drift is not None:
+            reports.append(ledger.record_drift(spec.name, gate.drift))
         if quarantine is not None:
             set_aside = with_load_id(quarantine, load_id)
             set_aside = set_aside if single else attach(set_aside, completed, [LOAD_ID], "left_anti")
@@ -99,10 +99,10 @@ def load(
 
         tables = unpacked.tables(schema)
         history = ledger.record_loads(spec.name, schema, gate.attempts, tables[spec.name])
-        dataset.commit([*_data_changes(tables, schema, spec, dataset, gate.attempts), *reports, history, *along_with])
+        dataset.commit([*_data_changes(tables, schema, spec, dataset, gate.accepted), *reports, history, *along_with])
         logger.info("%s: %s of %d tables, schema version %d", spec.name, spec.mode, len(tables), schema.version)
-        if single and gate.violations is not None and not gate.violations.isEmpty():
-            raise LoadRejected(f"load {load_id} breaks the contract of {spec.name}; see the table {ledger.VIOLATIONS}")
+        if single and gate.drift is not None and not gate.drift.where("forbidden").isEmpty():
+            raise LoadRejected(f"load {load_id} breaks the contract of {spec.name}; see the table {ledger.DRIFT}")
     return LoadResult(schema)
 
 
@@ -157,10 +157,9 @@ def _newer_than_stored(winners: DataFrame, spec: TableSpec, dataset: Dataset) ->
 
 
 def _data_changes(
-    tables: Mapping[str, DataFrame], schema: Schema, spec: TableSpec, dataset: Dataset, attempts: DataFrame
+    tables: Mapping[str, DataFrame], schema: Schema, spec: TableSpec, dataset: Dataset, accepted: DataFrame
 ) -> list[Change]:
     """What the write mode does to every table of the family, also to those that these records have no rows for."""
-    accepted = attempts.where("failure IS NULL")
     from_root = from_children = None
     if spec.mode == "merge":
         from_root = _superseded_roots(tables[spec.name].select(ROW_ID), spec, dataset)

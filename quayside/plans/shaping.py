@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -103,23 +103,24 @@ class Unpacked:
 
     def _fitted(self, table: str, schema: Schema) -> DataFrame:
         rows, types = self._rows(table), schema.tables.get(table, {})
+        target = partial(schema.column_for, table, coerce_to_text=self.spec.coerce_to_text)
         typed = _typed_columns(rows)
         system = [name for name in rows.columns if name not in typed and name != _CELLS]
-        cells = [entry for entry in self._entries if entry.table_name == table and entry.label and entry.value_type]
+        from_documents = (entry for entry in self._entries if entry.table_name == table and entry.label)
+        cells = {entry.label: entry for entry in from_documents if entry.value_type}
         if cells:
-            rows = rows.withColumn(_CELLS, pick_cells(_CELLS, sorted({entry.label for entry in cells})))
-        values = [(column, kind, quoted(column)) for column, kind in typed.items() if kind]
-        values += [(entry.column_name, entry.value_type, f"{_CELLS}.{quoted(entry.label)}") for entry in cells]
+            rows = rows.withColumn(_CELLS, pick_cells(_CELLS, cells)).select("*", f"{_CELLS}.*")
 
+        targets = {name: target(name, kind) for name, kind in typed.items() if kind}
+        targets |= {label: target(entry.column_name, entry.value_type) for label, entry in cells.items()}
         sources, converted = defaultdict(list), {}
-        for column, kind, value in values:
-            target = schema.column_for(table, column, kind, self.spec.coerce_to_text)
+        for source, name in targets.items():
+            sources[name].append(quoted(source))
             # A plain cast between text and time would depend on the session's zone.
-            if kind == "timestamp" and value.startswith(_CELLS) == (types.get(target) == "timestamp"):
-                convert = to_instant if value.startswith(_CELLS) else instant_text
-                converted[name := f"{_CELLS}_{len(converted)}"] = convert(F.expr(value))
-                value = name
-            sources[target].append(value)
+            if source in cells and types[name] == "timestamp":
+                converted[source] = to_instant(F.col(source))
+            elif typed.get(source) == "timestamp" and types.get(name) == "text":
+                converted[source] = instant_text(F.col(source))
         columns = [
             f"CAST(coalesce({', '.join(sources[name])}) AS {SPARK_TYPES.get(kind, kind)}) AS {quoted(name)}"
             for name, kind in types.items()

@@ -52,3 +52,9 @@ class TableSpec:
             raise ValueError("a merge needs a primary_key")
         if self.keep_newer and not self.order_by:
             raise ValueError("keep_newer needs order_by")
+
+    @property
+    def hints(self) -> dict[str, object]:
+        """What an exported schema says about this table besides its columns."""
+        keys = {"primary_key": list(self.primary_key), "route_by": list(self.route_by)}
+        return {"mode": self.mode, **keys, "frozen": self.contract.frozen_rules}

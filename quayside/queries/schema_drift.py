@@ -97,17 +97,18 @@ def contract_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset.commit([ledger.record_schema(dataset, listings.TABLE, stored)])
     append_listings(payloads, dataset, F.col("load_id"), contract)
 
-    is_record = F.expr("reason IS DISTINCT FROM 'unreadable'")
-    received = listings.check_payloads(payloads).groupBy("load_id").agg(F.count_if(is_record).alias("n_records"))
-    verdicts = schemas.contract_verdicts(
-        listings.shapes(payloads), stored, source_accepts=SOURCE_CONTRACT, accepted=contract
+    load_id, is_record = F.col("load_id"), F.expr("reason IS DISTINCT FROM 'unreadable'")
+    received = listings.check_payloads(payloads).groupBy(load_id.cast("string").alias("load_id"))
+    verdicts = schemas.contract_verdicts(dataset.scan(ledger.DRIFT), source_accepts=SOURCE_CONTRACT, accepted=contract)
+    written = dataset.scan(listings.TABLE).groupBy(F.col(LOAD_ID).alias("load_id"))
+    return (
+        received.agg(F.count_if(is_record).alias("n_records"))
+        .join(verdicts, "load_id", "left")
+        .join(written.agg(F.count("*").alias("n_written")), "load_id", "left")
+        .withColumn("load_id", load_id.cast("bigint"))
+        .fillna(0)
+        .fillna(True)
     )
-    written = (
-        dataset.read(listings.TABLE, f"{LOAD_ID} string")
-        .groupBy(F.col(LOAD_ID).cast("bigint").alias("load_id"))
-        .agg(F.count("*").alias("n_written"))
-    )
-    return received.join(verdicts, "load_id", "left").join(written, "load_id", "left").fillna(0).fillna(True)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

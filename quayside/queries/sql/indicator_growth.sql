@@ -6,7 +6,8 @@ WITH winners AS (
     QUALIFY line_id = max(line_id) OVER (PARTITION BY folder, date)
 )
 SELECT p.folder, p.date, CASE p.part[1] WHEN 'Q' THEN 'quarter' WHEN 'M' THEN 'month' ELSE 'year' END AS frequency,
-       make_date(p.year, CASE p.part[1] WHEN 'Q' THEN p.part[2:]::INT * 3 - 2 WHEN 'M' THEN p.part[2:]::INT ELSE 1 END, 1)
+       make_date(p.year, CASE p.part[1] WHEN 'Q' THEN p.part[2:]::INT * 3 - 2 WHEN 'M' THEN p.part[2:]::INT
+           ELSE 1 END, 1)
            AS period_start,
        p.number AS value, earlier.number AS prior_value, p.number / nullif(earlier.number, 0) AS growth_factor
 FROM periods p

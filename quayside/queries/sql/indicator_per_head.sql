@@ -10,6 +10,7 @@ divided AS (
     FROM winners w ASOF LEFT JOIN heads h ON w.country_id = h.country_id AND w.year >= h.year
     WHERE w.indicator_id <> 'PP.HEAD.TOTL' AND w.number IS NOT NULL
 )
-SELECT *, CASE WHEN per_head IS NOT NULL THEN rank() OVER (PARTITION BY indicator_id, year ORDER BY per_head DESC NULLS LAST) END
+SELECT *, CASE WHEN per_head IS NOT NULL
+       THEN rank() OVER (PARTITION BY indicator_id, year ORDER BY per_head DESC NULLS LAST) END
               AS country_rank
 FROM divided

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT id, arrival_id, repository, state, updated_at, fetched_at, DATE '2026-01-12' + 7 * unnest(range(24))::INT AS as_of
+    SELECT id, arrival_id, repository, state, updated_at, fetched_at,
+           DATE '2026-01-12' + 7 * unnest(range(24))::INT AS as_of
     FROM usable_issues
 ), seen AS (
     SELECT *, utc_day(updated_at) < as_of AS happened, happened AND utc_day(fetched_at) < as_of AS fetched FROM dated

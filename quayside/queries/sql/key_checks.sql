@@ -4,7 +4,8 @@ WITH conflicts AS (
     GROUP BY load_id
 ), counted AS (
     SELECT load_id, count(*) AS n_rows, count(*) - count(id) AS n_null_key,
-           count(*) - count(instant(updated_at)) AS n_bad_cursor, count(DISTINCT id) FILTER (copies > 1) AS n_repeated_keys,
+           count(*) - count(instant(updated_at)) AS n_bad_cursor,
+           count(DISTINCT id) FILTER (copies > 1) AS n_repeated_keys,
            count(id) - count(DISTINCT id) AS n_extra_rows
     FROM (SELECT *, count(*) OVER (PARTITION BY load_id, id) AS copies FROM issue_versions) GROUP BY load_id
 )

@@ -1,5 +1,6 @@
 WITH sets AS (
-    SELECT id, updated_at AS changed_at, repository, coalesce(list_distinct([item.name FOR item IN labels]), []) AS names
+    SELECT id, updated_at AS changed_at, repository,
+           coalesce(list_distinct([item.name FOR item IN labels]), []) AS names
     FROM distinct_versions
 ), compared AS (SELECT *, lag(names, 1, []) OVER (PARTITION BY id ORDER BY changed_at) AS earlier FROM sets)
 SELECT id, changed_at, unnest([name FOR name IN names IF NOT list_contains(earlier, name)]) AS label_name,

@@ -8,4 +8,5 @@ WITH kept AS (
            price / first_value(price) OVER w AS ratio_to_first
     FROM kept WINDOW w AS (PARTITION BY listing_id ORDER BY changed_at)
 )
-SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY changed_at) AS change_no FROM compared WHERE old_price <> new_price
+SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY changed_at) AS change_no FROM compared
+WHERE old_price <> new_price

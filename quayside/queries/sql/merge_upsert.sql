@@ -6,6 +6,7 @@ WITH per_load AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY in_batch DESC) = 1
 )
 SELECT id, arrival_id, repository, state, assignee.login AS assignee__login, milestone.title AS milestone__title,
-       updated_at, CASE WHEN NOT in_batch THEN 'kept' WHEN replaced IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+       updated_at, CASE WHEN NOT in_batch THEN 'kept' WHEN replaced IS NULL THEN 'inserted'
+           ELSE 'updated' END AS action,
        coalesce(replaced > updated_at, false) AS went_back
 FROM compared

@@ -3,4 +3,5 @@ WITH stretches AS (
            day - 1 AS gap_end
     FROM timeline_readings
 )
-SELECT *, gap_end - gap_start + 1 AS n_days, gap_start || ' ' || gap_end AS date_range FROM stretches WHERE gap_start <= gap_end
+SELECT *, gap_end - gap_start + 1 AS n_days, gap_start || ' ' || gap_end AS date_range FROM stretches
+WHERE gap_start <= gap_end

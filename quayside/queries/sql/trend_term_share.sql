@@ -6,5 +6,6 @@ WITH kept AS (
            avg(extracted_value) AS mean_value, sum(extracted_value) AS total
     FROM kept GROUP BY ALL
 )
-SELECT * EXCLUDE (total), total / nullif(sum(total) OVER w, 0) AS share, rank() OVER (w ORDER BY total DESC) AS term_rank
+SELECT * EXCLUDE (total), total / nullif(sum(total) OVER w, 0) AS share,
+       rank() OVER (w ORDER BY total DESC) AS term_rank
 FROM weeks WINDOW w AS (PARTITION BY keywords, country_code, week_start)

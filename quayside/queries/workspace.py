@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import to_instant
 from quayside.operators.schema import Schema
-from quayside.runtime import scratch_path, spread
+from quayside.runtime import is_local, scratch_path, spread
 from quayside.sinks.database import Database, DatabaseDataset
 from quayside.sinks.dataset import Change
 from quayside.sinks.files import FileDataset
@@ -100,6 +100,8 @@ def new_database(spark: SparkSession, name: str, staging_layout: str = "%s_stagi
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         yield Database(spark, url, staging_layout=staging_layout).dataset(f"{name}_{uuid.uuid4().hex[:8]}")
         return
+    if not is_local(spark):
+        raise RuntimeError(f"executors cannot reach an embedded database: set {JDBC_URL_SETTING} to a server's URL")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     scheme, _, path = Storage(spark).qualify(scratch_path(spark, "database")).partition(":")
@@ -107,7 +109,7 @@ def new_database(spark: SparkSession, name: str, staging_layout: str = "%s_stagi
     closing = "shutdown" if scheme == "file" else "drop"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url, staging_layout=staging_layout, max_connections=2).dataset(name)
+        yield Database(spark, url, staging_layout=staging_layout).dataset(name)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};{closing}=true")

@@ -78,12 +78,11 @@ def violations_by_load(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def contract_verdicts(rows: DataFrame, schema: Schema, **contracts: Contract) -> DataFrame:
+def contract_verdicts(drift: DataFrame, **contracts: Contract) -> DataFrame:
     """Per load with drift: its new tables, new columns and type changes, and whether each contract accepts it."""
     rule = F.col("rule")
     return (
-        find_drift(count_cells(rows, ["load_id"]), schema)
-        .select("load_id", "rule", "table_name", F.when(rule != "tables", F.col("column_name")))
+        drift.select("load_id", "rule", "table_name", F.when(rule != "tables", F.col("column_name")))
         .distinct()
         .groupBy("load_id")
         .agg(

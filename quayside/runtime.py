@@ -28,13 +28,18 @@ _SMALL_BYTES_PER_CORE = 16 * 1024**2
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
     return context.getCheckpointDir()
@@ -66,7 +71,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(token)
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
@@ -78,13 +83,13 @@ def tasks_for_small_input(rows: DataFrame, bytes_per_task: int = _PARSED_BYTES_P
     return min(cores, 1 + size // bytes_per_task) if size < cores * _SMALL_BYTES_PER_CORE else None
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out over the cores before it is parsed. A large one is returned as it is, unshuffled.
 
     Spark sizes tasks by compressed bytes, and so would give many megabytes of repetitive JSON to a single one.
     """
     tasks = tasks_for_small_input(rows)
-    return rows.repartition(tasks) if tasks and tasks > 1 else rows
+    return rows.repartition(tasks, *key) if tasks and tasks > 1 else rows
 
 
 def gather(rows: DataFrame) -> DataFrame:

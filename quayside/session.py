@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_listing_lock = RLock()
+
 
 def build_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
@@ -40,3 +43,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """List paths with one task per core. By default Spark starts a task for every folder or file."""
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with _listing_lock, session_settings(spark, setting):
+        yield

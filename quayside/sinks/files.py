@@ -22,6 +22,7 @@ from quayside.functions.names import short_name
 from quayside.functions.text import EXACT_JSON
 from quayside.operators.keyed import union_all
 from quayside.runtime import concurrently, gather, tasks_for_small_input
+from quayside.session import listing_in_bulk
 from quayside.sinks.dataset import Change, Dataset
 from quayside.storage import Storage
 
@@ -112,7 +113,8 @@ class FileDataset(Dataset):
         reader = self.spark.read.format(self.file_format).schema(schema)
         if not table.paths:
             return reader.load([])
-        return reader.option("basePath", folder).load([f"{folder}/{path}" for path in table.paths]).drop(_WRITE_ID)
+        with listing_in_bulk(self.spark):
+            return reader.load([f"{folder}/{path}" for path in table.paths], basePath=folder).drop(_WRITE_ID)
 
     def _apply(self, change: Change, stored: _Table | None, write_id: str) -> _Table:
         table = stored or _Table(change.table, StructType().jsonValue(), change.partition_by, [])
@@ -155,11 +157,9 @@ class FileDataset(Dataset):
         options = {"format": self.file_format, **_WRITE_OPTIONS[self.file_format]}
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-            tasks = tasks_for_small_input(rows)
-            routed = rows.repartition(tasks, *table.partition_by) if tasks else rows.hint(
-                "rebalance", *table.partition_by
-            )
-            writer = routed.withColumn(_WRITE_ID, F.lit(write_id)).write.partitionBy(*table.partition_by, _WRITE_ID)
+            tasks, by = tasks_for_small_input(rows), table.partition_by
+            routed = rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
+            writer = routed.withColumn(_WRITE_ID, F.lit(write_id)).write.partitionBy(*by, _WRITE_ID)
             writer.mode("append").save(folder, **options)
             size = None
         else:

@@ -52,8 +52,12 @@ def requestable(runs: DataFrame) -> DataFrame:
 
 
 def answered(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """The runs that name a timeline and have an answer, with its ``attempt`` and ``body``."""
-    return spread(answers(responses, ["run_id"]).select("run_id", "attempt", "body").join(requestable(runs), "run_id"))
+    """The runs that name a timeline and have an answer, with its ``attempt`` and ``body``.
+
+    They come partitioned by run, so grouping a run's points needs no further shuffle.
+    """
+    bodies = answers(responses, ["run_id"]).select("run_id", "attempt", "body")
+    return spread(bodies.join(requestable(runs), "run_id"), "run_id")
 
 
 def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:

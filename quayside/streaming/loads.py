@@ -15,7 +15,7 @@ from quayside.plans import issues as issue_jobs
 from quayside.plans import trends as trend_jobs
 from quayside.plans.loading import load
 from quayside.plans.spec import TableSpec
-from quayside.session import session_settings
+from quayside.session import listing_in_bulk, session_settings
 from quayside.sinks.dataset import Dataset
 from quayside.sources import issues, landed, trends
 from quayside.sources.paging import successful
@@ -66,7 +66,7 @@ def append_landed_stream(root: str, dataset: Dataset, checkpoint: str, every: st
         records = tag(sound, job_id=indicator_jobs.FILE_JOB_ID)
         load(records, LANDED_LINES, dataset, load_id, quarantine=indicator_jobs.bad_lines(checked))
 
-    with landed.listing_in_bulk(dataset.spark):
+    with listing_in_bulk(dataset.spark):
         return load_batches(landed.stream_files(dataset.spark, root), append, checkpoint, every)
 
 

@@ -70,6 +70,8 @@ def test_indicators_go_through_files_into_a_database(spark, tmp_path, database):
         cli.JobConfig.read(job_file), options={"mode": "merge"}, parameter_sets=[fetching.parameter_sets[0], unknown]
     )
     assert cli.run_job(spark, merging) == 1
+    database.expose_routes("indicators", ["xa_ec_out_cd"])
+    assert database.scan("xa_ec_out_cd").count() == 20
     assert rows(database.scan("indicators").groupBy("table_name").count()) == [
         ("xa_ec_out_cd", 20), ("xa_pp_head_totl", 40)
     ]

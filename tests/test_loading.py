@@ -147,7 +147,7 @@ def test_a_frozen_rule_stops_the_load_before_any_row_is_written(spark, files, ru
     with pytest.raises(LoadRejected):
         load(records(spark, {"a": 2}, document), frozen, files, "2")
     assert rows(files.scan("t"), "a") == [(1,)] and ledger.stored_schema(files, "t") == before
-    assert rows(files.scan(ledger.VIOLATIONS), "load_id", "rule") == [("2", rule)]
+    assert rows(files.scan(ledger.DRIFT).where("forbidden"), "load_id", "rule") == [("2", rule)]
     assert outcomes(files) == [("1", 0, 1), ("2", 1, 0)]
 
 
@@ -167,3 +167,4 @@ def test_each_schema_version_is_exported_once(spark, files, tmp_path):
         ledger.export_schema(files, "t", str(tmp_path / "schemas"))
     exports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("schemas/t.*.json"))]
     assert [export["parents"] for export in exports] == [{"t": None}, {"t": None, "t__b": "t"}]
+    assert exports[-1]["hints"]["mode"] == "append"
