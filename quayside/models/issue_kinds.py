@@ -1,21 +1,25 @@
-"""Suggest an issue's kind from its title and body, by naive Bayes over hashed words."""
+"""Suggest an issue's kind from its title and body, by naive Bayes over the words that tell the kinds apart."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.keyed import attach
 from quayside.reports.issues import label_names
+from quayside.runtime import materialize
 from quayside.sources import issues
 
 KINDS = ("bug", "feature", "question", "docs")
 
-# The model has this many weights per kind, however many words there are.
-HASHED_WORDS = 1 << 16
+# A word is used if its spread over the four kinds is significant at the 5 % level. The others only add noise.
+MIN_CHI_SQUARE = 7.81
+
+# Every word is taken to have been seen this many more times without regard to kind, which tempers rare ones.
+NEUTRAL_USES = 10
 
 
 def issue_texts(deliveries: DataFrame) -> DataFrame:
@@ -27,29 +31,46 @@ def issue_texts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(texts: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True).transform(texts)
-
-
 @dataclass(frozen=True)
 class KindClassifier:
-    """The kinds that were seen in training and, if there was more than one, the model that tells them apart."""
+    """Each kind's log prior, and a table with each telling word's evidence for every kind."""
 
-    kinds: list[str]
-    model: NaiveBayesModel | None
+    priors: dict[str, float]
+    evidence: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame) -> KindClassifier:
         """Learn from the rows of ``issue_texts`` that have a kind."""
-        kinds = sorted(texts.agg(F.collect_set("kind")).first()[0]) or [KINDS[0]]
-        if len(kinds) == 1:
-            return cls(kinds, None)
-        examples = texts.where("kind IS NOT NULL").withColumn(
-            "label", F.array_position(F.lit(kinds), F.col("kind")) - 1
+        examples = texts.where(F.col("kind").isin(*KINDS))
+        n_issues, n_words = dict.fromkeys(KINDS, 1), dict.fromkeys(KINDS, 1)
+        for kind, issues_seen, words_seen in examples.groupBy("kind").agg(
+            F.count("*"), F.sum(F.size("words"))
+        ).collect():
+            n_issues[kind] += issues_seen
+            n_words[kind] += words_seen
+        share = {kind: n_words[kind] / sum(n_words.values()) for kind in KINDS}
+
+        uses = F.col("uses")
+        chi_square = sum((F.col(kind) - uses * share[kind]) ** 2 / (uses * share[kind]) for kind in KINDS)
+        lifts = [
+            F.log((F.col(kind) / share[kind] + NEUTRAL_USES) / (uses + NEUTRAL_USES)).alias(kind) for kind in KINDS
+        ]
+        evidence = (
+            examples.select("kind", F.explode("words").alias("word"))
+            .groupBy("word")
+            .agg(F.count("*").alias("uses"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS))
+            .where(chi_square >= MIN_CHI_SQUARE)
+            .select("word", *lifts)
         )
-        return cls(kinds, NaiveBayes(smoothing=0.1).fit(_with_features(examples)))
+        return cls({kind: math.log(n_issues[kind]) for kind in KINDS}, materialize(evidence))
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        """Add ``predicted_kind``."""
-        scored = self.model.transform(_with_features(texts)) if self.model else texts.withColumn("prediction", F.lit(0))
-        return scored.select(*texts.columns, F.lit(self.kinds)[F.col("prediction").cast("int")].alias("predicted_kind"))
+        """Replace the ``words`` of each issue by its ``predicted_kind``."""
+        described = texts.drop("words").columns
+        words = texts.select(*described, F.explode_outer("words").alias("word"))
+        scores = [
+            F.struct((F.zeroifnull(F.sum(kind)) + prior).alias("score"), F.lit(kind).alias("kind"))
+            for kind, prior in self.priors.items()
+        ]
+        weighed = attach(words, self.evidence, ["word"], "left")
+        return weighed.groupBy(*described).agg(F.greatest(*scores)["kind"].alias("predicted_kind"))

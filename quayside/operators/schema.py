@@ -53,11 +53,16 @@ def fits(value_type: Column | str, data_type: Column | str) -> Column | bool:
     return (value_type == data_type) | (data_type == "text") | ((value_type == "bigint") & (data_type == "double"))
 
 
+def check_schema_size(n_entries: int) -> None:
+    """Refuse a schema that is too large to be collected or broadcast."""
+    if n_entries > MAX_SCHEMA_ENTRIES:
+        raise ValueError(f"over {MAX_SCHEMA_ENTRIES} columns: turn objects that are keyed by data into lists first")
+
+
 def collect_schema_rows(entries: DataFrame) -> list[Row]:
     """Fetch a table that has a row per column or per column and type, refusing one of absurd size."""
     rows = entries.limit(MAX_SCHEMA_ENTRIES + 1).collect()
-    if len(rows) > MAX_SCHEMA_ENTRIES:
-        raise ValueError(f"over {MAX_SCHEMA_ENTRIES} columns: turn objects that are keyed by data into lists first")
+    check_schema_size(len(rows))
     return rows
 
 
@@ -74,6 +79,9 @@ class Schema:
     changes: tuple[SchemaChange, ...] = ()
     hints: Mapping[str, object] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        check_schema_size(sum(map(len, self.tables.values())))
+
     @classmethod
     def from_columns(cls, columns: DataFrame, version: int = 1) -> Schema:
         """Read a table of ``column_id``, ``table_name``, ``column_name`` and ``data_type``."""

@@ -16,7 +16,7 @@ from quayside.operators.contracts import Contract, find_drift
 from quayside.operators.documents import explode_shapes, read_labels
 from quayside.operators.keyed import attach, union_all
 from quayside.operators.profiling import COLUMN, column_types, count_cells
-from quayside.operators.schema import MAX_SCHEMA_ENTRIES, Schema
+from quayside.operators.schema import Schema, check_schema_size
 from quayside.runtime import materialize
 
 # Matches every JSON string, and captures it if a colon follows.
@@ -106,8 +106,7 @@ def schema_versions(rows: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.min("load_id").alias("load_id"))
         .select("load_id", F.format_string("%s.%s:%s", *COLUMN, "value_type").alias("entry"))
     )
-    if entries.count() > MAX_SCHEMA_ENTRIES:
-        raise ValueError(f"over {MAX_SCHEMA_ENTRIES} columns: turn objects that are keyed by data into lists first")
+    check_schema_size(entries.count())
     arrivals = records.groupBy("load_id").agg(F.min("fetched_at").alias("inserted_at"))
     in_order = Window.orderBy("load_id")
     return (

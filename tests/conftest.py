@@ -15,14 +15,14 @@ from tests.support import odd_inputs
 def pytest_addoption(parser):
     parser.addoption(
         "--inputs",
-        default="handmade,sf0.001",
-        help="inputs to check every query on: handmade, empty, or folders under TEST_DATA_DIR, joined by commas",
+        help="other inputs to check the queries on: handmade, empty, or folders under TEST_DATA_DIR, joined by commas",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("inputs").split(","), indirect=True)
+        chosen = metafunc.config.getoption("inputs", None)
+        metafunc.parametrize("data_dir", chosen.split(",") if chosen else metafunc.module.INPUTS, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -13,6 +13,9 @@ from tests.support.comparing import assert_same_rows, rows
 from tests.support.odd_inputs import at
 from tests.support.plain import field, grouped
 
+# The sample tables are large enough for the laws about accuracy to apply.
+INPUTS = ["handmade", "sf0.01"]
+
 
 def close_to(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)

@@ -11,6 +11,8 @@ from quayside.queries import duckdb_sql
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows
 
+INPUTS = ["handmade"]
+
 
 def public_functions(module):
     functions = inspect.getmembers(module, inspect.isfunction)
@@ -33,3 +35,9 @@ def test_query_agrees_with_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", public_functions(brute_force))
 def test_query_agrees_with_brute_force(spark, data_dir, name):
     assert_same_rows(rows(QUERIES[name](spark, data_dir)), getattr(brute_force, name)(data_dir))
+
+
+@pytest.mark.parametrize("name", ["issues_api_to_database", "indicators_api_to_files", "listings_to_tables"])
+def test_whole_job_on_the_sample_tables(spark, sample_root, name):
+    samples = str(sample_root / "sf0.001")
+    assert_same_rows(rows(QUERIES[name](spark, samples)), getattr(brute_force, name)(samples))
