@@ -85,8 +85,7 @@ class JobConfig:
 def _run_issues(config: JobConfig, dataset: Dataset, started_at: datetime) -> DataFrame:
     runs = start_runs(dataset.spark, config.parameter_sets, issues.OPTIONS, started_at)
     api = Api(**{"retry_waits": apis.PAGE_RETRY_WAITS, **config.api})
-    bookmarks = ledger.saved_bookmarks(dataset, issues.TABLE, CURSOR)
-    responses = apis.fetch_issues(pending_runs(runs, issues.TABLE, dataset), api, config.landing, bookmarks)
+    responses = apis.fetch_issues(pending_runs(runs, issues.TABLE, dataset, CURSOR), api, config.landing)
     options = {"apply_cap": True, **config.options}
     return issues.load_issue_pages(runs, responses, dataset, f"{config.raw_folder}/archive", **options)
 

@@ -8,18 +8,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import day_of, to_instant
+from quayside.functions.times import day_of, is_instant, to_instant
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.ordered import along, max_before
 
 
 @dataclass(frozen=True)
 class Cursor:
-    """The timestamp ``column`` that tells what is new, the ``scope`` column that owns a bookmark, and its start."""
+    """How to tell new records from those that were loaded.
+
+    Attributes:
+        column: The field that holds the time of a record's last change.
+        initial: The time from which records are wanted at first, as ISO text.
+        scope: The parameter whose every value has a bookmark of its own. By default all runs share one.
+    """
 
     column: str
-    scope: str
     initial: str
+    scope: str = "_ing_scope"
+
+    def __post_init__(self) -> None:
+        if not is_instant(self.initial):
+            raise ValueError(f"the initial value must be a time like 2026-01-01T00:00:00Z, not {self.initial!r}")
 
 
 def current_bookmarks(states: DataFrame, cursor: Cursor) -> DataFrame:

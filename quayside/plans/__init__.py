@@ -1,7 +1,11 @@
 """Load plans: the general ``load`` and ``run_source``, and the whole jobs that are built from them."""
 
+from quayside.operators.contracts import Contract
+from quayside.operators.incremental import Cursor
 from quayside.plans.loading import LoadRejected, LoadResult, load
 from quayside.plans.runner import Source, generator_source, run_source
 from quayside.plans.spec import TableSpec
 
-__all__ = ["LoadRejected", "LoadResult", "Source", "TableSpec", "generator_source", "load", "run_source"]
+__all__ = [
+    "Contract", "Cursor", "LoadRejected", "LoadResult", "Source", "TableSpec", "generator_source", "load", "run_source"
+]

@@ -106,21 +106,27 @@ def load(
     return LoadResult(schema)
 
 
-def _key_values(records: DataFrame, spec: TableSpec) -> list[Column]:
-    """The primary key's columns. Those that the records lack are read from the top level of their documents."""
-    return [
-        F.get_json_object(DOCUMENT, f"$['{name}']")
-        if name not in records.columns and DOCUMENT in records.columns
-        else F.col(quoted(name))
-        for name in spec.primary_key
-    ]
+def field_of(records: DataFrame, name: str) -> Column:
+    """A column of the records or, if they lack it, the text of that top-level field of their documents."""
+    if name not in records.columns and DOCUMENT in records.columns:
+        return F.get_json_object(DOCUMENT, f"$['{name}']")
+    return F.col(quoted(name))
+
+
+def has_null_key(records: DataFrame, spec: TableSpec) -> Column:
+    """Whether any part of a record's primary key is null."""
+    return reduce(or_, (field_of(records, name).isNull() for name in spec.primary_key))
+
+
+def _key_id(records: DataFrame, spec: TableSpec) -> Column:
+    return hash_id(F.lit(spec.name), *(field_of(records, name) for name in spec.primary_key))
 
 
 def _all_with_ids(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Identify each record by its load and its place in it or, lacking an order, by its content and copy number."""
     table = F.lit(spec.name)
     if spec.primary_key:
-        records = records.withColumn(KEY_ID, hash_id(table, *_key_values(records, spec)))
+        records = records.withColumn(KEY_ID, _key_id(records, spec))
     if spec.order_by:
         return records.withColumn(ROW_ID, hash_id(table, *map(F.col, [LOAD_ID, *spec.order_by])))
     hashed = records.withColumns({ROW_ID: hash_id(F.struct("*")), "_task": F.spark_partition_id()})
@@ -130,10 +136,8 @@ def _all_with_ids(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _winners_with_ids(records: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
     """Identify each record by its key, and keep the one that wins that key."""
-    key = _key_values(records, spec)
     null_key = F.raise_error(f"a record for table {spec.name} has a null in its primary key")
-    row_id = F.when(reduce(or_, map(F.isnull, key)), null_key).otherwise(hash_id(F.lit(spec.name), *key))
-    keyed = records.withColumn(ROW_ID, row_id)
+    keyed = records.withColumn(ROW_ID, F.when(has_null_key(records, spec), null_key).otherwise(_key_id(records, spec)))
     if not spec.order_by:
         hashed = keyed.withColumn("_content", hash_id(F.struct("*")))
         return latest_by_key(hashed, [ROW_ID], ["_content"]).drop("_content")

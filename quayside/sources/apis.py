@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import numeric_option
 from quayside.functions.times import instant_text, to_instant
-from quayside.operators.incremental import with_bookmark
 from quayside.operators.keyed import union_all
 from quayside.sources import indicators, issues, trends
 from quayside.sources.http import Api, fetch
@@ -52,15 +51,13 @@ def _until_short_page(request: Mapping) -> Callable[[str], bool]:
     return has_next
 
 
-def fetch_issues(runs: DataFrame, api: Api, landing: str, bookmarks: DataFrame | None = None) -> DataFrame:
-    """Ask for each repository's issues since its bookmark, page by page, until a short page or ``max_records``.
+def fetch_issues(runs: DataFrame, api: Api, landing: str) -> DataFrame:
+    """Ask for each run's issues since its ``bookmark``, page by page, until a short page or ``max_records``.
 
     Only a page tells whether another follows, so the runs are fetched in parallel and their pages in turn.
     """
-    if bookmarks is None:
+    if "bookmark" not in runs.columns:
         runs = runs.withColumn("bookmark", to_instant(F.lit(issues.CURSOR.initial)))
-    else:
-        runs = with_bookmark(runs, bookmarks, issues.CURSOR)
     cap = issues.record_cap()
     requests = _requests(
         runs.where(F.col("repository").isNotNull() & (cap.isNull() | (cap > 0))),

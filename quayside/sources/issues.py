@@ -62,8 +62,8 @@ def read_pages(runs: DataFrame, responses: DataFrame) -> Paging:
 def cap_pages(paging: Paging) -> Paging:
     """Stop each run before the first page at which it has read ``max_records`` already. Pages are read whole.
 
-    Runs gain ``n_records`` and a ``stop_reason`` of ``end``, ``cap`` or ``failed``. A page beyond the cap is never
-    asked for, so it cannot fail the run.
+    Runs gain ``n_records`` and a ``stop_reason`` of ``end``, ``failed`` or ``cap``; in that case they are
+    ``cut_short``. A page beyond the cap is never asked for, so it cannot fail the run.
     """
     cap = record_cap()
     span = F.floor(F.col("page") / _PAGES_PER_SPAN)
@@ -79,7 +79,7 @@ def cap_pages(paging: Paging) -> Paging:
         paging.runs.drop("n_pages")
         .join(totals, "run_id", "left")
         .fillna(0, ["n_pages", "n_records"])
-        .withColumns({"stop_reason": reason, "failure": failure})
+        .withColumns({"stop_reason": reason, "cut_short": reason == "cap", "failure": failure})
         .drop("ended")
     )
     return Paging(runs, attach(pages, runs.select("run_id", "n_pages", "failure"), ["run_id"]))

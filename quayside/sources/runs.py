@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.columns import PAGE, POSITION, RUN_ID, STARTED_AT
+from quayside.runtime import materialize
 
 RUN_ORDER = ("started_at", "run_id")
 
@@ -21,6 +22,10 @@ class Extract(NamedTuple):
     runs: DataFrame
     records: DataFrame
 
+    def materialized(self) -> Extract:
+        """The same with the records computed once, for a job that reads them several times."""
+        return Extract(self.runs, materialize(self.records))
+
 
 def runs_of(runs: DataFrame, source: str) -> DataFrame:
     """The runs of one source in a table that has a ``source_name``."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside import cli
 from quayside.columns import ROW_ID
-from quayside.plans import TableSpec, generator_source, indicators, issues, ledger, run_source, trends
+from quayside.plans import Cursor, TableSpec, generator_source, indicators, issues, ledger, run_source, trends
 from quayside.queries.workspace import Inputs, before
 from quayside.sinks import FileStore
 from quayside.sources.issues import CURSOR
@@ -161,3 +161,19 @@ def test_lists_and_async_generators_run_once_in_the_given_mode(spark, tmp_path):
     run_source(generator_source(iter([{"id": 1, "state": "old"}, {"id": 2, "state": "old"}]), table), None, store, "d")
     run_source(generator_source(later, table), [], store, "d", mode="merge")
     assert rows(store.dataset("d").scan("t"), "id", "state") == [(1, "new"), (2, "old")]
+
+
+@pytest.mark.parametrize("scoped", [True, False])
+def test_a_generator_with_a_cursor_resumes_from_its_bookmark(spark, tmp_path, scoped):
+    def changes(shop, last_day, bookmark):
+        for day in range(1, last_day + 1):
+            yield {"id": f"{shop}{day}" if shop else None, "changedAt": f"2026-01-0{day}T00:00:00Z", "since": bookmark}
+
+    store, table = FileStore(spark, str(tmp_path)), TableSpec("t", "merge", primary_key=("id",))
+    cursor = Cursor("changedAt", "2026-01-02T00:00:00Z", **{"scope": "shop"} if scoped else {})
+    source = generator_source(changes, table, cursor)
+    first = run_source(source, [{"shop": "a", "last_day": 4}, {"shop": "", "last_day": 9}], store, "d")
+    assert [outcome[1:] for outcome in rows(first)] == [(3, None), (0, "null_key")]
+    second = run_source(source, [{"shop": "a", "last_day": 5}, {"shop": "b", "last_day": 3}], store, "d")
+    assert [n_rows for _, n_rows, _ in rows(second)] == [2, 2 if scoped else 0]
+    assert rows(store.dataset("d").scan("t").where("id IN ('a3', 'a5')"), "since") == [(at(1, 2),), (at(1, 4),)]
