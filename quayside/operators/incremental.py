@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import day_of, is_instant, to_instant
+from quayside.functions.times import is_instant, to_instant
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.ordered import along, max_before
 
@@ -82,13 +82,12 @@ def high_water(rows: DataFrame, bookmarks: DataFrame, cursor: Cursor, key: str)
 def run_marks(rows: DataFrame, cursor: Cursor, run_order: Sequence[str]) -> DataFrame:
     """One row per scope and run: its greatest cursor (``run_mark``) and the greatest before it (``earlier_mark``).
 
-    ``run_order`` names the columns that identify and order the runs, a date or time first. A run only skips rows
-    below the bookmark, so the bookmark after any number of runs is the greatest cursor they saw. That is what
-    lets a backlog of runs be replayed at once instead of one after the other.
+    ``run_order`` names the columns that identify and order the runs. A run only skips rows below the bookmark, so
+    the bookmark after any number of runs is the greatest cursor they saw. That is what lets a backlog of runs be
+    replayed at once instead of one after the other.
     """
     marks = rows.groupBy(cursor.scope, *run_order).agg(F.max(cursor.column).alias("run_mark"))
-    day = day_of(F.col(run_order[0]).cast("timestamp"))
-    return along(marks, [cursor.scope], run_order, day, earlier_mark=max_before(F.col("run_mark")))
+    return along(marks, [cursor.scope], run_order, earlier_mark=max_before(F.col("run_mark")))
 
 
 def run_bookmarks(rows: DataFrame, bookmarks: DataFrame, cursor: Cursor, run_order: Sequence[str]) -> DataFrame:

@@ -69,57 +69,50 @@ def max_before(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], span: Column, **measures: Measure) -> DataFrame:
+def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each key.
 
-    ``span`` is a coarse, non-null form of the order, such as the day of a time. Keys of ordinary size get a plain
-    window. A hot key gets one window per span, and one summary row per span carries the measures across them.
+    Keys of ordinary size get a plain window. The rows of hot keys are cut into spans of about equal size, each with
+    a window of its own, and one summary row per span carries the measures from span to span.
     """
     rows = materialize(rows)
+    plain = {name: measure.over(measure.value, key, order) for name, measure in measures.items()}
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = rows.groupBy(*key).agg((F.count("*") > limit).alias("_hot")).where("_hot")
+    hot_keys = rows.select(*key).groupBy(*key).count().where(F.col("count") > limit).drop("count")
     if hot_keys.isEmpty():
-        return rows.withColumns({name: measure.over(measure.value, key, order) for name, measure in measures.items()})
-
-    cut = attach(rows, materialize(hot_keys), key, "left").withColumn("_span", F.when(F.col("_hot"), span))
-    span_key = [*key, "_span"]
-    carried = (
-        cut.where("_hot")
-        .groupBy(*span_key)
-        .agg(*(measure.total(order).alias(name) for name, measure in measures.items()))
-        .select(
-            *span_key,
-            F.struct(
-                *(measure.over(F.col(name), key, ["_span"]).alias(name) for name, measure in measures.items())
-            ).alias("_carried"),
-        )
-    )
+        return rows.withColumns(plain)
+    hot_keys = materialize(hot_keys)
+    in_spans = _across_spans(attach(rows, hot_keys, key, "left_semi"), key, order, measures)
+    return attach(rows, hot_keys, key, "left_anti").withColumns(plain).unionByName(in_spans)
+
+
+def _across_spans(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    # Range bounds come from a sample, so the spans are stored: both of their readers must see the same ones.
+    cut = materialize(rows.repartitionByRange(*key, *order).withColumn("_span", F.spark_partition_id()))
+    span = [*key, "_span"]
+    totals = cut.groupBy(*span).agg(*(measure.total(order).alias(name) for name, measure in measures.items()))
+    from_other_spans = (measure.over(F.col(name), key, ["_span"]).alias(name) for name, measure in measures.items())
+    carried = totals.select(*span, F.struct(*from_other_spans).alias("_carried"))
     columns = {
-        name: measure.combine(measure.over(measure.value, span_key, order), F.col("_carried")[name])
+        name: measure.combine(measure.over(measure.value, span, order), F.col("_carried")[name])
         for name, measure in measures.items()
     }
-    return attach(cut, carried, span_key, "left").withColumns(columns).drop("_hot", "_span", "_carried")
+    return attach(cut, materialize(carried), span, "left").withColumns(columns).drop("_span", "_carried")
 
 
-def numbered(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], span: Column, name: str, **measures: Measure
-) -> DataFrame:
+def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, **measures: Measure) -> DataFrame:
     """Number the rows of each key from 1 in the column ``name``, beside any other measures of ``along``."""
-    counted = along(rows, key, order, span, **{name: sum_before(F.lit(1))}, **measures)
-    return counted.withColumn(name, F.coalesce(F.col(name), F.lit(0)) + 1)
-
-
-def _magnitude(number: Column) -> Column:
-    """A span for ordering by a number: its logarithm in steps of about 1 %, keeping its sign."""
-    steps = F.floor(100 * (F.log(F.abs(number)) + 1_000))
-    return F.zeroifnull(F.when(number < 0, -steps).otherwise(steps))
+    counted = along(rows, key, order, **{name: sum_before(F.lit(1))}, **measures)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
 def _value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each distinct non-null value of a key with its ``count``, and the rows ``below`` and ``above`` it."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*key, value).count()
     below = sum_before(F.col("count"))
-    placed = along(counts, key, [value], _magnitude(F.col(value)), below=below, above=replace(below, backwards=True))
+    placed = along(counts, key, [value], below=below, above=replace(below, backwards=True))
     return placed.fillna(0, ["below", "above"])
 
 

@@ -130,7 +130,7 @@ def _all_with_ids(records: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.order_by:
         return records.withColumn(ROW_ID, hash_id(table, *map(F.col, [LOAD_ID, *spec.order_by])))
     hashed = records.withColumns({ROW_ID: hash_id(F.struct("*")), "_task": F.spark_partition_id()})
-    copies = numbered(hashed, [ROW_ID], ["_task"], F.col("_task"), "_copy")
+    copies = numbered(hashed, [ROW_ID], ["_task"], "_copy")
     return copies.withColumn(ROW_ID, hash_id(table, F.col(ROW_ID), F.col("_copy"))).drop("_task", "_copy")
 
 

@@ -13,7 +13,8 @@ from quayside.operators.keyed import union_all
 from quayside.operators.nested import count_children, in_list_order, summarize_children
 from quayside.plans import indicators, ledger, trends
 from quayside.queries.workspace import RESPONSE_TABLES, Inputs, new_files
-from quayside.runtime import scratch_path, spread
+from quayside.runtime import scratch_path
+from quayside.session import listing_in_bulk
 from quayside.sources import landed, listings
 from quayside.sources.indicators import KEY
 from quayside.streaming import loads, monitors, publishing
@@ -44,7 +45,8 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root, checkpoint = scratch_path(spark, "landed"), scratch_path(spark, "checkpoint")
     for wave in range(FILE_WAVES):
         indicators.restore_files(lines.where(F.pmod(F.xxhash64(*landed.FILE), F.lit(FILE_WAVES)) == wave), root)
-        loads.append_landed_stream(root, dataset, checkpoint).awaitTermination()
+        with listing_in_bulk(spark):
+            loads.append_landed_stream(root, dataset, checkpoint).awaitTermination()
     file = "folder string, file_path string"
     appended = dataset.read(indicators.TABLE, f"{file}, {KEY} string, value string")
     quarantined = dataset.read(ledger.quarantine_table(indicators.TABLE), f"{file}, problem string")
@@ -65,7 +67,7 @@ def stream_trend_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate timeline points as responses arrive. One row per timeline and date."""
     runs, responses = Inputs(spark, data_dir).recorded("trends")
     dataset = new_files(spark, "trends")
-    replay([spread(responses)], partial(loads.restate_timeline_stream, runs=runs, dataset=dataset))
+    replay([responses], partial(loads.restate_timeline_stream, runs=runs, dataset=dataset))
     summed = summarize_children(
         dataset.read(
             trends.TABLE, f"{ROW_ID} string, keywords string, country_code string, date string, response_id bigint"
@@ -81,7 +83,7 @@ def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a stream of listing JSON for what the stored schema lacks. One row per table, column and type."""
     inputs, dataset = Inputs(spark, data_dir), new_files(spark, "monitors")
     watch = partial(monitors.watch_schema_drift, table=listings.TABLE, schema=inputs.stored_schema(), dataset=dataset)
-    replay([inputs.payloads()], watch)
+    replay([inputs.table("listing_records")], watch)
     return dataset.read(
         monitors.DRIFT.name,
         """table_name string, column_name string, value_type string, drift string,

@@ -12,12 +12,10 @@ from quayside.runtime import materialize
 from quayside.sources import landed
 from quayside.sources.indicators import KEY
 
-_LINE_IDS_PER_SPAN = 1 << 20
-
 
 def revisions(lines: DataFrame) -> DataFrame:
     """Every observation whose value differs from the one delivered before it for the same folder and key."""
-    history = (["folder", KEY], ["line_id"], F.floor(F.col("line_id") / _LINE_IDS_PER_SPAN))
+    history = ["folder", KEY], ["line_id"]
     seen = landed.observations(lines, "value").select("line_id", "folder", KEY, "written_at", "value")
     changed = along(seen, *history, before=previous(F.struct("value"))).where(
         "before IS NOT NULL AND before.value IS DISTINCT FROM value"

@@ -92,7 +92,7 @@ def validity_periods(deliveries: DataFrame) -> DataFrame:
         F.col("milestone.title").alias("milestone__title"),
     )
     versions = issues.versions(deliveries).select("id", F.col("updated_at").alias("valid_from"), tracked.alias("now"))
-    timeline = (["id"], ["valid_from"], day_of(F.col("valid_from")))
+    timeline = ["id"], ["valid_from"]
     starts = along(versions, *timeline, before=previous(F.col("now"))).where("now IS DISTINCT FROM before")
     return numbered(starts.drop("before"), *timeline, "period_no", valid_to=following(F.col("valid_from"))).select(
         "id", "period_no", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "now.*"
@@ -110,7 +110,7 @@ def label_changes(deliveries: DataFrame) -> DataFrame:
         return F.transform(names, lambda name: F.struct(name.alias("label_name"), F.lit(change).alias("change")))
 
     changes = F.concat(marked(F.array_except(now, before), "added"), marked(F.array_except(before, now), "removed"))
-    compared = along(versions, ["id"], ["changed_at"], day_of(F.col("changed_at")), before=previous(now))
+    compared = along(versions, ["id"], ["changed_at"], before=previous(now))
     return compared.select("id", "changed_at", F.inline(changes), "repository")
 
 

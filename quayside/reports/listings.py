@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import decode_once, json_integer, json_length, json_list, json_number, json_string
-from quayside.functions.times import day_of, to_instant
+from quayside.functions.times import to_instant
 from quayside.operators.graph import connected_groups
 from quayside.operators.keyed import attach, first_by_key
 from quayside.operators.ordered import along, first_before, medians, numbered, previous
@@ -30,7 +30,7 @@ def price_changes(payloads: DataFrame) -> DataFrame:
         .groupBy("listing_id", "changed_at")
         .agg(F.max_by("price", "record_id").alias("new_price"))
     )
-    history = (["listing_id"], ["changed_at"], day_of(F.col("changed_at")))
+    history = ["listing_id"], ["changed_at"]
     changes = along(prices, *history, old_price=previous(F.col("new_price"))).where("old_price <> new_price")
     return numbered(changes, *history, "change_no", first_price=first_before(F.col("old_price"))).selectExpr(
         "listing_id",

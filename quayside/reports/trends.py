@@ -39,7 +39,7 @@ def revisions_by_age(readings: DataFrame) -> DataFrame:
     started, value = day_of(F.col("started_at")), F.col("extracted_value")
     change = F.abs(F.col("next_value") - value)
     return (
-        along(readings, READING, RUN_ORDER, started, next_value=following(value))
+        along(readings, READING, RUN_ORDER, next_value=following(value))
         .where("next_value IS NOT NULL")
         .groupBy(F.datediff(started, "day").cast("bigint").alias("age_days"))
         .agg(
@@ -81,9 +81,8 @@ def scale_factors(readings: DataFrame) -> DataFrame:
     A run is compared with the one before on their common readings, leaving out that run's unfinished last day.
     Where they have nothing above zero in common, a new segment starts.
     """
-    in_run_order = (TIMELINE, RUN_ORDER, day_of(F.col("started_at")))
     runs = readings.groupBy(*TIMELINE, *RUN_ORDER).agg(F.max("day").alias("last_day"))
-    chain = along(runs, *in_run_order, before=previous(F.struct("run_id", "last_day")))
+    chain = along(runs, TIMELINE, RUN_ORDER, before=previous(F.struct("run_id", "last_day")))
     handed_on = (
         attach(readings, chain.selectExpr("before.*", "run_id AS next_run_id").dropna(), ["run_id"])
         .where("day < last_day")
@@ -96,10 +95,9 @@ def scale_factors(readings: DataFrame) -> DataFrame:
         .agg(F.when((earlier > 0) & (own > 0), earlier / own).alias("ratio"))
     )
     starts, ratio = F.col("ratio").isNull().cast("bigint"), F.coalesce("ratio", F.lit(1.0))
-    segmented = along(chain.join(ratios, "run_id", "left"), *in_run_order, n_before=sum_before(starts)).withColumn(
-        "segment", F.zeroifnull("n_before") + starts
-    )
-    scaled = along(segmented, [*TIMELINE, "segment"], *in_run_order[1:], so_far=product_before(ratio))
+    counted = along(chain.join(ratios, "run_id", "left"), TIMELINE, RUN_ORDER, n_before=sum_before(starts))
+    segmented = counted.withColumn("segment", F.zeroifnull("n_before") + starts)
+    scaled = along(segmented, [*TIMELINE, "segment"], RUN_ORDER, so_far=product_before(ratio))
     return scaled.select("run_id", "segment", (F.coalesce("so_far", F.lit(1.0)) * ratio).alias("factor"))
 
 

@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 16
 
 _PARSED_BYTES_PER_TASK = 64 * 1024
-_WRITTEN_BYTES_PER_TASK = 4 * 1024**2
+_WRITTEN_BYTES_PER_TASK = 2 * 1024**2
 _SMALL_BYTES_PER_CORE = 16 * 1024**2
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)

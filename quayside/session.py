@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_listing_lock = RLock()
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,7 +46,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 @contextmanager
 def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """List paths with one task per core. By default Spark starts a task for every folder or file."""
-    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with _listing_lock, session_settings(spark, setting):
+    """List paths with one task per core, unless the session says otherwise. Spark's default is a task per path."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
         yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

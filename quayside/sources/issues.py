@@ -33,8 +33,6 @@ DEFAULT_PAGE_SIZE = 100
 # Of several deliveries of an issue, the one that is greatest in these columns is the latest.
 RECENCY = ("updated_at", "arrival_id")
 
-_PAGES_PER_SPAN = 1_000
-
 
 def page_size() -> Column:
     """A run's ``per_page``, or the default if it is unset or below 1."""
@@ -66,8 +64,7 @@ def cap_pages(paging: Paging) -> Paging:
     ``cut_short``. A page beyond the cap is never asked for, so it cannot fail the run.
     """
     cap = record_cap()
-    span = F.floor(F.col("page") / _PAGES_PER_SPAN)
-    counted = along(paging.pages, ["run_id"], ["page"], span, n_before=sum_before(F.col("n_records")))
+    counted = along(paging.pages, ["run_id"], ["page"], n_before=sum_before(F.col("n_records")))
     within_cap = counted.where(cap.isNull() | (F.coalesce("n_before", F.lit(0)) < cap))
     pages = materialize(within_cap.drop("n_before", "n_pages", "failure"))
     totals = pages.groupBy("run_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.runtime import concurrently, scratch_path, tasks_for_small_input
+from quayside.runtime import concurrently, scratch_path, spread, tasks_for_small_input
 from quayside.session import session_settings
 from quayside.storage import Storage
 
@@ -27,7 +27,7 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], wa
 
     def deal(number: int, table: DataFrame) -> None:
         wave = F.pmod(F.xxhash64(table.columns[0], F.lit(number)), F.lit(waves))
-        table.withColumn("_wave", wave).write.partitionBy("_wave").parquet(f"{folder}/waiting/{number}")
+        spread(table).withColumn("_wave", wave).write.partitionBy("_wave").parquet(f"{folder}/waiting/{number}")
         storage.make_folder(f"{folder}/inbox/{number}")
 
     concurrently(spark, [partial(deal, number, table) for number, table in enumerate(tables)])

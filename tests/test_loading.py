@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import runtime
 from quayside.columns import DOCUMENT, LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
 from quayside.operators.contracts import Contract
 from quayside.operators.nested import drop_prefixed, link
@@ -111,6 +112,18 @@ def test_keep_newer_ignores_older_records(spark, dataset):
     assert rows(dataset.scan("t"), "a", "b", "version") == [("x", "y", 5), ("x", "y ", 6), ("xy", "", 1)]
 
 
+def test_merging_into_a_large_table_leaves_its_other_files_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
+    large = FileDataset(spark, str(tmp_path), small_table_bytes=0)
+    spec = TableSpec("t", "merge", primary_key=("id",), order_by=("n",), keep_newer=True)
+    load(records(spark, {"id": 1, "v": [1]}, first=5), spec, large, "1")
+    untouched = {*large.scan("t").inputFiles(), *large.scan("t__v").inputFiles()}
+    load(records(spark, {"id": 2, "v": [2]}, {"id": 3, "v": [3]}), spec, large, "2")
+    load(records(spark, {"id": 1, "v": [7]}, {"id": 2, "v": [8, 9]}), spec, large, "3")
+    assert rows(link(large.scan("t__v"), large.scan("t"), "id"), "id", "value") == [(1, 1), (2, 8), (2, 9), (3, 3)]
+    assert untouched <= {*large.scan("t").inputFiles(), *large.scan("t__v").inputFiles()}
+
+
 def test_typed_columns_drift_like_documents(spark, dataset):
     first = """SELECT 1 AS n, 4 AS a, 'x' AS b, date'2026-01-02' AS day, 1.50 AS cost,
                       string(NULL) AS idle, map('k', 1) AS m"""

@@ -21,7 +21,8 @@ from tests.support.comparing import assert_same_rows, rows
 
 @pytest.fixture(params=[1_000, 20], ids=["no hot key", "one hot key"])
 def hot_key_limit(request, spark):
-    with session_settings(spark, {ordered.HOT_KEY_SETTING: str(request.param)}):
+    settings = {ordered.HOT_KEY_SETTING: request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
         yield
 
 
@@ -39,7 +40,6 @@ def test_measures_along_a_key_equal_a_loop(spark, hot_key_limit):
         small_table(spark, skewed_rows(), "key string, time int, value double"),
         ["key"],
         ["time"],
-        F.floor(F.col("time") / 7),
         "number",
         before=ordered.previous(value),
         after=ordered.following(value),
