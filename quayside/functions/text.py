@@ -12,6 +12,9 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default Spark silently reads a damaged JSON row, or one with a very long value, as nulls.
+WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
 
 def numeric_option(text: Column) -> Column:
     """A run option as a number: an optional minus and 1 to 9 digits between spaces. Anything else is unset."""

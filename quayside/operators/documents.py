@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
 from quayside.functions.json_rows import DIGITS, json_rows
 from quayside.functions.names import quoted
+from quayside.functions.text import WHOLE_JSON
 from quayside.functions.times import to_instant
 from quayside.operators.schema import SPARK_TYPES, fits
 
@@ -40,13 +41,13 @@ def explode_shapes(rows: DataFrame) -> DataFrame:
 
 def explode_cells(rows: DataFrame) -> DataFrame:
     """One row per cell of ``document_rows``, with its ``label``, ``column_name``, ``value_type`` and ``text``."""
-    cells = F.explode(F.from_json("cells", "map<string,string>")).alias("label", "text")
+    cells = F.explode(F.from_json("cells", "map<string,string>", WHOLE_JSON)).alias("label", "text")
     return read_labels(rows.select("*", cells).drop("shape", "cells"))
 
 
 def pick_cells(cells: str, labels: Iterable[str]) -> Column:
     """A struct with the text of each of ``labels`` in the column ``cells``, read in one pass."""
-    return F.from_json(cells, ", ".join(f"{quoted(label)} string" for label in labels))
+    return F.from_json(cells, ", ".join(f"{quoted(label)} string" for label in labels), WHOLE_JSON)
 
 
 def parse_cell(text: Column, data_type: str) -> Column:

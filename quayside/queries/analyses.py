@@ -25,7 +25,10 @@ def assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table with one row per period in which an issue's tracked fields stayed the same."""
+    """Write a history table with one row per period in which an issue's tracked fields stayed the same.
+
+    A merge keeps only the present. Periods follow ``updated_at``, however late a version arrived.
+    """
     return written_table(issues.validity_periods(Inputs(spark, data_dir).deliveries()), "issue_history")
 
 
@@ -85,5 +88,8 @@ def listing_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relisted_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing with the group of listings that show the same vehicle under other ids."""
+    """Each listing with the group of listings that show the same vehicle under other ids.
+
+    These are the duplicates that a primary key misses. A group is named after its least listing id.
+    """
     return listings.vehicle_groups(Inputs(spark, data_dir).payloads())

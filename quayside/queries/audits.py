@@ -22,7 +22,10 @@ def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an audit of every load: what the ledger says, and how many rows it really left."""
+    """Write an audit of every load: what the ledger says, and how many rows it really left.
+
+    It shows both faults that matter: loads with data that never completed, and completed loads without data.
+    """
     inputs = Inputs(spark, data_dir)
     tables = {"issue": inputs.deliveries(), "listing": inputs.table("listing_records")}
     return written_table(loads.load_audit(inputs.table("load_log"), tables), "load_audit")
@@ -35,7 +38,10 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues that one complete run received on several pages."""
+    """The issues that one complete run received on several pages.
+
+    That happens when the list moves while it is paged, which means that other issues may have been skipped.
+    """
     runs, responses = Inputs(spark, data_dir).recorded("issues")
     return fetching.page_overlaps(issues.elements(issues.read_pages(runs, responses).complete_pages, responses))
 
@@ -71,6 +77,9 @@ def approx_distinct_keys_rollup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories, authors and labels that dominate the deliveries."""
+    """The repositories, authors and labels that dominate the deliveries.
+
+    Such values would make a poor choice for routing or partitioning a table.
+    """
     fields = {"repository": F.col("repository"), "author": F.col("author.login"), "label": F.explode("labels.name")}
     return sketches.dominant_values(Inputs(spark, data_dir).deliveries(), fields, HOT_SHARE)

@@ -51,7 +51,10 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issues_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forget a loaded table's bookmarks and backfill it. One row per issue, with what the reload did to it."""
+    """Forget a loaded table's bookmarks and backfill it. One row per issue, with what the reload did to it.
+
+    This is the way to catch what bookmarks have missed. No stored issue disappears.
+    """
     deliveries, dataset = Inputs(spark, data_dir).deliveries(), new_files(spark, "issues")
     issue_jobs.load_increment(
         deliveries.where(before("fetched_at", SECOND_LOAD_FROM)), dataset, "start", everything=True
@@ -82,7 +85,11 @@ def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_restate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every run's lookback window into stored timelines. One row per surviving reading."""
+    """Merge every run's lookback window into stored timelines. One row per surviving reading.
+
+    Recent days are revised by the source, so the last run that covers a day replaces it; older days stay.
+    ``first_value`` and ``n_runs`` show how much restating there was.
+    """
     readings = materialize(trends.readings(*Inputs(spark, data_dir).recorded("trends")).where(trends.in_window()))
     dataset = new_files(spark, "trends")
     trend_jobs.restate_days(readings, dataset, "restatement")

@@ -62,7 +62,11 @@ def scalar_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-null cell of each listing's current record, at whatever depth, with its value in its own type."""
+    """Every non-null cell of each listing's current record, at whatever depth, with its value in its own type.
+
+    No path is known in advance. One that is a scalar here and an object or list there gives each form where it
+    occurs.
+    """
     cells = documents.explode_cells(listings.rows(_current_payloads(Inputs(spark, data_dir)))).where("text IS NOT NULL")
     return documents.with_typed_values(cells).select(
         "listing_id",
@@ -92,7 +96,10 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snake_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key in the listings and the issue pages with its normal name, and the spellings that share it."""
+    """Every key in the listings and the issue pages with its normal name, and the spellings that share it.
+
+    Spellings that share a name land in one column, which is worth knowing before the first load.
+    """
     inputs = Inputs(spark, data_dir)
     pages = issues.parsed_pages(successful(inputs.responses("issues"))).where("n_records IS NOT NULL")
     return schemas.key_spellings(
@@ -109,7 +116,10 @@ def shorten_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize each issue's latest delivery and rebuild its document from the tables' links."""
+    """Normalize each issue's latest delivery and rebuild its document from the tables' links.
+
+    This shows that normalization can be undone: only null lists and objects of nothing but nulls change their form.
+    """
     current = issues.latest(Inputs(spark, data_dir).deliveries()).select("id", "title", "author", "labels", "assignees")
     tables = nested.split_tables(materialize(current.withColumn(ROW_ID, hash_id(F.col("id")))), "issues")
     return nested.nest_tables(tables, "issues", current.schema).select(

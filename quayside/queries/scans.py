@@ -26,7 +26,10 @@ from quayside.sources import indicators, issues, landed, trends
 
 
 def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element of the pages that each issues run reads before it ends or fails."""
+    """Every element of the pages that each issues run reads before it ends or fails.
+
+    Nothing is filtered or deduplicated: this is what the API sent, without the failed attempts and surplus pages.
+    """
     runs, responses = Inputs(spark, data_dir).recorded("issues")
     issue = F.col("issue")
     return issues.elements(issues.read_pages(runs, responses).pages, responses).select(
@@ -43,7 +46,10 @@ def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each issues run gets under its ``max_records``, and why it stops."""
+    """How far each issues run gets under its ``max_records``, and why it stops.
+
+    Caps are for trial and budgeted runs. Pages are read whole, so a run may go past its cap by part of a page.
+    """
     runs, responses = Inputs(spark, data_dir).recorded("issues")
     capped = issues.cap_pages(issues.read_pages(runs, responses))
     last_pages = latest_by_key(capped.pages.where("n_records > 0"), ["run_id"], ["page"])
@@ -59,7 +65,10 @@ def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every record that each indicators run reads before it ends or fails."""
+    """Every field of every record that each indicators run reads before it ends or fails.
+
+    The result has a row per field, so elements and attributes that were never seen before need no change here.
+    """
     pages = indicators.read_pages(*Inputs(spark, data_dir).recorded("indicators")).pages
     return indicators.records(pages).select("run_id", "page", "position", F.explode("fields").alias("field", "value"))
 
@@ -99,7 +108,10 @@ def landed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the complete runs' issues as tagged, nested JSON Lines. One row per line, read back."""
+    """Archive the complete runs' issues as tagged, nested JSON Lines. One row per line, read back.
+
+    Normalization cannot keep everything, such as the spelling of keys, so the archive is what a reload starts from.
+    """
     root = scratch_path(spark, "archive")
     records = issues.extract(*Inputs(spark, data_dir).recorded("issues"), JOB_RUN_ID).records
     archive.archive_records(records.where(F.col(DOCUMENT).isNotNull()), root, "issues")

@@ -47,7 +47,10 @@ def detect_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six root columns of every record under their stored types, with the values that don't fit in variants."""
+    """Six root columns of every record under their stored types, with the values that don't fit in variants.
+
+    Nothing is rounded or parsed to make it fit: 4.0 is no integer, "1200" no number and 1 not true.
+    """
     return documents.with_stored_types(_rows(spark, data_dir).where("parent_table IS NULL"), STORED_TYPES).select(
         "record_id",
         "price",
@@ -65,7 +68,10 @@ def variant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_only_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append listings in two loads. One row per column that was all null in the first, and whether it got written."""
+    """Append listings in two loads. One row per column that was all null in the first, and whether it got written.
+
+    A null says nothing about a type, so such a column is only remembered until its first value arrives.
+    """
     loads, dataset = two_loads(Inputs(spark, data_dir).payloads(), "fetched_at"), new_files(spark, "listings")
     for load_id, payloads in loads.items():
         append_listings(payloads, dataset, load_id)
@@ -76,7 +82,10 @@ def null_only_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the stored schema for all records and save it as a new version. One row per column of that version."""
+    """Widen the stored schema for all records and save it as a new version. One row per column of that version.
+
+    ``change`` says why a column is new or newly typed, and ``first_record_id`` which record first needed that.
+    """
     stored, dataset = Inputs(spark, data_dir).stored_schema(), new_files(spark, "listings")
     sightings = profiling.sightings_in_order(_shapes(spark, data_dir), F.col("record_id"))
     dataset.commit([ledger.record_schema(dataset, listings.TABLE, stored.evolve(sightings))])
@@ -90,7 +99,11 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append or stop each load under a source's contract as its table overrides it. One row per load."""
+    """Append or stop each load under a source's contract as its table overrides it. One row per load.
+
+    The source freezes tables and types, and the table lets new tables in again. Each load is judged alone against the
+    stored schema; ``source_accepts`` is the verdict that it would have had without the override.
+    """
     inputs, dataset = Inputs(spark, data_dir), new_files(spark, "listings")
     payloads, stored = inputs.payloads(), inputs.stored_schema()
     contract = SOURCE_CONTRACT.overridden_by(TABLE_CONTRACT)
@@ -125,7 +138,10 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly fill rate of every root column, marking those that appear, vanish or drop by half."""
+    """The monthly fill rate of every root column, marking those that appear, vanish or drop by half.
+
+    No contract notices a field that silently stops coming, since missing values break no rule.
+    """
     return schemas.fill_rates(_shapes(spark, data_dir))
 
 

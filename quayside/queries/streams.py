@@ -24,7 +24,10 @@ FILE_WAVES = 2
 
 
 def stream_issue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep linked issue tables current from a stream of deliveries. One row per stored issue."""
+    """Keep linked issue tables current from a stream of deliveries. One row per stored issue.
+
+    Only a later version replaces a stored one, so neither the order of the batches nor a restart changes the result.
+    """
     dataset = new_files(spark, "issues")
     replay([Inputs(spark, data_dir).deliveries()], partial(loads.merge_issue_stream, dataset=dataset))
     labelled = summarize_children(
@@ -99,7 +102,10 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_completed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish streamed deliveries once the ledger stream says that their load has completed. One row for each."""
+    """Publish streamed deliveries once the ledger stream says that their load has completed. One row for each.
+
+    Readers thus never see part of a load, whichever of the two streams is ahead and by however much.
+    """
     inputs, dataset = Inputs(spark, data_dir), new_files(spark, "publishing")
     replay(
         [inputs.deliveries(), inputs.table("load_log")], partial(publishing.publish_completed_loads, dataset=dataset)

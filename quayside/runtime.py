@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 16
-
+# Compressed input bytes per task for parsing and for writing, and the size up to which an input counts as small.
 _PARSED_BYTES_PER_TASK = 64 * 1024
 _WRITTEN_BYTES_PER_TASK = 2 * 1024**2
 _SMALL_BYTES_PER_CORE = 16 * 1024**2
@@ -99,9 +98,9 @@ def gather(rows: DataFrame) -> DataFrame:
     return rows.coalesce(tasks) if tasks else rows
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 16) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.names import short_name
-from quayside.functions.text import EXACT_JSON
+from quayside.functions.text import EXACT_JSON, WHOLE_JSON
 from quayside.operators.keyed import union_all
 from quayside.runtime import concurrently, gather, tasks_for_small_input
 from quayside.session import listing_in_bulk
@@ -27,6 +27,7 @@ from quayside.sinks.dataset import Change, Dataset
 from quayside.storage import Storage
 
 _WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip", **EXACT_JSON}}
+_READ_OPTIONS = {"parquet": {}, "json": WHOLE_JSON}
 _WRITE_ID = "_ing_write"
 
 # A small table is rewritten whole instead of being searched, and also when appends have fragmented it.
@@ -110,7 +111,7 @@ class FileDataset(Dataset):
 
     def _scan(self, table: _Table) -> DataFrame:
         schema, folder = StructType.fromJson(table.schema), self.folder(table.name)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format]).schema(schema)
         if not table.paths:
             return reader.load([])
         with listing_in_bulk(self.spark):
@@ -136,21 +137,23 @@ class FileDataset(Dataset):
         return table.bytes_written is not None and table.bytes_written < self.small_table_bytes
 
     def _files_holding(self, table: _Table, ids: DataFrame) -> tuple[list[str], list[str]]:
-        """Split a table's files into those with one of ``ids``, which must be rewritten, and the rest."""
+        """Split a table's paths into the files with one of ``ids``, which must be rewritten, and the rest."""
         if self._is_small(table):
             return list(table.paths), []
-        inside_folder = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
+        rows = self._scan(table)
+        uri = rows.metadataColumn("_metadata")["file_path"]
         files = (
-            self._scan(table)
-            .select(*ids.columns, inside_folder.alias("path"))
+            rows.select(*ids.columns, F.substring_index(uri, "/", -2 - len(table.partition_by)).alias("path"))
             .join(ids.withColumn("hit", F.lit(True)), ids.columns, "left")
             .groupBy("path")
             .agg(F.max("hit"))
         )
-        touched, untouched = [], []
-        for path, hit in files.collect():
-            (touched if hit else untouched).append(unquote(path).replace("}", r"\}"))
-        return touched, untouched
+        # One row per file, which is no more than the listing that Spark holds for the scan.
+        hits = {unquote(path).replace("}", r"\}"): hit for path, hit in files.collect()}
+        touched = [path for path, hit in hits.items() if hit]
+        broken_up = set(map(_write_of, touched))
+        whole_writes = [path for path in table.paths if _write_of(path) not in broken_up]
+        return touched, whole_writes + [path for path, hit in hits.items() if not hit and _write_of(path) in broken_up]
 
     def _write(self, table: _Table, rows: DataFrame, write_id: str) -> _Table:
         folder, subfolder = self.folder(table.name), f"{_WRITE_ID}={write_id}"
@@ -170,3 +173,8 @@ class FileDataset(Dataset):
         known = StructType.fromJson(table.schema)
         widened = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
         return replace(table, schema=widened.jsonValue(), paths=paths, bytes_written=size)
+
+
+def _write_of(path: str) -> str:
+    """The subfolder that names the commit by which a path was written."""
+    return next(part for part in path.split("/") if part.startswith(f"{_WRITE_ID}="))

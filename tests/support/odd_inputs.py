@@ -139,7 +139,7 @@ def _record_trend_runs(record):
     run(at(3, 8, 2), _timeline(*window(at(2, 1), 36, 2)), days_overlap="40000", tz_offset="east")
     run(at(2, 1), _timeline(_point(at(1, 9), 0, 0), _point(at(1, 30), None, values=None)), country_code="XB")
     run(at(4, 1), {"error": "no results"}, country_code="XB")
-    odd_values = [None, 5, {"query": 7, "value": 7, "extracted_value": 7, "extra": [1.0]}, {"query": "a"}]
+    odd_values = [None, 5, "bare", {"query": 7, "value": 7, "extracted_value": 7, "extra": [1.0]}, {"query": "a"}]
     run(
         at(2, 3),
         _timeline(_point(at(2, 1), values=odd_values), _point(at(2, 2), values={})),

@@ -53,6 +53,14 @@ def test_documents_become_typed_linked_tables(spark, dataset):
     assert rows(link(dataset.scan("t__tags"), root, "n"), "n", LIST_IDX, "value") == [(0, 0, "x"), (0, 1, None)]
 
 
+def test_awkward_keys_and_huge_values_are_stored(spark, dataset):
+    huge = "x" * 21_000_000
+    awkward = {"": 1, "_metadata": 2, "order": 3, 'it\'s `a` "key"': 4, "_ing_id": "old", "select": [{"": huge}]}
+    load(records(spark, awkward), APPEND, dataset, "1")
+    assert rows(dataset.read("t", "`` bigint, _metadata bigint, order bigint, it_s_a_key_ bigint")) == [(1, 2, 3, 4)]
+    assert rows(dataset.read("t__select", "`` string")) == [(huge,)]
+
+
 def test_a_merge_replaces_rows_whole_with_all_their_descendants(spark, dataset):
     deep = {"title": "old", "items": [{"parts": [1, 2]}, {"parts": [3]}]}
     load(records(spark, {"id": 1, **deep}, {"id": 2, **deep}), MERGE, dataset, "1")
@@ -116,7 +124,7 @@ def test_merging_into_a_large_table_leaves_its_other_files_alone(spark, tmp_path
     monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
     large = FileDataset(spark, str(tmp_path), small_table_bytes=0)
     spec = TableSpec("t", "merge", primary_key=("id",), order_by=("n",), keep_newer=True)
-    load(records(spark, {"id": 1, "v": [1]}, first=5), spec, large, "1")
+    load(records(spark, {"id": 1, "v": [1], "_metadata": 0}, first=5), spec, large, "1")
     untouched = {*large.scan("t").inputFiles(), *large.scan("t__v").inputFiles()}
     load(records(spark, {"id": 2, "v": [2]}, {"id": 3, "v": [3]}), spec, large, "2")
     load(records(spark, {"id": 1, "v": [7]}, {"id": 2, "v": [8, 9]}), spec, large, "3")

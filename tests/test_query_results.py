@@ -1,13 +1,11 @@
 """Every query whose result is fixed, against its SQL statement or a plain-Python version of it."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from quayside import queries
 from quayside.queries import duckdb_sql
+from quayside.queries.__main__ import available, main
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows
 
@@ -19,12 +17,7 @@ def public_functions(module):
     return {name: found for name, found in functions if found.__module__ == module.__name__ and name[0] != "_"}
 
 
-QUERIES = {
-    name: query
-    for module in pkgutil.iter_modules(queries.__path__, "quayside.queries.")
-    for name, query in public_functions(importlib.import_module(module.name)).items()
-    if list(inspect.signature(query).parameters) == ["spark", "data_dir"]
-}
+QUERIES = available()
 
 
 @pytest.mark.parametrize("name", duckdb_sql.statement_names())
@@ -41,3 +34,9 @@ def test_query_agrees_with_brute_force(spark, data_dir, name):
 def test_whole_job_on_the_sample_tables(spark, sample_root, name):
     samples = str(sample_root / "sf0.001")
     assert_same_rows(rows(QUERIES[name](spark, samples)), getattr(brute_force, name)(samples))
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, sample_root, tmp_path):
+    samples, output = str(sample_root / "sf0.001"), str(tmp_path / "result")
+    main(["key_checks", samples, output])
+    assert_matches_sql(spark.read.parquet(output), duckdb_sql.statement("key_checks"), samples)

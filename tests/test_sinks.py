@@ -55,6 +55,20 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database,
     assert len(calls) == 2 and database.scan("a").count() == 5
 
 
+def test_rows_that_reach_staging_after_the_check_undo_the_commit(spark, database, monkeypatch):
+    stage = database._stage
+
+    def stage_with_straggler(table, staged):
+        expected = stage(table, staged)
+        database._upload(table, staged.limit(1))
+        return expected
+
+    monkeypatch.setattr(database, "_stage", stage_with_straggler)
+    with pytest.raises(RuntimeError, match="changed after"):
+        database.commit([Change("a", spark.range(5))])
+    assert database.tables() == []
+
+
 def test_a_database_table_is_read_in_parallel_and_whole(spark, database):
     database.commit([Change("a", numbers(spark, 0, 500))])
     scan = Database(spark, database.database.url, max_connections=7).dataset(database.name).scan("a")
@@ -93,6 +107,15 @@ def test_json_tables_are_gzipped_lines_in_a_folder_per_route(spark, tmp_path):
     assert rows(dataset.scan("t"), "route", "at") == [("x", time)] * 2
 
 
+def test_a_damaged_json_table_is_an_error_and_not_a_row_of_nulls(spark, tmp_path):
+    dataset = FileDataset(spark, str(tmp_path), "json")
+    dataset.commit([Change("t", spark.range(2))])
+    # A made-up file that was cut off in mid-line.
+    (next(tmp_path.glob("t/*")) / "cut.json.gz").write_bytes(gzip.compress(b'{"id": '))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        dataset.scan("t").collect()
+
+
 def test_line_files_are_ordered_and_never_overwritten(spark, tmp_path):
     def write(*lines):
         table = small_table(spark, lines, "path string, n int, line string")
