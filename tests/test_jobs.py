@@ -115,10 +115,10 @@ def test_repeating_indicator_runs_appends_and_archives_nothing(handmade, files):
     assert "unit" not in files.scan("indicators").columns
 
 
-def test_catching_up_in_two_calls_equals_one_call(handmade, files):
+def test_catching_up_in_two_calls_equals_one_call(handmade, database):
     early = before("fetched_at", "2026-02-01")
     reports = [
-        rows(issues.catch_up(handmade.deliveries().where(part), files, name))
+        rows(issues.catch_up(handmade.deliveries().where(part), database, name))
         for name, part in (("1", early), ("2", ~early))
     ]
     assert_same_rows(reports[0] + reports[1], brute_force.incremental_load(handmade.folder))
