@@ -123,9 +123,3 @@ def distinct_per_text(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
     first = run_starts(ordered)
     first[offsets[:-1][counts > 0]] = True
     return ordered[first], np.diff(offsets_of(first)[offsets])
-
-
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray) -> np.ndarray:
-    """The row of ``values`` for each wanted key, or ``default`` if it is not among ``keys``."""
-    places = pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(len(keys)).to_numpy()
-    return np.concatenate([values, np.full((1, *values.shape[1:]), default, values.dtype)]).take(places, axis=0)

@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def row_key() -> Column:
+    """Sixteen bytes that tell rows apart by ``doc_id`` and, since an id may be null or repeated, by text."""
+    return F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64(whole_text()))))
+
+
 def carry(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and, out of the way of any working column, all input columns in the struct ``row``."""
     return documents.select(F.struct("*").alias("row"), "doc_id", whole_text().alias("text"))
@@ -25,9 +30,9 @@ def carry(documents: DataFrame) -> DataFrame:
 
 def restore(carried: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns that ``carry`` set aside, with ``added`` in place of those of the same name or else behind them."""
-    names = carried.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return carried.select(*(columns | {name: column.alias(name) for name, column in added.items()}).values())
+    both = carried.select("row", *(column.alias(f"added_{name}") for name, column in added.items()))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in carried.schema["row"].dataType.names}
+    return both.select(*(columns | {name: F.col(f"added_{name}").alias(name) for name in added}).values())
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -37,8 +42,8 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def group_count(rows: DataFrame, total: int | None, per_group: int) -> int:
-    """How many groups hold ``total`` units at ``per_group`` each; at least one per core."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-(total or 0) // per_group))
+    """How many groups hold ``total`` units at ``per_group`` each; at least one per shuffle partition."""
+    return max(shuffle_partitions(rows), -(-(total or 0) // per_group))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, exact_dedup, packing, quality
+from quayside.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+)
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +31,23 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in repeated 400-byte strings, with a digest of the rest."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, run: so_far + run.end - run.start)
+    return suffix_dedup.remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the least one that a chain of similar texts ties it to."""
+    return jaccard_join.similar_groups(read_documents(spark, folder))
+
+
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its group of equal texts and the one that stays."""
     return exact_dedup.mark_copies(read_documents(spark, folder))
@@ -47,6 +76,40 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials."""
+    return span_report(secret_scan.find_secrets(read_documents(spark, folder)), secret_scan.PATTERN_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return span_report(personal_data.find_personal_data(read_documents(spark, folder)), personal_data.PATTERN_KINDS)
+
+
+def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """A count per kind in ``kinds``, a digest of those spans, and all spans written as ``kind:start:end``."""
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def written(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(written(of_kind(*kinds)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a quarter of them."""
+    documents, held_out = read_documents(spark, folder), _in_fold(2, folds=4)
+    model = toxicity.fit_toxicity(documents, _labels(spark, folder, "toxic", held_out))
+    return _predictions(toxicity.score_toxicity(documents, model), held_out, TOXICITY_THRESHOLD)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of a third of them."""
     documents = read_documents(spark, folder)
