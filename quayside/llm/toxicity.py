@@ -2,8 +2,8 @@
 
 Most expressions are too rare for a class to have a rate of its own, and two models that were fitted apart would
 differ mostly by chance. So both back off to shared counts: an n-gram's discounted count is divided between the classes
-as all text is, unless its own class counts are evidence of a leaning. A word is predicted in two steps, its stem and
-then the whole of it, so that an unseen inflection has the leaning of its stem.
+as all text is, unless its own class counts are evidence of a leaning. A word is predicted in steps, ever longer stems
+and then the whole of it, so that an unseen inflection has the leaning of its stem.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ from quayside.llm.examples import labelled_examples, sigmoid
 from quayside.llm.frames import store, whole_text
 
 _DISCOUNT = 0.75
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 _CALIBRATION_FOLDS = 5
 
 # The leanings that an expression may have, as shifts of the log-odds of toxicity, and how common each is thought.
 _LEANINGS = np.array([-3.0, 0.0, 3.0, 6.0])
 _LEANING_PRIOR = np.array([0.001, 0.997, 0.001, 0.001])
+_LEAST_LEANING = 0.5
+
+# Beyond about this size, ratios are compressed, so that a few extreme texts do not flatten the calibration.
+_RATIO_SCALE = 0.003
 
 # The length of a UTF-8 character, by its first byte.
 _CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
@@ -73,7 +77,7 @@ def fit_toxicity(
     """
     examples = store(labelled_examples(documents, labels, max_examples, max_bytes))
     calibrates = F.pmod("example", F.lit(_CALIBRATION_FOLDS)) == 0
-    model = _estimate(store(_count_bigrams(examples.where(~calibrates))))
+    model = _estimate(*_collect_counts(store(_count_bigrams(examples.where(~calibrates)))))
     ratio = _log_odds(documents.sparkSession, model, without_words=0.0).alias("ratio")
     ratios = examples.where(calibrates).select(ratio, "label").toArrow().sort_by("ratio")
     slope, intercept = _fit_sigmoid(ratios["ratio"].to_numpy(), ratios["label"].to_numpy())
@@ -97,25 +101,24 @@ def _log_odds(spark: SparkSession, model: ToxicityModel, without_words: float) -
     def toxicity(texts: pa.Array) -> pa.Array:
         own = ToxicityModel(**shared.value)
         ordinary, toxic = np.concatenate([own.log_likelihoods(texts[part]) for part in batches.slices(texts)]).T
-        return pa.array(np.where(ordinary < 0, own.intercept + own.slope * (toxic - ordinary), without_words))
+        log_odds = own.intercept + own.slope * np.arcsinh((toxic - ordinary) / _RATIO_SCALE)
+        return pa.array(np.where(ordinary < 0, log_odds, without_words))
 
     return toxicity(whole_text())
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each word's stem and, if it is longer, of the word; and their number per text."""
+    """The 32-bit hashes of each word's stems and of the word itself, and their number per text."""
     data, offsets = batches.text_bytes(pc.utf8_lower(texts))
     in_word = batches.between(data, "a", "z") | batches.between(data, "0", "9") | (data >= 0x80)
     starts, ends, words = batches.find_runs(in_word, offsets)
-    stem_ends = starts
-    for _ in range(_STEM_LETTERS):
-        stem_ends = np.minimum(stem_ends + _CHARACTER_BYTES.take(data.take(stem_ends, mode="clip")), ends)
-    longer = stem_ends < ends
-    places = batches.offsets_of(1 + longer)
-    tokens = np.empty(places[-1], np.uint32)
-    tokens[places[:-1]] = batches.hash_spans(data, starts, stem_ends)
-    tokens[places[:-1][longer] + 1] = batches.hash_spans(data, starts[longer], ends[longer])
-    return tokens.view(np.int32), np.diff(places[batches.offsets_of(words)])
+    cut, stem_ends = starts, []
+    for letters in range(1, max(_STEM_LETTERS) + 1):
+        cut = np.minimum(cut + _CHARACTER_BYTES.take(data.take(cut, mode="clip")), ends)
+        stem_ends += [cut] if letters in _STEM_LETTERS else []
+    word, step = np.nonzero(np.column_stack([*(cut < ends for cut in stem_ends), starts < ends]))
+    tokens = batches.hash_spans(data, starts[word], np.column_stack([*stem_ends, ends])[word, step])
+    return tokens.astype(np.int32), np.diff(np.searchsorted(word, batches.offsets_of(words)))
 
 
 def _previous(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -151,30 +154,33 @@ def _count_bigrams(examples: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(bigrams: DataFrame) -> ToxicityModel:
+def _collect_counts(bigrams: DataFrame) -> list[list[np.ndarray]]:
+    """The columns of the counts by token, by context and by repeated bigram, each in the order of its keys."""
+    continuations = ["count(*)", "count_if(toxic > 0)", "count_if(toxic < total)", "bit_count(bit_or(texts))"]
+    support = F.least(F.bit_count("texts"), F.bit_count("settings"))
+    tables = {
+        ("token",): bigrams.groupBy("token").agg(*map(F.expr, continuations)),
+        ("context",): bigrams.groupBy("context").sum("total", "toxic"),
+        ("context", "token"): bigrams.where("total > 1").select("context", "token", "total", "toxic", support),
+    }
+    ordered = (rows.toArrow().sort_by([(key, "ascending") for key in keys]) for keys, rows in tables.items())
+    return [[column.to_numpy() for column in table.columns] for table in ordered]
+
+
+def _estimate(by_token: list[np.ndarray], by_context: list[np.ndarray], by_bigram: list[np.ndarray]) -> ToxicityModel:
     """Turn counts into the two models. A bigram that was seen once is discounted whole.
 
     ``support`` is how many of an n-gram's occurrences are independent, rather than repeated within a text or copied.
     """
-
-    def columns(rows: DataFrame, *order: str) -> list[np.ndarray]:
-        return [column.to_numpy() for column in rows.toArrow().sort_by([(key, "ascending") for key in order]).columns]
-
-    by_token = bigrams.groupBy("token").agg(
-        *map(F.expr, ["count(*)", "count_if(toxic > 0)", "count_if(toxic < total)", "bit_count(bit_or(texts))"])
-    )
-    tokens, continued, in_toxic, in_ordinary, texts = columns(by_token, "token")
+    tokens, continued, in_toxic, in_ordinary, texts = by_token
     prior = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
     support = np.minimum(continued, texts)
     leanings = _leanings(in_toxic / (in_toxic + in_ordinary), support, np.full(len(tokens), _logit(prior)))
     shared = np.append(continued - _DISCOUNT, 0) + _DISCOUNT * max(len(tokens), 1) / (len(tokens) + 1)
     continuation = shared[:, None] * _class_rates(np.append(leanings, 0), prior)
 
-    contexts, followed, followed_toxic = columns(bigrams.groupBy("context").sum("total", "toxic"), "context")
-    repeated = bigrams.where("total > 1").selectExpr(
-        "context", "token", "total", "toxic", "least(bit_count(texts), bit_count(settings))"
-    )
-    first, second, total, toxic, support = columns(repeated, "context", "token")
+    contexts, followed, followed_toxic = by_context
+    first, second, total, toxic, support = by_bigram
     context, inherited = np.searchsorted(contexts, first), leanings[np.searchsorted(tokens, second)]
     expected = _logit((followed_toxic + prior) / (followed + 1))[context] + inherited
     direct = (total - _DISCOUNT)[:, None] * _class_rates(inherited + _leanings(toxic / total, support, expected), prior)
@@ -195,7 +201,8 @@ def _leanings(toxic_share: np.ndarray, support: np.ndarray, expected: np.ndarray
     log_odds = expected.astype(np.float32)[:, None] + _LEANINGS.astype(np.float32)
     fit = support[:, None] * (toxic_share[:, None] * log_odds - np.logaddexp(0, log_odds))
     weights = _LEANING_PRIOR * np.exp(fit - fit.max(axis=1, keepdims=True))
-    return weights @ _LEANINGS / weights.sum(axis=1)
+    mean = weights @ _LEANINGS / weights.sum(axis=1)
+    return np.where(np.abs(mean) < _LEAST_LEANING, 0, mean)
 
 
 def _class_rates(leanings: np.ndarray, prior: float) -> np.ndarray:
