@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.names import normal_name
 from quayside.plans import indicators, issues, ledger, trends
+from quayside.plans.exports import export_schema
 from quayside.plans.runner import pending_runs, start_runs
 from quayside.runtime import temporary_steps
 from quayside.session import build_session
 from quayside.sinks import Database, Dataset, FileStore
 from quayside.sinks.database import DatabaseDataset
-from quayside.sources import apis, landed
+from quayside.sources import apis
 from quayside.sources.http import Api
 from quayside.sources.issues import CURSOR
 
@@ -107,11 +108,10 @@ def _run_trends(config: JobConfig, dataset: Dataset, started_at: datetime) -> Da
 
 def _run_landed_files(config: JobConfig, dataset: Dataset, started_at: datetime) -> DataFrame:
     folders = [normal_name(f"{codes['country_code']}_{codes['indicator_code']}") for codes in config.parameter_sets]
-    options = {"suffix": landed.ANY_JSON_SUFFIX, **config.options}
     run_name = started_at.isoformat()
-    report = indicators.load_landed_folders(config.raw_folder, dataset, run_name, folders or None, **options)
+    report = indicators.load_landed_folders(config.raw_folder, dataset, run_name, folders or None, **config.options)
     if isinstance(dataset, DatabaseDataset):
-        dataset.expose_routes(indicators.TABLE, folders)
+        dataset.expose_routes(indicators.TABLE, "table_name")
     return report
 
 
@@ -136,7 +136,7 @@ def run_job(spark: SparkSession, config: JobConfig, started_at: datetime | None
         for name, _, failure in report.where("failure IS NOT NULL").take(FAILURES_TO_LOG) if n_failed else []:
             logger.error("%s failed: %s", name, failure)
     if config.schema_folder:
-        logger.info("schema exported to %s", ledger.export_schema(dataset, table, config.schema_folder))
+        logger.info("schema exported to %s", export_schema(dataset, table, config.schema_folder))
     logger.info(
         "%d runs wrote %d rows and %d failed; all are in the table %s", n_runs, n_rows or 0, n_failed, ledger.LOADS
     )

@@ -1,7 +1,10 @@
-"""Names of the system columns. Their common prefix is reserved: source fields that use it are dropped."""
+"""Names of the system columns. Their common prefix is reserved: a record's own fields that use it are dropped."""
 
 SYSTEM_PREFIX = "_ing_"
 
+# What is put in front of such a field of a list element: ``_ing_id`` is stored as ``source_ing_id``.
+SOURCE_PREFIX = "source"
+
 # Links between the tables of a family.
 ROW_ID = "_ing_id"
 PARENT_ID = "_ing_parent_id"
@@ -12,6 +15,9 @@ LIST_IDX = "_ing_list_idx"
 KEY_ID = "_ing_key_id"
 ROUTE_ID = "_ing_route_id"
 
+# The folder of a merged row and its descendants in a file destination.
+KEY_RANGE = "_ing_range"
+
 # Where a root row came from.
 LOAD_ID = "_ing_load_id"
 RUN_ID = "_ing_run_id"
@@ -25,3 +31,4 @@ LINE_NO = "_ing_line_no"
 DOCUMENT = "_ing_document"
 
 HASH_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, KEY_ID, ROUTE_ID)
+REQUIRED_COLUMNS = (ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, LOAD_ID)

@@ -5,6 +5,7 @@ forgets how a number was written. Profiling, typing, linking and loading the row
 """
 
 import json
+import math
 from collections.abc import Callable, Collection, Iterator
 from functools import cache
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quayside.columns import SOURCE_PREFIX
 from quayside.functions.names import SEPARATOR, normal_name
 from quayside.functions.times import is_instant
 
@@ -20,6 +22,10 @@ from quayside.functions.times import is_instant
 NULL, BOOL, BIGINT, DOUBLE, TIMESTAMP, TEXT = ":", ":bool", ":bigint", ":double", ":timestamp", ":text"
 DIGITS = ":text:digits"
 
+# The outline of text that is nested too deeply for Python as well, and the bounds on any other outline.
+TOO_DEEP = "too_deep"
+_OUTLINE_DEPTH, _OUTLINE_KEY_LENGTH = 64, 10_000
+
 _ROWS_TYPE = pa.list_(
     pa.struct(
         {
@@ -41,7 +47,9 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _rows(document: dict, root: str, name_of: Callable[[str], str], timestamps: bool) -> Iterator[tuple]:
+def _rows(
+    document: dict, root: str, outer_name: Callable[[str], str], inner_name: Callable[[str], str], timestamps: bool
+) -> Iterator[tuple]:
     """Yield table, parent table, index path and cells for the document and for every list element in it."""
     rows = [(root, None, (), document)]
     for table, parent, path, element in rows:
@@ -49,6 +57,7 @@ def _rows(document: dict, root: str, name_of: Callable[[str], str], timestamps:
             element = {"list" if type(element) is list else "value": element}
         cells, lists, objects = {}, {}, [("", element)]
         for prefix, fields in objects:
+            name_of = inner_name if prefix else outer_name
             for key, value in fields.items():
                 name, kind = prefix + name_of(key), type(value)
                 if kind is str:
@@ -75,6 +84,7 @@ def json_rows(
     detect_timestamps: bool = True,
     skip: Collection[str] = (),
     skip_prefixes: tuple[str, ...] = (),
+    reserved_prefixes: tuple[str, ...] = (),
     strict: bool = False,
 ) -> Column:
     """The rows of a JSON object: one in ``table`` and one per list element, at any depth.
@@ -84,6 +94,7 @@ def json_rows(
     the shape, and can do without the ``values``.
 
     Top-level fields are left out if their normal name is in ``skip`` or starts with one of ``skip_prefixes``.
+    A field of a list element that starts with one of ``reserved_prefixes`` gets ``SOURCE_PREFIX`` in front.
     Text that is not a JSON object has no rows, or fails the job if ``strict``.
     """
 
@@ -91,6 +102,7 @@ def json_rows(
         decode = json.JSONDecoder(parse_float=_Fraction, parse_constant=_refuse).decode
         encode = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
         name_of = cache(normal_name)
+        outer_name = cache(lambda key: SOURCE_PREFIX * name_of(key).startswith(reserved_prefixes) + name_of(key))
         wanted = cache(lambda key: name_of(key) not in skip and not name_of(key).startswith(skip_prefixes))
 
         def rows_of(payload: str | None) -> list[tuple]:
@@ -102,9 +114,34 @@ def json_rows(
                 return []
             return [
                 (name, parent, path, ",".join(cells), encode(cells) if values else None)
-                for name, parent, path, cells in _rows(document, table, name_of, detect_timestamps)
+                for name, parent, path, cells in _rows(document, table, outer_name, name_of, detect_timestamps)
             ]
 
         return pa.array([rows_of(payload) for payload in texts.to_pylist()], _ROWS_TYPE)
 
     return F.arrow_udf(split, from_arrow_type(_ROWS_TYPE))(text)
+
+
+def json_outline(text: Column) -> Column:
+    """JSON without the deep levels and long keys that Spark's parser refuses; null for text that is not JSON."""
+
+    def pruned(value: object, depth: int) -> object:
+        if isinstance(value, dict):
+            kept = value.items() if depth else ()
+            return {key: pruned(item, depth - 1) for key, item in kept if len(key) <= _OUTLINE_KEY_LENGTH}
+        if isinstance(value, list):
+            return [pruned(item, depth - 1) for item in value] if depth else []
+        return None if isinstance(value, float) and math.isinf(value) else value
+
+    def outline(payload: str) -> str | None:
+        try:
+            return json.dumps(pruned(json.loads(payload, parse_constant=_refuse), _OUTLINE_DEPTH))
+        except RecursionError:
+            return json.dumps(TOO_DEEP)
+        except ValueError:
+            return None
+
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([payload and outline(payload) for payload in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(outlines, "string")(text)

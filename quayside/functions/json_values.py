@@ -8,13 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import LONG_JSON
+
+_STRICT_AND_LONG = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **LONG_JSON}
+
 
 def parse_json(text: Column) -> Column:
     """JSON text as a variant; null if it is cut off, empty or followed by anything else.
 
     Spark's parser stops after the first value, so the text is parsed in front of a marker that must come next.
+    Its quick form also refuses very long strings and numbers, so what it refuses is read again without those limits.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_ing_end":0}]')))
+    pair = F.concat(F.lit("["), text.cast("string"), F.lit(',{"_ing_end":0}]'))
+    marked = F.coalesce(F.try_parse_json(pair), F.from_json(pair, "variant", _STRICT_AND_LONG))
     whole = F.transform(
         F.array(marked), lambda pair: F.when(json_field(pair, "$[1]._ing_end").isNotNull(), json_field(pair, "$[0]"))
     )

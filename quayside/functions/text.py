@@ -13,7 +13,8 @@ EXACT_JSON = {
 }
 
 # By default Spark silently reads a damaged JSON row, or one with a very long value, as nulls.
-WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+LONG_JSON = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+WHOLE_JSON = {"mode": "FAILFAST", **LONG_JSON}
 
 
 def numeric_option(text: Column) -> Column:

@@ -21,6 +21,9 @@ _LEVELS = (("make", "model"), ("make",), ())
 # The slopes may move a price by a factor of up to e^3 from its group's level, whatever the input.
 _MAX_EFFECT = 3.0
 
+# A mileage or power that is negative or above this is an entry error, and counts as unknown. The listing stays.
+MAX_PLAUSIBLE_MEASURE = 1e7
+
 
 def listing_features(payloads: DataFrame) -> DataFrame:
     """One row per listing: when it was ``first_seen``, and the price and model inputs of its current record."""
@@ -31,7 +34,7 @@ def listing_features(payloads: DataFrame) -> DataFrame:
 
     def measure(path: str) -> Column:
         number = F.coalesce(json_number(listing, path), json_string(listing, path).try_cast("double"))
-        return F.when(number.between(0, 1e7), number)
+        return F.when(number.between(0, MAX_PLAUSIBLE_MEASURE), number)
 
     features = F.struct(
         asking_price().alias("price"),

@@ -41,7 +41,7 @@ def find_drift(cells: DataFrame, schema: Schema) -> DataFrame:
     """Keep the cells, or counts of cells, for which ``schema`` has no room, and name the ``rule`` they touch.
 
     The rule is ``tables`` in an unknown table, ``columns`` in an unknown or untyped column, and ``data_type``
-    for a value that does not fit. Nulls touch none. A schema's size is checked when it is made, so it is broadcast.
+    for a value that does not fit. Nulls touch none. A schema's size is checked as it grows, so it is broadcast.
     """
     spark = cells.sparkSession
     tables = small_table(spark, [(name, True) for name in schema.tables], "table_name string, _known boolean")

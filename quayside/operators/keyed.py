@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import SPLIT_HOT_JOINS
+
 
 def first_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], ties: bool = False) -> DataFrame:
     """Keep the first row of each key in ``order``, and with ``ties`` all rows that are level with it.
@@ -29,8 +31,11 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
 
     Nothing is broadcast unless Spark finds it small. Beyond that, adaptive execution splits the hot partition,
     which it only does if both sides come straight from a shuffle. The null-safe comparison ensures that, also
-    when ``lookup`` was just aggregated by the same key.
+    when ``lookup`` was just aggregated by the same key. The split is switched on in a session that has no say on it.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(SPLIT_HOT_JOINS, None) is None:
+        settings.set(SPLIT_HOT_JOINS, "true")
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, SYSTEM_PREFIX
+from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID, SOURCE_PREFIX, SYSTEM_PREFIX
 from quayside.functions.names import SEPARATOR, normal_name, quoted
 from quayside.operators.keyed import union_all
 
@@ -39,6 +39,16 @@ def _bare_element_name(element: DataType) -> str:
     return "list" if isinstance(element, ArrayType) else "value"
 
 
+def _element_fields(element: DataType) -> Iterator[str]:
+    """The columns that a list's ``_element`` gives its row, clear of the reserved names."""
+    if not isinstance(element, StructType):
+        yield f"_element AS {_bare_element_name(element)}"
+        return
+    for name in element.names:
+        reserved = normal_name(name).startswith(SYSTEM_PREFIX)
+        yield f"_element.{quoted(name)} AS {quoted(SOURCE_PREFIX + normal_name(name) if reserved else name)}"
+
+
 def flatten_objects(records: DataFrame) -> DataFrame:
     """Replace structs by their leaves, under normal names joined with ``__``. Lists stay as they are."""
     leaves = list(_walk(records.schema))
@@ -60,12 +70,11 @@ def split_tables(records: DataFrame, table: str, inherit: Sequence[str] = ()) ->
     links = [f"{ROW_ID} AS {PARENT_ID}", ROOT_ID if ROOT_ID in flat.columns else f"{ROW_ID} AS {ROOT_ID}"]
     for leaf in lists:
         child, element = table + SEPARATOR + leaf.name, leaf.data_type.elementType
-        fields = "_element.*" if isinstance(element, StructType) else f"_element AS {_bare_element_name(element)}"
         rows = (
             flat.selectExpr(*links, *inherit, f"posexplode({leaf.path}) AS ({LIST_IDX}, _element)")
             .withColumn(LIST_IDX, F.col(LIST_IDX).cast("bigint"))
             .withColumn(ROW_ID, F.md5(F.concat_ws("|", PARENT_ID, F.lit(child), LIST_IDX)))
-            .selectExpr(fields, "* EXCEPT (_element)")
+            .selectExpr(*_element_fields(element), "* EXCEPT (_element)")
         )
         tables.update(split_tables(rows, child, inherit))
     return tables

@@ -17,10 +17,17 @@ from quayside.runtime import small_table
 # The five types of JSON values. Typed input may bring others, such as dates, which keep their Spark names.
 SPARK_TYPES = {"text": "string", "bigint": "bigint", "double": "double", "bool": "boolean", "timestamp": "timestamp"}
 
-# More columns than this mean that data is used as keys, which no relational destination can hold.
+# A variant column is named by its base column, this mark and its type.
+VARIANT_MARK = "__v_"
+
+# The default bound on a schema. More columns mean that data is used as keys, which no relational destination can hold.
 MAX_SCHEMA_ENTRIES = 50_000
 
 
+class SchemaTooLarge(ValueError):
+    """A schema has more entries than may be collected or broadcast."""
+
+
 class Sighting(NamedTuple):
     """A value type seen in a column. ``value_type`` is None for nulls, and ``column_name`` for a row without cells."""
 
@@ -53,16 +60,16 @@ def fits(value_type: Column | str, data_type: Column | str) -> Column | bool:
     return (value_type == data_type) | (data_type == "text") | ((value_type == "bigint") & (data_type == "double"))
 
 
-def check_schema_size(n_entries: int) -> None:
+def check_schema_size(n_entries: int, limit: int = MAX_SCHEMA_ENTRIES) -> None:
     """Refuse a schema that is too large to be collected or broadcast."""
-    if n_entries > MAX_SCHEMA_ENTRIES:
-        raise ValueError(f"over {MAX_SCHEMA_ENTRIES} columns: turn objects that are keyed by data into lists first")
+    if n_entries > limit:
+        raise SchemaTooLarge(f"over {limit} columns: turn objects that are keyed by data into lists first")
 
 
-def collect_schema_rows(entries: DataFrame) -> list[Row]:
+def collect_schema_rows(entries: DataFrame, limit: int = MAX_SCHEMA_ENTRIES) -> list[Row]:
     """Fetch a table that has a row per column or per column and type, refusing one of absurd size."""
-    rows = entries.limit(MAX_SCHEMA_ENTRIES + 1).collect()
-    check_schema_size(len(rows))
+    rows = entries.limit(limit + 1).collect()
+    check_schema_size(len(rows), limit)
     return rows
 
 
@@ -79,9 +86,6 @@ class Schema:
     changes: tuple[SchemaChange, ...] = ()
     hints: Mapping[str, object] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        check_schema_size(sum(map(len, self.tables.values())))
-
     @classmethod
     def from_columns(cls, columns: DataFrame, version: int = 1) -> Schema:
         """Read a table of ``column_id``, ``table_name``, ``column_name`` and ``data_type``."""
@@ -98,7 +102,7 @@ class Schema:
         return cls(saved["tables"], saved["parents"], saved["version"], changes, saved["hints"])
 
     def to_json(self) -> str:
-        """The export format: version, hash, hints, tables, parent links and what this version changed."""
+        """The saved form: version, hash, hints, tables, parent links and what this version changed."""
         header = {"version": self.version, "version_hash": self.version_hash, "hints": self.hints}
         changes = [change._asdict() for change in self.changes]
         return json.dumps({**header, "tables": self.tables, "parents": self.parents, "changes": changes}, indent=2)
@@ -139,7 +143,7 @@ class Schema:
         kept_apart = not coerce_to_text and data_type == "text" and value_type not in ("text", "timestamp")
         if data_type is None or (fits(value_type, data_type) and not kept_apart):
             return column
-        return self.column_for(table, f"{column}__v_{normal_name(value_type)}", value_type, coerce_to_text)
+        return self.column_for(table, f"{column}{VARIANT_MARK}{normal_name(value_type)}", value_type, coerce_to_text)
 
     def evolve(self, sightings: Iterable[Sighting], coerce_to_text: bool = True) -> Schema:
         """The next version, with room for ``sightings``; this schema itself if it has room already.

@@ -43,22 +43,25 @@ def admit(
     completed: DataFrame,
     spec: TableSpec,
     schema: Schema,
+    check_size: bool = False,
 ) -> Gate:
     """Hold back the records of loads that have failed, have ``completed`` before or break the contract.
 
-    Every record is judged against ``schema``, also those that a merge would go on to drop.
+    Every record is judged against ``schema``, also those that a merge would go on to drop. With ``check_size``,
+    which costs a pass over the records, the loads that the bound on columns has no room for fail as well.
     """
     single = isinstance(load_id, str)
-    nothing_to_judge = single and attempts is None and not spec.contract.frozen_rules
+    nothing_to_judge = single and attempts is None and not spec.contract.frozen_rules and not check_size
     records = _with_route(with_load_id(records, load_id), spec)
     attempts = _attempted_loads(records, attempts, load_id, spec)
     if nothing_to_judge:
         return Gate(records, attempts, attempts, None)
 
     drift = None
+    if check_size:
+        attempts = _with_oversized(attempts, cells_per_load(records, spec, schema), schema, spec.max_columns)
     if spec.contract.frozen_rules:
-        found = find_drift(cells_per_load(records, spec, schema), schema).join(completed, LOAD_ID, "left_anti")
-        drift = materialize(found.withColumn("forbidden", spec.contract.forbids(F.col("rule"))))
+        drift = materialize(judge_drift(records, spec, schema).join(completed, LOAD_ID, "left_anti"))
         attempts = _with_violations(attempts, drift.where("forbidden"))
     judged = materialize(attempts.join(completed.withColumn("repeated", F.lit(True)), LOAD_ID, "left"))
     # The loads held back are usually few. Stored apart, Spark can see that, and then leaves the records unshuffled.
@@ -67,6 +70,29 @@ def admit(
     return Gate(records, judged.where("repeated IS NULL"), accepted, drift)
 
 
+def judge_drift(records: DataFrame, spec: TableSpec, schema: Schema) -> DataFrame:
+    """What each load holds that the guarded schema has no room for, and whether that is ``forbidden``."""
+    guarded = Schema().with_declared(spec.columns) if spec.judge_by_declared else schema
+    found = find_drift(cells_per_load(records, spec, guarded), guarded)
+    return found.withColumn("forbidden", spec.contract.forbids(F.col("rule")))
+
+
+def _with_oversized(attempts: DataFrame, cells: DataFrame, schema: Schema, limit: int) -> DataFrame:
+    """Admit loads from the narrowest up, while their columns and the schema's stay within ``limit``; fail the rest."""
+    entry = ["table_name", "column_name", "value_type"]
+    cells = materialize(cells.select(LOAD_ID, *entry))
+    widths = cells.groupBy(LOAD_ID).agg(F.least(F.count("*"), F.lit(limit + 1)).alias("width"))
+    known = schema.to_columns(cells.sparkSession).selectExpr(*entry[:2], "data_type AS value_type", "0 AS width")
+    narrowest = union_all([attach(cells, widths, [LOAD_ID]), known]).groupBy(*entry).agg(F.min("width").alias("width"))
+    room = limit
+    for width, n_entries in sorted(narrowest.groupBy("width").count().collect()):
+        room -= n_entries
+        if room < 0:
+            failure = F.lit(f"the schema would have over {limit} columns")
+            return _with_failures(attempts, widths.where(F.col("width") >= width).select(LOAD_ID, failure))
+    return attempts
+
+
 def _with_route(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(ROUTE_ID, hash_id(*map(F.col, spec.route_by))) if spec.route_by else rows
 
@@ -74,7 +100,7 @@ def _with_route(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def _attempted_loads(
     records: DataFrame, attempts: DataFrame | None, load_id: str | Column, spec: TableSpec
 ) -> DataFrame:
-    identity = [LOAD_ID, ROUTE_ID] if spec.route_by else [LOAD_ID]
+    identity = [LOAD_ID, ROUTE_ID, *spec.route_by] if spec.route_by else [LOAD_ID]
     if attempts is not None:
         failure = "failure" if "failure" in attempts.columns else "string(NULL) AS failure"
         return _with_route(with_load_id(attempts, load_id), spec).selectExpr(*identity, failure).distinct()
@@ -87,8 +113,10 @@ def _attempted_loads(
 
 def _with_violations(attempts: DataFrame, violations: DataFrame) -> DataFrame:
     what = F.format_string("%s is frozen: %s in %s.%s", "rule", "value_type", "table_name", "column_name")
-    return (
-        attempts.join(violations.groupBy(LOAD_ID).agg(F.min(what).alias("violation")), LOAD_ID, "left")
-        .withColumn("failure", F.coalesce("failure", "violation"))
-        .drop("violation")
-    )
+    return _with_failures(attempts, violations.groupBy(LOAD_ID).agg(F.min(what)))
+
+
+def _with_failures(attempts: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Let loads fail for these reasons, unless they have failed already."""
+    failed = attempts.join(reasons.toDF(LOAD_ID, "_reason"), LOAD_ID, "left")
+    return failed.withColumn("failure", F.coalesce("failure", "_reason")).drop("_reason")

@@ -17,7 +17,6 @@ from quayside.operators.keyed import latest_by_key
 from quayside.operators.schema import Schema
 from quayside.runtime import materialize
 from quayside.sinks.dataset import Change, Dataset
-from quayside.storage import Storage
 
 LOADS = "ing_loads"
 SCHEMA_VERSIONS = "ing_schema_versions"
@@ -51,7 +50,8 @@ def last_attempts(dataset: Dataset, name: str) -> DataFrame:
 
 
 def completed_loads(dataset: Dataset, name: str) -> DataFrame:
-    """The ids of the loads whose data is stored."""
+    """The ids of the loads whose data is stored, once a commit that stopped halfway has been finished."""
+    dataset.recover()
     return loads(dataset, name).where(F.col("status") == COMPLETED).select(F.col("load_id").alias(LOAD_ID))
 
 
@@ -102,17 +102,9 @@ def record_schema(dataset: Dataset, name: str, schema: Schema) -> Change:
     return Change(SCHEMA_VERSIONS, row)
 
 
-def export_schema(dataset: Dataset, name: str, folder: str) -> str:
-    """Write the latest schema to ``<folder>/<name>.v<version>.schema.json`` if it is not there, and return the path."""
-    schema, storage = stored_schema(dataset, name), Storage(dataset.spark)
-    path = f"{folder}/{name}.v{schema.version}.schema.json"
-    if not storage.exists(path):
-        storage.publish_text(path, schema.to_json())
-    return path
-
-
 def saved_bookmarks(dataset: Dataset, name: str, cursor: Cursor) -> DataFrame:
-    """The current ``bookmark`` of each scope of the table ``name``."""
+    """The current ``bookmark`` of each scope of the table ``name``, once a stopped commit has been finished."""
+    dataset.recover()
     states = dataset.read(BOOKMARKS, "state_id bigint, schema_name string, scope string, cursor_value string")
     return current_bookmarks(
         states.where(F.col("schema_name") == name).withColumnRenamed("scope", cursor.scope), cursor

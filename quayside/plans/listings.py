@@ -27,6 +27,7 @@ MERGED = TableSpec(
     mode="merge",
     primary_key=("id",),
     order_by=(RECORD_ID,),
+    range_by="id",
     # A price stays a number even if the first one ever seen was "on request".
     coerce_to_text=False,
 )
@@ -54,8 +55,8 @@ def append_listings(
 def screen_listings(payloads: DataFrame, schema: Schema, dataset: Dataset) -> DataFrame:
     """Write the payloads that would load cleanly to one table and the rest, unchanged, to the quarantine.
 
-    The ``reason`` is ``unreadable``, ``no_key`` or ``data_type``; for the last, ``detail`` lists the columns whose
-    values do not fit ``schema``. Returns the quarantine.
+    The ``reason`` is ``unreadable``, ``too_deep``, ``no_key`` or ``data_type``; for the last, ``detail`` lists the
+    columns whose values do not fit ``schema``. Returns the quarantine.
     """
     columns = F.collect_set(F.concat_ws(".", "table_name", "column_name"))
     misfits = (

@@ -11,24 +11,26 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.columns import DOCUMENT, KEY_ID, LOAD_ID, ROOT_ID, ROUTE_ID, ROW_ID
+from quayside.columns import DOCUMENT, KEY_ID, KEY_RANGE, LOAD_ID, REQUIRED_COLUMNS, ROOT_ID, ROUTE_ID, ROW_ID
+from quayside.functions.key_ranges import key_range
 from quayside.functions.names import normal_name, quoted
 from quayside.functions.text import hash_id
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.ordered import numbered
-from quayside.operators.schema import Schema
+from quayside.operators.schema import VARIANT_MARK, Schema, SchemaTooLarge
 from quayside.plans import ledger
 from quayside.plans.gating import admit, with_load_id
-from quayside.plans.shaping import unpack
+from quayside.plans.shaping import Unpacked, surveyed_schema, unpack
 from quayside.plans.spec import TableSpec
-from quayside.runtime import concurrently, materialize, tasks_for_small_input, temporary_steps
+from quayside.runtime import concurrently, materialize, temporary_steps
 from quayside.sinks.dataset import Change, Dataset
+from quayside.sources.runs import ARRIVAL
 
 logger = logging.getLogger(__name__)
 
 
 class LoadRejected(Exception):
-    """A load broke its schema contract. It is on record with its violations, and none of its rows were written."""
+    """A load broke its schema contract or its bound on columns. It is on record, and none of its rows were written."""
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def load(
         along_with: Further changes for the same commit, such as bookmarks.
 
     Raises:
-        LoadRejected: A single named load broke the contract.
+        LoadRejected: A single named load broke the contract or the bound on columns.
+        SchemaTooLarge: A load broke that bound, and cannot be left out since ``along_with`` may depend on it.
     """
     single = isinstance(load_id, str)
     completed = ledger.completed_loads(dataset, spec.name)
@@ -83,12 +86,18 @@ def load(
     with temporary_steps(dataset.spark):
         known = saved.with_declared(spec.columns)
         gate = admit(records, attempts, load_id, completed, spec, known)
-        merging = spec.mode == "merge"
-        rows = _winners_with_ids(gate.records, spec, dataset) if merging else _all_with_ids(gate.records, spec)
-        unpacked = unpack(rows, spec, known)
-        schema, reports = unpacked.evolved_schema(), []
+        ranges = saved.hints.get("key_ranges") if saved.tables else _new_key_ranges(spec, dataset)
+        judged = gate.drift is not None
+        try:
+            unpacked, schema = _shape(gate.records, spec, dataset, known, ranges)
+        except SchemaTooLarge:
+            if along_with:
+                raise
+            gate, judged = admit(records, attempts, load_id, completed, spec, known, check_size=True), True
+            unpacked, schema = _shape(gate.records, spec, dataset, known, ranges)
+        reports = []
         if schema.tables != saved.tables:
-            schema = replace(schema, version=saved.version + 1, hints=spec.hints)
+            schema = replace(schema, version=saved.version + 1, hints={**spec.hints, "key_ranges": ranges})
             reports.append(ledger.record_schema(dataset, spec.name, schema))
         if gate.drift is not None:
             reports.append(ledger.record_drift(spec.name, gate.drift))
@@ -99,10 +108,10 @@ def load(
 
         tables = unpacked.tables(schema)
         history = ledger.record_loads(spec.name, schema, gate.attempts, tables[spec.name])
-        dataset.commit([*_data_changes(tables, schema, spec, dataset, gate.accepted), *reports, history, *along_with])
+        dataset.commit([*_data_changes(tables, schema, spec, dataset, gate.accepted), *reports, *along_with, history])
         logger.info("%s: %s of %d tables, schema version %d", spec.name, spec.mode, len(tables), schema.version)
-        if single and gate.drift is not None and not gate.drift.where("forbidden").isEmpty():
-            raise LoadRejected(f"load {load_id} breaks the contract of {spec.name}; see the table {ledger.DRIFT}")
+        if single and judged and (failed := gate.attempts.where("failure IS NOT NULL").first()):
+            raise LoadRejected(f"load {load_id} of {spec.name} is rejected: {failed.failure}")
     return LoadResult(schema)
 
 
@@ -118,6 +127,28 @@ def has_null_key(records: DataFrame, spec: TableSpec) -> Column:
     return reduce(or_, (field_of(records, name).isNull() for name in spec.primary_key))
 
 
+def _new_key_ranges(spec: TableSpec, dataset: Dataset) -> list | None:
+    """The column and width of the ranges by which a new family is divided, if it is."""
+    wanted = spec.range_by and spec.mode == "merge" and dataset.has_partitions and not spec.partition_by
+    return [spec.range_by, spec.range_width] if wanted else None
+
+
+def _shape(
+    records: DataFrame, spec: TableSpec, dataset: Dataset, known: Schema, ranges: Sequence | None
+) -> tuple[Unpacked, Schema]:
+    """Pick the records to be written, cut them into rows, and find the schema that they need."""
+    records = records.drop(KEY_RANGE)
+    if ranges and ranges[0] in spec.primary_key:
+        records = records.withColumn(KEY_RANGE, key_range(field_of(records, ranges[0]), ranges[1]))
+    merging = spec.mode == "merge"
+    if merging and spec.infer_from_superseded:
+        arrival = ARRIVAL if set(ARRIVAL) <= set(records.columns) else spec.order_by
+        known = surveyed_schema(records, spec, known, arrival)
+    rows = _winners_with_ids(records, spec, dataset) if merging else _all_with_ids(records, spec)
+    unpacked = unpack(rows, spec, known)
+    return unpacked, unpacked.evolved_schema()
+
+
 def _key_id(records: DataFrame, spec: TableSpec) -> Column:
     return hash_id(F.lit(spec.name), *(field_of(records, name) for name in spec.primary_key))
 
@@ -148,11 +179,10 @@ def _winners_with_ids(records: DataFrame, spec: TableSpec, dataset: Dataset) ->
 def _newer_than_stored(winners: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
     names = [normal_name(name) for name in spec.order_by]
     order = [F.col(quoted(name)).alias(stored) for name, stored in zip(spec.order_by, names, strict=True)]
-    stored = dataset.read(spec.name, winners.select(ROW_ID, *order).schema)
-    if tasks_for_small_input(stored) is None:
-        # A small batch then filters the stored keys where they are read, and they need not all be shuffled.
-        winners = materialize(winners)
-        stored = stored.join(winners.select(ROW_ID), ROW_ID, "left_semi")
+    # Stored, the batch has a known size. A small one then filters the stored keys where they are read.
+    winners = materialize(winners)
+    stored = dataset.read(spec.name, winners.select(ROW_ID, *order).schema, within=_keys(winners, spec))
+    stored = stored.join(winners.select(ROW_ID), ROW_ID, "left_semi")
     return (
         winners.join(stored.select(ROW_ID, F.struct(*names).alias("_stored")), ROW_ID, "left")
         .where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
@@ -164,23 +194,39 @@ def _data_changes(
     tables: Mapping[str, DataFrame], schema: Schema, spec: TableSpec, dataset: Dataset, accepted: DataFrame
 ) -> list[Change]:
     """What the write mode does to every table of the family, also to those that these records have no rows for."""
+    root = tables[spec.name]
+    by_route = spec.mode == "replace" and bool(spec.route_by)
     from_root = from_children = None
     if spec.mode == "merge":
-        from_root = _superseded_roots(tables[spec.name].select(ROW_ID), spec, dataset)
+        from_root = _superseded_roots(_keys(root, spec), spec, dataset)
         from_children = from_root.withColumnRenamed(ROW_ID, ROOT_ID)
-    elif spec.mode == "replace" and spec.route_by:
-        from_root = from_children = materialize(accepted.select(ROUTE_ID).dropna().distinct())
-    truncate = spec.mode == "replace" and not spec.route_by and not accepted.isEmpty()
-    children = [name for name in schema.tables if name != spec.name]
+    elif by_route:
+        from_root = from_children = materialize(accepted.select(ROUTE_ID, *spec.route_by).distinct()).dropna("all")
+    truncate = spec.mode == "replace" and not by_route and not accepted.isEmpty()
+    family_folders = (KEY_RANGE,) if KEY_RANGE in root.columns else (ROUTE_ID,) if by_route else ()
+
+    def change(table: str, evict: DataFrame | None, folders: tuple[str, ...], key: Sequence[str] = ()) -> Change:
+        whole = by_route and folders in (spec.route_by, (ROUTE_ID,))
+        return Change(table, tables.get(table), evict, truncate, folders, whole, (*REQUIRED_COLUMNS, *key))
+
+    # A key with values in a variant column has nulls in its own.
+    mixed = {name.partition(VARIANT_MARK)[0] for name in root.columns if VARIANT_MARK in name}
+    key = sorted(set(map(normal_name, spec.primary_key)) - mixed) if spec.mode == "merge" else ()
     return [
-        Change(spec.name, tables[spec.name], from_root, truncate, spec.partition_by),
-        *(Change(name, tables.get(name), from_children, truncate) for name in children),
+        change(spec.name, from_root, spec.partition_by or family_folders, key),
+        *(change(name, from_children, family_folders) for name in schema.tables if name != spec.name),
     ]
 
 
-def _superseded_roots(ids: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
+def _keys(roots: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ids of root rows, with those of their partition columns that follow from the key and so never change."""
+    fixed = [KEY_RANGE, *(name for name in spec.partition_by if name in spec.primary_key)]
+    return roots.select(ROW_ID, *(name for name in fixed if name in roots.columns))
+
+
+def _superseded_roots(keys: DataFrame, spec: TableSpec, dataset: Dataset) -> DataFrame:
     """Merged rows have their key's hash as id. Rows that were appended or replaced carry that hash beside it."""
-    if not dataset.has_table(spec.name) or KEY_ID not in (stored := dataset.scan(spec.name)).columns:
-        return ids
-    appended = stored.join(ids.withColumnRenamed(ROW_ID, KEY_ID), KEY_ID, "left_semi")
-    return materialize(ids.union(appended.select(ROW_ID)))
+    if not dataset.has_table(spec.name) or KEY_ID not in dataset.columns(spec.name):
+        return keys
+    stored = dataset.scan(spec.name, within=keys).select(KEY_ID, ROW_ID)
+    return materialize(keys.unionByName(stored.join(keys.withColumnRenamed(ROW_ID, KEY_ID), KEY_ID).drop(KEY_ID)))

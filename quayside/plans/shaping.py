@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from quayside.columns import DOCUMENT, LIST_IDX, LOAD_ID, PARENT_ID, ROOT_ID, ROUTE_ID, ROW_ID, SYSTEM_PREFIX
+from quayside.columns import DOCUMENT, KEY_RANGE, LIST_IDX, LOAD_ID, PARENT_ID, ROOT_ID, ROUTE_ID, ROW_ID, SYSTEM_PREFIX
 from quayside.functions.names import SEPARATOR, normal_name, quoted
 from quayside.functions.text import EXACT_JSON
 from quayside.functions.times import instant_text, to_instant
@@ -19,13 +19,24 @@ from quayside.operators.documents import document_rows, pick_cells, with_lineage
 from quayside.operators.keyed import union_all
 from quayside.operators.nested import split_tables
 from quayside.operators.profiling import column_types, count_cells
-from quayside.operators.schema import SPARK_TYPES, Schema, Sighting, collect_schema_rows, type_name
+from quayside.operators.schema import (
+    SPARK_TYPES,
+    VARIANT_MARK,
+    Schema,
+    Sighting,
+    check_schema_size,
+    collect_schema_rows,
+    type_name,
+)
 from quayside.plans.spec import TableSpec
 from quayside.runtime import materialize, spread
 
 _CELLS = "_ing_cells"
 _ENTRY = ("table_name", "parent_table", "column_name", "value_type", "label")
 
+# By a cell's type and its column's: the type of a copy that keeps the cell as it was.
+_ORIGINAL_TYPES = {("bigint", "double"): "bigint", ("timestamp", "timestamp"): "text"}
+
 
 @dataclass
 class Unpacked:
@@ -55,7 +66,11 @@ class Unpacked:
                 kinds[table, parent, column].add(kind)
         mixed = {column: found for column, found in kinds.items() if len(found) > 1}
         decided = [Sighting(*column, kind) for column, kind in self._first_types(mixed).items()]
-        return self.known.evolve(decided + [Sighting(*entry[:4]) for entry in self._entries], self.spec.coerce_to_text)
+        sightings = decided + [Sighting(*entry[:4]) for entry in self._entries]
+        copies = self._originals(self.known.evolve(sightings, self.spec.coerce_to_text)).values()
+        schema = self.known.evolve([*sightings, *copies], self.spec.coerce_to_text)
+        check_schema_size(sum(map(len, schema.tables.values())), self.spec.max_columns)
+        return schema
 
     def tables(self, schema: Schema) -> dict[str, DataFrame]:
         """The family under ``schema``: values in their own or in variant columns, and no untyped column."""
@@ -64,7 +79,17 @@ class Unpacked:
 
     @cached_property
     def _entries(self) -> list[Row]:
-        return sorted(collect_schema_rows(self.cell_counts().select(*_ENTRY)), key=str)
+        return sorted(collect_schema_rows(self.cell_counts().select(*_ENTRY), self.spec.max_columns), key=str)
+
+    def _originals(self, schema: Schema) -> dict[tuple[str, str], Sighting]:
+        """By table and label, the variant columns that get a copy of the cells that ``schema`` widens or parses."""
+        copies = {}
+        for table, parent, column, kind, label in self._entries:
+            if label and kind and not self.spec.coerce_to_text:
+                stored_as = schema.tables[table][schema.column_for(table, column, kind, coerce_to_text=False)]
+                if original := _ORIGINAL_TYPES.get((kind, stored_as)):
+                    copies[table, label] = Sighting(table, parent, column + VARIANT_MARK + original, original)
+        return copies
 
     def _count_typed(self, table: str, by: Sequence[str]) -> DataFrame:
         rows, stored = self.typed[table], self.known.tables.get(table, {})
@@ -92,13 +117,13 @@ class Unpacked:
             return {column: "double" if kinds == {"bigint", "double"} else "text" for column, kinds in mixed.items()}
         rows = _of_tables(self.documents, *{table for table, _, _ in mixed})
         types = column_types(rows, F.col("order")).select("table_name", "column_name", "data_type")
-        first = {(table, column): kind for table, column, kind in collect_schema_rows(types)}
+        first = {(table, column): kind for table, column, kind in collect_schema_rows(types, self.spec.max_columns)}
         return {(table, parent, column): first[table, column] for table, parent, column in mixed}
 
     def _rows(self, table: str) -> DataFrame:
         if table in self.typed:
             return self.typed[table]
-        links = [ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, *([ROUTE_ID] if self.spec.route_by else [])]
+        links = [ROW_ID, PARENT_ID, ROOT_ID, LIST_IDX, *_inherited(self.documents)]
         return with_lineage(_of_tables(self.documents, table)).selectExpr(*links, f"cells AS {_CELLS}")
 
     def _fitted(self, table: str, schema: Schema) -> DataFrame:
@@ -111,16 +136,19 @@ class Unpacked:
         if cells:
             rows = rows.withColumn(_CELLS, pick_cells(_CELLS, cells)).select("*", f"{_CELLS}.*")
 
-        targets = {name: target(name, kind) for name, kind in typed.items() if kind}
-        targets |= {label: target(entry.column_name, entry.value_type) for label, entry in cells.items()}
+        targets = [(name, target(name, kind)) for name, kind in typed.items() if kind]
+        targets += [(label, target(entry.column_name, entry.value_type)) for label, entry in cells.items()]
+        for (own_table, label), copy in self._originals(schema).items():
+            targets += [(label, target(copy.column_name, copy.value_type))] if own_table == table else []
         sources, converted = defaultdict(list), {}
-        for source, name in targets.items():
-            sources[name].append(quoted(source))
+        for source, name in targets:
             # A plain cast between text and time would depend on the session's zone.
+            value = f"{source} as {name}"
             if source in cells and types[name] == "timestamp":
-                converted[source] = to_instant(F.col(source))
+                converted[value] = to_instant(F.col(source))
             elif typed.get(source) == "timestamp" and types.get(name) == "text":
-                converted[source] = instant_text(F.col(source))
+                converted[value] = instant_text(F.col(source))
+            sources[name].append(quoted(value if value in converted else source))
         columns = [
             f"CAST(coalesce({', '.join(sources[name])}) AS {SPARK_TYPES.get(kind, kind)}) AS {quoted(name)}"
             for name, kind in types.items()
@@ -134,7 +162,7 @@ def unpack(records: DataFrame, spec: TableSpec, known: Schema) -> Unpacked:
 
     The records are computed once, here, and each table later reads only its own part of them.
     """
-    records, inherit = _with_free_form_as_document(records), [ROUTE_ID] if spec.route_by else []
+    records, inherit = _with_free_form_as_document(records), _inherited(records)
     if spec.partition_by:
         # A table needs its partition columns from the start, even if its first load is empty.
         partitions = {name: type_name(records.schema[name].dataType) for name in spec.partition_by}
@@ -158,6 +186,16 @@ def unpack(records: DataFrame, spec: TableSpec, known: Schema) -> Unpacked:
     return Unpacked(spec, known, {**typed, spec.name: root}, documents)
 
 
+def surveyed_schema(records: DataFrame, spec: TableSpec, known: Schema, order_by: Sequence[str]) -> Schema:
+    """The known schema with room for ``records``, which are not stored. The first in ``order_by`` type a column."""
+    records = _with_free_form_as_document(records).withColumn(ROW_ID, F.lit(""))
+    documents = None
+    if DOCUMENT in records.columns:
+        ordered = spread(records).select(F.struct(*map(quoted, order_by)).alias("order"), DOCUMENT)
+        documents = _document_rows(ordered, spec, records.columns, values=False)
+    return Unpacked(spec, known, split_tables(records, spec.name), documents).evolved_schema()
+
+
 def cells_per_load(records: DataFrame, spec: TableSpec, known: Schema) -> DataFrame:
     """``n_cells`` per load, table, column and value type, without storing or decoding any value."""
     records = _with_free_form_as_document(records).withColumn(ROW_ID, F.lit(""))
@@ -177,10 +215,16 @@ def _document_rows(rows: DataFrame, spec: TableSpec, own_columns: Sequence[str],
         detect_timestamps=spec.detect_timestamps,
         skip=frozenset(map(normal_name, own_columns)),
         skip_prefixes=(SYSTEM_PREFIX, *spec.drop_prefixes),
+        reserved_prefixes=(SYSTEM_PREFIX,),
         strict=True,
     )
 
 
+def _inherited(rows: DataFrame) -> list[str]:
+    """The system columns that descendants have from their root."""
+    return [name for name in (ROUTE_ID, KEY_RANGE) if name in rows.columns]
+
+
 def _of_tables(documents: DataFrame, *tables: str) -> DataFrame:
     hashes = ", ".join(f"xxhash64('{table}')" for table in tables)
     return documents.where(F.expr(f"table_hash IN ({hashes})") & F.col("table_name").isin(*tables))

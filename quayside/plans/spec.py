@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from quayside.functions.names import normal_name
 from quayside.operators.contracts import Contract
+from quayside.operators.schema import MAX_SCHEMA_ENTRIES
 
 WRITE_MODES = ("append", "replace", "merge")
 
@@ -24,11 +25,20 @@ class TableSpec:
         keep_newer: Let a merge replace only those stored rows that are less in ``order_by``.
         route_by: Columns that divide the table into routes, such as one per parameter set.
         partition_by: Columns by whose values a file destination divides the root table into folders.
+        range_by: A column of the key by whose ranges a file destination divides a merged family into folders, so
+            that a merge reads and rewrites only the ranges in its batch. The family keeps those of its first load.
+        range_width: How many numbers make a range at least, or ``month`` for a key that is a date.
         contract: Which schema changes stop a load.
         columns: Types known in advance, by table and column.
+        judge_by_declared: Let the contract guard only those ``columns``, and not what earlier loads have added.
+        max_columns: The bound on the family's columns, one of several types counting for each. Where loads would
+            exceed it, the widest of them fail.
+        infer_from_superseded: Let the records that lose a merge shape the schema too, for one more pass over them.
         detect_timestamps: Type ISO date-time strings in documents as timestamps.
-        coerce_to_text: Write numbers and booleans into text columns as text, instead of into variant columns.
+        coerce_to_text: Write numbers and booleans into text columns as text. Otherwise every value stays readable
+            as what it was: these go to variant columns, as do copies of widened integers and of parsed date-times.
         drop_prefixes: Leave out top-level document fields with these prefixes, such as another tool's system fields.
+        notes: Further hints for the saved schema.
     """
 
     name: str
@@ -38,11 +48,17 @@ class TableSpec:
     keep_newer: bool = False
     route_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    range_by: str | None = None
+    range_width: int | str = 2**20
     contract: Contract = Contract()
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    judge_by_declared: bool = False
+    max_columns: int = MAX_SCHEMA_ENTRIES
+    infer_from_superseded: bool = False
     detect_timestamps: bool = True
     coerce_to_text: bool = True
     drop_prefixes: tuple[str, ...] = ()
+    notes: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", normal_name(self.name))
@@ -52,9 +68,11 @@ class TableSpec:
             raise ValueError("a merge needs a primary_key")
         if self.keep_newer and not self.order_by:
             raise ValueError("keep_newer needs order_by")
+        if self.range_by and self.mode == "merge" and self.range_by not in self.primary_key:
+            raise ValueError("range_by must be part of the primary_key, so that a row never changes its folder")
 
     @property
     def hints(self) -> dict[str, object]:
         """What an exported schema says about this table besides its columns."""
         keys = {"primary_key": list(self.primary_key), "route_by": list(self.route_by)}
-        return {"mode": self.mode, **keys, "frozen": self.contract.frozen_rules}
+        return {"mode": self.mode, **keys, "frozen": self.contract.frozen_rules, **self.notes}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.keyed import union_all
 from quayside.queries.workspace import RESPONSE_TABLES, Inputs, written_table
-from quayside.reports import fetching, lateness, loads, sketches
+from quayside.reports import fetching, lateness, loads, rejections, sketches
 from quayside.runtime import concurrently
 from quayside.sources import indicators, issues, trends
 
@@ -21,6 +21,16 @@ def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.key_checks(deliveries, "id", "updated_at", ["title", "state", "comments"])
 
 
+def rejected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run that the issue or the trend job rejects, with the first reason, the page and the records at fault."""
+    inputs = Inputs(spark, data_dir)
+    reports = {"issues": rejections.rejected_issue_runs, "trends": rejections.rejected_trend_runs}
+    rejected = union_all(
+        report(*inputs.recorded(name)).withColumn("source_name", F.lit(name)) for name, report in reports.items()
+    )
+    return rejected.select("run_id", "source_name", "target", "reason", "page", "n_bad")
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an audit of every load: what the ledger says, and how many rows it really left.
 

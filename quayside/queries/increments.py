@@ -59,7 +59,7 @@ def issues_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     issue_jobs.load_increment(
         deliveries.where(before("fetched_at", SECOND_LOAD_FROM)), dataset, "start", everything=True
     )
-    earlier = dataset.read("issues", "id bigint, arrival_id bigint").toDF("id", "earlier")
+    earlier = materialize(dataset.read("issues", "id bigint, arrival_id bigint").toDF("id", "earlier"))
     issue_jobs.reload_from_start(deliveries, dataset, "reload")
     stored = dataset.read(
         "issues",

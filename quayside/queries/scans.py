@@ -14,6 +14,7 @@ from quayside.functions.json_values import (
     json_members,
     json_string,
     list_length,
+    parse_json,
 )
 from quayside.functions.text import unescape_path
 from quayside.operators.keyed import latest_by_key
@@ -116,7 +117,7 @@ def raw_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     records = issues.extract(*Inputs(spark, data_dir).recorded("issues"), JOB_RUN_ID).records
     archive.archive_records(records.where(F.col(DOCUMENT).isNotNull()), root, "issues")
     issue = F.col("issue")
-    return decode_once(archive.read_record_archive(spark, root), issue=F.parse_json("line_text")).select(
+    return decode_once(archive.read_record_archive(spark, root), issue=parse_json(F.col("line_text"))).select(
         "run_id",
         "line_no",
         "stamp",

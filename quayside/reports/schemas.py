@@ -44,14 +44,19 @@ def key_spellings(documents: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def database_names(rows: DataFrame) -> DataFrame:
-    """Every column with its number of cells and the name that it gets in a database."""
-    name = F.col("column_name")
+    """Every column with its number of cells and the name that it gets in a database, which must be its alone."""
+    name, short = F.col("column_name"), F.col("short_name")
+    other = F.min(name).over(Window.partitionBy("table_name", short))
+    clash = F.format_string("in table %s, the columns %s and %s get one name", "table_name", "other", name)
     return (
         count_cells(rows)
         .where(name.isNotNull())
         .groupBy(*COLUMN)
         .agg(F.sum("n_cells").alias("n_cells"))
         .withColumns({"shortened": F.length(name) > MAX_NAME_LENGTH, "short_name": short_name_of(name)})
+        .withColumn("other", other)
+        .where(F.assert_true(F.col("other") == name, clash).isNull())
+        .drop("other")
     )
 
 

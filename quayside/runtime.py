@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.storage import Storage
+
 Result = TypeVar("Result")
 
 # Compressed input bytes per task for parsing and for writing, and the size up to which an input counts as small.
@@ -49,14 +51,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/quayside-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def step_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table. Inside ``temporary_steps`` it goes when the block ends."""
+    folder = _step_folder.get()
+    return f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return a scan of it.
 
     The result outlives any executor, lets each reader prune columns, and gives the planner a measured size.
     """
     spark = rows.sparkSession
-    folder = _step_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
+    path = step_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -70,8 +77,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(token)
-        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        Storage(spark).remove(folder)
 
 
 def tasks_for_small_input(rows: DataFrame, bytes_per_task: int = _PARSED_BYTES_PER_TASK) -> int | None:

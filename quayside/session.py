@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Splits the partition of a hot join key even where that costs one more shuffle afterwards.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the partition of a hot join key even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     # A load runs many small plans, and every load the same ones. These two let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

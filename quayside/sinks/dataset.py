@@ -20,8 +20,9 @@ from quayside.operators.schema import type_name
 class Change:
     """What a commit does to one table: take rows out, then add ``rows``, creating or widening the table as needed.
 
-    ``evict`` has one id column, and stored rows with one of its values go. With ``truncate`` all of them go.
-    ``partition_by`` gives file destinations one folder per value.
+    The first column of ``evict`` is an id, and stored rows with one of its values go. With ``truncate`` all go.
+    ``partition_by`` gives file destinations one folder per value. If ``evict`` has those columns too, no other folder
+    is searched, and with ``evicts_partitions`` those go whole. A database refuses nulls in the ``required`` columns.
     """
 
     table: str
@@ -29,24 +30,34 @@ class Change:
     evict: DataFrame | None = None
     truncate: bool = False
     partition_by: tuple[str, ...] = ()
+    evicts_partitions: bool = False
+    required: tuple[str, ...] = ()
 
 
 class Dataset(ABC):
     """A group of tables that change together. It has one writer at a time."""
 
     spark: SparkSession
+    has_partitions = False
 
     @abstractmethod
     def tables(self) -> list[str]:
         """The stored names of the tables that exist."""
 
     @abstractmethod
-    def scan(self, table: str) -> DataFrame:
-        """A table that exists, as it is stored."""
+    def scan(self, table: str, within: DataFrame | None = None) -> DataFrame:
+        """A table that exists, as it is stored. Partitions in which no row of ``within`` belongs may be left out."""
 
     @abstractmethod
     def commit(self, changes: Sequence[Change]) -> None:
-        """Apply one change per table, all or nothing."""
+        """Apply one change per table, in order. If this stops, none is applied or ``recover`` applies the rest."""
+
+    def recover(self) -> None:
+        """Finish a commit that stopped halfway. A writer calls this before it reads what earlier loads have left."""
+
+    def columns(self, table: str) -> list[str]:
+        """The stored columns of a table that exists."""
+        return self.scan(table).columns
 
     def stored_name(self, name: str) -> str:
         """What a table or column is called in this dataset."""
@@ -56,7 +67,7 @@ class Dataset(ABC):
         """Whether a table exists."""
         return self.stored_name(table) in self.tables()
 
-    def read(self, table: str, columns: str | StructType) -> DataFrame:
+    def read(self, table: str, columns: str | StructType, within: DataFrame | None = None) -> DataFrame:
         """Read a table in a fixed shape, however its inferred schema turned out.
 
         Each column takes its values from whichever stored column holds that type, variants included. A double
@@ -64,7 +75,7 @@ class Dataset(ABC):
         and a table that was never written as empty.
         """
         shape = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        rows = self.scan(table) if self.has_table(table) else self.spark.range(0).drop("id").limit(0)
+        rows = self.scan(table, within) if self.has_table(table) else self.spark.range(0).drop("id").limit(0)
         stored = {field.name: type_name(field.dataType) for field in rows.schema}
         selection = []
         for field in shape:

@@ -1,24 +1,25 @@
-"""Datasets of Parquet or gzipped JSON Lines files, one folder per table.
+"""Datasets of Parquet or gzipped JSON Lines files. A table is an ordinary folder that holds exactly its live rows.
 
-A commit writes into new subfolders and then publishes a small listing of the paths that make up each table.
-Nothing is overwritten or deleted, so readers keep the old tables until all new ones are complete, and a commit
-that stops halfway leaves only files that no listing names.
+Spark first writes all tables of a commit to a staging folder, while the old ones stay readable. Then the new files
+are moved in and the rewritten partitions exchanged, table by table. If that is interrupted, the next writer finishes
+it from the staging folder. What a commit supersedes is kept beside the tables and never deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.names import short_name
+from quayside.functions.names import quoted, short_name
 from quayside.functions.text import EXACT_JSON, WHOLE_JSON
 from quayside.operators.keyed import union_all
 from quayside.runtime import concurrently, gather, tasks_for_small_input
@@ -26,13 +27,13 @@ from quayside.session import listing_in_bulk
 from quayside.sinks.dataset import Change, Dataset
 from quayside.storage import Storage
 
-_WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip", **EXACT_JSON}}
-_READ_OPTIONS = {"parquet": {}, "json": WHOLE_JSON}
-_WRITE_ID = "_ing_write"
+# The folders beside the tables: their columns, commits under way, and the files that commits have superseded.
+SCHEMAS, STAGING, SUPERSEDED = "_ing_schemas", "_ing_staging", "_ing_superseded"
 
-# A small table is rewritten whole instead of being searched, and also when appends have fragmented it.
-SMALL_TABLE_BYTES = 32 * 1024**2
-MAX_PATHS_OF_SMALL_TABLE = 16
+_READY = "_READY"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {"parquet": _NO_SUCCESS_FILE, "json": {"compression": "gzip", **EXACT_JSON, **_NO_SUCCESS_FILE}}
+_READ_OPTIONS = {"parquet": {}, "json": WHOLE_JSON}
 
 
 @dataclass(frozen=True)
@@ -48,133 +49,152 @@ class FileStore:
         return FileDataset(self.spark, f"{self.root}/{name}", self.file_format)
 
 
-@dataclass(frozen=True)
-class _Table:
-    """A table's entry in the listing. ``paths`` are files, folders or globs inside its folder.
-
-    ``bytes_written`` counts from when the table was last empty, so it bounds its size. It is None if not measured.
-    """
+class _Table(NamedTuple):
+    """A table's columns, saved so that no reader has to infer them. It keeps the partitioning that it was made with."""
 
     name: str
-    schema: dict
-    partition_by: Sequence[str]
-    paths: Sequence[str]
-    bytes_written: int | None = 0
+    schema: StructType
+    partition_by: tuple[str, ...]
 
 
 class FileDataset(Dataset):
     """The tables under one folder."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", small_table_bytes: int = SMALL_TABLE_BYTES
-    ):
+    has_partitions = True
+
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}, not {file_format!r}")
         self.spark, self.root, self.file_format = spark, root, file_format
-        self.small_table_bytes = small_table_bytes
         self._storage = Storage(spark)
-        self._last_seen: tuple[int, dict[str, _Table]] = 0, {}
 
     def folder(self, table: str) -> str:
         """The folder that holds a table's files."""
         return f"{self.root}/{short_name(table)}"
 
     def tables(self) -> list[str]:
-        return list(self._listing()[1])
+        saved = (name for name in self._storage.children(f"{self.root}/{SCHEMAS}") if name.endswith(".json"))
+        return sorted(self._table(name.removesuffix(".json")).name for name in saved)
+
+    def has_table(self, table: str) -> bool:
+        return self._storage.is_present(f"{self.root}/{_schema_file(table)}")
+
+    def columns(self, table: str) -> list[str]:
+        return self._table(table).schema.names
 
-    def scan(self, table: str) -> DataFrame:
-        return self._scan(self._listing()[1][table])
+    def scan(self, table: str, within: DataFrame | None = None) -> DataFrame:
+        stored = self._table(table)
+        return self._scan(stored, self._partitions(stored, within) if _names_partitions(within, stored) else [""])
 
     def commit(self, changes: Sequence[Change]) -> None:
-        number, tables = self._listing()
-        write_id = f"{number + 1}-{uuid.uuid4().hex[:12]}"
-        effective = [change for change in changes if change.rows is not None or change.table in tables]
-        writes = [partial(self._apply, change, tables.get(change.table), write_id) for change in effective]
-        tables = tables | {table.name: table for table in concurrently(self.spark, writes)}
-        listing = {"number": number + 1, "tables": [asdict(table) for table in tables.values()]}
-        self._storage.publish_text(self._listing_path(number + 1), json.dumps(listing))
-        self._last_seen = number + 1, tables
+        self.recover()
+        commit_id = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
+        staging = f"{self.root}/{STAGING}/{commit_id}"
+        effective = [change for change in changes if change.rows is not None or self.has_table(change.table)]
+        try:
+            rewritten = concurrently(self.spark, [partial(self._stage, change, staging) for change in effective])
+        except BaseException:
+            self._storage.remove(staging)
+            raise
+        staged = {change.table: partitions for change, partitions in zip(effective, rewritten, strict=True)}
+        self._storage.publish_text(f"{staging}/{_READY}", json.dumps(staged))
+        self._publish_all(commit_id, staged)
+        self._storage.remove(staging)
+
+    def recover(self) -> None:
+        for commit_id in self._storage.children(f"{self.root}/{STAGING}"):
+            if self._storage.is_present(ready := f"{self.root}/{STAGING}/{commit_id}/{_READY}"):
+                self._publish_all(commit_id, json.loads(self._storage.read_text(ready)))
+                self._storage.rename(ready, f"{ready}.finished")
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small commits have fragmented into evenly sized files."""
+        self.recover()
         self.commit([Change(table, self.scan(table).hint("rebalance"), truncate=True)])
 
-    def _listing(self) -> tuple[int, dict[str, _Table]]:
-        """The number and tables of the last commit. It is read again only when a newer one has appeared."""
-        if self._storage.exists(self._listing_path(self._last_seen[0] + 1)):
-            listing = json.loads(self._storage.read_text(self._storage.last_match(f"{self.root}/_commits/*.json")))
-            self._last_seen = listing["number"], {entry["name"]: _Table(**entry) for entry in listing["tables"]}
-        return self._last_seen
-
-    def _listing_path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:012d}.json"
-
-    def _scan(self, table: _Table) -> DataFrame:
-        schema, folder = StructType.fromJson(table.schema), self.folder(table.name)
-        reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format]).schema(schema)
-        if not table.paths:
-            return reader.load([])
+    def _table(self, name: str) -> _Table:
+        saved = json.loads(self._storage.read_text(f"{self.root}/{_schema_file(name)}"))
+        return _Table(saved["name"], StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]))
+
+    def _partitions(self, table: _Table, rows: DataFrame) -> list[str]:
+        """The subfolders, such as ``/day=1``, in which ``rows`` belong. The empty one stands for a whole table."""
+        if not table.partition_by:
+            return [""]
+        naming = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        values = rows.select(*(F.col(quoted(name)).cast("string") for name in table.partition_by)).distinct()
+        return ["/" + "/".join(map(naming.getPartitionPathString, table.partition_by, row)) for row in values.collect()]
+
+    def _scan(self, table: _Table, partitions: Sequence[str]) -> DataFrame:
+        folder = self.folder(table.name)
+        reader = self.spark.read.schema(table.schema).options(**_READ_OPTIONS[self.file_format])
+        # A closing brace is the one character of a glob that Spark does not escape in a folder's name.
+        paths = [folder + own.replace("}", r"\}") for own in partitions if self._storage.is_present(folder + own)]
         with listing_in_bulk(self.spark):
-            return reader.load([f"{folder}/{path}" for path in table.paths], basePath=folder).drop(_WRITE_ID)
-
-    def _apply(self, change: Change, stored: _Table | None, write_id: str) -> _Table:
-        table = stored or _Table(change.table, StructType().jsonValue(), change.partition_by, [])
-        parts = [] if change.rows is None else [change.rows]
-        if change.truncate:
-            table = replace(table, paths=[])
-        elif change.evict is not None and table.paths:
-            touched, untouched = self._files_holding(table, change.evict)
-            if touched:
-                rewritten = self._scan(replace(table, paths=touched))
-                parts.append(rewritten.join(change.evict, change.evict.columns, "left_anti"))
-                table = replace(table, paths=untouched)
-        elif len(table.paths) >= MAX_PATHS_OF_SMALL_TABLE and self._is_small(table):
-            parts.append(self._scan(table))
-            table = replace(table, paths=[])
-        return self._write(table, union_all(parts), write_id) if parts else table
-
-    def _is_small(self, table: _Table) -> bool:
-        return table.bytes_written is not None and table.bytes_written < self.small_table_bytes
-
-    def _files_holding(self, table: _Table, ids: DataFrame) -> tuple[list[str], list[str]]:
-        """Split a table's paths into the files with one of ``ids``, which must be rewritten, and the rest."""
-        if self._is_small(table):
-            return list(table.paths), []
-        rows = self._scan(table)
-        uri = rows.metadataColumn("_metadata")["file_path"]
-        files = (
-            rows.select(*ids.columns, F.substring_index(uri, "/", -2 - len(table.partition_by)).alias("path"))
-            .join(ids.withColumn("hit", F.lit(True)), ids.columns, "left")
-            .groupBy("path")
-            .agg(F.max("hit"))
-        )
-        # One row per file, which is no more than the listing that Spark holds for the scan.
-        hits = {unquote(path).replace("}", r"\}"): hit for path, hit in files.collect()}
-        touched = [path for path, hit in hits.items() if hit]
-        broken_up = set(map(_write_of, touched))
-        whole_writes = [path for path in table.paths if _write_of(path) not in broken_up]
-        return touched, whole_writes + [path for path, hit in hits.items() if not hit and _write_of(path) in broken_up]
-
-    def _write(self, table: _Table, rows: DataFrame, write_id: str) -> _Table:
-        folder, subfolder = self.folder(table.name), f"{_WRITE_ID}={write_id}"
-        options = {"format": self.file_format, **_WRITE_OPTIONS[self.file_format]}
-        if table.partition_by:
+            return reader.load(paths, self.file_format, **{"basePath": folder} if paths else {})
+
+    def _stage(self, change: Change, staging: str) -> list[str]:
+        """Write the new rows, with the surviving ones of the partitions that lose any, and return those partitions."""
+        stored = self._table(change.table) if self.has_table(change.table) else None
+        table = stored or _Table(change.table, StructType(), tuple(change.partition_by))
+        parts, rewritten = [] if change.rows is None else [change.rows], []
+        if stored and change.truncate:
+            rewritten = [""]
+        elif stored and change.evict is not None:
+            ids = change.evict.select(change.evict.columns[0])
+            if _names_partitions(change.evict, table):
+                rewritten = self._partitions(table, change.evict)
+            else:
+                rewritten = self._partitions(table, self._scan(table, [""]).join(ids, ids.columns, "left_semi"))
+            if not (change.evicts_partitions and table.partition_by == tuple(change.partition_by)):
+                parts.append(self._scan(table, rewritten).join(ids, ids.columns, "left_anti"))
+        folder = f"{staging}/{short_name(table.name)}"
+        if parts:
+            widened = self._write(table, union_all(parts), folder)
+            if widened != stored:
+                described = json.dumps({**widened._asdict(), "schema": widened.schema.jsonValue()})
+                self._storage.publish_text(f"{staging}/{_schema_file(table.name)}", described)
+        for partition in rewritten:
+            self._storage.make_folder(folder + partition)
+        return rewritten
+
+    def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
+        """Write ``rows`` to a new folder in the table's layout, and return the table with any columns they add."""
+        schema = StructType([*table.schema, *(field for field in rows.schema if field.name not in table.schema.names)])
+        by = table.partition_by
+        if any(schema[name].dataType.typeName() == "timestamp" for name in by):
+            raise ValueError("the name of a folder for a time depends on the time zone: partition by a date instead")
+        if lacking := [name for name in by if name not in rows.columns]:
+            rows = rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in lacking})
+        if by:
             # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-            tasks, by = tasks_for_small_input(rows), table.partition_by
-            routed = rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
-            writer = routed.withColumn(_WRITE_ID, F.lit(write_id)).write.partitionBy(*by, _WRITE_ID)
-            writer.mode("append").save(folder, **options)
-            size = None
-        else:
-            gather(rows).write.save(f"{folder}/{subfolder}", **options)
-            size = self._storage.size(f"{folder}/{subfolder}") + (table.bytes_written if table.paths else 0)
-        written = "/".join([*(f"{name}=*" for name in table.partition_by), subfolder])
-        paths = [*table.paths, written] if self._storage.exists(f"{folder}/{written}") else table.paths
-        known = StructType.fromJson(table.schema)
-        widened = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        return replace(table, schema=widened.jsonValue(), paths=paths, bytes_written=size)
-
-
-def _write_of(path: str) -> str:
-    """The subfolder that names the commit by which a path was written."""
-    return next(part for part in path.split("/") if part.startswith(f"{_WRITE_ID}="))
+            tasks = tasks_for_small_input(rows)
+            rows = rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
+        writer = (rows if by else gather(rows)).write.partitionBy(*by)
+        writer.save(folder, self.file_format, **_WRITE_OPTIONS[self.file_format])
+        if self.file_format == "json":
+            for path in self._storage.matches(folder + "/*" * len(by) + "/*.json.gz"):
+                self._storage.rename(path, path.removesuffix(".json.gz") + ".jsonl.gz")
+        return table._replace(schema=schema)
+
+    def _publish_all(self, commit_id: str, staged: Mapping[str, Sequence[str]]) -> None:
+        for table, rewritten in staged.items():
+            self._publish(commit_id, table, rewritten)
+
+    def _publish(self, commit_id: str, table: str, rewritten: Sequence[str]) -> None:
+        """Move a staged table into place. What has left the staging folder is done, so this can be repeated."""
+        staging, folder = f"{self.root}/{STAGING}/{commit_id}", short_name(table)
+        for path in [_schema_file(table), *(folder + partition for partition in rewritten)]:
+            if self._storage.is_present(f"{staging}/{path}"):
+                if self._storage.is_present(f"{self.root}/{path}"):
+                    self._storage.rename(f"{self.root}/{path}", f"{self.root}/{SUPERSEDED}/{commit_id}/{path}")
+                self._storage.rename(f"{staging}/{path}", f"{self.root}/{path}")
+        if self._storage.is_present(f"{staging}/{folder}"):
+            self._storage.move_into(f"{staging}/{folder}", self.folder(table))
+
+
+def _schema_file(table: str) -> str:
+    return f"{SCHEMAS}/{short_name(table)}.json"
+
+
+def _names_partitions(rows: DataFrame | None, table: _Table) -> bool:
+    return rows is not None and set(table.partition_by) <= set(rows.columns)

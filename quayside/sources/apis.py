@@ -35,14 +35,14 @@ def _in_path(name: str) -> Column:
     return F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
 
 
-def _until_short_page(request: Mapping) -> Callable[[str], bool]:
+def _until_short_page(request: Mapping) -> Callable[[bytes], bool]:
     n_read = 0
 
-    def has_next(body: str) -> bool:
+    def has_next(body: bytes) -> bool:
         nonlocal n_read
         try:
-            page = json.loads(body)
-        except ValueError:
+            page = json.loads(body.decode(errors="replace"), parse_constant=int)
+        except (ValueError, RecursionError):
             return False
         size = len(page) if isinstance(page, list) else 0
         n_read += size

@@ -8,7 +8,6 @@ import json
 from collections.abc import AsyncIterable, Callable, Iterable, Iterator, Mapping
 from datetime import date, time
 from decimal import Decimal
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,12 +15,15 @@ from pyspark.sql import functions as F
 
 from quayside.columns import DOCUMENT
 from quayside.operators.keyed import attach
-from quayside.runtime import materialize
+from quayside.runtime import materialize, step_path
 from quayside.sources.runs import Extract, arrival_columns
 
 Records = Iterable[Mapping] | AsyncIterable[Mapping]
 
-_RECORDS_PER_BATCH = 5_000
+# Records travel in chunks that end as soon as they have this much JSON text.
+CHUNK_CHARACTERS = 8 * 1024**2
+_CHARACTERS_PER_ROW = 200
+
 _OUTPUT = "run_id bigint, position bigint, document string, failure string"
 _ARROW_OUTPUT = pa.schema(
     [("run_id", pa.int64()), ("position", pa.int64()), ("document", pa.string()), ("failure", pa.string())]
@@ -60,31 +62,51 @@ def _run(generate: Callable[..., Records], run_id: int, arguments: Mapping) -> I
         yield {"run_id": run_id, "failure": f"{type(error).__name__}: {error}"}
 
 
+def _chunks(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += len(row.get("document", "")) + _CHARACTERS_PER_ROW
+        if size >= CHUNK_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(chunk, _ARROW_OUTPUT)
+            chunk, size = [], 0
+    yield pa.RecordBatch.from_pylist(chunk, _ARROW_OUTPUT)
+
+
 def extract(runs: DataFrame, generate: Callable[..., Records] | Records) -> Extract:
     """Call ``generate`` on the executors once per run, passing the run's non-null values for its parameters.
 
     It may be a generator function, plain or async, or return any iterable of dicts. Its output is stored once,
-    so it need not be repeatable. Records that are in memory already can be given instead of a function.
+    so it need not be repeatable. An iterable can be given instead of a function. It is drained here into the shared
+    folder, a chunk at a time, and every run gets all of its records.
     """
-    if not callable(generate):
-        given = list(_iterate(generate))
-        return extract(runs, lambda: given)
+    output = _generated(runs, generate) if callable(generate) else _drained(runs, generate)
+    outcomes = runs.join(output.where("failure IS NOT NULL").select("run_id", "failure"), "run_id", "left")
+    complete = outcomes.where("failure IS NULL").select("run_id", "started_at")
+    records = attach(output, complete, ["run_id"]).select(*arrival_columns(), F.col("document").alias(DOCUMENT))
+    return Extract(outcomes, records)
+
+
+def _drained(runs: DataFrame, records: Records) -> DataFrame:
+    spark, folder = runs.sparkSession, step_path(runs.sparkSession)
+    for last, chunk in enumerate(_chunks(_run(lambda: records, 0, {}))):
+        rows = spark.createDataFrame(pa.Table.from_batches([chunk]), _OUTPUT).drop("run_id")
+        rows.coalesce(1).write.parquet(f"{folder}/chunk={last}")
+    wanted = runs.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("chunk"))
+    return spark.read.parquet(folder).join(wanted, "chunk")
+
+
+def _generated(runs: DataFrame, generate: Callable[..., Records]) -> DataFrame:
     parameters = [name for name in inspect.signature(generate).parameters if name in runs.columns]
 
     def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
+        return _chunks(
             row
             for batch in batches
             for run in batch.to_pylist()
             for row in _run(generate, run["run_id"], {name: run[name] for name in parameters if run[name] is not None})
         )
-        while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _ARROW_OUTPUT)
 
     # A run is a small row that causes much work, so runs are dealt out by count and not by size.
     dealt = runs.select(*sorted({"run_id", *parameters})).repartition(runs.sparkSession.sparkContext.defaultParallelism)
-    output = materialize(dealt.mapInArrow(run_all, _OUTPUT))
-    outcomes = runs.join(output.where("failure IS NOT NULL").select("run_id", "failure"), "run_id", "left")
-    complete = outcomes.where("failure IS NULL").select("run_id", "started_at")
-    records = attach(output, complete, ["run_id"]).select(*arrival_columns(), F.col("document").alias(DOCUMENT))
-    return Extract(outcomes, records)
+    return materialize(dealt.mapInArrow(run_all, _OUTPUT))

@@ -7,7 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
 from itertools import count
 from urllib.error import HTTPError
@@ -24,14 +24,18 @@ from pyspark.sql.types import StructType
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, bytes | None]]
 
 # Takes a request and returns a function that tells, from each page's body in turn, whether another page follows.
-Pager = Callable[[Mapping], Callable[[str], bool]]
+Pager = Callable[[Mapping], Callable[[bytes], bool]]
 
 REQUEST_ID_HEADER = "X-Request-Id"
 
 # Besides timeouts and server errors, these statuses are retried: APIs use both to throttle.
 THROTTLED = (403, 429)
 
-_RESPONSE_COLUMNS = "run_id bigint, page int, attempt int, fetched_at timestamp, http_status int, body string"
+# A response's id is its time of arrival in microseconds, followed by the number of its worker.
+MAX_WORKERS = 1_000
+
+_RESPONSE_COLUMNS = """run_id bigint, page int, attempt int, fetched_at timestamp, http_status int, body binary,
+                       path string, parameters map<string,string>"""
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, bytes | None]:
@@ -64,6 +68,7 @@ class Api:
         secret_variable: The executors' environment variable that holds the credential, which thus never
             enters a plan, a log or the landed responses.
         secret_parameter: The query parameter that carries it. Without one it is sent as a bearer token.
+        read_secret: How an executor looks up ``secret_variable``, if not in its environment.
     """
 
     base_url: str
@@ -74,17 +79,22 @@ class Api:
     requests_per_second: float = 10
     secret_variable: str | None = None
     secret_parameter: str | None = None
+    read_secret: Callable[[str], str | None] = os.getenv
     transport: Transport = http_get
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.workers <= MAX_WORKERS:
+            raise ValueError(f"workers must be from 1 to {MAX_WORKERS}")
+
 
 class _Worker:
     """One task's connection to an API, keeping to its share of the request rate."""
 
     def __init__(self, api: Api):
-        self._api, self._next_turn = api, 0.0
+        self._api, self._next_turn, self._last_arrival = api, 0.0, datetime.now(UTC)
         self._headers, self._parameters = {}, dict(api.parameters)
         if api.secret_variable:
-            secret = os.environ.get(api.secret_variable)
+            secret = api.read_secret(api.secret_variable)
             if not secret:
                 raise RuntimeError(f"the executors have no environment variable {api.secret_variable}")
             if api.secret_parameter:
@@ -94,7 +104,7 @@ class _Worker:
 
     def attempts(self, run_id: int, page: int, path: str, parameters: Mapping[str, object]) -> list[dict]:
         """Ask until the server answers, refuses for good or the waits are used up."""
-        given = {name: value for name, value in parameters.items() if value is not None}
+        given = {name: str(value) for name, value in parameters.items() if value is not None}
         url = f"{self._api.base_url.rstrip('/')}/{path}?{urlencode({**given, **self._parameters})}"
         rows = []
         for attempt, wait in enumerate((0, *self._api.retry_waits), start=1):
@@ -102,15 +112,17 @@ class _Worker:
             self._next_turn = time.monotonic() + self._api.workers / self._api.requests_per_second
             headers = {**self._headers, REQUEST_ID_HEADER: f"{run_id}/{page}/{attempt}"}
             status, content = self._api.transport(url, headers, self._api.timeout)
-            body = None if content is None else content.decode(errors="replace")
+            self._last_arrival = max(datetime.now(UTC), self._last_arrival + timedelta(microseconds=1))
             rows.append(
                 dict(
                     run_id=run_id,
                     page=page,
                     attempt=attempt,
-                    fetched_at=datetime.now(UTC),
+                    fetched_at=self._last_arrival,
                     http_status=status,
-                    body=body,
+                    body=content,
+                    path=path,
+                    parameters=given,
                 )
             )
             if status is not None and status < 500 and status not in THROTTLED:
@@ -124,7 +136,8 @@ def fetch(
     """Send ``requests`` (``run_id``, ``page``, ``path`` and a map of ``parameters``) and return all attempts.
 
     They are first written to a new subfolder of ``landing``, so later steps never call the API again. With a
-    ``pager``, a request goes on to the next page for as long as that says so.
+    ``pager``, a request goes on to the next page for as long as that says so. A ``body`` holds the bytes that
+    came, ``parameters`` never hold the credential, and ``response_id`` rises in order of arrival.
     """
     shape = StructType.fromDDL(_RESPONSE_COLUMNS)
     arrow_shape = to_arrow_schema(shape)
@@ -137,14 +150,12 @@ def fetch(
                 paging = {page_parameter: page} if page_parameter else {}
                 rows = worker.attempts(request["run_id"], page, request["path"], {**request["parameters"], **paging})
                 yield pa.RecordBatch.from_pylist(rows, arrow_shape)
-                if rows[-1]["http_status"] != 200 or not has_next(rows[-1]["body"] or ""):
+                if rows[-1]["http_status"] != 200 or not has_next(rows[-1]["body"] or b""):
                     break
 
-    responses = (
-        requests.repartition(api.workers)
-        .mapInArrow(fetch_all, shape)
-        .select(F.xxhash64("run_id", "page", "attempt", "fetched_at").alias("response_id"), "*")
-    )
+    response_id = F.unix_micros("fetched_at") * MAX_WORKERS + F.spark_partition_id()
+    responses = requests.repartition(api.workers).mapInArrow(fetch_all, shape)
+    responses = responses.select(response_id.alias("response_id"), "*")
     folder = f"{landing}/{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     responses.write.parquet(folder)
     return requests.sparkSession.read.schema(responses.schema).parquet(folder)

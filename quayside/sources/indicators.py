@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.columns import DOCUMENT
-from quayside.functions.names import normal_name_of
+from quayside.columns import DOCUMENT, SYSTEM_PREFIX
+from quayside.functions.names import normal_name, normal_name_of
 from quayside.functions.text import composite_key
 from quayside.functions.xml_pages import xml_page
 from quayside.operators.nested import tag
@@ -22,6 +22,9 @@ XML_TAG = "wb:data"
 KEY = "indicator_country_date"
 KEY_FIELDS = ("indicator_id", "country_id", "date")
 
+_OWN_COLUMNS = ("table_name", KEY, "job_id")
+_MAX_PLAIN_FIELDS = 200
+
 
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Per successful attempt: its ``records``, ``n_records`` (null if malformed) and what its root announces."""
@@ -47,7 +50,7 @@ def is_last_page() -> Column:
 
 def read_pages(runs: DataFrame, responses: DataFrame) -> Paging:
     """Page through each run, parsing every page once. The pages carry their ``records``."""
-    parsed = materialize(parse_pages(responses))
+    parsed = materialize(parse_pages(responses.join(runs.select("run_id"), "run_id", "left_semi")))
     no_codes = F.when(F.col("country_code").isNull() | F.col("indicator_code").isNull(), "no country or indicator")
     paging = follow_pages(runs, parsed.drop("records"), is_last_page(), no_codes)
     return Paging(paging.runs, parsed.select("response_id", "records").join(paging.pages, "response_id"))
@@ -66,10 +69,20 @@ def table_name() -> Column:
 def extract(runs: DataFrame, responses: DataFrame, job_id: int) -> Extract:
     """The records of the complete runs, each with its ``table_name``, its key and ``job_id``."""
     paging = read_pages(runs.withColumn("table_name", table_name()), responses)
-    keyed = records(paging.complete_pages).select(
+    found = records(paging.complete_pages)
+    keyed = found.select(
         "table_name",
         composite_key(*(F.col("fields")[name] for name in KEY_FIELDS)).alias(KEY),
         *arrival_columns(F.col("page")),
-        F.to_json("fields").alias(DOCUMENT),
+        *_field_columns(found),
     )
     return Extract(paging.runs, tag(keyed, job_id=job_id))
+
+
+def _field_columns(found: DataFrame) -> list[Column]:
+    """A text column per field. Fields that are too many or clash are left, as a document, for the load to sort out."""
+    keys = sorted(key for (key,) in found.select(F.explode(F.map_keys("fields"))).distinct().take(_MAX_PLAIN_FIELDS))
+    names = {name for name in map(normal_name, keys) if name not in _OWN_COLUMNS and not name.startswith(SYSTEM_PREFIX)}
+    if len(names) == len(keys) < _MAX_PLAIN_FIELDS:
+        return [F.col("fields")[key].alias(normal_name(key)) for key in keys]
+    return [F.to_json("fields").alias(DOCUMENT)]

@@ -18,7 +18,7 @@ from quayside.functions.json_values import (
     parse_json,
     set_json_field,
 )
-from quayside.functions.text import EXACT_JSON, numeric_option
+from quayside.functions.text import EXACT_JSON, LONG_JSON, numeric_option
 from quayside.functions.times import to_instant
 from quayside.operators.incremental import Cursor
 from quayside.operators.keyed import attach, latest_by_key
@@ -88,9 +88,9 @@ def elements(pages: DataFrame, responses: DataFrame) -> DataFrame:
     Adds ``position``, the element as a variant (``issue``) and as JSON text (``document``, null unless it is an
     object), and its ``id`` and ``updated_at``.
     """
-    body, issue = F.col("body"), F.col("issue")
+    body, issue = F.col("body").cast("string"), F.col("issue")
     both_forms = F.arrays_zip(
-        json_list(F.parse_json(body)).alias("issue"), F.from_json(body, "array<string>").alias("text")
+        json_list(parse_json(body)).alias("issue"), F.from_json(body, "array<string>", LONG_JSON).alias("text")
     )
     return (
         spread(responses.select("response_id", "body"))

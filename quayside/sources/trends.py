@@ -19,7 +19,7 @@ from quayside.functions.json_values import (
     json_string,
     parse_json,
 )
-from quayside.functions.text import numeric_option
+from quayside.functions.text import LONG_JSON, numeric_option
 from quayside.functions.times import date_range_text, day_of, epoch_day, lookback_start
 from quayside.operators.nested import tag
 from quayside.runtime import spread
@@ -77,12 +77,13 @@ def points(bodies: DataFrame) -> DataFrame:
 
 def point_records(bodies: DataFrame) -> DataFrame:
     """Like ``points``, in the form that is loaded: ``date``, ``timestamp`` and a document that holds the values."""
-    body, point = F.col("body"), F.col("element.point")
+    body, point = F.col("body").cast("string"), F.col("element.point")
     both_forms = F.arrays_zip(
         json_list(parse_json(body), _POINTS_PATH).alias("point"),
-        F.from_json(body, _POINTS_AS_TEXT)["interest_over_time"]["timeline_data"].alias("text"),
+        F.from_json(body, _POINTS_AS_TEXT, LONG_JSON)["interest_over_time"]["timeline_data"].alias("text"),
     )
-    values = F.when(json_list(point, "$.values").isNotNull(), F.get_json_object("element.text", "$.values"))
+    values_text = F.from_json("element.text", "values string", LONG_JSON)["values"]
+    values = F.when(json_list(point, "$.values").isNotNull(), values_text)
     elements = bodies.select("*", F.posexplode(both_forms).alias("position", "element"))
     return (
         decode_once(elements, date=json_string(point, "$.date"), timestamp=json_string(point, "$.timestamp"))
@@ -93,7 +94,7 @@ def point_records(bodies: DataFrame) -> DataFrame:
 
 def has_nested_measure() -> Column:
     """Whether a point record has an object or a list where ``extracted_value`` should be a number."""
-    values = json_list(F.parse_json(DOCUMENT), "$.values")
+    values = json_list(parse_json(F.col(DOCUMENT)), "$.values")
     nested = F.exists(values, lambda value: F.schema_of_variant(json_field(value, "$.extracted_value")).contains("<"))
     return F.col(DOCUMENT).rlike(r'"extracted_value":[\[{]') & nested
 

@@ -28,16 +28,20 @@ class Storage:
         system, location = self._locate(pattern)
         return bool(system.globStatus(location))
 
-    def size(self, path: str) -> int:
-        """The bytes in a folder."""
+    def is_present(self, path: str) -> bool:
+        """Whether a file or folder has exactly this path."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        return system.exists(location)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches ``pattern``."""
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match the glob ``pattern``."""
         system, location = self._locate(pattern)
-        found = system.globStatus(location)
-        return found[len(found) - 1].getPath().toString() if found else None
+        return [found.getPath().toString() for found in system.globStatus(location) or []]
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        system, location = self._locate(folder)
+        return [found.getPath().getName() for found in system.listStatus(location)] if system.exists(location) else []
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its missing parents."""
@@ -65,7 +69,22 @@ class Storage:
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a new name, which must not be taken."""
+        """Give a file or folder a new name, which must not be taken. Missing parents are created."""
         system, location = self._locate(target)
+        system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise FileExistsError(f"cannot create {target}: it exists, or another writer got there first")
+
+    def move_into(self, source: str, target: str) -> None:
+        """Move all that is under ``source`` to the same place under ``target``. No file's name may be taken."""
+        system, location = self._locate(target)
+        if not system.isDirectory(location):
+            self.rename(source, target)
+            return
+        for name in self.children(source):
+            self.move_into(f"{source}/{name}", f"{target}/{name}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a working folder. Callers pass only one that they have just made, under a random name."""
+        system, location = self._locate(folder)
+        system.delete(location, True)

@@ -25,7 +25,7 @@ LANDED_LINES = TableSpec(
     indicator_jobs.TABLE, order_by=(*landed.FILE, "line_no"), detect_timestamps=False, coerce_to_text=False
 )
 RESTATED_POINTS = replace(
-    trend_jobs.POINTS, primary_key=(*trends.TIMELINE, "date"), order_by=("response_id", "position"), keep_newer=True
+    trend_jobs.POINTS, primary_key=(*trends.TIMELINE, "date"), order_by=("response_id", "position")
 )
 
 _STATE_ON_DISK = {

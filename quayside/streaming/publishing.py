@@ -30,6 +30,7 @@ def publish_completed_loads(
         return dataset.scan(table) if dataset.has_table(table) else like.limit(0)
 
     def publish(batch: DataFrame, batch_id: str) -> None:
+        dataset.recover()
         applied = small_table(dataset.spark, [(batch_id,)], "batch_id string")
         if not stored(_APPLIED_BATCHES, applied).where(F.col("batch_id") == batch_id).isEmpty():
             return

@@ -22,16 +22,103 @@ def _cursor(issue):
     return instant(field(issue, "updated_at", str))
 
 
-def issues_api_to_database(data_dir):
-    bookmarks, stored = {}, {}
+def _kept_issues(data_dir):
+    bookmarks = {}
     for run in plain.issue_runs(data_dir):
         if run.complete and all(field(issue, "id", int) is not None and _cursor(issue) for issue in run.records):
             kept = [issue for issue in run.records if _cursor(issue) >= bookmarks.get(run.repository, INITIAL)]
-            for issue in kept:
-                if issue["id"] not in stored or _cursor(issue) >= _cursor(stored[issue["id"]][1]):
-                    stored[issue["id"]] = run, issue
+            yield from ((run, issue) for issue in kept)
             if kept:
                 bookmarks[run.repository] = max(map(_cursor, kept))
+
+
+def _misfit(point):
+    measures = (value.get("extracted_value") for value in field(point, "values", list) or [] if isinstance(value, dict))
+    return any(plain.value_type(measure) != "bigint" for measure in measures if measure is not None)
+
+
+def rejected_runs(data_dir):
+    answered = plain.answers(data_dir, "issue_pages")
+    for run in plain.issue_runs(data_dir):
+        stop, paged = len(run.pages) + 1, [(page, own) for page, some in enumerate(run.pages, 1) for own in some]
+        keyless = [page for page, issue in paged if field(issue, "id", int) is None]
+        timeless = [page for page, issue in paged if not _cursor(issue)]
+        named = run.run_id, "issues", run.repository
+        if run.repository is None:
+            yield *named, "missing_parameter", None, None
+        elif not run.complete:
+            yield *named, "malformed" if (run.run_id, stop) in answered else "no_answer", stop, None
+        elif bad := keyless or timeless:
+            yield *named, "null_key" if keyless else "null_cursor", bad[0], len(bad)
+    answered = plain.answers(data_dir, "trend_responses")
+    for run in plain.trend_runs(data_dir):
+        named, dateless = (run.run_id, "trends", run.keywords), sum(field(p, "date", str) is None for p in run.records)
+        if None in (run.keywords, run.country_code):
+            yield *named, "missing_parameter", None, None
+        elif not run.complete:
+            yield *named, "malformed" if (run.run_id, 1) in answered else "no_answer", None, None
+        elif n_bad := dateless or sum(map(_misfit, run.records)):
+            yield *named, "null_key" if dateless else "data_type", None, n_bad
+
+
+def exported_schema(data_dir):
+    rejected = {run_id for run_id, *_ in rejected_runs(data_dir)}
+    kinds = {"date": str, "timestamp": str, "values": list}
+    points = [
+        {"keyword": run.keywords, **{name: field(point, name, kind) for name, kind in kinds.items()}}
+        for run in plain.trend_runs(data_dir)
+        if run.run_id not in rejected
+        for point in run.records
+    ]
+    keys = {("issues", "id"), ("trends", "keyword"), ("trends", "date")}
+    for source, kept in (("issues", [issue for _, issue in _kept_issues(data_dir)]), ("trends", points)):
+        types, parents = {}, {}
+        for record in kept:
+            for table, parent, _, cells in plain.table_rows({**record, "job_run_id": 1}, source):
+                parents[table] = parent
+                for column, value in cells.items():
+                    types[table, column] = types.get((table, column)) or plain.value_type(value)
+        paths = [*(f"{table}__" for table in parents), *map("__".join, types)]
+        for (table, column), kind in types.items():
+            if kind or not any(path.startswith(f"{table}__{column}__") for path in paths):
+                in_key, mode = (table, column) in keys, None if parents[table] else "merge"
+                is_cursor = (table, column) == ("issues", "updated_at")
+                yield source, table, column, kind, parents[table], mode, in_key, not in_key, is_cursor
+
+
+def database_route_tables(data_dir):
+    lines = [line for line in plain.table(data_dir, "landed_lines") if line.file_path.endswith(".jsonl.gz")]
+    for folder, own in grouped(lines, lambda line: line.folder).items():
+        found = [plain.parsed(line.line_text, dict) for line in own]
+        keys = {field(record, "indicator_country_date", str) for record in found}
+        if None in keys:
+            yield folder, False, None, None, None
+            continue
+        cells = [cell for record in found for cell in next(plain.table_rows({**record, "job_id": 2}))[3].items()]
+        names = {name for name, value in cells if value is not None and not name.startswith("_ing_")}
+        yield folder, True, len(own), len(keys), ",".join(sorted(names))
+
+
+def database_key_constraints(data_dir):
+    usable = [row for row in plain.deliveries(data_dir) if row.time]
+    in_order = sorted(usable, key=lambda row: (row.fetched_at >= APRIL, row.time, row.arrival_id))
+    stored = {row.id: row for row in in_order}.values()
+    n_loads = len({row.fetched_at >= APRIL for row in stored})
+    tables = {"issues": (len(stored), [("primary_key", "id", len(stored)), ("load", "_ing_load_id", n_loads)])}
+    for name in ("labels", "assignees"):
+        sizes = [len(getattr(row, name)) for row in stored if getattr(row, name)]
+        links = {"parent_id": len(sizes), "root_id": len(sizes), "list_idx": max(sizes, default=0)}
+        tables[f"issues__{name}"] = sum(sizes), [(role, f"_ing_{role}", n) for role, n in links.items()]
+    for table, (n_rows, roles) in tables.items():
+        for role, column, n_distinct in [("row_id", "_ing_id", n_rows), *roles] if n_rows else []:
+            yield table, role, column, False, role == "row_id" or None, 0, n_rows, n_distinct
+
+
+def issues_api_to_database(data_dir):
+    stored = {}
+    for run, issue in _kept_issues(data_dir):
+        if issue["id"] not in stored or _cursor(issue) >= _cursor(stored[issue["id"]][1]):
+            stored[issue["id"]] = run, issue
     named = {"number": int, "title": str, "state": str, "comments": int, "user.login": str, "reactions.+1": int}
     for key, (run, issue) in stored.items():
         body = field(issue, "body", str)

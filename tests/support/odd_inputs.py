@@ -59,6 +59,7 @@ def _record_issue_runs(record):
     early, late, later = "2026-01-05T00:00:00Z", "2026-02-01T10:00:00+02:00", "2026-05-01 00:00:00.5"
     full = [_issue(1, early, labels=[{"name": "x"}, None, {"name": "x"}]), _issue(2, "2025-12-31T23:59:59Z")]
     rich = {"user": {"login": "u"}, "reactions": {"+1": 4, "-1": 1}, "body": "🧩" * 40_000, "job_run_id": "old"}
+    rich |= {"comments": 1.5, "state": "2026-01-01 01:00:00+01:00"}
     run(at(1, 6, 23), (1, 503, "busy"), (1, 200, full), (2, 200, [_issue(3, early, **rich)]), (3, 200, full))
     run(at(2, 2), [_issue(1, late, labels=[]), _issue(4, early)], [_issue(1, late, title="last"), _issue(5, late)], [])
     run(at(2, 2), [_issue(6, early), _issue(7, "2026-02-01T08:00:00Z", number="7", title=7)], "[]", max_records=" 1 ")
@@ -73,7 +74,7 @@ def _record_issue_runs(record):
     run(at(4, 6), (1, None, None), (1, 429, "slow down"))
     run(
         at(5, 2),
-        [_issue(5, early, assignees=[None]), _issue(12, later, labels="none")],
+        [_issue(5, early, assignees=[None]), _issue(12, later, labels="none", comments=7)],
         repository="A/one",
         per_page="0",
     )
@@ -252,6 +253,7 @@ def _listing_records():
 
     deep = {"id": 2, "renditions": [{"formats": ["jpg", None]}, None, {"formats": []}]}
     features = [{"const_key": "B"}, {"const_key": "B"}, {"const_key": "A"}, None]
+    fetch(1, car("first", "on request", 1, [{"id": 1.5}, 2**60 + 1], registration_date="2020-01-01T01:00:00+01:00"))
     fetch(1, car("z", "on request", title="", never=None, later=None, registration_date="2024-01-30", vin="N/A"))
     fetch(1, car("a", 100, 1, [1, deep, None], seller={"id": "s", "rating_average": 4}, hot=False, gone=1))
     fetch(1, car("b", 200, 1, [deep], seller={"rating_average": 4.0}, hot=1, mileage="1200", catalog_features=features))
@@ -275,6 +277,7 @@ def _listing_records():
     nested = "bottom"
     for _ in range(3):
         nested = {"down": [{"in": nested}]}
+    fetch(1, car("reserved", 1, 1, [{"_ing_id": "x", "id": 31}]))
     fetch(6, {"id": "deep", "make": None, "price": -5, **nested})
     return rows
 

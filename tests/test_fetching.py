@@ -8,11 +8,12 @@ from urllib.error import HTTPError
 
 import pytest
 
-from quayside.plans import indicators, issues
+from quayside.plans import indicators, issues, trends
 from quayside.plans.runner import start_runs
 from quayside.runtime import small_table
 from quayside.sources import apis, http
 from quayside.sources.http import Api, fetch
+from quayside.streaming.loads import restate_timeline_stream
 from tests.support import fake_apis
 from tests.support.comparing import rows
 
@@ -87,3 +88,25 @@ def test_the_default_transport_reports_faults_instead_of_raising(monkeypatch, fa
 
     monkeypatch.setattr(http, "urlopen", refuse)
     assert http.http_get("https://api.example", {"Authorization": "made up"}, 3) == outcome
+
+
+@pytest.mark.parametrize(("encoding", "name"), [("ISO-8859-1", "Côte"), ("Shift_JIS", "日本")])
+def test_a_page_is_archived_as_it_came_and_parsed_as_it_declares(spark, files, tmp_path, encoding, name):
+    record = f"<wb:data><wb:data><wb:place>{name}</wb:place></wb:data></wb:data>"
+    page = f'<?xml version="1.0" encoding="{encoding}"?>{record}'.encode(encoding)
+    runs = start_runs(spark, [{"country_code": "XA", "indicator_code": "I"}], indicators.OPTIONS)
+    api = Api("https://api.example", transport=lambda *_: (200, page), **FAST)
+    indicators.load_indicator_pages(runs, apis.fetch_indicators(runs, api, str(tmp_path / "raw")), files, files)
+    assert rows(files.scan("raw_pages"), "body") == [(page,)] and rows(files.scan("indicators"), "place") == [(name,)]
+
+
+def test_the_timeline_that_was_fetched_last_wins_in_the_stream(spark, files, tmp_path):
+    asked = [{"keywords": "a", "country_code": "XA", "days_overlap": 0, "tz_offset": number} for number in range(6)]
+    runs = start_runs(spark, asked, trends.OPTIONS)
+    api = Api("https://api.example", transport=fake_apis.serve, **{**FAST, "workers": 1})
+    landed = apis.fetch_timelines(runs, api, str(tmp_path / "raw"))
+    arrivals = rows(landed.join(runs, "run_id"), "fetched_at", "response_id", "tz_offset")
+    assert arrivals == sorted(arrivals, key=lambda arrival: arrival[1])
+    stream = spark.readStream.schema(landed.schema).parquet(str(tmp_path / "raw/*"))
+    restate_timeline_stream(stream, runs, files, str(tmp_path / "progress")).awaitTermination()
+    assert rows(files.scan(trends.VALUES_TABLE), "extracted_value") == [(int(arrivals[-1][2]),)]

@@ -1,5 +1,7 @@
 """Whole jobs over several calls: resuming, repeating and reporting."""
 
+import json
+import weakref
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 
 from quayside import cli
 from quayside.columns import ROW_ID
+from quayside.operators.contracts import Contract
 from quayside.plans import Cursor, TableSpec, generator_source, indicators, issues, ledger, run_source, trends
 from quayside.queries.workspace import Inputs, before
+from quayside.runtime import small_table
 from quayside.sinks import FileStore
+from quayside.sources import generated
 from quayside.sources.issues import CURSOR
+from quayside.streaming.loads import append_landed_stream
 from tests.support import brute_force, fake_apis
 from tests.support.comparing import assert_same_rows, rows
 from tests.support.odd_inputs import at
@@ -70,8 +76,7 @@ def test_indicators_go_through_files_into_a_database(spark, tmp_path, database):
         cli.JobConfig.read(job_file), options={"mode": "merge"}, parameter_sets=[fetching.parameter_sets[0], unknown]
     )
     assert cli.run_job(spark, merging) == 1
-    database.expose_routes("indicators", ["xa_ec_out_cd"])
-    assert database.scan("xa_ec_out_cd").count() == 20
+    assert [database.scan(view).count() for view in ("xa_ec_out_cd", "xa_pp_head_totl")] == [20, 40]
     assert rows(database.scan("indicators").groupBy("table_name").count()) == [
         ("xa_ec_out_cd", 20), ("xa_pp_head_totl", 40)
     ]
@@ -177,3 +182,84 @@ def test_a_generator_with_a_cursor_resumes_from_its_bookmark(spark, tmp_path, sc
     second = run_source(source, [{"shop": "a", "last_day": 5}, {"shop": "b", "last_day": 3}], store, "d")
     assert [n_rows for _, n_rows, _ in rows(second)] == [2, 2 if scoped else 0]
     assert rows(store.dataset("d").scan("t").where("id IN ('a3', 'a5')"), "since") == [(at(1, 2),), (at(1, 4),)]
+
+
+def test_an_iterable_is_written_chunk_by_chunk_and_never_held_whole(spark, tmp_path, monkeypatch):
+    class Record(dict):
+        pass
+
+    monkeypatch.setattr(generated, "CHUNK_CHARACTERS", 10_000)
+    monkeypatch.setattr(generated, "step_path", lambda _: str(tmp_path / "chunks"))
+    alive, written = weakref.WeakValueDictionary(), []
+
+    def stream():
+        for number in range(40):
+            assert len(alive) <= 2
+            written.append(len(list(tmp_path.glob("chunks/chunk=*"))))
+            yield alive.setdefault(number, Record(number=number, text="x" * 800))
+
+    store = FileStore(spark, str(tmp_path))
+    report = run_source(generator_source(stream(), TableSpec("t")), None, store, "d")
+    assert rows(report, "n_rows", "failure") == [(40, None)] and written == [number // 10 for number in range(40)]
+
+
+def test_an_oversized_run_fails_alone_and_leaves_its_bookmark(spark, tmp_path):
+    def wide(n_keys, day):
+        yield {"at": f"2026-01-0{day}T00:00:00Z", **{f"key{number}": 1 for number in range(n_keys)}}
+
+    store, cursor = FileStore(spark, str(tmp_path)), Cursor("at", "2026-01-01T00:00:00Z")
+    source = generator_source(wide, TableSpec("t"), cursor)
+    report = run_source(source, [{"n_keys": 50_001, "day": 9}, {"n_keys": 1, "day": 2}], store, "d")
+    assert [row[1:] for row in rows(report)] == [(0, "the schema would have over 50000 columns"), (1, None)]
+    assert rows(ledger.saved_bookmarks(store.dataset("d"), "t", cursor), "bookmark") == [(at(1, 2),)]
+
+
+def test_a_type_is_frozen_for_the_later_runs_of_the_same_call(spark, tmp_path):
+    def typed(number):
+        yield {"extra": [1, "x", 3][number]}
+
+    store, table = FileStore(spark, str(tmp_path)), TableSpec("t", contract=Contract(data_type="freeze"))
+    report = run_source(generator_source(typed, table), [{"number": number} for number in range(3)], store, "d")
+    assert [failure for *_, failure in rows(report)] == [None, "data_type is frozen: text in t.extra", None]
+    assert rows(store.dataset("d").scan("t"), "extra") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("calls", [[(1, 2)], [(1,), (2,)], [(2,), (1, 2)]])
+def test_trend_runs_give_the_same_rows_and_verdicts_however_they_are_batched(spark, files, calls):
+    def answer(run_id, extra):
+        point = {"date": "Jan 1, 2026", "values": [{"extracted_value": run_id, "extra": extra}]}
+        return run_id, run_id, 1, 200, json.dumps({"interest_over_time": {"timeline_data": [point]}})
+
+    started = [(run_id, at(1, run_id), "a", "XA") for run_id in (1, 2)]
+    runs = small_table(spark, started, "run_id bigint, started_at timestamp, keywords string, country_code string")
+    columns = "response_id bigint, run_id bigint, attempt int, http_status int, body string"
+    responses = small_table(spark, [answer(1, 1), answer(2, "x")], columns)
+    for call in calls:
+        trends.load_timelines(runs.where(F.col("run_id").isin(*call)), responses, files)
+    assert rows(files.read(trends.VALUES_TABLE, "extracted_value bigint, extra string")) == [(2, "x")]
+    assert rows(ledger.loads(files, trends.TABLE), "load_id", "failure") == [("1", None), ("2", None)]
+
+
+def test_days_are_restated_in_stored_timelines_by_later_runs_only(spark, files):
+    columns = "keywords string, country_code string, day date, started_at timestamp, run_id bigint, query string"
+    for run_id, months in ((2, (1, 2)), (3, (2, 3)), (1, (1, 4))):
+        seen = [("a", "XA", date(2026, month, 1), at(5, run_id), run_id, "a") for month in months]
+        readings = small_table(spark, seen, columns).withColumn("extracted_value", F.col("run_id"))
+        trends.restate_days(readings, files, str(run_id))
+    assert rows(files.scan(trends.VALUES_TABLE), "_ing_range", "extracted_value") == [
+        ("2026-01", 2), ("2026-02", 3), ("2026-03", 3), ("2026-04", 1)
+    ]
+
+
+def test_the_readers_of_landed_files_see_only_the_live_rows_of_our_own_folders(handmade, files, tmp_path):
+    runs, responses = handmade.recorded("indicators")
+    published = FileStore(files.spark, str(tmp_path), "json").dataset("published")
+    for some in (before("started_at", "2026-04-01"), ~before("started_at", "2026-04-01")):
+        indicators.load_indicator_pages(runs.where(some), responses, published, published, mode="replace")
+    root, live = published.folder("indicators"), [("_1_a_ec_out", "1"), ("na_ec_out", "1.5E+07")]
+    indicators.load_landed_folders(root, files, "reload")
+    assert rows(files.scan("indicators"), "table_name", "value") == live
+    assert rows(indicators.validate_landed_files(root, files), "n_lines", "n_keys") == [(1, 1), (1, 1)]
+    streamed = FileStore(files.spark, str(tmp_path)).dataset("streamed")
+    append_landed_stream(root, streamed, str(tmp_path / "progress")).awaitTermination()
+    assert rows(streamed.scan("indicators"), "folder", "value") == live

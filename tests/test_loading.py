@@ -3,15 +3,16 @@
 import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import runtime
 from quayside.columns import DOCUMENT, LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
 from quayside.operators.contracts import Contract
 from quayside.operators.nested import drop_prefixed, link
 from quayside.plans import LoadRejected, TableSpec, ledger, load
+from quayside.plans.exports import export_schema
 from quayside.runtime import small_table
 from quayside.sinks.files import FileDataset
 from tests.support.comparing import rows
@@ -120,16 +121,60 @@ def test_keep_newer_ignores_older_records(spark, dataset):
     assert rows(dataset.scan("t"), "a", "b", "version") == [("x", "y", 5), ("x", "y ", 6), ("xy", "", 1)]
 
 
-def test_merging_into_a_large_table_leaves_its_other_files_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
-    large = FileDataset(spark, str(tmp_path), small_table_bytes=0)
-    spec = TableSpec("t", "merge", primary_key=("id",), order_by=("n",), keep_newer=True)
-    load(records(spark, {"id": 1, "v": [1], "_metadata": 0}, first=5), spec, large, "1")
-    untouched = {*large.scan("t").inputFiles(), *large.scan("t__v").inputFiles()}
-    load(records(spark, {"id": 2, "v": [2]}, {"id": 3, "v": [3]}), spec, large, "2")
-    load(records(spark, {"id": 1, "v": [7]}, {"id": 2, "v": [8, 9]}), spec, large, "3")
-    assert rows(link(large.scan("t__v"), large.scan("t"), "id"), "id", "value") == [(1, 1), (2, 8), (2, 9), (3, 3)]
-    assert untouched <= {*large.scan("t").inputFiles(), *large.scan("t__v").inputFiles()}
+def test_a_merge_neither_reads_nor_rewrites_other_key_ranges(spark, files):
+    spec = TableSpec("t", "merge", ("id",), order_by=("n",), keep_newer=True, range_by="id", range_width=1000)
+    load(spark.range(32_000).selectExpr("id", "5 AS n", "array(1) AS v"), spec, files, "1")
+    others = {
+        path: path.read_bytes() for path in Path(files.root).glob("t*/*/*.parquet") if "=7000" not in path.parent.name
+    }
+    assert len({path.parent for path in others}) == 2 * 31
+    for path in others:
+        path.write_text("made-up damage, which any reader would trip over")
+    load(spark.range(7100, 7300).selectExpr("id", "if(id = 7100, 4, 6) AS n", "array(8, 9) AS v"), spec, files, "2")
+    for path, content in others.items():
+        assert path.read_text().startswith("made-up damage")
+        path.write_bytes(content)
+    roots, children = (spark.read.parquet(files.folder(table)) for table in ("t", "t__v"))
+    assert rows(roots.groupBy("n").count()) == [(5, 31_801), (6, 199)]
+    assert rows(link(children, roots, "n").groupBy("n", "value").count()) == [(5, 1, 31_801), (6, 8, 199), (6, 9, 199)]
+
+
+def test_a_family_keeps_the_key_ranges_of_its_first_load(spark, files):
+    for load_id, width in enumerate((10, 1000)):
+        spec = TableSpec("t", "merge", ("id",), order_by=("n",), range_by="id", range_width=width)
+        batch = records(spark, *({"id": key, "v": [load_id]} for key in ("a15", "a25", "none")))
+        load(batch, spec, files, str(load_id))
+    assert rows(files.scan("t__v"), "_ing_range", "value") == [(None, 1), ("10", 1), ("20", 1)]
+
+
+def test_reserved_names_in_list_elements_are_kept_apart(spark, files):
+    load(records(spark, {"items": [{"_ing_id": "x"}]}), APPEND, files, "1")
+    load(spark.sql("SELECT 1 AS n, array(named_struct('_ing_id', 'y')) AS items"), APPEND, files, "2")
+    assert rows(link(files.scan("t__items"), files.scan("t"), "n"), "n", "source_ing_id") == [(0, "x"), (1, "y")]
+
+
+def test_widened_and_parsed_values_can_be_read_as_they_were(spark, dataset):
+    exact = TableSpec("t", order_by=("n",), coerce_to_text=False)
+    load(records(spark, {"a": 1.5, "b": "2020-01-01 01:00:00+01:00"}), exact, dataset, "1")
+    load(records(spark, {"a": 2**60 + 1, "b": "soon"}, {"a": 7.0}, first=1), exact, dataset, "2")
+    assert rows(dataset.read("t", "n bigint, a bigint, b string")) == [
+        (0, None, "2020-01-01 01:00:00+01:00"), (1, 2**60 + 1, "soon"), (2, None, None)
+    ]
+    assert rows(dataset.read("t", "a double, b timestamp"))[0] == (1.5, datetime(2020, 1, 1, tzinfo=UTC))
+
+
+def test_a_load_with_too_many_columns_is_rejected_and_recorded(spark, files):
+    with pytest.raises(LoadRejected, match="over 10 columns"):
+        load(records(spark, dict.fromkeys("abcdefghijk", 1)), TableSpec("t", max_columns=10), files, "1")
+    assert outcomes(files) == [("1", 1, 0)]
+
+
+def test_a_database_refuses_null_keys_even_if_the_first_load_was_empty(spark, database):
+    load(records(spark), MERGE, database, "1")
+    load(records(spark, {"id": 1, "title": "a"}), MERGE, database, "2")
+    with pytest.raises(Exception, match="'id' +cannot accept a NULL"), database.database.transaction() as sql:
+        assert sql.execute('UPDATE "dataset"."t" SET "title" = NULL') == 1
+        sql.execute('UPDATE "dataset"."t" SET "id" = NULL')
 
 
 def test_typed_columns_drift_like_documents(spark, dataset):
@@ -185,7 +230,10 @@ def test_a_bad_record_fails_the_load_and_changes_nothing(spark, files, document,
 def test_each_schema_version_is_exported_once(spark, files, tmp_path):
     for load_id, document in enumerate([{"a": 1}, {"a": 2}, {"b": [True]}]):
         load(records(spark, document), APPEND, files, str(load_id))
-        ledger.export_schema(files, "t", str(tmp_path / "schemas"))
+        export_schema(files, "t", str(tmp_path / "schemas"))
     exports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("schemas/t.*.json"))]
     assert [export["parents"] for export in exports] == [{"t": None}, {"t": None, "t__b": "t"}]
     assert exports[-1]["hints"]["mode"] == "append"
+    assert exports[-1]["previous_hashes"] == [exports[0]["version_hash"]]
+    links = {own["column_name"]: own["links_to"] for own in exports[-1]["columns"] if not own["nullable"]}
+    assert links == {ROW_ID: None, "_ing_load_id": None, PARENT_ID: "t", ROOT_ID: "t", LIST_IDX: None}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from quayside.columns import DOCUMENT, PAGE, POSITION, ROW_ID, RUN_ID, STARTED_AT
 from quayside.runtime import small_table
 from quayside.sinks import Change, Database, archive
-from quayside.sinks.files import FileDataset
+from quayside.sinks.files import STAGING, SUPERSEDED, FileDataset
 from quayside.sinks.line_files import write_line_files
+from quayside.storage import Storage
 from tests.support.comparing import rows
 
 
@@ -75,18 +76,53 @@ def test_a_database_table_is_read_in_parallel_and_whole(spark, database):
     assert scan.rdd.getNumPartitions() == 7 and rows(scan, "id") == [(number,) for number in range(500)]
 
 
-@pytest.mark.parametrize("partition_by", [(), ("route",)])
-def test_only_the_files_that_hold_evicted_rows_are_rewritten(spark, tmp_path, partition_by):
-    dataset = FileDataset(spark, str(tmp_path / "with space"), small_table_bytes=0)
-    for start, route in ((0, "a b/{c}%"), (10, "007")):
-        dataset.commit(
-            [Change("t", numbers(spark, start, start + 3).withColumn("route", F.lit(route)), partition_by=partition_by)]
-        )
-    earlier = dataset.scan("t")
-    dataset.commit([Change("t", evict=numbers(spark, 10, 12).select(ROW_ID))])
-    assert len(set(earlier.inputFiles()) & set(dataset.scan("t").inputFiles())) == 1
-    assert rows(dataset.scan("t"), "id", "route") == [(0, "a b/{c}%"), (1, "a b/{c}%"), (2, "a b/{c}%"), (12, "007")]
-    assert earlier.count() == 6
+def test_only_the_partitions_that_hold_evicted_rows_are_rewritten(spark, tmp_path):
+    dataset = FileDataset(spark, str(tmp_path / "with space"))
+    for start, route in ((0, "007"), (10, "a b/{c}%"), (20, None)):
+        routed = numbers(spark, start, start + 2).withColumn("route", F.lit(route).cast("string"))
+        dataset.commit([Change("t", routed, partition_by=("route",))])
+    earlier = dataset.scan("t").inputFiles()
+    dataset.commit([Change("t", evict=numbers(spark, 11, 30).select(ROW_ID))])
+    assert len(set(earlier) & set(dataset.scan("t").inputFiles())) == 1
+    assert rows(dataset.scan("t"), "id", "route") == [(0, "007"), (1, "007"), (10, "a b/{c}%")]
+    assert len(list(tmp_path.glob(f"*/{SUPERSEDED}/*/t/*/*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_folder_holds_exactly_its_live_rows(spark, tmp_path, file_format):
+    dataset = FileDataset(spark, str(tmp_path), file_format)
+
+    def seen_from_outside():
+        return [number for (number,) in rows(spark.read.load(dataset.folder("t"), file_format), "id")]
+
+    for start in range(20):
+        dataset.commit([Change("t", numbers(spark, start, start + 1))])
+    assert seen_from_outside() == list(range(20))
+    dataset.commit([Change("t", numbers(spark, 18, 22), evict=numbers(spark, 17, 22).select(ROW_ID))])
+    assert seen_from_outside() == [*range(17), *range(18, 22)]
+    dataset.commit([Change("t", numbers(spark, 5, 7), truncate=True)])
+    assert seen_from_outside() == [5, 6]
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_a_commit_that_stops_after_any_move_is_finished_by_the_next_writer(spark, files, monkeypatch, moves):
+    files.commit([Change("a", numbers(spark, 0, 2), partition_by=("id",)), Change("b", numbers(spark, 0, 1))])
+    rename, done = Storage.rename, []
+
+    def rename_until_stopped(storage, source, target):
+        if STAGING not in target:
+            if len(done) == moves:
+                raise OSError("made-up stop")
+            done.append(target)
+        rename(storage, source, target)
+
+    merged = Change("a", numbers(spark, 1, 3).withColumn("new", F.lit(1)), evict=numbers(spark, 0, 3).select(ROW_ID))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up stop"):
+        patched.setattr(Storage, "rename", rename_until_stopped)
+        files.commit([merged, Change("b", numbers(spark, 1, 2))])
+    FileDataset(spark, files.root).commit([Change("b", numbers(spark, 2, 3))])
+    assert rows(files.scan("a"), "id", "new") == [(1, 1), (2, 1)]
+    assert rows(spark.read.parquet(files.folder("b")), "id") == [(0,), (1,), (2,)]
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, files):
@@ -102,7 +138,7 @@ def test_json_tables_are_gzipped_lines_in_a_folder_per_route(spark, tmp_path):
         dataset.commit(
             [Change("t", small_table(spark, [("x", time)], "route string, at timestamp"), partition_by=("route",))]
         )
-    written = [json.loads(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("t/route=x/*/*.json.gz")]
+    written = [json.loads(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("t/route=x/*.jsonl.gz")]
     assert written == [{"at": "2026-01-01T00:00:00.000007Z"}] * 2
     assert rows(dataset.scan("t"), "route", "at") == [("x", time)] * 2
 
@@ -111,7 +147,7 @@ def test_a_damaged_json_table_is_an_error_and_not_a_row_of_nulls(spark, tmp_path
     dataset = FileDataset(spark, str(tmp_path), "json")
     dataset.commit([Change("t", spark.range(2))])
     # A made-up file that was cut off in mid-line.
-    (next(tmp_path.glob("t/*")) / "cut.json.gz").write_bytes(gzip.compress(b'{"id": '))
+    (tmp_path / "t/cut.jsonl.gz").write_bytes(gzip.compress(b'{"id": '))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         dataset.scan("t").collect()
 
