@@ -15,19 +15,19 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from quayside.llm.batches import text_bytes
+from quayside.llm.batches import offsets_of
 
 _END = 0
-_SYMBOL_BITS = 9
 _COLUMNS_PER_PASS = 32
 
 
 class Collection:
-    """Non-empty strings, and the row of each one's longest suffix so far in the sorted order of all suffixes."""
+    """Non-empty lists of unsigned symbols, and the row of each one's longest suffix so far among all suffixes."""
 
-    def __init__(self, strings: pa.Array):
-        data, self.offsets = text_bytes(strings)
-        self.symbols = data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1
+    def __init__(self, strings: pa.ListArray):
+        values, self.offsets = strings.flatten().to_numpy(), offsets_of(strings.value_lengths().to_numpy())
+        self.greatest = int(values.max()) + 1
+        self.symbols = values.astype(np.min_scalar_type(self.greatest)) + 1
         self.longest = int(np.diff(self.offsets).max())
         self.prefix_type = np.min_scalar_type(self.longest + 1)
         self.count = self.size = len(strings)
@@ -43,7 +43,7 @@ class Collection:
             return bwt, lcp
         # Last-to-first mapping: putting its symbol in front of a suffix moves it to the rank of that symbol.
         row_bits = self.size.bit_length()
-        keys = np.left_shift(bwt, row_bits, dtype=np.uint32 if row_bits + _SYMBOL_BITS <= 32 else np.uint64)
+        keys = np.left_shift(bwt, row_bits, dtype=np.uint32 if self.greatest << row_bits < 2**32 else np.uint64)
         keys |= np.arange(self.size, dtype=keys.dtype)
         newest = keys[self.rows]
         keys.sort()
@@ -94,7 +94,7 @@ def _extended_prefixes(bwt: np.ndarray, lcp: np.ndarray, upper: np.ndarray, lowe
     return shared
 
 
-def suffix_arrays(groups: Sequence[pa.Array], files: FileSystem, folder: str) -> Iterator[tuple[np.ndarray, ...]]:
+def suffix_arrays(groups: Sequence[pa.ListArray], files: FileSystem, folder: str) -> Iterator[tuple[np.ndarray, ...]]:
     """For each group of strings laid end to end: its suffix array, and each suffix's common prefix with the last.
 
     No prefix runs past the end of a string. The work files are made in a new subfolder and removed with it.

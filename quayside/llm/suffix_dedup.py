@@ -6,9 +6,10 @@ anchor, which makes the corpus many independent collections of short strings: ju
 in ``collection_bwt`` needs. A window is repeated if its suffix has a window's length in common with a neighbour in
 the suffix array of its collection.
 
-Two reductions come first and lose nothing. A segment that is alone with its anchor has no repeated window, unless it
+Three reductions come first and lose nothing. A segment that is alone with its anchor has no repeated window, unless it
 is periodic. Identical segments are repeated throughout and enter the collection once, so a passage with a billion
-copies is one string.
+copies is one string. And the substring that all windows of an anchor share is written as a single symbol, since the
+construction takes time in the square of a string's length.
 """
 
 from __future__ import annotations
@@ -31,14 +32,14 @@ from quayside.runtime import scratch_path
 from quayside.sinks.line_files import arrow_uri
 
 _SLICE_BYTES = 1 << 16
-_SEGMENTS_PER_COLLECTION = 192
-_SEGMENTS_PER_BUCKET = 1024
+_SEGMENTS_PER_COLLECTION = 512
+_SEGMENTS_PER_BUCKET = 2048
 _SEGMENT_COLUMNS = """key binary, base long, settled boolean,
                       start long, end long, anchor long, digest binary, periodic boolean"""
 _RANGE_COLUMNS = "key binary, start long, end long"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int = 4096) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int = 512) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
     Returns per row ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, as ``start`` and exclusive ``end``) and
@@ -51,11 +52,11 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_variants: int
     """
     texts = documents.select("doc_id", row_key().alias("key"), whole_text().cast("binary").alias("data"))
     strings = texts.selectExpr("key", "0L AS base", "false AS settled", "data")
-    covered, choices = [], min_bytes - min_bytes // 3
+    covered, choices = [], 1 + min_bytes // 3
     while True:
         copied, compared = _collections(strings, min_bytes, choices, max_variants)
         sizes = dict(compared.groupBy("crowded").count().collect())
-        covered += [copied, _search(compared.where("NOT crowded"), sizes.get(False), min_bytes)]
+        covered += [copied, store(_search(compared.where("NOT crowded"), sizes.get(False), min_bytes, choices))]
         if True not in sizes:
             break
         # With one choice left the anchor is the hash of the window itself, and has a single variant.
@@ -137,13 +138,17 @@ def _anchors(data: np.ndarray, window: int, choices: int) -> np.ndarray:
     """The anchor of the window at every place, worked out in stretches that fit the processor's cache."""
 
     def of_stretch(start: int) -> np.ndarray:
-        symbols = data[start : start + _SLICE_BYTES + window - 1].astype(np.uint64)
-        hashes = _slide(symbols, window - choices + 1, lambda left, right: batches.chain(left ^ (left >> 29), right))
-        return _slide(batches.mix(hashes).view(np.int64), choices, np.minimum)
+        hashes = _substring_hashes(data[start : start + _SLICE_BYTES + window - 1], window - choices + 1)
+        return _slide(hashes, choices, np.minimum)
 
     return np.concatenate([of_stretch(start) for start in range(0, len(data) - window + 1, _SLICE_BYTES)])
 
 
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    hashes = _slide(data.astype(np.uint64), length, lambda left, right: batches.chain(left ^ (left >> 29), right))
+    return batches.mix(hashes).view(np.int64)
+
+
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, doubling the width in each step."""
     done = 1
@@ -153,16 +158,17 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _search(segments: DataFrame, count: int | None, window: int) -> DataFrame:
+def _search(segments: DataFrame, count: int | None, window: int, choices: int) -> DataFrame:
     """The byte ranges that repeated windows cover in the segments that are not settled."""
     folder = arrow_uri(segments.sparkSession, scratch_path(segments.sparkSession, "transforms"))
 
     def search(bucket: pa.Table) -> pa.Table:
-        rows = bucket.sort_by("anchor").combine_chunks().to_batches()[0]
+        rows = _with_symbols(bucket.sort_by("anchor").combine_chunks().to_batches()[0], window, choices)
+        rows = rows.sort_by("match_length")
         firsts = np.flatnonzero(batches.run_starts(rows["anchor"].to_numpy()))
         firsts = firsts[batches.run_starts(firsts // _SEGMENTS_PER_COLLECTION)].tolist()
         collections = [rows[part] for part in map(slice, firsts, [*firsts[1:], len(rows)])]
-        indexes = suffix_arrays([collection["data"] for collection in collections], *FileSystem.from_uri(folder))
+        indexes = suffix_arrays([collection["symbols"] for collection in collections], *FileSystem.from_uri(folder))
         return pa.Table.from_batches(
             [_repeats(collection, *index, window) for collection, index in zip(collections, indexes, strict=True)]
         )
@@ -171,9 +177,32 @@ def _search(segments: DataFrame, count: int | None, window: int) -> DataFrame:
     return segments.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(search, _RANGE_COLUMNS)
 
 
+def _with_symbols(rows: pa.RecordBatch, window: int, choices: int) -> pa.RecordBatch:
+    """Add to segments, sorted by anchor, their ``symbols`` and the ``match_length`` of a window in these.
+
+    Where all segments of an anchor hold the same substring for it, once each, that becomes a symbol of their own.
+    """
+    (data, offsets), anchors, length = batches.text_bytes(rows["data"]), rows["anchor"].to_numpy(), window - choices + 1
+    hashes, owner = _substring_hashes(data, length), batches.owners_of(np.diff(offsets))
+    hits = np.flatnonzero((hashes == anchors[owner[: len(hashes)]]) & (owner[: len(hashes)] == owner[length - 1 :]))
+    _, first_hit, n_hits = np.unique(owner[hits], return_index=True, return_counts=True)
+    _, leader, group = np.unique(anchors, return_index=True, return_inverse=True)
+    substrings = np.lib.stride_tricks.sliding_window_view(data, length)[hits[first_hit]]
+    regular = (n_hits == 1) & (substrings == substrings[leader[group]]).all(axis=1)
+    shortened = np.logical_and.reduceat(regular, leader)[group]
+
+    places, symbols = hits[first_hit][shortened], data.astype(np.uint32)
+    symbols[places] = 256 + group[shortened]
+    symbols = np.delete(symbols, (places[:, None] + np.arange(1, length)).ravel())
+    saved = shortened * (length - 1)
+    strings = batches.lists_of(symbols, np.diff(offsets) - saved)
+    return rows.drop_columns("data").append_column("symbols", strings).append_column("match_length", window - saved)
+
+
 def _repeats(collection: pa.RecordBatch, suffixes: np.ndarray, lcp: np.ndarray, window: int) -> pa.RecordBatch:
-    offsets = batches.text_bytes(collection["data"])[1]
-    matches = np.flatnonzero(lcp >= window)
+    sizes = collection["symbols"].value_lengths().to_numpy()
+    offsets = batches.offsets_of(sizes)
+    matches = np.flatnonzero(lcp >= np.repeat(collection["match_length"].to_numpy(), sizes)[suffixes])
     repeated = np.zeros(len(suffixes), bool)
     repeated[suffixes[matches]] = repeated[suffixes[matches - 1]] = True
     firsts, ends, runs = batches.find_runs(repeated, offsets)

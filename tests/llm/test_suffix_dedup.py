@@ -41,7 +41,8 @@ def test_column_wise_construction_sorts_all_suffixes(tmp_path):
         for _ in range(60)
     ]
     groups.append([b"a" * 300, b"a" * 299 + b"b", b"a" * 300])
-    built = suffix_arrays(list(map(pa.array, groups)), LocalFileSystem(), str(tmp_path))
+    listed = [pa.array(list(map(list, strings)), pa.list_(pa.uint8())) for strings in groups]
+    built = suffix_arrays(listed, LocalFileSystem(), str(tmp_path))
     for strings, (starts, lcp) in zip(groups, built, strict=True):
         placed = zip(accumulate(map(len, strings), initial=0), strings, strict=False)
         suffixes, places = zip(*sorted((s[at:], base + at) for base, s in placed for at in range(len(s))), strict=True)
