@@ -178,9 +178,8 @@ def unpack(records: DataFrame, spec: TableSpec, known: Schema) -> Unpacked:
         F.expr(f"struct(* EXCEPT ({DOCUMENT})) AS record"),
         DOCUMENT,
     )
-    rows = _document_rows(carried, spec, records.columns).withColumns(
-        {"record": F.when(F.col("parent_table").isNull(), F.col("record")), "table_hash": F.xxhash64("table_name")}
-    )
+    only_in_root = F.when(F.col("parent_table").isNull(), F.col("record"))
+    rows = _document_rows(carried, spec, records.columns).withColumn("record", only_in_root)
     documents = materialize(rows, ["table_hash"])
     root = _of_tables(documents, spec.name).selectExpr("record.*", f"cells AS {_CELLS}")
     return Unpacked(spec, known, {**typed, spec.name: root}, documents)
@@ -217,7 +216,7 @@ def _document_rows(rows: DataFrame, spec: TableSpec, own_columns: Sequence[str],
         skip_prefixes=(SYSTEM_PREFIX, *spec.drop_prefixes),
         reserved_prefixes=(SYSTEM_PREFIX,),
         strict=True,
-    )
+    ).withColumn("table_hash", F.xxhash64("table_name"))
 
 
 def _inherited(rows: DataFrame) -> list[str]:

@@ -102,7 +102,7 @@ def contract_verdicts(drift: DataFrame, **contracts: Contract) -> DataFrame:
 def schema_versions(rows: DataFrame, records: DataFrame) -> DataFrame:
     """A numbered, hashed version, with its full ``entries``, for each load that brings a new column or type.
 
-    There are no more versions than entries, whose number is checked before they are put in one window.
+    There are no more versions than entries, whose number is checked. Only their load ids meet in one window.
     """
     entries = materialize(
         count_cells(rows, load_id=F.min("load_id"))
@@ -113,22 +113,32 @@ def schema_versions(rows: DataFrame, records: DataFrame) -> DataFrame:
     )
     check_schema_size(entries.count())
     arrivals = records.groupBy("load_id").agg(F.min("fetched_at").alias("inserted_at"))
-    in_order = Window.orderBy("load_id")
-    return (
-        entries.groupBy("load_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("new"))
-        .join(arrivals, "load_id")
-        .withColumn("entries", F.sort_array(F.flatten(F.collect_list("new").over(in_order))))
+    number = F.row_number().over(Window.orderBy("load_id")).cast("bigint")
+    versions = materialize(arrivals.join(entries, "load_id", "left_semi").withColumn("version", number))
+    lifetime = F.explode(F.sequence("version", F.lit(versions.count())))
+    contents = materialize(
+        entries.join(versions, "load_id")
+        .select("entry", F.col("version").alias("since"), lifetime.alias("version"))
+        .groupBy("version")
+        .agg(
+            F.sort_array(F.collect_list("entry")).alias("entries"),
+            F.sort_array(F.collect_list(F.when(F.col("since") == F.col("version"), F.col("entry")))).alias("new"),
+        )
         .withColumn("version_hash", F.sha2(F.array_join("entries", ","), 256))
+    )
+    previous = contents.selectExpr("version + 1 AS version", "version_hash AS previous_hash")
+    return (
+        versions.join(contents, "version")
+        .join(previous, "version", "left")
         .select(
-            F.row_number().over(in_order).cast("bigint").alias("version"),
+            "version",
             "load_id",
             "inserted_at",
             F.array_join("new", ",").alias("added"),
             F.size("new").cast("bigint").alias("n_added"),
             F.size("entries").cast("bigint").alias("n_entries"),
             "version_hash",
-            F.lag("version_hash").over(in_order).alias("previous_hash"),
+            "previous_hash",
             "entries",
         )
     )

@@ -126,7 +126,8 @@ class FileDataset(Dataset):
 
     def _scan(self, table: _Table, partitions: Sequence[str]) -> DataFrame:
         folder = self.folder(table.name)
-        reader = self.spark.read.schema(table.schema).options(**_READ_OPTIONS[self.file_format])
+        # Without a mark of their own, Spark would take scans from before and after a commit for the same rows.
+        reader = self.spark.read.schema(table.schema).options(scan=uuid.uuid4().hex, **_READ_OPTIONS[self.file_format])
         # A closing brace is the one character of a glob that Spark does not escape in a folder's name.
         paths = [folder + own.replace("}", r"\}") for own in partitions if self._storage.is_present(folder + own)]
         with listing_in_bulk(self.spark):

@@ -9,7 +9,7 @@ from quayside.queries.__main__ import available, main
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows
 
-INPUTS = ["handmade"]
+INPUTS = ["handmade", "odd"]
 
 
 def public_functions(module):
