@@ -14,8 +14,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole texts of about ``limit`` bytes, so that working arrays stay small."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    """Ranges of whole texts (or lists) of about ``limit`` bytes (or elements), so that working arrays stay small."""
+    lengths = texts.value_lengths() if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + 1
     firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import lists_of
-from quayside.llm.frames import whole_text
+from quayside.llm.batches import lists_of, offsets_of, slices
+from quayside.llm.frames import carry, restore, whole_text
 from quayside.llm.tokenizing import ChunkedEncoder, load_tokenizer, once_per_worker
 
 # A symbol that ends a word is spelled this many code points higher, clear of the byte-level alphabet.
 _WORD_END = 0x400
 _REMEMBERED_PAIRS = 1 << 18
+_SLICE_SIZE = 3 << 20
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -33,11 +36,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     Rows are independent, so repeated rows stay repeated and an empty table stays empty.
     """
     encoder = once_per_worker(documents.sparkSession, tokenizer_file, _prefix_encoder)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts)
-
+    token_ids = _in_slices(lambda texts: encoder().encode(texts), "array<int>")
     return documents.withColumn("ids", token_ids(whole_text()))
 
 
@@ -48,18 +47,40 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     A null list is empty, and null or unknown ids are skipped.
     """
     spellings = once_per_worker(encoded.sparkSession, tokenizer_file, _spellings)
+    return encoded.withColumn("decoded", _in_slices(lambda ids: _decode(ids, *spellings()), "string")("ids"))
+
+
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python step."""
+    encoder = once_per_worker(documents.sparkSession, tokenizer_file, _prefix_encoder)
+    spellings = once_per_worker(documents.sparkSession, tokenizer_file, _spellings)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        return pa.StructArray.from_arrays([ids, _decode(ids, *spellings())], ["ids", "decoded"])
+
+    both = _in_slices(there_and_back, "struct<ids: array<int>, decoded: string>")
+    tripped = carry(documents).withColumn("both", both("text"))
+    return restore(tripped, {"ids": F.col("both.ids"), "decoded": F.col("both.decoded")})
+
+
+def _in_slices(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that hands its results over slice by slice, since they are several times the size of the input."""
+
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            for part in slices(array, _SLICE_SIZE):
+                yield function(array[part])
+
+    return F.arrow_udf(apply, result_type)
+
 
-    @F.arrow_udf("string")
-    def token_text(ids: pa.Array) -> pa.Array:
-        table, separator = spellings()
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))).fill_null(False)
-        ends = pc.cumulative_sum(pa.concat_arrays([pa.array([0], pa.int32()), known.cast(pa.int32())]))
-        offsets = lists_of(flat, ids.value_lengths().fill_null(0).to_numpy()).offsets
-        joined = pc.binary_join(pa.ListArray.from_arrays(ends.take(offsets), table.take(flat.filter(known))), separator)
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-
-    return encoded.withColumn("decoded", token_text("ids"))
+def _decode(ids: pa.Array, spellings: pa.Array, separator: bytes) -> pa.Array:
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    known = (flat >= 0) & (flat < len(spellings))
+    sizes = np.diff(offsets_of(known)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+    joined = pc.binary_join(lists_of(spellings.take(flat[known]), sizes), separator)
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 class PrefixEncoder:

@@ -56,7 +56,7 @@ def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
-    return bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, folder), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm import bpe, queries
+from quayside.llm import bpe, queries, tokenizing
 from tests.llm.corpora import bag, corpus, odd_rows, prose, tokenizer_file
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -29,6 +30,21 @@ def test_ids_and_texts_are_the_librarys(spark, name):
         assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
 
 
+def test_one_step_gives_what_two_steps_give(spark):
+    path, documents = tokenizer_file(FILES[1]), corpus(spark, odd_rows())
+    found, expected = bpe.round_trip(documents, path), bpe.decode(bpe.encode(documents, path), path)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_full_cache_of_chunks_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 3000)
+    monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 2000)
+    library, rng = Tokenizer.from_file(tokenizer_file(FILES[1])), random.Random(2)
+    texts = [prose(rng, 100, vocabulary=800) for _ in range(60)]
+    found = tokenizing.library_encoder(library.to_str()).encode(pa.array(texts))
+    assert found.to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     ids = spark.createDataFrame([(0, None), (1, [64, None, -1, 999_999, 65]), (2, [127])], "n int, ids array<int>")
