@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.storage import Storage
+from quayside.storage import WorkFolder
 
 Result = TypeVar("Result")
 
@@ -46,9 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/quayside-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/quayside-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def step_path(spark: SparkSession) -> str:
@@ -71,13 +75,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Put what is materialized inside the block in a new folder of its own, and remove that folder afterwards."""
-    folder = scratch_path(spark, "steps")
-    token = _step_folder.set(folder)
+    folder = WorkFolder(spark, _application_folder(spark), "steps")
+    token = _step_folder.set(folder.path)
     try:
         yield
     finally:
         _step_folder.reset(token)
-        Storage(spark).remove(folder)
+        folder.remove()
 
 
 def tasks_for_small_input(rows: DataFrame, bytes_per_task: int = _PARSED_BYTES_PER_TASK) -> int | None:

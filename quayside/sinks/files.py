@@ -25,7 +25,7 @@ from quayside.operators.keyed import union_all
 from quayside.runtime import concurrently, gather, tasks_for_small_input
 from quayside.session import listing_in_bulk
 from quayside.sinks.dataset import Change, Dataset
-from quayside.storage import Storage
+from quayside.storage import Storage, WorkFolder
 
 # The folders beside the tables: their columns, commits under way, and the files that commits have superseded.
 SCHEMAS, STAGING, SUPERSEDED = "_ing_schemas", "_ing_staging", "_ing_superseded"
@@ -88,18 +88,17 @@ class FileDataset(Dataset):
 
     def commit(self, changes: Sequence[Change]) -> None:
         self.recover()
-        commit_id = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
-        staging = f"{self.root}/{STAGING}/{commit_id}"
+        staging = WorkFolder(self.spark, f"{self.root}/{STAGING}", f"{datetime.now(UTC):%Y%m%d_%H%M%S}")
         effective = [change for change in changes if change.rows is not None or self.has_table(change.table)]
         try:
-            rewritten = concurrently(self.spark, [partial(self._stage, change, staging) for change in effective])
+            rewritten = concurrently(self.spark, [partial(self._stage, change, staging.path) for change in effective])
         except BaseException:
-            self._storage.remove(staging)
+            staging.remove()
             raise
         staged = {change.table: partitions for change, partitions in zip(effective, rewritten, strict=True)}
-        self._storage.publish_text(f"{staging}/{_READY}", json.dumps(staged))
-        self._publish_all(commit_id, staged)
-        self._storage.remove(staging)
+        self._storage.publish_text(f"{staging.path}/{_READY}", json.dumps(staged))
+        self._publish_all(staging.name, staged)
+        staging.remove()
 
     def recover(self) -> None:
         for commit_id in self._storage.children(f"{self.root}/{STAGING}"):

@@ -84,7 +84,16 @@ class Storage:
         for name in self.children(source):
             self.move_into(f"{source}/{name}", f"{target}/{name}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a working folder. Callers pass only one that they have just made, under a random name."""
-        system, location = self._locate(folder)
+
+class WorkFolder(Storage):
+    """A folder for one piece of work. Its name is new and random, so removing it removes only what that work wrote."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark)
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        system, location = self._locate(self.path)
         system.delete(location, True)
