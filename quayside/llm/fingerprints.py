@@ -44,30 +44,38 @@ def fingerprint(text: Column, width: int = WIDTH) -> Column:
     return let(paragraph_digests(text), written)
 
 
-def difference(old: Column, new: Column, texts: tuple[Column, Column] | None = None) -> Column:
-    """Compare two fingerprints of one width: the digests ``removed`` and ``added``, ``likeness`` and ``width``.
+def difference(old: Column, new: Column) -> Column:
+    """Compare two stored fingerprints of one width: the digests ``removed`` and ``added``, ``likeness`` and ``width``.
 
-    ``likeness`` is the Jaccard similarity of the sets of paragraphs, and 1 if both are empty. Where the fingerprints
-    are too small, ever larger tables are made from the two ``texts``; without these the result is then null.
+    ``likeness`` is the Jaccard similarity of the sets of paragraphs, and 1 if both are empty. The result is null if
+    a fingerprint is, or if they are too small for what differs.
     """
-
-    def compare(before: Column, after: Column) -> Column:
-        negated = F.transform(after.cells, lambda cell: cell.withField("count", -cell["count"]))
-        width = F.when(before.width != after.width, F.raise_error("the widths differ")).otherwise(before.width)
-        attempt = let(width, lambda own: _peel(_add_up(F.concat(before.cells, negated)), own))
-        if texts:
-            attempt = let(attempt, lambda first: F.when(_solved(first), first).otherwise(_retry(first, *texts)))
-        return let(attempt, lambda last: F.when(_solved(last), _summary(last, before.paragraphs)))
-
-    return let(record(old=_parse(old), new=_parse(new)), lambda both: compare(both.old, both.new))
+    return let(_subtract_and_peel(old, new), lambda attempt: _summary(attempt, old))
 
 
 def compare_versions(versions: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
-    """Add or replace ``old_fingerprint``, ``new_fingerprint`` and their ``difference``, given two columns of text."""
-    texts = versions.select(F.struct("*").alias("row"), F.col(old).alias("old"), F.col(new).alias("new"))
-    printed = texts.withColumns({f"{side}_fingerprint": fingerprint(F.col(side), width) for side in ("old", "new")})
+    """Add or replace ``old_fingerprint``, ``new_fingerprint`` and their ``difference``, given two columns of text.
+
+    Where the fingerprints are too small, ever larger tables are made from the texts.
+    """
     prints = {name: F.col(name) for name in ("old_fingerprint", "new_fingerprint")}
-    return restore(printed, {**prints, "difference": difference(*prints.values(), (F.col("old"), F.col("new")))})
+    first, retried = F.col("first"), _retry(F.col("first"), F.col("old"), F.col("new"))
+    compared = (
+        versions.select(F.struct("*").alias("row"), F.col(old).alias("old"), F.col(new).alias("new"))
+        .withColumns({f"{side}_fingerprint": fingerprint(F.col(side), width) for side in ("old", "new")})
+        .withColumn("first", _subtract_and_peel(*prints.values()))
+        .withColumn("last", F.when(_solved(first), first).otherwise(retried))
+    )
+    return restore(compared, {**prints, "difference": _summary(F.col("last"), prints["old_fingerprint"])})
+
+
+def _subtract_and_peel(old: Column, new: Column) -> Column:
+    def subtract(before: Column, after: Column) -> Column:
+        negated = F.transform(after.cells, lambda cell: cell.withField("count", -cell["count"]))
+        width = F.when(before.width != after.width, F.raise_error("the widths differ")).otherwise(before.width)
+        return _peel(_add_up(F.concat(before.cells, negated)), width)
+
+    return let(record(old=_parse(old), new=_parse(new)), lambda both: subtract(both.old, both.new))
 
 
 def _parse(written: Column) -> Column:
@@ -76,7 +84,7 @@ def _parse(written: Column) -> Column:
 
     def table(parts: Column) -> Column:
         cells = F.transform(F.slice(parts, 3, F.size(parts)), lambda part: let(F.split(part, ":"), cell))
-        return record(width=parts[0].cast("long"), paragraphs=parts[1].cast("int"), cells=cells)
+        return record(width=parts[0].cast("long"), cells=cells)
 
     return let(F.split(written, " "), table)
 
@@ -151,12 +159,14 @@ def _retry(failed: Column, old_text: Column, new_text: Column) -> Column:
     return let(both, until_solved)
 
 
-def _summary(solved: Column, old_paragraphs: Column) -> Column:
+def _summary(attempt: Column, old_fingerprint: Column) -> Column:
     def cancelled_by(sign: int) -> Column:
-        return F.sort_array(F.filter(solved.found, lambda own: own.sign == sign).getField("digest"))
+        return F.sort_array(F.filter(attempt.found, lambda own: own.sign == sign).getField("digest"))
 
     def summed(own: Column) -> Column:
-        likeness = F.try_divide(old_paragraphs - F.size(own.removed), old_paragraphs + F.size(own.added))
-        return own.withField("likeness", F.coalesce(likeness, F.lit(1.0))).withField("width", solved.width)
+        likeness = F.coalesce(F.try_divide(own.old - F.size(own.removed), own.old + F.size(own.added)), F.lit(1.0))
+        return record(removed=own.removed, added=own.added, likeness=likeness, width=attempt.width)
 
-    return let(record(removed=cancelled_by(-1), added=cancelled_by(1)), summed)
+    paragraphs = F.split(old_fingerprint, " ", 3)[1].cast("int")
+    peeled = record(removed=cancelled_by(-1), added=cancelled_by(1), old=paragraphs)
+    return F.when(_solved(attempt), let(peeled, summed))
