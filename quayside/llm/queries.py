@@ -19,6 +19,7 @@ from quayside.llm import (
     suffix_dedup,
     toxicity,
 )
+from quayside.runtime import spread
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -56,7 +57,7 @@ def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
-    return bpe.round_trip(read_documents(spark, folder), vocabulary).select(
+    return bpe.round_trip(_on_all_cores(spark, folder), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -66,7 +67,7 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_documents(spark, folder))
+    return packing_manifest(_on_all_cores(spark, folder))
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -78,12 +79,12 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds credentials."""
-    return span_report(secret_scan.find_secrets(read_documents(spark, folder)), secret_scan.PATTERN_KINDS)
+    return span_report(secret_scan.find_secrets(_on_all_cores(spark, folder)), secret_scan.PATTERN_KINDS)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
-    return span_report(personal_data.find_personal_data(read_documents(spark, folder)), personal_data.PATTERN_KINDS)
+    return span_report(personal_data.find_personal_data(_on_all_cores(spark, folder)), personal_data.PATTERN_KINDS)
 
 
 def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -122,6 +123,12 @@ def quality_model(documents: DataFrame, folder: str) -> quality.Forest:
     return quality.fit_quality(documents, _labels(documents.sparkSession, folder, "quality", _held_out_of_quality()))
 
 
+def _on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus for work that is costly per row. A single small file would otherwise be a single task."""
+    documents = read_documents(spark, folder)
+    return spread(documents) if len(documents.inputFiles()) == 1 else documents
+
+
 def _held_out_of_quality() -> Column:
     return _in_fold(1, folds=3)
 
