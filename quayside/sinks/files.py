@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.columns import KEY_RANGE
 from quayside.functions.names import quoted, short_name
 from quayside.functions.text import EXACT_JSON, WHOLE_JSON
 from quayside.operators.keyed import union_all
@@ -90,12 +91,12 @@ class FileDataset(Dataset):
         self.recover()
         staging = WorkFolder(self.spark, f"{self.root}/{STAGING}", f"{datetime.now(UTC):%Y%m%d_%H%M%S}")
         effective = [change for change in changes if change.rows is not None or self.has_table(change.table)]
+        staged = dict(self._losing_partitions(effective))
         try:
-            rewritten = concurrently(self.spark, [partial(self._stage, change, staging.path) for change in effective])
+            concurrently(self.spark, [partial(self._stage, own, staged[own.table], staging.path) for own in effective])
         except BaseException:
             staging.remove()
             raise
-        staged = {change.table: partitions for change, partitions in zip(effective, rewritten, strict=True)}
         self._storage.publish_text(f"{staging.path}/{_READY}", json.dumps(staged))
         self._publish_all(staging.name, staged)
         staging.remove()
@@ -132,21 +133,30 @@ class FileDataset(Dataset):
         with listing_in_bulk(self.spark):
             return reader.load(paths, self.file_format, **{"basePath": folder} if paths else {})
 
-    def _stage(self, change: Change, staging: str) -> list[str]:
-        """Write the new rows, with the surviving ones of the partitions that lose any, and return those partitions."""
+    def _losing_partitions(self, changes: Sequence[Change]) -> Iterator[tuple[str, list[str]]]:
+        """Each table with its partitions that may lose rows. The tables of a family share one look at their keys."""
+        named: dict[tuple, list[str]] = {}
+        for change in changes:
+            if not (change.truncate or change.evict is not None) or not self.has_table(change.table):
+                yield change.table, []
+            elif change.truncate:
+                yield change.table, [""]
+            elif _names_partitions(change.evict, table := self._table(change.table)):
+                if (shared := (change.evict, table.partition_by)) not in named:
+                    named[shared] = self._partitions(table, change.evict)
+                yield change.table, named[shared]
+            else:
+                evicted = self._scan(table, [""]).join(change.evict, change.evict.columns[0], "left_semi")
+                yield change.table, self._partitions(table, evicted)
+
+    def _stage(self, change: Change, rewritten: Sequence[str], staging: str) -> None:
+        """Write the new rows, with the surviving ones of the ``rewritten`` partitions."""
         stored = self._table(change.table) if self.has_table(change.table) else None
         table = stored or _Table(change.table, StructType(), tuple(change.partition_by))
-        parts, rewritten = [] if change.rows is None else [change.rows], []
-        if stored and change.truncate:
-            rewritten = [""]
-        elif stored and change.evict is not None:
-            ids = change.evict.select(change.evict.columns[0])
-            if _names_partitions(change.evict, table):
-                rewritten = self._partitions(table, change.evict)
-            else:
-                rewritten = self._partitions(table, self._scan(table, [""]).join(ids, ids.columns, "left_semi"))
-            if not (change.evicts_partitions and table.partition_by == tuple(change.partition_by)):
-                parts.append(self._scan(table, rewritten).join(ids, ids.columns, "left_anti"))
+        parts = [] if change.rows is None else [change.rows]
+        none_survive = change.truncate or change.evicts_partitions and table.partition_by == tuple(change.partition_by)
+        if rewritten and not none_survive:
+            parts.append(self._scan(table, rewritten).join(change.evict, change.evict.columns[0], "left_anti"))
         folder = f"{staging}/{short_name(table.name)}"
         if parts:
             widened = self._write(table, union_all(parts), folder)
@@ -155,7 +165,6 @@ class FileDataset(Dataset):
                 self._storage.publish_text(f"{staging}/{_schema_file(table.name)}", described)
         for partition in rewritten:
             self._storage.make_folder(folder + partition)
-        return rewritten
 
     def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
         """Write ``rows`` to a new folder in the table's layout, and return the table with any columns they add."""
@@ -165,11 +174,7 @@ class FileDataset(Dataset):
             raise ValueError("the name of a folder for a time depends on the time zone: partition by a date instead")
         if lacking := [name for name in by if name not in rows.columns]:
             rows = rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in lacking})
-        if by:
-            # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-            tasks = tasks_for_small_input(rows)
-            rows = rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
-        writer = (rows if by else gather(rows)).write.partitionBy(*by)
+        writer = _dealt_for_writing(rows, by).write.partitionBy(*by)
         writer.save(folder, self.file_format, **_WRITE_OPTIONS[self.file_format])
         if self.file_format == "json":
             for path in self._storage.matches(folder + "/*" * len(by) + "/*.json.gz"):
@@ -192,6 +197,14 @@ class FileDataset(Dataset):
             self._storage.move_into(f"{staging}/{folder}", self.folder(table))
 
 
+def _dealt_for_writing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give a small partition one file and a large one several tasks. A small batch has too few key ranges to bother."""
+    tasks = tasks_for_small_input(rows)
+    if not by or (tasks and KEY_RANGE in by):
+        return gather(rows)
+    return rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
+
+
 def _schema_file(table: str) -> str:
     return f"{SCHEMAS}/{short_name(table)}.json"
 

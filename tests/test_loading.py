@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import runtime
 from quayside.columns import DOCUMENT, LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
 from quayside.operators.contracts import Contract
 from quayside.operators.nested import drop_prefixed, link
@@ -121,7 +122,8 @@ def test_keep_newer_ignores_older_records(spark, dataset):
     assert rows(dataset.scan("t"), "a", "b", "version") == [("x", "y", 5), ("x", "y ", 6), ("xy", "", 1)]
 
 
-def test_a_merge_neither_reads_nor_rewrites_other_key_ranges(spark, files):
+def test_a_merge_neither_reads_nor_rewrites_other_key_ranges(spark, files, monkeypatch):
+    monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
     spec = TableSpec("t", "merge", ("id",), order_by=("n",), keep_newer=True, range_by="id", range_width=1000)
     load(spark.range(32_000).selectExpr("id", "5 AS n", "array(1) AS v"), spec, files, "1")
     others = {
