@@ -8,6 +8,7 @@ import json
 import math
 from collections.abc import Callable, Collection, Iterator
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,7 +34,7 @@ _ROWS_TYPE = pa.list_(
             "parent_table": pa.string(),
             "index_path": pa.list_(pa.int32()),
             "shape": pa.string(),
-            "cells": pa.string(),
+            "cells": pa.map_(pa.string(), pa.string()),
         }
     )
 )
@@ -64,18 +65,30 @@ def _rows(
                     is_time = timestamps and value[13:14] == ":" and is_instant(value)
                     cells[name + (TIMESTAMP if is_time else TEXT)] = value
                 elif kind is int:
-                    cells[name + (BIGINT if -(2**63) <= value < 2**63 else DIGITS)] = value
+                    cells[name + (BIGINT if -(2**63) <= value < 2**63 else DIGITS)] = str(value)
                 elif kind is dict:
                     objects.append((name + SEPARATOR, value))
                 elif kind is list:
                     lists.setdefault(table + SEPARATOR + name, []).extend(value)
+                elif kind is bool:
+                    cells[name + BOOL] = "true" if value else "false"
                 else:
-                    cells[name + (NULL if value is None else BOOL if kind is bool else DOUBLE)] = value
+                    cells[name + (NULL if value is None else DOUBLE)] = value
         for child, items in lists.items():
             rows.extend([(child, table, (*path, index), item) for index, item in enumerate(items)])
         yield table, parent, path, cells
 
 
+def _to_arrow(documents: list[list[tuple]]) -> pa.Array:
+    """The rows of each document. Half a surrogate pair has no UTF-8 form and becomes ``?``, as in Spark's parser."""
+    try:
+        return pa.array(documents, _ROWS_TYPE)
+    except UnicodeEncodeError:
+        for *_, cells in chain.from_iterable(documents):
+            cells.update({label: text.encode(errors="replace").decode() for label, text in cells.items() if text})
+        return pa.array(documents, _ROWS_TYPE)
+
+
 def json_rows(
     text: Column,
     table: str,
@@ -89,8 +102,8 @@ def json_rows(
 ) -> Column:
     """The rows of a JSON object: one in ``table`` and one per list element, at any depth.
 
-    Nested objects flatten into their row. Its ``cells`` are a flat JSON object keyed by labels such as
-    ``seller__id:text``, and its ``shape`` is those labels joined by commas. Questions about the schema need only
+    Nested objects flatten into their row. Its ``cells`` map labels such as ``seller__id:text`` to the text of
+    their values, and its ``shape`` is those labels joined by commas. Questions about the schema need only
     the shape, and can do without the ``values``.
 
     Top-level fields are left out if their normal name is in ``skip`` or starts with one of ``skip_prefixes``.
@@ -100,7 +113,6 @@ def json_rows(
 
     def split(texts: pa.Array) -> pa.Array:
         decode = json.JSONDecoder(parse_float=_Fraction, parse_constant=_refuse).decode
-        encode = json.JSONEncoder(check_circular=False, separators=(",", ":")).encode
         name_of = cache(normal_name)
         outer_name = cache(lambda key: SOURCE_PREFIX * name_of(key).startswith(reserved_prefixes) + name_of(key))
         wanted = cache(lambda key: name_of(key) not in skip and not name_of(key).startswith(skip_prefixes))
@@ -113,11 +125,11 @@ def json_rows(
                     raise ValueError(f"a record for table {table} is not a JSON object") from error
                 return []
             return [
-                (name, parent, path, ",".join(cells), encode(cells) if values else None)
+                (name, parent, path, ",".join(cells), cells if values else None)
                 for name, parent, path, cells in _rows(document, table, outer_name, name_of, detect_timestamps)
             ]
 
-        return pa.array([rows_of(payload) for payload in texts.to_pylist()], _ROWS_TYPE)
+        return _to_arrow([rows_of(payload) for payload in texts.to_pylist()])
 
     return F.arrow_udf(split, from_arrow_type(_ROWS_TYPE))(text)
 

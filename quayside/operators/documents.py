@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
 from quayside.functions.json_rows import DIGITS, json_rows
 from quayside.functions.names import quoted
-from quayside.functions.text import WHOLE_JSON
 from quayside.functions.times import to_instant
 from quayside.operators.schema import SPARK_TYPES, fits
 
@@ -41,13 +40,19 @@ def explode_shapes(rows: DataFrame) -> DataFrame:
 
 def explode_cells(rows: DataFrame) -> DataFrame:
     """One row per cell of ``document_rows``, with its ``label``, ``column_name``, ``value_type`` and ``text``."""
-    cells = F.explode(F.from_json("cells", "map<string,string>", WHOLE_JSON)).alias("label", "text")
-    return read_labels(rows.select("*", cells).drop("shape", "cells"))
+    return read_labels(rows.select("*", F.explode("cells").alias("label", "text")).drop("shape", "cells"))
 
 
 def pick_cells(cells: str, labels: Iterable[str]) -> Column:
-    """A struct with the text of each of ``labels`` in the column ``cells``, read in one pass."""
-    return F.from_json(cells, ", ".join(f"{quoted(label)} string" for label in labels), WHOLE_JSON)
+    """A struct with the text of each of ``labels`` in the column ``cells``, read in one pass.
+
+    A lookup by key would search the whole map for every label. Zipping hashes it, and puts the wanted labels first.
+    """
+    wanted = list(dict.fromkeys(labels))
+    order = f"str_to_map('{','.join(wanted)}', ',', '=')"
+    fields = ", ".join(f"texts[{place}] AS {quoted(label)}" for place, label in enumerate(wanted))
+    texts = f"map_values(map_zip_with({order}, {cells}, (label, unset, text) -> text))"
+    return F.expr(f"transform(array({texts}), texts -> struct({fields}))[0]")
 
 
 def parse_cell(text: Column, data_type: str) -> Column:
