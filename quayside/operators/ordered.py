@@ -69,21 +69,42 @@ def max_before(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken along ``order`` within each key.
+class Histories:
+    """Stored ``rows`` that have an order within each key. Their hot keys are looked for once, for all later passes.
 
     Keys of ordinary size get a plain window. The rows of hot keys are cut into spans of about equal size, each with
     a window of its own, and one summary row per span carries the measures from span to span.
     """
-    rows = materialize(rows)
-    plain = {name: measure.over(measure.value, key, order) for name, measure in measures.items()}
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = rows.select(*key).groupBy(*key).count().where(F.col("count") > limit).drop("count")
-    if hot_keys.isEmpty():
-        return rows.withColumns(plain)
-    hot_keys = materialize(hot_keys)
-    in_spans = _across_spans(attach(rows, hot_keys, key, "left_semi"), key, order, measures)
-    return attach(rows, hot_keys, key, "left_anti").withColumns(plain).unionByName(in_spans)
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+        self.rows, self.key, self.order = materialize(rows), key, order
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_keys = self.rows.select(*key).groupBy(*key).count().where(F.col("count") > limit).drop("count")
+        self._hot_keys = None if hot_keys.isEmpty() else materialize(hot_keys)
+
+    def along(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
+        """Add one column per measure to the stored rows, or to rows made from them with no more of any key.
+
+        The columns ``within`` divide each key further.
+        """
+        key = [*self.key, *within]
+        plain = {name: measure.over(measure.value, key, self.order) for name, measure in measures.items()}
+        if self._hot_keys is None:
+            return rows.withColumns(plain)
+        rows = rows if rows is self.rows else materialize(rows)
+        in_spans = _across_spans(attach(rows, self._hot_keys, self.key, "left_semi"), key, self.order, measures)
+        return attach(rows, self._hot_keys, self.key, "left_anti").withColumns(plain).unionByName(in_spans)
+
+    def numbered(self, rows: DataFrame, name: str, **measures: Measure) -> DataFrame:
+        """Like ``along``, and number the rows of each key from 1 in the column ``name``."""
+        counted = self.along(rows, **{name: sum_before(F.lit(1))}, **measures)
+        return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
+def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, taken along ``order`` within each key. For several passes, see ``Histories``."""
+    histories = Histories(rows, key, order)
+    return histories.along(histories.rows, **measures)
 
 
 def _across_spans(
@@ -104,8 +125,8 @@ def _across_spans(
 
 def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, **measures: Measure) -> DataFrame:
     """Number the rows of each key from 1 in the column ``name``, beside any other measures of ``along``."""
-    counted = along(rows, key, order, **{name: sum_before(F.lit(1))}, **measures)
-    return counted.withColumn(name, F.zeroifnull(name) + 1)
+    histories = Histories(rows, key, order)
+    return histories.numbered(histories.rows, name, **measures)
 
 
 def _value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import numeric_value
 from quayside.operators.keyed import attach, latest_by_key
-from quayside.operators.ordered import along, numbered, previous, ranked
+from quayside.operators.ordered import Histories, previous, ranked
 from quayside.runtime import materialize
 from quayside.sources import landed
 from quayside.sources.indicators import KEY
@@ -15,13 +15,13 @@ from quayside.sources.indicators import KEY
 
 def revisions(lines: DataFrame) -> DataFrame:
     """Every observation whose value differs from the one delivered before it for the same folder and key."""
-    history = ["folder", KEY], ["line_id"]
     seen = landed.observations(lines, "value").select("line_id", "folder", KEY, "written_at", "value")
-    changed = along(seen, *history, before=previous(F.struct("value"))).where(
+    histories = Histories(seen, ["folder", KEY], ["line_id"])
+    changed = histories.along(histories.rows, before=previous(F.struct("value"))).where(
         "before IS NOT NULL AND before.value IS DISTINCT FROM value"
     )
     old, new = F.col("before.value"), F.col("value")
-    return numbered(changed, *history, "revision_no").select(
+    return histories.numbered(changed, "revision_no").select(
         "line_id",
         "folder",
         KEY,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import day_of, to_instant
 from quayside.operators.graph import resolve_roots
 from quayside.operators.keyed import attach, union_all
-from quayside.operators.ordered import along, following, numbered, previous
+from quayside.operators.ordered import Histories, along, following, previous
 from quayside.runtime import materialize
 from quayside.sources import issues
 
@@ -92,9 +92,9 @@ def validity_periods(deliveries: DataFrame) -> DataFrame:
         F.col("milestone.title").alias("milestone__title"),
     )
     versions = issues.versions(deliveries).select("id", F.col("updated_at").alias("valid_from"), tracked.alias("now"))
-    timeline = ["id"], ["valid_from"]
-    starts = along(versions, *timeline, before=previous(F.col("now"))).where("now IS DISTINCT FROM before")
-    return numbered(starts.drop("before"), *timeline, "period_no", valid_to=following(F.col("valid_from"))).select(
+    histories = Histories(versions, ["id"], ["valid_from"])
+    starts = histories.along(histories.rows, before=previous(F.col("now"))).where("now IS DISTINCT FROM before")
+    return histories.numbered(starts.drop("before"), "period_no", valid_to=following(F.col("valid_from"))).select(
         "id", "period_no", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "now.*"
     )
 

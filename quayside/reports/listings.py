@@ -9,7 +9,7 @@ from quayside.functions.json_values import decode_once, json_integer, json_lengt
 from quayside.functions.times import to_instant
 from quayside.operators.graph import connected_groups
 from quayside.operators.keyed import attach, first_by_key
-from quayside.operators.ordered import along, first_before, medians, numbered, previous
+from quayside.operators.ordered import Histories, first_before, medians, previous
 from quayside.runtime import materialize
 from quayside.sources import listings
 
@@ -30,9 +30,9 @@ def price_changes(payloads: DataFrame) -> DataFrame:
         .groupBy("listing_id", "changed_at")
         .agg(F.max_by("price", "record_id").alias("new_price"))
     )
-    history = ["listing_id"], ["changed_at"]
-    changes = along(prices, *history, old_price=previous(F.col("new_price"))).where("old_price <> new_price")
-    return numbered(changes, *history, "change_no", first_price=first_before(F.col("old_price"))).selectExpr(
+    histories = Histories(prices, ["listing_id"], ["changed_at"])
+    changes = histories.along(histories.rows, old_price=previous(F.col("new_price"))).where("old_price <> new_price")
+    return histories.numbered(changes, "change_no", first_price=first_before(F.col("old_price"))).selectExpr(
         "listing_id",
         "changed_at",
         "old_price",

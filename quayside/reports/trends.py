@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import date_range_text, day_of
 from quayside.operators.keyed import attach, latest_by_key
-from quayside.operators.ordered import along, following, previous, product_before, sum_before
+from quayside.operators.ordered import Histories, along, following, previous, product_before, sum_before
 from quayside.runtime import materialize
 from quayside.sources.runs import RUN_ORDER
 from quayside.sources.trends import TIMELINE
@@ -82,7 +82,8 @@ def scale_factors(readings: DataFrame) -> DataFrame:
     Where they have nothing above zero in common, a new segment starts.
     """
     runs = readings.groupBy(*TIMELINE, *RUN_ORDER).agg(F.max("day").alias("last_day"))
-    chain = along(runs, TIMELINE, RUN_ORDER, before=previous(F.struct("run_id", "last_day")))
+    timelines = Histories(runs, TIMELINE, RUN_ORDER)
+    chain = timelines.along(timelines.rows, before=previous(F.struct("run_id", "last_day")))
     handed_on = (
         attach(readings, chain.selectExpr("before.*", "run_id AS next_run_id").dropna(), ["run_id"])
         .where("day < last_day")
@@ -95,9 +96,9 @@ def scale_factors(readings: DataFrame) -> DataFrame:
         .agg(F.when((earlier > 0) & (own > 0), earlier / own).alias("ratio"))
     )
     starts, ratio = F.col("ratio").isNull().cast("bigint"), F.coalesce("ratio", F.lit(1.0))
-    counted = along(chain.join(ratios, "run_id", "left"), TIMELINE, RUN_ORDER, n_before=sum_before(starts))
+    counted = timelines.along(chain.join(ratios, "run_id", "left"), n_before=sum_before(starts))
     segmented = counted.withColumn("segment", F.zeroifnull("n_before") + starts)
-    scaled = along(segmented, [*TIMELINE, "segment"], RUN_ORDER, so_far=product_before(ratio))
+    scaled = timelines.along(segmented, within=["segment"], so_far=product_before(ratio))
     return scaled.select("run_id", "segment", (F.coalesce("so_far", F.lit(1.0)) * ratio).alias("factor"))
 
 

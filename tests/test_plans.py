@@ -12,6 +12,7 @@ from quayside import runtime
 from quayside.columns import ROW_ID
 from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.nested import split_tables
+from quayside.operators.ordered import Histories, previous
 from quayside.queries import increments
 from quayside.session import session_settings
 
@@ -74,3 +75,11 @@ def test_temporary_steps_remove_their_own_files_only(spark):
         written = Path(urlsplit(passing.inputFiles()[0]).path)
         assert written.exists()
     assert not written.exists() and lasting.count() == 3
+
+
+def test_two_passes_along_histories_without_a_hot_key_share_one_shuffle(spark):
+    histories = Histories(spark.range(60).selectExpr("id % 3 AS key", "id", "id div 30 AS value"), ["key"], ["id"])
+    changes = histories.along(histories.rows, before=previous(F.col("value"))).where("before IS DISTINCT FROM value")
+    counted = histories.numbered(changes, "n").select("id", "n")
+    assert plan_of(counted).count("Exchange") == 1
+    assert dict(counted.collect()) == {0: 1, 1: 1, 2: 1, 30: 2, 31: 2, 32: 2}
