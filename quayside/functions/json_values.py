@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_rows import TOO_DEEP, json_outline
 from quayside.functions.text import LONG_JSON
 
 _STRICT_AND_LONG = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **LONG_JSON}
@@ -35,6 +36,17 @@ def decode_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``text`` as the variant ``name``, and whether it is ``too_deep`` for any parser.
+
+    Only text that Spark's parser refuses is sent to Python. If it is JSON after all, the variant is its outline.
+    """
+    tried = decode_once(rows, _whole=parse_json(F.col(text)))
+    outline = parse_json(json_outline(F.when(F.col("_whole").isNull(), F.col(text))))
+    too_deep = json_string(outline).eqNullSafe(TOO_DEEP)
+    return decode_once(tried, **{name: F.coalesce("_whole", outline)}, too_deep=too_deep).drop("_whole")
+
+
 def json_field(value: Column, path: str) -> Column:
     """The variant at ``path``; SQL null if it is missing."""
     return value if path == "$" else F.try_variant_get(value, path, "variant")

@@ -5,33 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_rows import TOO_DEEP, json_outline
-from quayside.functions.json_values import decode_once, is_object, json_string, parse_json
+from quayside.functions.json_rows import TOO_DEEP
+from quayside.functions.json_values import decode_once, is_object, json_string, with_parsed_json
 from quayside.operators.documents import document_rows
 from quayside.operators.keyed import latest_by_key
 
 TABLE = "listings"
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
-    """Add the variant ``listing``. A payload that is beyond Spark's parser is given by its outline."""
-    tried = decode_once(payloads, whole=parse_json(F.col("payload")))
-    outline = parse_json(json_outline(F.when(F.col("whole").isNull(), F.col("payload"))))
-    too_deep = json_string(outline).eqNullSafe(TOO_DEEP)
-    return decode_once(tried, listing=F.coalesce("whole", outline), too_deep=too_deep).drop("whole")
-
-
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each payload once, adding ``listing``, ``listing_id`` and a ``reason`` why it cannot be merged, if any."""
     listing = F.col("listing")
     fault = F.when(is_object(listing), "no_key").when(F.col("too_deep"), TOO_DEEP).otherwise("unreadable")
-    keyed = decode_once(_parsed(payloads), listing_id=json_string(listing, "$.id"))
+    keyed = decode_once(with_parsed_json(payloads, "payload", "listing"), listing_id=json_string(listing, "$.id"))
     return keyed.withColumn("reason", F.when(F.col("listing_id").isNull(), fault)).drop("too_deep")
 
 
 def records(payloads: DataFrame) -> DataFrame:
     """The payloads that are JSON objects, parsed into ``listing``."""
-    return _parsed(payloads).where(is_object(F.col("listing"))).drop("too_deep")
+    return with_parsed_json(payloads, "payload", "listing").where(is_object(F.col("listing"))).drop("too_deep")
 
 
 def identified(payloads: DataFrame) -> DataFrame:

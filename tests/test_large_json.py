@@ -5,6 +5,9 @@ import json
 import pytest
 
 from quayside.queries import normal_form, scans, schema_drift, whole_jobs
+from quayside.runtime import small_table
+from quayside.sources import landed
+from quayside.sources.indicators import KEY
 from tests.support import odd_inputs
 from tests.support.comparing import rows
 from tests.support.odd_inputs import at
@@ -57,3 +60,10 @@ def test_only_broken_text_is_called_unreadable(spark, folder):
 
 def test_a_page_with_a_long_value_is_read(spark, folder):
     assert rows(scans.paged_json_scan(spark, folder).selectExpr("id", "length(title)")) == [(1, LONG)]
+
+
+def test_only_a_broken_landed_line_is_called_malformed(spark):
+    fields = ['"a": ' + "[" * DEEP + "]" * DEEP, f'"{"k" * 60_000}": 1', '"a": ' + "[" * 200_000 + "]" * 200_000, '"a"']
+    lines = [(number, f'{{"{KEY}": "x", {field}}}') for number, field in enumerate(fields)]
+    checked = landed.check_lines(small_table(spark, lines, "line_id long, line_text string"))
+    assert rows(checked, "line_id", "problem") == [(0, None), (1, None), (2, "too_deep"), (3, "malformed")]
