@@ -10,20 +10,13 @@ exactly one stays. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.bloom import MAX_BROADCAST_WORDS, split_by_repeats
 from quayside.llm.frames import carry, restore, shuffle_partitions, store, whole_text
 from quayside.operators.keyed import attach, first_by_key
 
-# The filter is blocked: a text sets three bits of one 64-bit word. Under 1% of single texts become suspects.
-_PROBES = 3
-_ROWS_PER_WORD = 4
-
-MAX_BROADCAST_WORDS = 1 << 22
-
 COPY_GROUPS_SQL = r"""
 WITH hashed AS (
     SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
@@ -42,10 +35,10 @@ WINDOW same AS (PARTITION BY text_sha256)
 def mark_copies(documents: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Other columns are ignored.
 
-    The filter is broadcast while it has at most ``max_broadcast_words`` non-empty words, and joined beyond that.
+    No filter of over ``max_broadcast_words`` 64-bit words is broadcast. That bound does not affect the result.
     """
     digests = store(documents.select("doc_id", _digest().alias("text_sha256")))
-    single, suspects = _screen(digests, digests, max_broadcast_words)
+    single, suspects = split_by_repeats(digests, digests.select("text_sha256"), max_broadcast_words)
     suspects = suspects.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(digests))))
     groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     leads = F.row_number().over(Window.partitionBy("text_sha256", "salt").orderBy(F.asc_nulls_last("doc_id"))) == 1
@@ -58,7 +51,7 @@ def mark_copies(documents: DataFrame, max_broadcast_words: int = MAX_BROADCAST_W
 def drop_copies(documents: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """The rows that stay, with all their columns, whatever these are called."""
     rows = carry(documents).select("row", "doc_id", _digest().alias("text_sha256"))
-    single, suspects = _screen(rows, store(rows.select("text_sha256")), max_broadcast_words)
+    single, suspects = split_by_repeats(rows, store(rows.select("text_sha256")), max_broadcast_words)
     winners = first_by_key(suspects, ["text_sha256"], [F.asc_nulls_last("doc_id"), F.col("row.text")])
     return restore(single.unionByName(winners), {})
 
@@ -66,26 +59,3 @@ def drop_copies(documents: DataFrame, max_broadcast_words: int = MAX_BROADCAST_W
 def _digest() -> Column:
     # A lone space is left unmatched, which spares a replacement per word.
     return F.sha2(F.regexp_replace(whole_text(), r"\s(?:\s+|(?<! ))", " "), 256)
-
-
-def _screen(rows: DataFrame, digests: DataFrame, max_broadcast_words: int) -> tuple[DataFrame, DataFrame]:
-    """Divide ``rows`` into those whose digest certainly occurs once in ``digests``, and the suspects."""
-    word = F.pmod(F.xxhash64("text_sha256"), F.lit(1 + digests.count() // _ROWS_PER_WORD))
-    bits = [F.expr(f"shiftleft(1L, int(pmod(xxhash64({probe}, text_sha256), 64)))") for probe in range(_PROBES)]
-    set_twice = store(
-        digests.select(word.alias("word"), F.explode(F.array_distinct(F.array(*bits))).alias("bit"))
-        .groupBy("word", "bit")
-        .count()
-        .where("count > 1")
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-    )
-    # Generating the probe keeps the optimizer from copying the costly digest into each of its uses.
-    probe = F.struct(word.alias("word"), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits).alias("mask"))
-    probing = rows.select("*", F.inline(F.array(probe)))
-    if set_twice.count() <= max_broadcast_words:
-        probed = probing.join(F.broadcast(set_twice), "word", "left")
-    else:
-        probed = attach(probing, set_twice, ["word"], "left")
-    suspect = F.expr("(coalesce(bits, 0) & mask) = mask")
-    return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
