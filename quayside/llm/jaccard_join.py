@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import batches
+from quayside.llm.bloom import split_by_members
 from quayside.llm.frames import carry, restore, row_key, store
 from quayside.llm.prefix_signatures import signatures
 from quayside.llm.shingles import profiles
@@ -51,12 +52,20 @@ def similar_groups(
 def drop_near_copies(documents: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row, with all its columns, of each of the ``similar_groups``: that with the least id.
 
-    Of rows that tie on the id one stays, and rows without words count once per id and text.
+    Of rows that tie on the id one stays, and rows without words count once per id and text. The choice is made on
+    keys alone, and a Bloom filter lets the rows that are sure to stay pass without a shuffle.
     """
-    grouped = _components(documents, words, threshold, CLASS_LIMITS)
-    leaders = first_by_key(grouped, ["component"], [F.asc_nulls_last("doc_id"), "key"]).select("key")
-    rows = first_by_key(carry(documents).select("row", row_key().alias("key")), ["key"], [F.isnull("row.text")])
-    return restore(rows.join(leaders, "key", "left_semi"), {})
+    keys = store(_components(documents, words, threshold, CLASS_LIMITS).groupBy("key", "doc_id", "component").count())
+    leaders = first_by_key(keys, ["component"], [F.asc_nulls_last("doc_id"), "key"])
+    contested = store(
+        attach(keys, leaders.selectExpr("component", "key AS leader"), ["component"])
+        .where("key <> leader OR count > 1")
+        .selectExpr("key", "key <> leader AS loses")
+    )
+    rows = carry(documents).select("row", row_key().alias("key"))
+    cleared, suspects = split_by_members(rows, contested.select("key"))
+    distinct = first_by_key(suspects, ["key"], [F.isnull("row.text")])
+    return restore(cleared.unionByName(distinct.join(contested.where("loses"), "key", "left_anti")), {})
 
 
 def _components(documents: DataFrame, words: int, threshold: float, class_limits: Sequence[int]) -> DataFrame:

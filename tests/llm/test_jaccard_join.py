@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -97,6 +98,15 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(row[:2] for row in kept.collect()) == bag([rows[1], *rows[4:]])
 
 
+def test_rows_that_the_filter_wrongly_suspects_stay(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "split_by_members", partial(jaccard_join.split_by_members, max_words=1))
+    rng = random.Random(10)
+    rows = list(enumerate(prose(rng, 30) for _ in range(20)))
+    copies = [(100 + number, rows[0][1]) for number in range(200)]
+    kept = jaccard_join.drop_near_copies(corpus(spark, [*rows, rows[5], *copies]))
+    assert bag(row[:2] for row in kept.collect()) == bag(rows)
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, sample_root):
     folder = str(sample_root / "sf0.001")
     rows = queries.read_documents(spark, folder).select("doc_id", "text").collect()
