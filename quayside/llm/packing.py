@@ -18,11 +18,13 @@ from quayside.llm.batches import binaries_of, offsets_of, owners_of, places_with
 from quayside.llm.frames import shuffle_partitions, store, whole_text
 from quayside.llm.tokenizing import library_encoder, once_per_worker
 from quayside.runtime import small_table
+from quayside.session import session_settings
 
 # What one sequence holds, from its start: (length, how many pieces of it).
 Layout = tuple[tuple[int, int], ...]
 
 _SLICE_BYTES = 4 << 20
+_BATCHES_OF_ONE_SLICE = {"spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES}
 _PIECES_PER_RANKING = 1_000_000
 _SLOT_COLUMNS = "length long, first_rank long, end_rank long, first_sequence long, first_offset long, each long"
 
@@ -66,7 +68,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     empty. A length that is null or outside 1 to ``capacity`` is an error.
     """
     kept = F.struct("*").alias("row")
-    stored = store(pieces.drop("sequence_id", "offset").select(kept, F.col("length").cast("long")))
+    # Storing the pieces is what tokenises the texts, and a worker should hold no more of them than it works on.
+    with session_settings(pieces.sparkSession, _BATCHES_OF_ONE_SLICE):
+        stored = store(pieces.drop("sequence_id", "offset").select(kept, F.col("length").cast("long")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:

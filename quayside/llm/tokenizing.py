@@ -9,6 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -46,6 +47,12 @@ def once_per_worker(spark: SparkSession, tokenizer_file: str, build: Callable[[s
     return tool
 
 
+def _release_memory() -> None:
+    """Hand freed pages back to the system. Arrow's allocator and the C library's would keep a worker at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class ChunkedEncoder:
     """Cuts texts at word ends and remembers the ids of the resulting chunks, in bounded memory."""
 
@@ -66,19 +73,32 @@ class ChunkedEncoder:
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = text_bytes(texts)
         cuts = self._cuts(data, offsets)
-        coded = pa.concat_arrays([self._chunks, binaries_of(data, cuts)]).dictionary_encode()
-        known, fresh = len(self._chunks), coded.dictionary[len(self._chunks) :]
+        coded = binaries_of(data, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        _release_memory()
+        return lists_of(ids.values, np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]))
+
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks. The cache is looked up among them, so it needs no hash table of its own."""
+        places = pc.index_in(self._chunks, chunks)
+        known = places.drop_null().to_numpy()
+        unknown = np.setdiff1d(np.arange(len(chunks)), known, assume_unique=True)
+        fresh = chunks.take(unknown)
         learned = [
             self._encode_chunks([chunk.decode(errors="replace") for chunk in fresh[part].to_pylist()])
             for part in slices(fresh, 1 << 15)
         ]
-        table = pa.concat_arrays([self._ids, *learned])
-        ids = table.take(coded.indices[known:])
-        # Frequent chunks are met early, so a full cache lets its later entries go.
-        ends = text_bytes(coded.dictionary)[1][1:]
-        keep = len(table) if coded.dictionary.nbytes <= _CACHE_BYTES else np.searchsorted(ends, _CACHE_BYTES // 3)
-        self._chunks, self._ids = coded.dictionary[:keep], table[:keep]
-        return lists_of(ids.values, np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *learned])
+        self._remember(fresh, learned)
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _remember(self, chunks: pa.Array, ids: list[pa.ListArray]) -> None:
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        if self._chunks.nbytes > _CACHE_BYTES:
+            # Frequent chunks are met early, so a full cache lets its later entries go.
+            keep = np.searchsorted(text_bytes(self._chunks)[1][1:], _CACHE_BYTES // 3)
+            self._chunks, self._ids = self._chunks[:keep], self._ids[:keep]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where white space begins, where a mark follows a letter, and where a letter follows a lone line break."""

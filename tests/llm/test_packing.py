@@ -5,12 +5,13 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quayside.llm import packing, queries
+from quayside.llm import packing, queries, tokenizing
 from tests.llm.corpora import bag, corpus, odd_rows, prose, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -53,6 +54,17 @@ def test_the_plan_does_not_grow_with_the_counts():
     assert len(packing.plan_layouts({length: 10**12 // length for length in range(1, 1025)}, 1024)) < 4000
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 300, 1 << 20])
+def test_ids_do_not_depend_on_what_the_encoder_remembers(monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
+    library, rng = Tokenizer.from_file(tokenizer_file(VOCABULARY)), random.Random(7)
+    encoder = tokenizing.library_encoder(library.to_str())
+    for size in [3, 0, 20, 1, 20]:
+        texts = ["", *(prose(rng, rng.randrange(40)) for _ in range(size))]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_every_token_gets_one_place(spark):
     rng = random.Random(5)
     rows = odd_rows([*(prose(rng, rng.randrange(30)) for _ in range(80)), " a" * 31, " a" * 32, " a" * 63, *[""] * 50])
