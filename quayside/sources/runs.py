@@ -24,7 +24,14 @@ class Extract(NamedTuple):
 
     def materialized(self) -> Extract:
         """The same with the records computed once, for a job that reads them several times."""
-        return Extract(self.runs, materialize(self.records))
+        return StoredExtract(self.runs, materialize(self.records))
+
+
+class StoredExtract(Extract):
+    """An extract whose records are read from a stored step, and so need not be stored again."""
+
+    def materialized(self) -> Extract:
+        return self
 
 
 def runs_of(runs: DataFrame, source: str) -> DataFrame:

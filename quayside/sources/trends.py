@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.columns import DOCUMENT
+from quayside.columns import DOCUMENT, POSITION, RUN_ID
 from quayside.functions.json_values import (
     decode_once,
     is_object,
@@ -22,9 +22,9 @@ from quayside.functions.json_values import (
 from quayside.functions.text import LONG_JSON, numeric_option
 from quayside.functions.times import date_range_text, day_of, epoch_day, lookback_start
 from quayside.operators.nested import tag
-from quayside.runtime import spread
+from quayside.runtime import materialize, spread
 from quayside.sources.paging import answers
-from quayside.sources.runs import Extract, arrival_columns
+from quayside.sources.runs import Extract, StoredExtract, arrival_columns
 
 DEFAULT_DAYS_OVERLAP = 180
 TIMELINE = ("keywords", "country_code")
@@ -62,11 +62,7 @@ def answered(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every run with its ``failure``; null if it names a timeline and its answer is a JSON object."""
-    verdicts = answered(runs, responses).select("run_id", is_object(parse_json(F.col("body"))).alias("_complete"))
-    failure = F.when(F.col("keywords").isNull() | F.col("country_code").isNull(), "no keywords or country").when(
-        F.expr("_complete IS NOT TRUE"), "the answer is missing or unreadable"
-    )
-    return runs.join(verdicts, "run_id", "left").select(*runs.columns, failure.alias("failure"))
+    return _with_failures(runs, _readable(answered(runs, responses)))
 
 
 def points(bodies: DataFrame) -> DataFrame:
@@ -77,19 +73,7 @@ def points(bodies: DataFrame) -> DataFrame:
 
 def point_records(bodies: DataFrame) -> DataFrame:
     """Like ``points``, in the form that is loaded: ``date``, ``timestamp`` and a document that holds the values."""
-    body, point = F.col("body").cast("string"), F.col("element.point")
-    both_forms = F.arrays_zip(
-        json_list(parse_json(body), _POINTS_PATH).alias("point"),
-        F.from_json(body, _POINTS_AS_TEXT, LONG_JSON)["interest_over_time"]["timeline_data"].alias("text"),
-    )
-    values_text = F.from_json("element.text", "values string", LONG_JSON)["values"]
-    values = F.when(json_list(point, "$.values").isNotNull(), values_text)
-    elements = bodies.select("*", F.posexplode(both_forms).alias("position", "element"))
-    return (
-        decode_once(elements, date=json_string(point, "$.date"), timestamp=json_string(point, "$.timestamp"))
-        .withColumn(DOCUMENT, F.concat(F.lit('{"values":'), values, F.lit("}")))
-        .drop("body", "element")
-    )
+    return _point_rows(bodies).where("position IS NOT NULL")
 
 
 def has_nested_measure() -> Column:
@@ -118,9 +102,44 @@ def readings(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def extract(runs: DataFrame, responses: DataFrame, job_run_id: int) -> Extract:
-    """The points of the complete runs, each with the run's whole ``keyword`` set, its country and ``job_run_id``."""
+    """The points of the complete runs, each with the run's whole ``keyword`` set, its country and ``job_run_id``.
+
+    The answers are read once, here. Both the points and the verdicts on the runs come from the stored rows.
+    """
     runs = runs.withColumn("keyword", F.col("keywords"))
-    found = point_records(answered(runs, responses)).select(
-        "keyword", "country_code", "date", "timestamp", *arrival_columns(), DOCUMENT
+    found = _point_rows(answered(runs, responses))
+    stored = materialize(found.select("keyword", "country_code", "date", "timestamp", *arrival_columns(), DOCUMENT))
+    complete = stored.where(f"coalesce({POSITION}, 0) = 0").withColumnRenamed(RUN_ID, "run_id")
+    records = tag(stored.where(F.col(POSITION).isNotNull()), job_run_id=job_run_id)
+    return StoredExtract(_with_failures(runs, complete), records)
+
+
+def _readable(bodies: DataFrame) -> DataFrame:
+    """The rows whose ``body`` is a JSON object, with that object as the variant ``answer``."""
+    return decode_once(bodies, answer=parse_json(F.col("body"))).where(is_object(F.col("answer")))
+
+
+def _with_failures(runs: DataFrame, complete: DataFrame) -> DataFrame:
+    verdicts = complete.selectExpr("run_id", "true AS _complete")
+    failure = F.when(F.col("keywords").isNull() | F.col("country_code").isNull(), "no keywords or country").when(
+        F.col("_complete").isNull(), "the answer is missing or unreadable"
+    )
+    return runs.join(verdicts, "run_id", "left").select(*runs.columns, failure.alias("failure"))
+
+
+def _point_rows(bodies: DataFrame) -> DataFrame:
+    """The ``point_records``, and a row with a null ``position`` for each readable body that has none."""
+    body, point = F.col("body").cast("string"), F.col("element.point")
+    # A variant forgets whether a number was written 4 or 4.0, so the values are cut from the text.
+    both_forms = F.arrays_zip(
+        json_list(F.col("answer"), _POINTS_PATH).alias("point"),
+        F.from_json(body, _POINTS_AS_TEXT, LONG_JSON)["interest_over_time"]["timeline_data"].alias("text"),
+    )
+    values_text = F.from_json("element.text", "values string", LONG_JSON)["values"]
+    values = F.when(json_list(point, "$.values").isNotNull(), values_text)
+    elements = _readable(bodies).select("*", F.posexplode_outer(both_forms).alias("position", "element"))
+    return (
+        decode_once(elements, date=json_string(point, "$.date"), timestamp=json_string(point, "$.timestamp"))
+        .withColumn(DOCUMENT, F.concat(F.lit('{"values":'), values, F.lit("}")))
+        .drop("body", "answer", "element")
     )
-    return Extract(run_outcomes(runs, responses), tag(found, job_run_id=job_run_id))

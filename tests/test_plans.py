@@ -14,7 +14,9 @@ from quayside.operators.keyed import attach, latest_by_key
 from quayside.operators.nested import split_tables
 from quayside.operators.ordered import Histories, previous
 from quayside.queries import increments
+from quayside.queries.workspace import Inputs
 from quayside.session import session_settings
+from quayside.sources import trends
 
 
 def plan_of(frame):
@@ -42,6 +44,15 @@ def test_the_state_filter_reaches_the_scan(spark, built_inputs):
     assert "EqualTo(state,open)" in plan and "labels" not in plan
 
 
+def test_timeline_answers_are_read_and_stored_once_for_points_and_verdicts(spark, built_inputs):
+    runs, responses = Inputs(spark, str(built_inputs / "handmade")).recorded("trends")
+    found = trends.extract(runs, responses, job_run_id=1)
+    assert found.materialized() is found
+    assert responses.inputFiles() and all(set(responses.inputFiles()).isdisjoint(rows.inputFiles()) for rows in found)
+    verdicts = [rows.select("run_id", "failure") for rows in (found.runs, trends.run_outcomes(runs, responses))]
+    assert sorted(verdicts[0].collect()) == sorted(verdicts[1].collect())
+
+
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
     tiny_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
