@@ -3,7 +3,9 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators.ordered import HOT_KEY_SETTING
 from quayside.queries.workspace import new_database
@@ -82,3 +84,28 @@ def database(spark):
 @pytest.fixture(params=["files", "database"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """Let a job fail if it hands a Python worker more than 4 MB at once."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    frame = type(spark.range(0))
+    arrow_udf, map_in_arrow = F.arrow_udf, frame.mapInArrow
+
+    def admitted(batch):
+        if batch.nbytes > 4 * 1024**2:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched_udf(function, kind):
+        def run(values: pa.Array) -> pa.Array:
+            return function(admitted(values))
+
+        return arrow_udf(run, kind)
+
+    def watched_map(rows, function, columns):
+        return map_in_arrow(rows, lambda batches: function(map(admitted, batches)), columns)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    monkeypatch.setattr(frame, "mapInArrow", watched_map)
