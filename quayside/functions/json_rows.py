@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quayside.columns import SOURCE_PREFIX
+from quayside.functions.arrow_batches import convert_in_slices
 from quayside.functions.names import SEPARATOR, normal_name
 from quayside.functions.times import is_instant
 
@@ -129,7 +130,7 @@ def json_rows(
                 for name, parent, path, cells in _rows(document, table, outer_name, name_of, detect_timestamps)
             ]
 
-        return _to_arrow([rows_of(payload) for payload in texts.to_pylist()])
+        return convert_in_slices(texts, lambda some: _to_arrow([rows_of(payload) for payload in some]))
 
     return F.arrow_udf(split, from_arrow_type(_ROWS_TYPE))(text)
 
@@ -154,6 +155,6 @@ def json_outline(text: Column) -> Column:
             return None
 
     def outlines(texts: pa.Array) -> pa.Array:
-        return pa.array([payload and outline(payload) for payload in texts.to_pylist()], pa.string())
+        return convert_in_slices(texts, lambda some: pa.array([one and outline(one) for one in some], pa.string()))
 
     return F.arrow_udf(outlines, "string")(text)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.arrow_batches import in_small_batches
 from quayside.functions.json_rows import TOO_DEEP, json_outline
 from quayside.functions.text import LONG_JSON
 
@@ -41,7 +42,7 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Only text that Spark's parser refuses is sent to Python. If it is JSON after all, the variant is its outline.
     """
-    tried = decode_once(rows, _whole=parse_json(F.col(text)))
+    tried = decode_once(in_small_batches(rows), _whole=parse_json(F.col(text)))
     outline = parse_json(json_outline(F.when(F.col("_whole").isNull(), F.col(text))))
     too_deep = json_string(outline).eqNullSafe(TOO_DEEP)
     return decode_once(tried, **{name: F.coalesce("_whole", outline)}, too_deep=too_deep).drop("_whole")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.columns import LIST_IDX, PARENT_ID, ROOT_ID, ROW_ID
+from quayside.functions.arrow_batches import in_small_batches
 from quayside.functions.json_rows import DIGITS, json_rows
 from quayside.functions.names import quoted
 from quayside.functions.times import to_instant
@@ -23,7 +24,7 @@ def document_rows(records: DataFrame, document: str, table: str, **options: obje
     Adds ``table_name``, ``parent_table``, ``index_path`` (list indexes, outermost first), ``shape`` and ``cells``.
     ``document`` names the column of JSON text; ``options`` are those of ``json_rows``.
     """
-    return records.select("*", F.inline(json_rows(F.col(document), table, **options))).drop(document)
+    return in_small_batches(records).select("*", F.inline(json_rows(F.col(document), table, **options))).drop(document)
 
 
 def read_labels(cells: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from quayside.functions.json_values import with_parsed_json
+from quayside.operators.documents import document_rows
 from quayside.queries import normal_form, scans, schema_drift, whole_jobs
 from quayside.runtime import small_table
 from quayside.sources import landed
@@ -67,3 +69,20 @@ def test_only_a_broken_landed_line_is_called_malformed(spark):
     lines = [(number, f'{{"{KEY}": "x", {field}}}') for number, field in enumerate(fields)]
     checked = landed.check_lines(small_table(spark, lines, "line_id long, line_text string"))
     assert rows(checked, "line_id", "problem") == [(0, None), (1, None), (2, "too_deep"), (3, "malformed")]
+
+
+def long_payloads(spark, ending):
+    payload = f"""concat('{{"id":"', id, '","note":"', repeat('x', 10000), '{ending}') AS payload"""
+    return spark.range(1000, numPartitions=1).selectExpr("id", payload)
+
+
+def test_long_documents_are_cut_into_rows_a_few_at_a_time(spark, small_workers):
+    cut = document_rows(long_payloads(spark, '"}'), "payload", "t")
+    found = cut.selectExpr("id", "cells['id:text']", "length(cells['note:text'])").collect()
+    assert sorted(found) == [(n, str(n), 10_000) for n in range(1000)]
+
+
+def test_long_damaged_documents_are_reread_a_few_at_a_time(spark, small_workers):
+    # Made-up payloads that are cut off inside a string.
+    parsed = with_parsed_json(long_payloads(spark, ""), "payload", "parsed")
+    assert parsed.where("parsed IS NULL AND NOT too_deep").count() == 1000
