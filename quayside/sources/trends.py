@@ -22,7 +22,7 @@ from quayside.functions.json_values import (
 from quayside.functions.text import LONG_JSON, numeric_option
 from quayside.functions.times import date_range_text, day_of, epoch_day, lookback_start
 from quayside.operators.nested import tag
-from quayside.runtime import materialize, spread
+from quayside.runtime import materialize, portioned
 from quayside.sources.paging import answers
 from quayside.sources.runs import Extract, StoredExtract, arrival_columns
 
@@ -54,10 +54,10 @@ def requestable(runs: DataFrame) -> DataFrame:
 def answered(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The runs that name a timeline and have an answer, with its ``attempt`` and ``body``.
 
-    They come partitioned by run, so grouping a run's points needs no further shuffle.
+    They come partitioned by run into tasks of bounded size, so grouping a run's points needs no further shuffle.
     """
-    bodies = answers(responses, ["run_id"]).select("run_id", "attempt", "body")
-    return spread(bodies.join(requestable(runs), "run_id"), "run_id")
+    bodies = answers(portioned(responses, "run_id"), ["run_id"]).select("run_id", "attempt", "body")
+    return bodies.join(requestable(runs), "run_id")
 
 
 def run_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:

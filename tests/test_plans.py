@@ -94,3 +94,12 @@ def test_two_passes_along_histories_without_a_hot_key_share_one_shuffle(spark):
     counted = histories.numbered(changes, "n").select("id", "n")
     assert plan_of(counted).count("Exchange") == 1
     assert dict(counted.collect()) == {0: 1, 1: 1, 2: 1, 30: 2, 31: 2, 32: 2}
+
+
+def test_more_timeline_answers_make_more_tasks_and_are_sorted_only_there(spark):
+    runs = spark.sql("SELECT 1L AS run_id, 'a' AS keywords, 'XA' AS country_code")
+    columns = "id AS response_id", "id AS run_id", "1 AS attempt", "200 AS http_status", "string(id) AS body"
+    plans = [plan_of(trends.answered(runs, spark.range(count).selectExpr(*columns))) for count in (10**9, 10**10)]
+    fewer, more = (int(re.search(r"hashpartitioning\(run_id#\w+, (\d+)", plan)[1]) for plan in plans)
+    assert more > 9 * fewer
+    assert all("Sort" not in plan.partition("hashpartitioning")[2] for plan in plans)
