@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -78,3 +79,20 @@ def test_the_sample_corpus_matches_counting(spark, sample_root):
 
 def test_an_empty_table_stays_empty(spark):
     assert not removed(spark, [])
+
+
+def test_a_pass_sorts_the_whole_transform_only_once(tmp_path):
+    rng, sizes = random.Random(4), []
+    strings = pa.array([list(rng.randbytes(96)) for _ in range(20)], pa.list_(pa.uint8()))
+
+    def note_sorts(frame, event, function):
+        if event == "c_call" and function.__name__ in ("sort", "argsort"):
+            sizes.append(getattr(function.__self__, "size", 0))
+
+    earlier = sys.getprofile()
+    sys.setprofile(note_sorts)
+    try:
+        list(suffix_arrays([strings], LocalFileSystem(), str(tmp_path)))
+    finally:
+        sys.setprofile(earlier)
+    assert 0 < sum(size > 2 * len(strings) for size in sizes) <= 4
