@@ -239,3 +239,14 @@ def test_each_schema_version_is_exported_once(spark, files, tmp_path):
     assert exports[-1]["previous_hashes"] == [exports[0]["version_hash"]]
     links = {own["column_name"]: own["links_to"] for own in exports[-1]["columns"] if not own["nullable"]}
     assert links == {ROW_ID: None, "_ing_load_id": None, PARENT_ID: "t", ROOT_ID: "t", LIST_IDX: None}
+
+
+def test_many_routes_share_folders_and_are_still_replaced_one_by_one(spark, files):
+    spec = TableSpec("t", "replace", order_by=("route",), route_by=("route",), group_routes=True)
+    load(spark.range(300).selectExpr("id AS route", "array(id) AS items"), spec, files, "1")
+    assert all(len(list(Path(files.folder(table)).iterdir())) <= 256 for table in ("t", "t__items"))
+    changed, attempted = spark.range(10).selectExpr("id AS route", "array(id + 1000) AS items"), spark.range(20)
+    load(changed, spec, files, "2", attempts=attempted.toDF("route"))
+    items = files.scan("t__items").join(files.scan("t").withColumnRenamed(ROW_ID, PARENT_ID), PARENT_ID, "full")
+    expected = [(n, n + 1000) for n in range(10)] + [(n, n) for n in range(20, 300)]
+    assert sorted(items.select("route", "value").collect()) == expected
