@@ -31,6 +31,9 @@ from quayside.storage import Storage, WorkFolder
 # The folders beside the tables: their columns, commits under way, and the files that commits have superseded.
 SCHEMAS, STAGING, SUPERSEDED = "_ing_schemas", "_ing_staging", "_ing_superseded"
 
+# Up to this many key ranges, each task of a merge writes a file per range instead of shuffling its rows once more.
+_FEW_RANGES = 32
+
 _READY = "_READY"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _WRITE_OPTIONS = {"parquet": _NO_SUCCESS_FILE, "json": {"compression": "gzip", **EXACT_JSON, **_NO_SUCCESS_FILE}}
@@ -160,14 +163,23 @@ class FileDataset(Dataset):
             parts.append(self._scan(table, rewritten).join(change.evict, change.evict.columns[0], "left_anti"))
         folder = f"{staging}/{short_name(table.name)}"
         if parts:
-            widened = self._write(table, union_all(parts), folder)
+            rows = union_all(parts)
+            widened = self._write(table, rows, folder, self._has_few_ranges(table, rows, change.evict, rewritten))
             if widened != stored:
                 described = json.dumps({**widened._asdict(), "schema": widened.schema.jsonValue()})
                 self._storage.publish_text(f"{staging}/{_schema_file(table.name)}", described)
         for partition in rewritten:
             self._storage.make_folder(folder + partition)
 
-    def _write(self, table: _Table, rows: DataFrame, folder: str) -> _Table:
+    def _has_few_ranges(self, table: _Table, rows: DataFrame, keys: DataFrame | None, rewritten: Sequence[str]) -> bool:
+        """Whether a merge of ``keys`` writes to so few key ranges that ``rows`` need not be shuffled by range."""
+        if KEY_RANGE not in table.partition_by:
+            return False
+        if tasks_for_small_input(rows):
+            return True
+        return _names_partitions(keys, table) and len(rewritten or self._partitions(table, keys)) <= _FEW_RANGES
+
+    def _write(self, table: _Table, rows: DataFrame, folder: str, few_ranges: bool) -> _Table:
         """Write ``rows`` to a new folder in the table's layout, and return the table with any columns they add."""
         rows = _with_route_group(rows, table)
         schema = StructType([*table.schema, *(field for field in rows.schema if field.name not in table.schema.names)])
@@ -176,7 +188,7 @@ class FileDataset(Dataset):
             raise ValueError("the name of a folder for a time depends on the time zone: partition by a date instead")
         if lacking := [name for name in by if name not in rows.columns]:
             rows = rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in lacking})
-        writer = _dealt_for_writing(rows, by).write.partitionBy(*by)
+        writer = (gather(rows) if few_ranges or not by else _dealt_for_writing(rows, by)).write.partitionBy(*by)
         writer.save(folder, self.file_format, **_WRITE_OPTIONS[self.file_format])
         if self.file_format == "json":
             for path in self._storage.matches(folder + "/*" * len(by) + "/*.json.gz"):
@@ -200,10 +212,8 @@ class FileDataset(Dataset):
 
 
 def _dealt_for_writing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give a small partition one file and a large one several tasks. A small batch has too few key ranges to bother."""
+    """Give a small partition one file and a large one several tasks."""
     tasks = tasks_for_small_input(rows)
-    if not by or (tasks and KEY_RANGE in by):
-        return gather(rows)
     return rows.repartition(tasks, *by) if tasks else rows.hint("rebalance", *by)
 
 

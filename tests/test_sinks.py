@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.columns import DOCUMENT, PAGE, POSITION, ROW_ID, RUN_ID, STARTED_AT
+from quayside import runtime
+from quayside.columns import DOCUMENT, KEY_RANGE, PAGE, POSITION, ROW_ID, RUN_ID, STARTED_AT
 from quayside.runtime import small_table
 from quayside.sinks import Change, Database, archive
 from quayside.sinks.files import STAGING, SUPERSEDED, FileDataset
@@ -178,3 +179,16 @@ def test_a_long_run_is_archived_in_parts_and_read_back_in_order(spark, tmp_path)
     assert len(list(Path(tmp_path).glob("202601/issues_20260102_030405_run7_part*.jsonl.gz"))) == 11
     read = rows(archive.read_record_archive(spark, str(tmp_path)), "line_no", "line_text")
     assert read == [(number, str(number)) for number in range(n_pages)]
+
+
+@pytest.mark.parametrize("n_ranges, files_per_range", [(3, 2), (40, 1)])
+def test_a_large_merge_is_shuffled_for_writing_only_into_many_ranges(
+    spark, files, monkeypatch, n_ranges, files_per_range
+):
+    monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
+    ids = spark.range(160, numPartitions=2)
+    batch = ids.selectExpr("id", f"md5(string(id)) AS {ROW_ID}", f"string(id % {n_ranges}) AS {KEY_RANGE}")
+    for _ in range(2):
+        files.commit([Change("t", batch, batch.select(ROW_ID, KEY_RANGE), partition_by=(KEY_RANGE,))])
+        assert len(files.scan("t").inputFiles()) == n_ranges * files_per_range
+        assert sorted(files.scan("t").select("id").collect()) == [(n,) for n in range(160)]
