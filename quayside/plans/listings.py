@@ -14,7 +14,7 @@ from quayside.operators.schema import Schema
 from quayside.plans import ledger
 from quayside.plans.loading import LoadResult, load
 from quayside.plans.spec import TableSpec
-from quayside.runtime import concurrently, materialize
+from quayside.runtime import concurrently, materialize, temporary_steps
 from quayside.sinks.dataset import Change, Dataset
 from quayside.sources import listings
 from quayside.sources.listings import TABLE
@@ -44,12 +44,17 @@ def merge_listings(payloads: DataFrame, dataset: Dataset, load_id: str) -> LoadR
 def append_listings(
     payloads: DataFrame, dataset: Dataset, load_id: str | Column, contract: Contract = Contract()
 ) -> LoadResult:
-    """Append every payload that is a JSON object. Loads that break ``contract`` are stopped and reported."""
+    """Append every payload that is a JSON object. Loads that break ``contract`` are stopped and reported.
+
+    The objects are stored before they are cut into rows, since a task that did both would hold two Python workers.
+    """
     spec, records = replace(APPENDED, contract=contract), listings.records(payloads)
-    if isinstance(load_id, str):
-        return load(records.select(*_as_record()), spec, dataset, load_id)
-    named = load_id.alias(LOAD_ID)
-    return load(records.select(named, *_as_record()), spec, dataset, F.col(LOAD_ID), attempts=payloads.select(named))
+    with temporary_steps(dataset.spark):
+        if isinstance(load_id, str):
+            return load(materialize(records.select(*_as_record())), spec, dataset, load_id)
+        named = load_id.alias(LOAD_ID)
+        stored = materialize(records.select(named, *_as_record()))
+        return load(stored, spec, dataset, F.col(LOAD_ID), attempts=payloads.select(named))
 
 
 def screen_listings(payloads: DataFrame, schema: Schema, dataset: Dataset) -> DataFrame:
