@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quayside import runtime
-from quayside.queries import audits
+from quayside.queries import audits, whole_jobs
 from tests.support import odd_inputs
 from tests.support.comparing import rows
 from tests.support.odd_inputs import at
@@ -45,3 +45,8 @@ def read_as_large_input(monkeypatch):
 def test_freshness_is_judged_from_long_pages(spark, long_texts, small_workers):
     found = audits.source_freshness(spark, long_texts)
     assert rows(found, "source_name", "n_complete") == [("indicators", RUNS), ("issues", RUNS)]
+
+
+def test_every_run_with_long_pages_is_appended(spark, long_texts, small_workers):
+    found = whole_jobs.run_parameter_sets(spark, long_texts)
+    assert rows(found, "status", "n_records") == [("loaded", 1)] * 2 * RUNS
