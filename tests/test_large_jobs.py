@@ -50,3 +50,7 @@ def test_freshness_is_judged_from_long_pages(spark, long_texts, small_workers):
 def test_every_run_with_long_pages_is_appended(spark, long_texts, small_workers):
     found = whole_jobs.run_parameter_sets(spark, long_texts)
     assert rows(found, "status", "n_records") == [("loaded", 1)] * 2 * RUNS
+
+
+def test_the_records_of_long_pages_are_counted(spark, long_texts, small_workers):
+    assert rows(audits.extract_completeness(spark, long_texts), "n_records", "verdict") == [(1, "match")] * RUNS
