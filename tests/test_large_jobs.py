@@ -54,3 +54,8 @@ def test_every_run_with_long_pages_is_appended(spark, long_texts, small_workers)
 
 def test_the_records_of_long_pages_are_counted(spark, long_texts, small_workers):
     assert rows(audits.extract_completeness(spark, long_texts), "n_records", "verdict") == [(1, "match")] * RUNS
+
+
+def test_long_listings_are_merged(spark, long_texts, small_workers):
+    found = whole_jobs.listings_to_tables(spark, long_texts)
+    assert rows(found, "id", "n_images") == [(f"a{n:03}", 1) for n in range(LISTINGS)]
