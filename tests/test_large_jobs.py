@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quayside import runtime
-from quayside.queries import audits, whole_jobs
+from quayside.queries import audits, whole_jobs, writes
 from tests.support import odd_inputs
 from tests.support.comparing import rows
 from tests.support.odd_inputs import at
@@ -59,3 +59,8 @@ def test_the_records_of_long_pages_are_counted(spark, long_texts, small_workers)
 def test_long_listings_are_merged(spark, long_texts, small_workers):
     found = whole_jobs.listings_to_tables(spark, long_texts)
     assert rows(found, "id", "n_images") == [(f"a{n:03}", 1) for n in range(LISTINGS)]
+
+
+def test_the_children_of_long_listings_are_merged(spark, long_texts, small_workers):
+    found = writes.merge_children(spark, long_texts)
+    assert rows(found, "listing_id", "image_id") == [(f"a{n:03}", n) for n in range(LISTINGS)]
