@@ -64,3 +64,8 @@ def test_long_listings_are_merged(spark, long_texts, small_workers):
 def test_the_children_of_long_listings_are_merged(spark, long_texts, small_workers):
     found = writes.merge_children(spark, long_texts)
     assert rows(found, "listing_id", "image_id") == [(f"a{n:03}", n) for n in range(LISTINGS)]
+
+
+def test_long_pages_are_appended_to_files(spark, long_texts, small_workers):
+    found = whole_jobs.indicators_api_to_files(spark, long_texts)
+    assert rows(found, "table_name", "date") == [("xa_b", "2020")] * RUNS
