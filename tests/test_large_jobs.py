@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quayside import runtime
-from quayside.queries import audits, whole_jobs, writes
+from quayside.queries import audits, schema_drift, whole_jobs, writes
 from tests.support import odd_inputs
 from tests.support.comparing import rows
 from tests.support.odd_inputs import at
@@ -69,3 +69,8 @@ def test_the_children_of_long_listings_are_merged(spark, long_texts, small_worke
 def test_long_pages_are_appended_to_files(spark, long_texts, small_workers):
     found = whole_jobs.indicators_api_to_files(spark, long_texts)
     assert rows(found, "table_name", "date") == [("xa_b", "2020")] * RUNS
+
+
+def test_long_listings_that_do_not_fit_are_quarantined(spark, long_texts, small_workers):
+    found = schema_drift.quarantine_bad_records(spark, long_texts)
+    assert rows(found, "reason", "detail") == [("data_type", "listings.note")] * LISTINGS
