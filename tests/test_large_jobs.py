@@ -74,3 +74,8 @@ def test_long_pages_are_appended_to_files(spark, long_texts, small_workers):
 def test_long_listings_that_do_not_fit_are_quarantined(spark, long_texts, small_workers):
     found = schema_drift.quarantine_bad_records(spark, long_texts)
     assert rows(found, "reason", "detail") == [("data_type", "listings.note")] * LISTINGS
+
+
+def test_the_schema_of_long_issues_is_exported(spark, long_texts, small_workers):
+    found = whole_jobs.exported_schema(spark, long_texts).where("column_name = 'note'")
+    assert rows(found, "table_name", "data_type") == [("issues", "text")]
