@@ -5,7 +5,7 @@ import json
 import pytest
 
 from quayside import runtime
-from quayside.queries import audits, schema_drift, whole_jobs, writes
+from quayside.queries import audits, schema_drift, streams, whole_jobs, writes
 from tests.support import odd_inputs
 from tests.support.comparing import rows
 from tests.support.odd_inputs import at
@@ -79,3 +79,8 @@ def test_long_listings_that_do_not_fit_are_quarantined(spark, long_texts, small_
 def test_the_schema_of_long_issues_is_exported(spark, long_texts, small_workers):
     found = whole_jobs.exported_schema(spark, long_texts).where("column_name = 'note'")
     assert rows(found, "table_name", "data_type") == [("issues", "text")]
+
+
+def test_a_stream_of_long_listings_is_watched_for_drift(spark, long_texts, small_workers):
+    found = streams.stream_schema_drift(spark, long_texts).where("column_name = 'note'")
+    assert rows(found, "drift", "n_cells") == [("new_type", LISTINGS)]
