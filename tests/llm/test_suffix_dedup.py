@@ -96,3 +96,15 @@ def test_a_pass_sorts_the_whole_transform_only_once(tmp_path):
     finally:
         sys.setprofile(earlier)
     assert 0 < sum(size > 2 * len(strings) for size in sizes) <= 4
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made-up passages of 60 words, each shared by two texts that differ on both sides of it.
+    short, long = (" ".join(f"{mark}{n:04}" for n in range(60)) for mark in "sl")
+    short, long = short.ljust(399, "s"), long.ljust(400, "l")
+    texts = [f"<{short}>", f"({short})", f"<{long}>", f"({long})"]
+    corpus(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(
+        (doc_id, len(text), len(text) - len(kept), int(kept != text), hashlib.sha256(kept.encode()).hexdigest())
+        for doc_id, (text, kept) in enumerate(zip(texts, [*texts[:2], "<>", "()"], strict=True))
+    )
